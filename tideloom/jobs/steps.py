@@ -1,0 +1,52 @@
+"""Writing a job's tables, and skipping the steps that an interrupted run already finished."""
+
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tideloom.session import run_together, stage
+from tideloom.sources.folders import Folder
+
+_MARKER = "_FINISHED_FOR"
+
+
+def write_tables(spark: SparkSession, output: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write each table to its own folder under ``output``, all at once, and return them as read from there."""
+    written = run_together(spark, [partial(stage, rows, f"{output}/{name}") for name, rows in tables.items()])
+    return dict(zip(tables, written))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for several writes. Their lineage stays, so what a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files under a path. Their content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count} files, digest {digest}"
+
+
+def run_once(spark: SparkSession, output: str, inputs: str, step: Callable[[], object]) -> None:
+    """Run a step unless ``output`` holds its finished result for exactly these inputs.
+
+    The marker is blanked before the step starts and filled after it ends, so half-written output is never
+    taken for finished, and neither is output made from inputs that have changed since.
+    """
+    folder = Folder(spark, output)
+    if folder.read_note(_MARKER) != inputs:
+        mark_unfinished(spark, output)
+        step()
+        folder.write_note(_MARKER, inputs)
+
+
+def mark_unfinished(spark: SparkSession, output: str) -> None:
+    Folder(spark, output).write_note(_MARKER, "")
