@@ -17,7 +17,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = Path(table_path(data_dir, name))
             if path.exists():
                 connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:

@@ -1,8 +1,10 @@
 """What a CSV hand-over must deliver, stated in DuckDB SQL so that tests can check the job."""
 
-INVOICE_CSV_ROUND_TRIP = """
+from tideloom.plans.common_sql import is_number_sql
+
+INVOICE_CSV_ROUND_TRIP = f"""
 SELECT nullif(invoice, '') AS invoice, nullif(stock_code, '') AS stock_code, nullif(description, '') AS description,
-       quantity, invoice_date, CASE WHEN NOT isnan(price) THEN price END AS price, customer_id,
+       quantity, invoice_date, CASE WHEN {is_number_sql("price")} THEN price END AS price, customer_id,
        nullif(country, '') AS country, nullif(sheet, '') AS sheet
 FROM invoice_lines
 """

@@ -59,7 +59,7 @@ class HourlyPowerStore(KeptTable):
 
     entry_schema = f"meter_id bigint, ts timestamp_ntz, source string, {PARTIAL_SUM_SCHEMA}"
     schema = "meter_id bigint, ts timestamp_ntz, n_readings bigint, n_added bigint, y double"
-    partitioning = by_period("ts", "week")
+    partitioning = by_period("ts", "month")
 
     def combine(self, entries: DataFrame) -> DataFrame:
         n_added = F.sum(F.when(F.col("source") == _INITIAL, 0).otherwise(F.col("n_rows"))).alias("n_added")
@@ -82,16 +82,16 @@ class HourlyPowerStore(KeptTable):
 class DailyUnitsStore(KeptTable):
     """Daily units per product. A revised workbook replaces whatever earlier versions of its name added.
 
-    ``<path>/workbooks`` lists every workbook merged with the months it touches, or why it was set aside.
+    ``<path>/workbooks`` lists every workbook merged with the periods it touches, or why it was set aside.
     """
 
     entry_schema = f"{retail.DAILY_UNITS_SCHEMA}, workbook_id bigint"
     schema = f"{retail.DAILY_UNITS_SCHEMA}, workbook_units bigint"
-    partitioning = by_period("sale_date", "month")
+    partitioning = by_period("sale_date", "quarter")
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        listing = "workbook_id bigint, file_name string, received_at timestamp_ntz, months array<string>, reason string"
+        listing = "workbook_id bigint, file_name string, received_at timestamp_ntz, periods array<string>, reason string"
         self.versions = PartitionedTable(self.folder / "workbooks", listing, "if(reason IS NULL, 'merged', 'unreadable')")
 
     def combine(self, entries: DataFrame) -> DataFrame:
@@ -115,12 +115,12 @@ class DailyUnitsStore(KeptTable):
             days = retail.daily_units(workbooks.invoice_rows(unpacked), "workbook_id")
             self.journal.add_batch(days, batch)
             # A version is listed, and so comes into force, only after all its lines are in the journal.
-            months = days.groupBy("workbook_id").agg(F.collect_set(F.expr(self.journal.partitioning)).alias("months"))
-            listing = arrivals.join(months, "workbook_id", "left").join(workbooks.unreadable(unpacked), "workbook_id", "left")
+            periods = days.groupBy("workbook_id").agg(F.collect_set(F.expr(self.journal.partitioning)).alias("periods"))
+            listing = arrivals.join(periods, "workbook_id", "left").join(workbooks.unreadable(unpacked), "workbook_id", "left")
             self.versions.add_batch(listing, batch)
 
         related = self.versions.read(["merged"]).join(arrivals, "file_name", "left_semi")
-        self.rebuild([month for (month,) in related.select(F.explode("months")).distinct().collect()])
+        self.rebuild([label for (label,) in related.select(F.explode("periods")).distinct().collect()])
 
 
 def request_samples_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,11 @@ MAPE = "100 * avg(abs(y - yhat) / greatest(abs(y), 0.001))"
 WAPE = "100 * sum(abs(y - yhat)) / nullif(sum(abs(y)), 0)"
 
 
+def is_number_sql(value: str) -> str:
+    """``NOT isnan`` would do, but DuckDB folds it away on the word of Parquet statistics, which ignore NaN."""
+    return f"(isfinite({value}) OR isinf({value}))"
+
+
 def plain_decimal_sql(text: str) -> str:
     return rf"CASE WHEN regexp_full_match({text}, '-?[0-9]+(\.[0-9]+)?') THEN try_cast({text} AS DOUBLE) END"
 

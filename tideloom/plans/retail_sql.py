@@ -7,14 +7,16 @@ from tideloom.plans.common_sql import (
     features_sql,
     holdout_sql,
     holt_winters_sql,
+    is_number_sql,
     last_week_forecast_sql,
     profile_sql,
     zero_filled_days_sql,
 )
 
-REAL_SALE = "invoice NOT LIKE 'C%' AND quantity > 0 AND price > 0 AND NOT isnan(price) AND invoice_date IS NOT NULL"
-
-CLEAN_INVOICE_LINES = f"SELECT * FROM invoice_lines WHERE {REAL_SALE}"
+CLEAN_INVOICE_LINES = f"""
+SELECT * FROM invoice_lines
+WHERE invoice NOT LIKE 'C%' AND quantity > 0 AND price > 0 AND {is_number_sql("price")} AND invoice_date IS NOT NULL
+"""
 
 INVOICE_CLEANING_AUDIT = """
 SELECT coalesce(strftime(invoice_date, '%Y-%m'), 'unknown') AS sale_month,

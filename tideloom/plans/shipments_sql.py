@@ -1,11 +1,19 @@
 """The shipment backtest, stated independently in DuckDB SQL so that tests can check the Spark plan."""
 
-from tideloom.plans.common_sql import MAE, RMSE, WAPE, holdout_sql, last_week_forecast_sql, zero_filled_days_sql
+from tideloom.plans.common_sql import (
+    MAE,
+    RMSE,
+    WAPE,
+    holdout_sql,
+    is_number_sql,
+    last_week_forecast_sql,
+    zero_filled_days_sql,
+)
 
-_SHIPMENTS = """
+_SHIPMENTS = f"""
 SELECT l_linestatus, l_shipdate::DATE AS sale_date, l_quantity AS quantity FROM lineitem
-WHERE l_returnflag NOT LIKE 'R%' AND l_quantity > 0 AND NOT isnan(l_quantity) AND l_extendedprice > 0
-  AND NOT isnan(l_extendedprice) AND l_shipdate IS NOT NULL AND l_linestatus IS NOT NULL
+WHERE l_returnflag NOT LIKE 'R%' AND l_quantity > 0 AND {is_number_sql("l_quantity")} AND l_extendedprice > 0
+  AND {is_number_sql("l_extendedprice")} AND l_shipdate IS NOT NULL AND l_linestatus IS NOT NULL
 """
 
 _SHIPPED_SERIES = holdout_sql(

@@ -20,7 +20,7 @@ class DailyUnits(LiveTable):
 
     input_schema = _LINES
     entry_schema = schema = DAILY_UNITS_SCHEMA
-    partitioning = by_period("sale_date", "month")
+    partitioning = by_period("sale_date", "quarter")
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         return daily_units(rows)
@@ -36,16 +36,16 @@ class PlanErrors(LiveTable):
     input_schema = _LINES
     entry_schema = "stock_code string, target_date date, units bigint"
     schema = "planner string, target_date date, n bigint, actual_units bigint, abs_error double, wape double"
-    partitioning = by_period("target_date", "month")
+    partitioning = by_period("target_date", "quarter")
 
     def __init__(self, spark: SparkSession, path: str, plans: DataFrame):
         super().__init__(spark, path)
         self.plans = plans.where(finite(F.col("planned_units")).isNotNull())
-        self.planned_months = {month for (month,) in self.plans.selectExpr(self.partitioning).distinct().collect()}
+        self.planned_periods = {label for (label,) in self.plans.selectExpr(self.partitioning).distinct().collect()}
 
     def before_following(self) -> None:
-        """A plan counts from the start, against sales of 0, also in a month that no sale will ever touch."""
-        self.rebuild(self.planned_months - self.current.partitions())
+        """A plan counts from the start, against sales of 0, also in a quarter that no sale will ever touch."""
+        self.rebuild(self.planned_periods - self.current.partitions())
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         return daily_units(rows).select("stock_code", F.col("sale_date").alias("target_date"), "units")
@@ -63,9 +63,9 @@ class PlanErrors(LiveTable):
         )
 
     def rebuild(self, partitions: Collection[str]) -> None:
-        months = self.planned_months.intersection(partitions)
-        errors = self.combine(self.journal.read(months))
-        self.current.replace(errors.where(F.expr(self.partitioning).isin(months)), months)
+        periods = self.planned_periods.intersection(partitions)
+        errors = self.combine(self.journal.read(periods))
+        self.current.replace(errors.where(F.expr(self.partitioning).isin(periods)), periods)
 
 
 def stream_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
