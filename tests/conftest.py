@@ -3,7 +3,8 @@ import os
 import pytest
 
 from tests import awkward_tables
-from tideloom.session import CHECKPOINT_SETTING, build_session
+from tideloom.session import build_session
+from tideloom.workspace import CHECKPOINT_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -37,11 +38,6 @@ def awkward_dir(spark, tmp_path_factory):
     return awkward_tables.write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.all_tables())
 
 
-@pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory):
-    return awkward_tables.write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_tables.SCHEMAS, []))
-
-
 @pytest.fixture
 def configure(spark):
     """Change session settings for the rest of one test."""

@@ -151,9 +151,10 @@ def test_the_leak_flatters_the_score(spark, sample_dir):
     assert (audit.leaky_wape < audit.clean_wape).all()
 
 
-def test_the_pooled_model_beats_the_mean_on_held_out_days(spark, small_dir):
-    rows = retail.product_features(spark, small_dir).dropna().toPandas()
-    labels, forecasts = rows.y[~rows.is_test], retail.pooled_product_forecast(spark, small_dir).toPandas()
+def test_the_pooled_model_beats_the_mean_where_recent_demand_is_informative(spark, sample_dir):
+    rows = retail.product_features(spark, sample_dir).dropna().toPandas()
+    labels, forecasts = rows.y[~rows.is_test], retail.pooled_product_forecast(spark, sample_dir).toPandas()
+    assert labels.corr(rows.roll_mean_14) > 0.5
     assert len(forecasts) == rows.is_test.sum() and set(forecasts.n_fit) == {len(labels)}
     np.testing.assert_allclose(forecasts.label_std, labels.std(ddof=0))
     assert (forecasts.fit_rmse < forecasts.label_std).all() and (forecasts.yhat >= 0).all()

@@ -46,11 +46,11 @@ def test_the_range_applies_after_filling(spark):
 
 def test_tail_counts_rows_and_not_time(spark):
     means = series.resample_mean(points(spark, [*IRREGULAR, ("a", MONDAY - HOUR, 9)]), SPEC)
-    assert column(series.interpolate(series.tail(means, SPEC, 2), SPEC)) == [3, 4, 5]
+    assert column(series.interpolate_gaps(series.tail(means, SPEC, 2), SPEC)) == [3, 4, 5]
 
 
 def test_interpolation_leaves_the_start_and_repeats_the_end(spark):
-    filled = series.interpolate(hourly(spark, {"a": [None, 10, None, None, 40, None], "b": [None, None]}), SPEC)
+    filled = regularize(hourly(spark, {"a": [None, 10, None, None, 40, None], "b": [None, None]}), SPEC)
     assert column(filled) == [None, 10, 20, 30, 40, 40, None, None]
     assert column(filled, "is_filled") == [False, False, True, True, False, False, False, False]
 

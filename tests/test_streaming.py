@@ -9,7 +9,7 @@ from tests.awkward_tables import MINUTE
 from tests.comparison import assert_same_rows, run_sql
 from tests.series_builders import table
 from tideloom.plans.meters_sql import METER_HOURLY_MEANS
-from tideloom.sources.tables import SCHEMAS, read_table
+from tideloom.sources.tables import SCHEMAS, read_table, table_path
 from tideloom.streaming import final_state_sql, meters, requests, sales
 
 LIVE_TABLES = {
@@ -51,7 +51,7 @@ def test_a_batch_repeated_after_a_stop_counts_once(spark, awkward_dir, tmp_path,
 
 
 def test_a_replay_takes_more_than_one_batch(spark, small_dir, tmp_path):
-    sales.DailyUnits(spark, str(tmp_path)).replay(read_table(spark, small_dir, "invoice_lines"))
+    sales.DailyUnits(spark, str(tmp_path)).replay(table_path(small_dir, "invoice_lines"))
     assert sorted(commit.name for commit in tmp_path.glob("checkpoint/commits/[0-9]")) == ["0", "1"]
 
 

@@ -79,7 +79,7 @@ def test_a_large_file_is_shared_among_tasks_without_losing_a_line(spark, tmp_pat
     configure("spark.sql.files.maxPartitionBytes", "64k")
     from_folder = exports.read_export_lines(spark, str(tmp_path), REQUEST_EXPORT, large_file_bytes=1000)
     files = table(spark, SCHEMAS["request_files"], [(1, 3, "lb_3.csv", datetime(2024, 3, 2), text)])
-    for split in (from_folder, exports.split_files(files, REQUEST_EXPORT, large_file_bytes=1000)):
+    for split in (from_folder, exports.split_files(files, REQUEST_EXPORT)):
         parsed = exports.parse_lines(split, REQUEST_EXPORT)
         assert sorted(exports.accepted_rows(parsed, REQUEST_EXPORT).toPandas().requests) == list(range(25_000))
         assert sorted(exports.rejected_lines(parsed).toPandas().line) == ["stray", "value,timestamp"]

@@ -97,9 +97,9 @@ def test_a_finished_csv_is_reused_but_no_half_written_or_outdated_one(spark, tmp
     (folder / "cut off.xlsx").write_bytes(season[:99])
     writes, write_csv = [], consolidation.write_csv
 
-    def write_half_the_first_time(rows, path):
+    def write_half_the_first_time(rows, path, mode):
         writes.append(path)
-        write_csv(rows.limit(40) if len(writes) == 1 else rows, path)
+        write_csv(rows.limit(40) if len(writes) == 1 else rows, path, mode)
         if len(writes) == 1:
             raise InterruptedError
 

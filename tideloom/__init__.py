@@ -4,8 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-from tideloom.spec import DAILY, FIVE_MINUTES, HOURLY, ClockStep, SeriesSpec
-
 __all__ = ["DAILY", "FIVE_MINUTES", "HOURLY", "ClockStep", "SeriesSpec"]
 
 # Task code travels with the job, so executors need no installation of this package.

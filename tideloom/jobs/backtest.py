@@ -20,14 +20,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideloom.jobs.steps import mark_unfinished, write_tables
 from tideloom.operators.evaluation import align, comparison_table, leaderboard, top_features
 from tideloom.operators.fitting import NON_FINITE, fit_outcomes
 from tideloom.operators.profiles import describe, split_sizes
 from tideloom.operators.statistical import forecast_holt_winters, forecast_sarima
-from tideloom.session import stage
 from tideloom.sources.tables import union_tables
 from tideloom.spec import SeriesSpec
+from tideloom.workspace import Workspace
 
 # Called with a split series, its spec and ``min_train``; returns (keys, h, time, y, yhat, ...).
 Forecaster = Callable[..., DataFrame]
@@ -85,18 +84,17 @@ class Backtest:
     def run(self, spark: SparkSession, path: str, output: str, source_format: str = "parquet") -> DataFrame:
         """Run the whole backtest and return one row per series, model and step, with the model's scores."""
         spec, rollup = self.spec, self.load(spark, path, source_format)
-        mark_unfinished(spark, output)
-        rollup = stage(rollup, f"{output}/rollup")
-        series = stage(self.split(rollup), f"{output}/series")
-        forecasts = stage(self.forecast(series), f"{output}/forecasts")
+        workspace = Workspace.claim(spark, output)
+        rollup = workspace.stage("rollup", rollup)
+        series = workspace.stage("series", self.split(rollup))
+        forecasts = workspace.stage("forecasts", self.forecast(series))
         fitted = forecasts.where(F.col("model") != self.baseline_name)
-        reports = {
-            "scores": self.score(forecasts),
-            "profile": self.profile(rollup, series),
-            "fits": fit_outcomes(series, fitted, spec, list(self.fitted_models)),
-            "top_features": top_features(fitted, spec),
-            "chart": comparison_table(series, fitted, spec, self.chart_history),
-        }
-        scores = write_tables(spark, output, reports)["scores"]
+        reports = workspace.stage_together(
+            scores=self.score(forecasts),
+            profile=self.profile(rollup, series),
+            fits=fit_outcomes(series, fitted, spec, list(self.fitted_models)),
+            top_features=top_features(fitted, spec),
+            chart=comparison_table(series, fitted, spec, self.chart_history),
+        )
         steps = forecasts.select(*spec.keys, "model", "h", spec.time, "y", "yhat")
-        return steps.join(scores.drop("n", "place"), [*spec.keys, "model"])
+        return steps.join(reports["scores"].drop("n", "place"), [*spec.keys, "model"])

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideloom.jobs.presets import RETAIL_TOTAL
-from tideloom.jobs.steps import cached, fingerprint, mark_unfinished, run_once, write_tables
-from tideloom.session import scratch_folder
+from tideloom.session import cached
 from tideloom.sources import workbooks
 from tideloom.sources.csv import read_csv, write_csv
 from tideloom.sources.tables import SCHEMAS, read_table, table_path
+from tideloom.workspace import Workspace, run_once, scratch_folder
 
 
 def consolidate(spark: SparkSession, path: str, output: str, source_format: str = "xlsx") -> None:
@@ -20,17 +20,17 @@ def consolidate(spark: SparkSession, path: str, output: str, source_format: str
     the number of lines and the first and last invoice date.
     """
     files = workbooks.read_workbooks(spark, path, source_format)
-    mark_unfinished(spark, output)
+    workspace = Workspace.claim(spark, output)
     with cached(workbooks.unpack_workbooks(files)) as unpacked:
         lines = workbooks.invoice_rows(unpacked)
-        write_csv(lines, f"{output}/lines")
+        write_csv(lines, (workspace / "lines").path, mode="overwrite")
         summary = lines.agg(
             F.count("*").alias("n_lines"),
             F.min("invoice_date").alias("first_invoice_date"),
             F.max("invoice_date").alias("last_invoice_date"),
         )
         set_aside = workbooks.unreadable(unpacked).join(files.select("workbook_id", "file_name"), "workbook_id")
-        write_tables(spark, output, {"summary": summary, "unreadable": set_aside})
+        workspace.stage_together(summary=summary, unreadable=set_aside)
 
 
 def consolidate_and_backtest(spark: SparkSession, path: str, output: str, source_format: str = "xlsx") -> DataFrame:
@@ -38,9 +38,9 @@ def consolidate_and_backtest(spark: SparkSession, path: str, output: str, source
 
     A CSV that was finished from the same workbooks is reused; a half-written one never is.
     """
-    consolidated, backtest = f"{output}/consolidated", f"{output}/backtest"
-    first_stage = partial(consolidate, spark, path, consolidated, source_format)
-    run_once(spark, consolidated, fingerprint(spark, path), first_stage)
+    workspace = Workspace.claim(spark, output)
+    consolidated, backtest = (workspace / "consolidated").path, (workspace / "backtest").path
+    run_once(spark, path, consolidated, partial(consolidate, source_format=source_format))
     scored = RETAIL_TOTAL.run(spark, f"{consolidated}/lines", backtest, "csv")
 
     def total(table: str, column: str) -> Column:

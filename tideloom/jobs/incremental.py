@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideloom.functions.numbers import PARTIAL_SUM_SCHEMA, merged_partial_sums, partial_sums
-from tideloom.jobs.steps import cached
 from tideloom.operators.cleaning import delivery, drop_missing
 from tideloom.operators.series import merge_means
 from tideloom.plans import meters, retail
-from tideloom.session import scratch_folder
+from tideloom.session import cached
 from tideloom.sources import workbooks
 from tideloom.sources.exports import METER_EXPORT, REQUEST_EXPORT, accepted_rows, parse_lines, split_files
 from tideloom.sources.store import KeptTable, PartitionedTable, by_period
 from tideloom.sources.tables import SCHEMAS, read_table
+from tideloom.workspace import scratch_folder
 
 _INITIAL = "initial"
 

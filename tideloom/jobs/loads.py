@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideloom.jobs.steps import write_tables
-from tideloom.session import scratch_folder
 from tideloom.sources import exports
 from tideloom.sources.exports import METER_EXPORT, REQUEST_EXPORT, ExportLayout
 from tideloom.sources.tables import read_table, union_tables
+from tideloom.workspace import Workspace, scratch_folder
 
 EXPORT_FEEDS = {"requests": ("request_files", REQUEST_EXPORT), "meters": ("meter_files", METER_EXPORT)}
 
@@ -15,8 +14,10 @@ EXPORT_FEEDS = {"requests": ("request_files", REQUEST_EXPORT), "meters": ("meter
 def load_lines(lines: DataFrame, layout: ExportLayout, output: str) -> DataFrame:
     """Write the ``accepted`` rows and the ``quarantine`` under ``output``, and return the former."""
     parsed = exports.parse_lines(lines, layout)
-    tables = {"accepted": exports.accepted_rows(parsed, layout), "quarantine": exports.rejected_lines(parsed)}
-    return write_tables(lines.sparkSession, output, tables)["accepted"]
+    tables = Workspace.claim(lines.sparkSession, output).stage_together(
+        accepted=exports.accepted_rows(parsed, layout), quarantine=exports.rejected_lines(parsed)
+    )
+    return tables["accepted"]
 
 
 def load_folder(spark: SparkSession, path: str, layout: ExportLayout, output: str) -> DataFrame:

@@ -9,9 +9,9 @@ from tideloom.jobs.presets import REQUESTS
 from tideloom.operators.evaluation import lowest
 from tideloom.operators.series import extend_into_future
 from tideloom.plans.requests import HOURS
-from tideloom.session import scratch_folder, stage
 from tideloom.sources.store import KeptTable, by_period
 from tideloom.sources.tables import table_path, union_tables
+from tideloom.workspace import Workspace, scratch_folder
 
 
 class Outlook(KeptTable):
@@ -43,8 +43,9 @@ def publish_outlook(spark: SparkSession, path: str, output: str, source_format:
 
     The table has one row per balancer and hour: a run replaces the hours it covers and keeps the others.
     """
-    series = stage(REQUESTS.split(REQUESTS.load(spark, path, source_format)), f"{output}/series")
-    choices = stage(_choose_models(series), f"{output}/choices")
+    workspace = Workspace.claim(spark, output)
+    series = workspace.stage("series", REQUESTS.split(REQUESTS.load(spark, path, source_format)))
+    choices = workspace.stage("choices", _choose_models(series))
     future = extend_into_future(series, HOURS).join(choices.select("balancer_id", "model"), "balancer_id")
     refits = [
         model(future.where(F.col("model") == name), HOURS).select("balancer_id", "h", "ts", "yhat")

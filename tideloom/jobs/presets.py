@@ -12,12 +12,12 @@ from tideloom.operators.boosted import forecast_direct, forecast_recursive
 from tideloom.operators.evaluation import lowest
 from tideloom.operators.series import resample_mean, to_points
 from tideloom.plans import meters, requests, retail
-from tideloom.session import scratch_folder
 from tideloom.sources.csv import read_csv
 from tideloom.sources.exports import METER_EXPORT, REQUEST_EXPORT, read_exports
 from tideloom.sources.tables import INVOICE_FIELDS, SCHEMAS, read_parquet, table_path
 from tideloom.sources.workbooks import INVOICE_HEADERS
 from tideloom.spec import SeriesSpec
+from tideloom.workspace import scratch_folder
 
 
 def _hourly_means_of_exports(spark: SparkSession, path: str) -> DataFrame:

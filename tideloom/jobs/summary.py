@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideloom.jobs import presets
-from tideloom.jobs.steps import fingerprint, run_once
 from tideloom.operators.evaluation import lowest
 from tideloom.plans.overview import labelled
-from tideloom.session import run_together, scratch_folder, stage
+from tideloom.session import run_together
 from tideloom.sources.tables import table_path, union_tables
+from tideloom.workspace import Workspace, run_once, scratch_folder
 
 BACKTESTS = {"requests": presets.REQUESTS, "retail": presets.RETAIL_TOTAL, "meters": presets.METERS}
 
@@ -23,11 +23,12 @@ def summarise_backtests(
 
     A backtest that already finished on the same input files is not run again.
     """
+    workspace = Workspace.claim(spark, output)
 
     def best_models(feed: str) -> DataFrame:
         backtest, folder = BACKTESTS[feed], f"{output}/{feed}"
-        run = partial(backtest.run, spark, paths[feed], folder, (formats or {}).get(feed, "parquet"))
-        run_once(spark, folder, fingerprint(spark, paths[feed]), run)
+        source_format = (formats or {}).get(feed, "parquet")
+        run_once(spark, paths[feed], folder, partial(backtest.run, source_format=source_format))
         metric, best = backtest.metric, lowest(backtest.metric)
         scores = spark.read.parquet(f"{folder}/scores")
         winners = scores.groupBy(*backtest.spec.keys, F.lit(metric).alias("metric")).agg(
@@ -38,7 +39,7 @@ def summarise_backtests(
         return labelled(winners, feed, backtest.spec)
 
     by_feed = run_together(spark, [partial(best_models, feed) for feed in paths])
-    return stage(union_tables(by_feed), f"{output}/summary")
+    return workspace.stage("summary", union_tables(by_feed))
 
 
 def best_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:

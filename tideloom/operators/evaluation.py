@@ -1,7 +1,5 @@
 """Scoring forecasts against the held-out rows, and ranking what was scored."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

@@ -12,17 +12,28 @@ from tideloom.session import parallelism
 from tideloom.spec import SeriesSpec
 
 
-def grid_bounds(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Each series' ``grid_start`` and ``grid_steps``. The grid starts at its first sample, not on the clock."""
-    first, last = F.min(spec.time), F.max(spec.time)
-    return rows.groupBy(*spec.keys).agg(
-        first.alias("grid_start"), (spec.period.steps_between(first, last) + 1).alias("grid_steps")
-    )
+def grid_bounds(rows: DataFrame, spec: SeriesSpec, last_time: str | None = None) -> DataFrame:
+    """Each series' ``grid_start``, its first sample and not a clock boundary, and the exclusive ``grid_stop``."""
+    first, last = F.min(spec.time), F.max(last_time or spec.time)
+    stop = spec.period.shift(first, spec.period.steps_between(first, last) + 1)
+    return rows.groupBy(*spec.keys).agg(first.alias("grid_start"), stop.alias("grid_stop"))
+
+
+def on_grid(samples: DataFrame, bounds: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """The samples that fall on a step of their series' grid, with its bounds.
 
+    They are those with the same ``phase``, the offset from the clock, as the grid's start. The bounds are
+    repeated for every ``day`` and joined on series, phase and day, so no join key has more than a day's steps.
+    """
+
+    def phase(time: str) -> Column:
+        return F.col(time) - spec.period.floor(F.col(time))
 
-def is_on_grid(spec: SeriesSpec) -> Column:
-    start, time = F.col("grid_start"), F.col(spec.time)
-    return spec.period.shift(start, spec.period.steps_between(start, time)) == time
+    block = [*spec.keys, "phase", "day"]
+    days = F.explode(F.sequence(F.col("grid_start").cast("date"), F.col("grid_stop").cast("date")))
+    grid_days = bounds.withColumn("phase", phase("grid_start")).withColumn("day", days)
+    located = samples.withColumns({"phase": phase(spec.time), "day": F.col(spec.time).cast("date")})
+    return located.repartition(parallelism(samples.sparkSession), *block).join(grid_days.hint("shuffle_hash"), block)
 
 
 def grid_segments(samples: DataFrame, bounds: DataFrame, spec: SeriesSpec) -> DataFrame:
@@ -31,25 +42,15 @@ def grid_segments(samples: DataFrame, bounds: DataFrame, spec: SeriesSpec) -> Da
     ``samples`` has at most one row per series and time. Those off the grid are dropped.
     """
     time, day = F.col(spec.time), F.col("day")
-    knots = (
-        samples.join(bounds, list(spec.keys))
-        .where(is_on_grid(spec) & (F.col("y").isNotNull() | (time == F.col("grid_start"))))
-        .select(
-            *spec.row_key,
-            "y",
-            time.cast("date").alias("day"),
-            spec.period.shift(F.col("grid_start"), F.col("grid_steps")).alias("grid_stop"),
-        )
-        .repartition(parallelism(samples.sparkSession), *spec.keys, day)
-    )
-    one_day = Window.partitionBy(*spec.keys, day).orderBy(time)
+    knots = on_grid(samples, bounds, spec).where(F.col("y").isNotNull() | (time == F.col("grid_start")))
+    one_day = Window.partitionBy(*spec.keys, "phase", day).orderBy(time)
     inside_days = (
         knots.withColumns({"next_y": F.lead("y").over(one_day), "stop": F.lead(time).over(one_day)})
-        .where(F.col("stop") < F.col("grid_stop"))
-        .drop("day", "grid_stop")
+        .where(F.col("stop").isNotNull())
+        .select(*spec.row_key, "y", "next_y", "stop")
     )
 
-    days = knots.groupBy(*spec.keys, day, "grid_stop").agg(
+    days = knots.groupBy(*spec.keys, "phase", day, "grid_stop").agg(
         F.min(time).alias("first_time"),
         F.min_by("y", time).alias("first_y"),
         F.max(time).alias("last_time"),

@@ -129,13 +129,10 @@ def expand_segments(segments: DataFrame, spec: SeriesSpec, *carried: str) -> Dat
     )
 
 
-def interpolate(series: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Fill absent periods and null values linearly. Leading nulls stay and trailing ones repeat the last value."""
-    time = F.col(spec.time)
-    bounded = series.withColumns({"first": F.min(time).over(spec.whole_in_order), "last": F.max(time).over(spec.whole_in_order)})
-    knots = with_next(bounded.where(F.col("y").isNotNull() | (time == F.col("first"))), spec)
-    stop = F.coalesce("next_time", spec.period.shift(F.col("last"), 1))
-    return expand_segments(knots.withColumn("steps", spec.period.steps_between(time, stop)), spec)
+def interpolate_gaps(series: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Add the absent periods between each series' rows, on the straight line between their neighbours."""
+    steps = F.coalesce(spec.period.steps_between(F.col(spec.time), F.col("next_time")), F.lit(1))
+    return expand_segments(with_next(series, spec).withColumn("steps", steps), spec)
 
 
 def tail(series: DataFrame, spec: SeriesSpec, count: int) -> DataFrame:

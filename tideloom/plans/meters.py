@@ -14,7 +14,7 @@ from tideloom.operators.cleaning import drop_missing, with_parsed
 from tideloom.operators.evaluation import top_features
 from tideloom.operators.features import FeatureSet, add_features, direct_training_set, origin_rows
 from tideloom.operators.profiles import autocorrelation, describe
-from tideloom.operators.series import by_series, holdout_split, interpolate, merge_means, tail, with_next
+from tideloom.operators.series import by_series, holdout_split, interpolate_gaps, merge_means, tail, with_next
 from tideloom.operators.statistical import forecast_holt_winters, forecast_sarima
 from tideloom.sources.tables import read_table
 from tideloom.spec import HOURLY, SeriesSpec
@@ -60,7 +60,7 @@ def hourly_means(readings: DataFrame) -> DataFrame:
 
 def split_recent_hours(means: DataFrame) -> DataFrame:
     """Cut, interpolate, then split. In that order, a gap across the origin is filled partly from test data."""
-    return holdout_split(interpolate(tail(means, HOURS, RECENT_HOURS), HOURS).drop("observed"), HOURS)
+    return holdout_split(interpolate_gaps(tail(means, HOURS, RECENT_HOURS), HOURS).drop("observed"), HOURS)
 
 
 def clean_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:

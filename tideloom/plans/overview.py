@@ -12,9 +12,10 @@ from tideloom.operators.profiles import extent, split_sizes
 from tideloom.operators.series import holdout_split
 from tideloom.operators.statistical import forecast_holt_winters, forecast_sarima
 from tideloom.plans import meters, requests, retail
-from tideloom.session import run_together, scratch_folder, stage
+from tideloom.session import run_together
 from tideloom.sources.tables import read_table, union_tables
 from tideloom.spec import HOURLY, SeriesSpec
+from tideloom.workspace import Workspace
 
 _SPECS = {"requests": requests.HOURS, "retail": retail.PRODUCTS, "meters": meters.HOURS}
 
@@ -73,7 +74,7 @@ def fit_convergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ``status`` is ``not_converged`` if the search gave up before the loss settled, ``non_finite`` if the
     forecast is unusable, and ``too_short`` if there was too little history to try.
     """
-    folder = scratch_folder(spark, "convergence")
+    scratch = Workspace.scratch(spark, "convergence")
     feeds = {
         "requests": (requests.request_hourly_series, requests.MIN_TRAIN),
         "retail": (retail.product_daily_series, retail.MIN_TRAIN),
@@ -83,7 +84,7 @@ def fit_convergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def outcomes(feed: str) -> DataFrame:
         (prepare, min_train), spec = feeds[feed], _SPECS[feed]
-        series = stage(prepare(spark, data_dir), f"{folder}/{feed}")
+        series = scratch.stage(feed, prepare(spark, data_dir))
         fits = [fit(series, spec, min_train).withColumn("model", F.lit(name)) for name, fit in models.items()]
         return fit_outcomes(series, union_tables(fits), spec, list(models))
 

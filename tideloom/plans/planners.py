@@ -12,11 +12,12 @@ from tideloom.functions import metrics
 from tideloom.functions.numbers import finite, floor_at
 from tideloom.operators.baselines import pick_season, seasons_earlier
 from tideloom.operators.evaluation import comparison_table
-from tideloom.plans.retail import CHART_HISTORY, PRODUCTS, product_daily_series
+from tideloom.plans.retail import CHART_HISTORY, PRODUCTS, product_daily_series, sales_spans
 from tideloom.sources.tables import read_table
 
 PLAN = ["stock_code", "planner", "origin_date"]
 _DAY = ["stock_code", "target_date"]
+_SALTS = 16
 
 
 def _actuals(series: DataFrame, *extra: Column) -> DataFrame:
@@ -24,6 +25,12 @@ def _actuals(series: DataFrame, *extra: Column) -> DataFrame:
     return series.select("stock_code", F.col("sale_date").alias("target_date"), "y", *extra).hint("merge")
 
 
+def distinct_rows(plans: DataFrame) -> DataFrame:
+    """Each submitted row once, with its finite units as ``yhat`` and its number of ``copies``."""
+    rows = plans.groupBy(*PLAN, "target_date", finite(F.col("planned_units")).alias("yhat"))
+    return rows.agg(F.count("*").alias("copies"))
+
+
 def planned_days(plans: DataFrame, actuals: DataFrame) -> DataFrame:
     """One row per plan and day that it names, with the step ``h``, the planned ``yhat`` and the actual ``y``."""
     units = finite(F.col("planned_units"))
@@ -51,11 +58,12 @@ def _checked_days(spark: SparkSession, data_dir: str, series: DataFrame, *extra:
 def plan_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each plan's missing, stray, repeated and empty rows and its due days without an actual.
 
-    A series has no holes, so its first and last day tell which due days have an actual.
+    A series has no holes, so its first and last day tell which due days have an actual. That span is repeated
+    under several salts, among which the plans of a product are shared.
     """
     horizon, origin = PRODUCTS.horizon, F.col("origin_date")
-    spans = product_daily_series(spark, data_dir).groupBy("stock_code")
-    spans = spans.agg(F.min("sale_date").alias("first_day"), F.max("sale_date").alias("last_day"))
+    spans = sales_spans(read_table(spark, data_dir, "invoice_lines"))
+    spans = spans.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))).hint("merge")
     plans = (
         read_table(spark, data_dir, "demand_plans")
         .groupBy(*PLAN, F.datediff("target_date", origin).alias("h"))
@@ -73,7 +81,8 @@ def plan_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     last_step = F.least(F.coalesce(F.datediff("last_day", origin), F.lit(0)), F.lit(horizon))
     uncovered = (horizon - F.greatest(last_step - first_step + 1, F.lit(0))).cast("bigint")
     worst_fault = F.greatest("missing_days", "stray_rows", "repeated_rows", "null_rows", uncovered)
-    return plans.join(spans, "stock_code", "left").select(
+    salted = plans.withColumn("salt", F.pmod(F.hash("planner", origin), _SALTS))
+    return salted.join(spans, ["stock_code", "salt"], "left").select(
         *plans.columns, uncovered.alias("days_without_actual"), (worst_fault == 0).alias("is_usable")
     )
 
@@ -87,14 +96,25 @@ def plan_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_floor_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, per planner and origin, what raising negative forecasts to zero does to the error."""
-    units, y = finite(F.col("planned_units")), F.col("y")
-    rows = read_table(spark, data_dir, "demand_plans").join(_actuals(product_daily_series(spark, data_dir)), _DAY)
-    return rows.groupBy("planner", "origin_date").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(units.isNull()).alias("null_rows"),
-        F.count_if(units < 0).alias("negative_rows"),
-        F.avg(F.abs(y - units)).alias("raw_mae"),
-        F.avg(F.abs(y - floor_at(units))).alias("floored_mae"),
+    units, copies = F.col("yhat"), F.col("copies")
+
+    def count_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, copies).otherwise(0))
+
+    def mean_error(forecast: Column) -> Column:
+        return F.try_divide(F.sum(copies * F.abs(F.col("y") - forecast)), count_where(units.isNotNull()))
+
+    rows = distinct_rows(read_table(spark, data_dir, "demand_plans"))
+    return (
+        rows.join(_actuals(product_daily_series(spark, data_dir)), _DAY)
+        .groupBy("planner", "origin_date")
+        .agg(
+            F.sum(copies).alias("n_rows"),
+            count_where(units.isNull()).alias("null_rows"),
+            count_where(units < 0).alias("negative_rows"),
+            mean_error(units).alias("raw_mae"),
+            mean_error(floor_at(units)).alias("floored_mae"),
+        )
     )
 
 

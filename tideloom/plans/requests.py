@@ -10,7 +10,7 @@ from tideloom.operators.baselines import forecast_naive
 from tideloom.operators.cleaning import delivery
 from tideloom.operators.evaluation import top_features
 from tideloom.operators.features import FeatureSet, add_features, training_rows
-from tideloom.operators.grid import grid_bounds, grid_segments, is_on_grid, regularize
+from tideloom.operators.grid import grid_bounds, grid_segments, on_grid, regularize
 from tideloom.operators.profiles import describe
 from tideloom.operators.series import by_series, holdout_split, sum_by_period
 from tideloom.operators.statistical import forecast_holt_winters, forecast_sarima
@@ -71,24 +71,28 @@ def request_grid_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = read_table(spark, data_dir, "request_counts")
     bounds, value = grid_bounds(counts, SAMPLES), finite(F.col("requests"))
     times = counts.groupBy(*SAMPLES.row_key).agg(
-        F.count("*").alias("n_rows"),
-        (F.min(value) < F.max(value)).alias("conflicts"),
-        F.max(delivery("requests"))["requests"].alias("y"),
+        F.count("*").alias("n_rows"), (F.min(value) < F.max(value)).alias("conflicts")
     )
-    on_grid = is_on_grid(SAMPLES)
-    faults = times.join(bounds, "balancer_id").groupBy("balancer_id")
-    faults = faults.agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum(F.col("n_rows") - 1).alias("repeated_rows"),
-        F.count_if("conflicts").alias("conflicting_times"),
-        F.max("grid_steps").alias("grid_steps"),
-        F.count_if(~on_grid).alias("off_grid_times"),
-        (F.max("grid_steps") - F.count_if(on_grid)).alias("absent_steps"),
-        F.count_if(on_grid & F.col("y").isNull()).alias("null_steps"),
+    raw = times.groupBy("balancer_id").agg(
+        F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_times"), F.count_if("conflicts").alias("conflicting_times")
     )
+    samples = latest_samples(counts)
+    present = on_grid(samples, bounds, SAMPLES).groupBy("balancer_id").agg(F.count("*").alias("n_present"), F.count("y").alias("n_known"))
     unknown_steps = F.col("steps") - F.col("y").isNotNull().cast("int")
-    segments = grid_segments(latest_samples(counts), bounds, SAMPLES)
-    return faults.join(segments.groupBy("balancer_id").agg(F.max(unknown_steps).alias("longest_gap")), "balancer_id")
+    segments = grid_segments(samples, bounds, SAMPLES).groupBy("balancer_id")
+    grid = segments.agg(F.sum("steps").alias("grid_steps"), F.max(unknown_steps).alias("longest_gap"))
+    n_times, n_present = F.col("n_times"), F.col("n_present")
+    return raw.join(present, "balancer_id").join(grid, "balancer_id").select(
+        "balancer_id",
+        "n_rows",
+        (F.col("n_rows") - n_times).alias("repeated_rows"),
+        "conflicting_times",
+        "grid_steps",
+        (n_times - n_present).alias("off_grid_times"),
+        (F.col("grid_steps") - n_present).alias("absent_steps"),
+        (n_present - F.col("n_known")).alias("null_steps"),
+        "longest_gap",
+    )
 
 
 def request_daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:

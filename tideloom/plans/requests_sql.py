@@ -1,12 +1,6 @@
 """The exact request queries, stated independently in DuckDB SQL so that tests can check the Spark plans."""
 
-from tideloom.plans.common_sql import (
-    features_sql,
-    holdout_sql,
-    holt_winters_sql,
-    interpolation_sql,
-    profile_sql,
-)
+from tideloom.plans.common_sql import features_sql, holdout_sql, holt_winters_sql, interpolation_sql, profile_sql
 
 LATEST_SAMPLES = """
 SELECT balancer_id, ts, requests, received_at

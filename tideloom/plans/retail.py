@@ -20,9 +20,9 @@ from tideloom.operators.profiles import describe
 from tideloom.operators.screening import best_splits
 from tideloom.operators.series import by_series, fill_constant, holdout_split, sum_by_period, to_points
 from tideloom.operators.statistical import forecast_holt_winters, forecast_sarima
-from tideloom.session import scratch_folder, stage
 from tideloom.sources.tables import read_table
 from tideloom.spec import DAILY, SeriesSpec
+from tideloom.workspace import Workspace
 
 PRODUCTS = SeriesSpec(("stock_code",), "sale_date", DAILY, season=7, horizon=14)
 TOTAL = replace(PRODUCTS, keys=("scope",))
@@ -71,6 +71,14 @@ def split_days(
     return holdout_split(fill_constant(days, spec, 0.0, start, end), spec)
 
 
+def sales_spans(lines: DataFrame) -> DataFrame:
+    """The ``first_day`` and ``last_day`` of each product's series; the first is later if the series is empty."""
+    day = F.col("invoice_date").cast("date")
+    return real_sales(lines).groupBy("stock_code").agg(
+        F.greatest(F.min(day), F.lit(FIRST_DAY)).alias("first_day"), F.least(F.max(day), F.lit(LAST_DAY)).alias("last_day")
+    )
+
+
 def daily_units(lines: DataFrame, *by: str) -> DataFrame:
     """``n_lines`` and ``units`` per product and day with a sale, as exact counts that can be added up."""
     sales = drop_missing(real_sales(lines), PRODUCTS.keys)
@@ -266,20 +274,23 @@ def total_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pooled_product_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train one boosted model on all products together and predict every held-out day one day ahead."""
-    return forecast_pooled(product_daily_series(spark, data_dir), PRODUCTS, FEATURES, TREES)
+    """Train one boosted model on all products together and predict every held-out day one day ahead.
+
+    The products' demand spans orders of magnitude, so the features get finer bins than one series needs.
+    """
+    return forecast_pooled(product_daily_series(spark, data_dir), PRODUCTS, FEATURES, replace(TREES, max_bins=256))
 
 
 def recursive_versus_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each product's recursive boosted forecast beside its direct one, to see whether errors compound."""
-    folder = scratch_folder(spark, "recursive-versus-direct")
-    series = stage(product_daily_series(spark, data_dir), f"{folder}/series")
+    scratch = Workspace.scratch(spark, "recursive-versus-direct")
+    series = scratch.stage("series", product_daily_series(spark, data_dir))
     direct = forecast_direct(series, PRODUCTS, FEATURES, TREES)
     recursive = forecast_recursive(series, PRODUCTS, FEATURES, TREES, MIN_TRAIN)
     paired = direct.select("stock_code", "h", "sale_date", "y", F.col("yhat").alias("direct_yhat")).join(
         recursive.select("stock_code", "h", F.col("yhat").alias("recursive_yhat")).hint("merge"), ["stock_code", "h"]
     )
-    paired = stage(paired, f"{folder}/forecasts")
+    paired = scratch.stage("forecasts", paired)
     names = ("direct", "recursive")
     by_step = paired.groupBy("h").agg(*(metrics.wape("y", f"{name}_yhat").alias(f"{name}_wape") for name in names))
     # One row per step of the horizon, whatever the number of products.

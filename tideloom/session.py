@@ -1,17 +1,12 @@
-"""Sessions, shared scratch space and the other dealings with the cluster."""
+"""Starting a session and sharing out work in it."""
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tideloom.sources.folders import Folder
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit these jobs. The library works in any other session too."""
@@ -31,26 +26,13 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder, reachable from every executor, that holds checkpoints and intermediate tables."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tideloom-"))
-    return configured or context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder in the shared space. It lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).temporary_child(f"{label}-{uuid.uuid4().hex}").path
-
-
-def stage(frame: DataFrame, path: str) -> DataFrame:
-    """Write a table, replacing an earlier run's, and continue from the files so that nothing is computed twice."""
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for several writes. Their lineage stays, so what a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

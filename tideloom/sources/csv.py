@@ -21,8 +21,8 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of UTF-8 files, each with a header and no index column, replacing an earlier run's."""
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a folder of UTF-8 files, each with a header and no index column."""
     blanked = {}
     for field in rows.schema:
         column = rows[field.name]
@@ -30,7 +30,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
             blanked[field.name] = F.when(column != "", column)
         elif isinstance(field.dataType, DoubleType):
             blanked[field.name] = F.when(~F.isnan(column), column)
-    writer = rows.withColumns(blanked).write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer = rows.withColumns(blanked).write.mode(mode).option("maxRecordsPerFile", _ROWS_PER_FILE)
     writer.options(**_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 

@@ -15,8 +15,9 @@ from pyspark.sql.streaming import DataStreamReader
 from tideloom.functions.numbers import is_plain_decimal, plain_decimal
 from tideloom.functions.times import parse_day_first, parse_year_first
 from tideloom.operators.cleaning import with_parsed
-from tideloom.session import scratch_folder, stage
+from tideloom.sources.folders import file_identity
 from tideloom.sources.tables import METER_MEASURES
+from tideloom.workspace import Workspace
 
 ACCEPTED = "accepted"
 LINE_FAULTS = ("bad_shape", "bad_time", "bad_value")
@@ -67,14 +68,9 @@ METER_EXPORT = ExportLayout(
 
 
 def _file_identity(layout: ExportLayout) -> list[Column]:
-    name, modified = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")
-    device = F.regexp_extract(F.regexp_replace(name, "%[0-9A-F]{2}", "_"), "[0-9]+", 0).try_cast("bigint")
-    return [
-        F.xxhash64("_metadata.file_path", modified).alias("file_id"),
-        F.coalesce(device, F.lit(0)).alias(layout.series_key),
-        name.alias("file_name"),
-        modified.cast("timestamp_ntz").alias("received_at"),
-    ]
+    file_id, name, received_at = file_identity("file_id")
+    device = F.coalesce(F.regexp_extract(name, "[0-9]+", 0).try_cast("bigint"), F.lit(0))
+    return [file_id, device.alias(layout.series_key), name, received_at]
 
 
 def whole_files(reader: DataFrameReader | DataStreamReader, path: str, layout: ExportLayout) -> DataFrame:
@@ -99,21 +95,20 @@ def _with_body(files: DataFrame, layout: ExportLayout) -> DataFrame:
     return with_parsed(files, lines=lines).withColumns(parts).drop("file_text", "lines")
 
 
-def _body_lines(files: DataFrame) -> DataFrame:
-    return files.withColumn("line", F.explode_outer("body")).drop("body")
+def _one_row_per_line(files: DataFrame, lines: str = "body") -> DataFrame:
+    return files.withColumn("line", F.explode_outer(lines)).drop(lines)
 
 
-def split_files(files: DataFrame, layout: ExportLayout, large_file_bytes: int = _LARGE_FILE_BYTES) -> DataFrame:
+def split_files(files: DataFrame, layout: ExportLayout) -> DataFrame:
     """One row per data ``line`` of a table of whole files, with the file's ``header``.
 
-    A file without data keeps one row, with a null line. Ordinary files are split where they are read; a large
-    one is cut into pieces that are spread over the cluster.
+    A file without data keeps one row, with a null line. Parsing a line costs far more than moving it, so the
+    files are cut into pieces that are spread evenly, however large one of them is.
     """
-    is_large = F.octet_length("file_text") > large_file_bytes
     starts = F.sequence(F.lit(1), F.greatest(F.size("body"), F.lit(1)), F.lit(_LINES_PER_PIECE))
-    pieces = F.transform(starts, lambda start: F.slice("body", start, _LINES_PER_PIECE))
-    large = _with_body(files.where(is_large), layout).withColumn("body", F.explode(pieces)).hint("rebalance")
-    return _body_lines(_with_body(files.where(~is_large), layout).union(large))
+    cut = F.transform(starts, lambda start: F.slice("body", start, _LINES_PER_PIECE))
+    pieces = _with_body(files, layout).select("*", F.posexplode(cut).alias("piece_no", "piece")).drop("body")
+    return _one_row_per_line(pieces.hint("rebalance", "file_id", "piece_no").drop("piece_no"), "piece")
 
 
 def read_export_lines(
@@ -122,25 +117,33 @@ def read_export_lines(
     """The rows of ``split_files``, from a folder.
 
     A large file is never held whole: many tasks read its blocks, and its header is joined back to their lines.
-    Repeats of the header line are skipped there instead of being rejected.
     """
     is_large = F.col("_metadata.file_size") > large_file_bytes
-    small = _body_lines(_with_body(whole_files(spark.read, path, layout).where(~is_large), layout))
-
+    small = _one_row_per_line(_with_body(whole_files(spark.read, path, layout).where(~is_large), layout))
     blocks = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    line = F.regexp_replace("value", f"{_BYTE_ORDER_MARK}|\r\\z", "").alias("line")
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position")
+    return small.unionByName(_lines_of_blocks(blocks, layout))
+
+
+def _lines_of_blocks(blocks: DataFrame, layout: ExportLayout) -> DataFrame:
+    """A line does not know its number, so all copies of the first are removed and all but one put back."""
+    line = F.col("line")
+    text = F.regexp_replace("value", f"{_BYTE_ORDER_MARK}|\r\\z", "")
+    lines = blocks.select(*_file_identity(layout), "_metadata.file_block_start", text.alias("line")).where(line != "")
+    file = ["file_id", layout.series_key, "file_name", "received_at"]
+    looks_like_header = F.when(line.contains(layout.time_headers[0]), line).alias("candidate")
     first_lines = (
-        blocks.where(line != "")
-        .select(*_file_identity(layout), line, position)
-        .groupBy("file_id")
-        .agg(F.min_by("line", "position").alias("first_line"))
+        lines.withColumn("position", F.struct("file_block_start", F.monotonically_increasing_id()))
+        .groupBy(*file, looks_like_header)
+        .agg(F.min(F.struct("position", line)).alias("first"), F.count(looks_like_header).alias("copies"))
+        .groupBy(*file)
+        .agg(F.min("first")["line"].alias("first_line"), F.min_by("copies", "first").alias("copies"))
         .withColumn("header", _header(F.col("first_line"), layout))
     )
     # Once written, the headers have a known size, and Spark broadcasts them if that is small enough.
-    headers = stage(first_lines, f"{scratch_folder(spark, 'exports')}/headers")
-    large = blocks.where(line != "").select(*_file_identity(layout), line).join(headers, "file_id")
-    return small.unionByName(large.withColumn("line", F.nullif("line", "first_line")).drop("first_line"))
+    headers = Workspace.scratch(blocks.sparkSession, "exports").stage("headers", first_lines)
+    data = lines.join(headers.select("file_id", "header", "first_line"), "file_id").where(line != F.col("first_line"))
+    repeats = _one_row_per_line(headers.withColumn("body", F.array_repeat("first_line", (F.col("copies") - 1).cast("int"))))
+    return data.select(*file, "header", line).union(repeats.select(*file, "header", line))
 
 
 def parse_lines(lines: DataFrame, layout: ExportLayout) -> DataFrame:

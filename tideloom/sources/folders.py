@@ -2,7 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def file_identity(id_name: str) -> list[Column]:
+    """An id, ``file_name`` and ``received_at`` for the file behind a row. A file that is replaced gets a new id."""
+    modified = F.col("_metadata.file_modification_time")
+    return [
+        F.xxhash64("_metadata.file_path", modified).alias(id_name),
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        modified.cast("timestamp_ntz").alias("received_at"),
+    ]
 
 
 @dataclass(frozen=True)
@@ -17,10 +28,6 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def exists(self) -> bool:
-        file_system, path = self._handles()
-        return file_system.exists(path)
-
     def glob(self, pattern: str) -> list[list[str]]:
         """The matches of a pattern, each as its path components below this folder."""
         literal = "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in self.path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tideloom.sources.folders import Folder
 from tideloom.sources.tables import empty_table
+from tideloom.workspace import Workspace
 
 
 def by_period(time: str, period: str) -> str:
@@ -85,7 +86,7 @@ class KeptTable(ABC):
     partitioning: str
 
     def __init__(self, spark: SparkSession, path: str):
-        self.folder = Folder(spark, path)
+        self.folder = Workspace.claim(spark, path)
         self.journal = PartitionedTable(self.folder / "journal", self.entry_schema, self.partitioning)
         self.current = PartitionedTable(self.folder / "current", self.schema, self.partitioning)
 

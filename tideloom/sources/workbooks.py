@@ -20,6 +20,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tideloom.functions.numbers import finite
 from tideloom.session import parallelism
+from tideloom.sources.folders import file_identity
 from tideloom.sources.tables import INVOICE_FIELDS, read_parquet
 
 # The heading under which a sheet holds each invoice column.
@@ -41,6 +42,7 @@ _DAY_ZERO, _FIRST_DAY, _END_DAY = "1899-12-30 00:00:00", -693_593, 2_958_466
 
 # A raw cell is its content behind one of these marks.
 _TEXT, _NUMBER, _OTHER = "t", "n", "?"
+_MARK_OF_KIND = {"n": _NUMBER, "s": _TEXT, "str": _TEXT, "inlineStr": _TEXT}
 
 _RAW_SCHEMA = "workbook_id bigint, sheet_no int, sheet string, row_no int, cells array<string>, note string"
 _ROWS_PER_BATCH = 10_000
@@ -56,12 +58,7 @@ def read_workbooks(spark: SparkSession, path: str, source_format: str = "xlsx")
     if source_format == "parquet":
         return read_parquet(spark, path, "invoice_workbooks")
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.xlsx", recursiveFileLookup=True).load(path)
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("workbook_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    return files.select(*file_identity("workbook_id"), F.col("content").alias("file_bytes"))
 
 
 def unpack_workbooks(workbooks: DataFrame) -> DataFrame:
@@ -165,20 +162,26 @@ def _sheet_rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Itera
     row_no = 0
     for row in _elements(archive, part, "row"):
         row_no, column, cells = int(row.get("r", row_no + 1)), 0, {}
-        namespace = row.tag.removesuffix("row")
+        value_tag = row.tag.removesuffix("row") + "v"
         for cell in row:
-            letters = cell.get("r", "").rstrip("0123456789")
-            column = sum((ord(letter) - 64) * 26**power for power, letter in enumerate(reversed(letters))) or column + 1
-            kind, content = cell.get("t", "n"), cell.findtext(namespace + "v")
+            column = _column_number(cell.get("r", "")) or column + 1
+            kind, content = cell.get("t", "n"), cell.findtext(value_tag)
             if kind == "inlineStr":
-                content = "".join(map(_text, cell.iter(namespace + "is")))
+                content = _text(cell)
             elif kind == "s" and content:
                 content = shared[int(content)]
             if content:
-                cells[column] = (_NUMBER if kind == "n" else _TEXT if kind in ("s", "str", "inlineStr") else _OTHER) + content
+                cells[column] = _MARK_OF_KIND.get(kind, _OTHER) + content
         yield row_no, cells
 
 
+def _column_number(position: str) -> int:
+    number = 0
+    for letter in position.rstrip("0123456789"):
+        number = 26 * number + ord(letter) - 64
+    return number
+
+
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
     """Stream the elements of one name, releasing each after use."""
     suffix = "}" + name
@@ -191,6 +194,8 @@ def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Elemen
 
 def _text(item: ElementTree.Element) -> str:
     """Plain text or its formatted runs joined, without phonetic hints."""
-    pieces = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    text = "".join(piece.text or "" for piece in pieces)
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    namespace = item.tag.rpartition("}")[0]
+    for hint in item.iter(namespace + "}rPh"):
+        hint.clear()
+    text = "".join([piece.text or "" for piece in item.iter(namespace + "}t")])
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text

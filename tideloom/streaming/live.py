@@ -11,10 +11,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.sql.types import StructType
 
-from tideloom.session import scratch_folder
+from tideloom.session import parallelism
 from tideloom.sources.store import KeptTable, PartitionedTable, by_shard
+from tideloom.workspace import scratch_folder
+
+_MIN_ROWS_PER_TASK = 100_000
 
 
 class LiveTable(KeptTable, ABC):
@@ -47,14 +49,20 @@ class LiveTable(KeptTable, ABC):
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", (self.folder / "checkpoint").path).start()
 
-    def replay(self, history: DataFrame, batches: int = 2) -> DataFrame:
-        """Fill a new table from a stored one by streaming all its rows, in their stored order, in batches."""
+    def replay(self, history: str, batches: int = 2) -> DataFrame:
+        """Fill a new table by streaming a stored Parquet table through it in batches, and return the result.
+
+        The files are streamed where they lie. Only a table in too few files is first cut into more.
+        """
         spark = self.folder.spark
-        landing = f"{scratch_folder(spark, 'replay')}/landing"
-        rows = history.select(*StructType.fromDDL(self.input_schema).names)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(landing)
-        n_files = len(spark.read.schema(self.input_schema).parquet(landing).inputFiles())
-        self.follow(landing, files_per_batch=math.ceil(n_files / batches)).awaitTermination()
+        reader = spark.read.schema(self.input_schema)
+        rows = reader.parquet(history)
+        if len(rows.inputFiles()) < batches:
+            history, n_rows = f"{scratch_folder(spark, 'replay')}/landing", rows.count()
+            tasks = min(parallelism(spark), n_rows // (batches * _MIN_ROWS_PER_TASK) + 1)
+            rows.write.option("maxRecordsPerFile", math.ceil(n_rows / (batches * tasks))).parquet(history)
+        n_files = len(reader.parquet(history).inputFiles())
+        self.follow(history, files_per_batch=math.ceil(n_files / batches)).awaitTermination()
         return self.read()
 
 

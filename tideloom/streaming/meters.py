@@ -9,12 +9,13 @@ from pyspark.sql.streaming import DataStreamReader
 from tideloom.functions.numbers import PARTIAL_SUM_SCHEMA, merged_mean, partial_sums
 from tideloom.operators.series import merge_means, steps_ahead
 from tideloom.plans.meters import HOURS, hourly_partial_sums
-from tideloom.session import run_together, scratch_folder
+from tideloom.session import run_together
 from tideloom.sources import exports
 from tideloom.sources.exports import METER_EXPORT
 from tideloom.sources.store import PartitionedTable, by_period
-from tideloom.sources.tables import SCHEMAS, read_table
+from tideloom.sources.tables import SCHEMAS, table_path
 from tideloom.streaming.live import LiveSeriesTable, LiveTable
+from tideloom.workspace import scratch_folder
 
 _READINGS = "meter_id bigint, reading_date string, reading_time string, global_active_power string"
 _HOURLY_SUMS = f"meter_id bigint, ts timestamp_ntz, {PARTIAL_SUM_SCHEMA}"
@@ -119,16 +120,16 @@ class DailyCoverage(LiveTable):
 def stream_meter_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the text readings and keep hourly mean power per meter current."""
     table = HourlyMeans(spark, scratch_folder(spark, "live-hourly-means"))
-    return table.replay(read_table(spark, data_dir, "meter_readings"))
+    return table.replay(table_path(data_dir, "meter_readings"))
 
 
 def stream_meter_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the text readings and keep a 48-hour seasonal baseline forecast per meter current."""
     table = SeasonalOutlook(spark, scratch_folder(spark, "live-seasonal-outlook"))
-    return table.replay(read_table(spark, data_dir, "meter_readings"))
+    return table.replay(table_path(data_dir, "meter_readings"))
 
 
 def stream_meter_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the meters' export files and keep daily coverage and load per meter current."""
     table = DailyCoverage(spark, scratch_folder(spark, "live-coverage"))
-    return table.replay(read_table(spark, data_dir, "meter_files"))
+    return table.replay(table_path(data_dir, "meter_files"))

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideloom.functions.numbers import finite, merged_sum, partial_sums
-from tideloom.operators.grid import is_on_grid, merge_runs
+from tideloom.operators.grid import grid_bounds, merge_runs, on_grid
 from tideloom.operators.series import by_series, expand_segments, extend_into_future, resample_sum
 from tideloom.operators.statistical import forecast_holt_winters
 from tideloom.plans.requests import HOURS, SAMPLES, SMOOTHING_WEIGHTS, latest_samples
-from tideloom.session import scratch_folder
 from tideloom.sources.store import by_period
-from tideloom.sources.tables import SCHEMAS, read_table
+from tideloom.sources.tables import SCHEMAS, table_path
 from tideloom.spec import FIVE_MINUTES, HOURLY
 from tideloom.streaming.live import LiveSeriesTable, LiveTable
+from tideloom.workspace import scratch_folder
 
 
 class HourlyTotals(LiveTable):
@@ -114,16 +114,11 @@ class SmoothedOutlook(LiveSeriesTable):
         )
 
     def derive(self, summaries: DataFrame) -> DataFrame:
-        start, last = F.min("ts").over(HOURS.whole_in_order), F.max("last_ts").over(HOURS.whole_in_order)
-        stop = FIVE_MINUTES.shift(start, FIVE_MINUTES.steps_between(start, last) + 1)
-        on_grid = (
-            by_series(summaries, HOURS)
-            .withColumns({"grid_start": start, "grid_stop": stop})
-            .where(is_on_grid(SAMPLES) & (F.col("last_y").isNotNull() | (F.col("ts") == F.col("grid_start"))))
-        )
+        counted = on_grid(summaries, grid_bounds(summaries, SAMPLES, "last_ts"), SAMPLES)
+        hours = by_series(counted.where(F.col("last_y").isNotNull() | (F.col("ts") == F.col("grid_start"))), HOURS)
         bridge_start = F.coalesce("last_known_ts", "ts")
         bridge_stop = F.coalesce(F.lead("first_known_ts").over(HOURS.timeline), "grid_stop")
-        bridges = on_grid.select(
+        bridges = hours.select(
             "balancer_id",
             "inner_sum",
             bridge_start.alias("ts"),
@@ -141,16 +136,16 @@ class SmoothedOutlook(LiveSeriesTable):
 def stream_request_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the request samples and keep hourly totals per balancer current through repeats and corrections."""
     table = HourlyTotals(spark, scratch_folder(spark, "live-hourly-totals"))
-    return table.replay(read_table(spark, data_dir, "request_counts"))
+    return table.replay(table_path(data_dir, "request_counts"))
 
 
 def stream_request_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the request samples and keep the list of holes current, closing them as late samples arrive."""
     table = OpenGaps(spark, scratch_folder(spark, "live-gaps"))
-    return table.replay(read_table(spark, data_dir, "request_counts"))
+    return table.replay(table_path(data_dir, "request_counts"))
 
 
 def stream_request_holt_winters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the request samples and keep a 48-hour Holt-Winters forecast per balancer current."""
     table = SmoothedOutlook(spark, scratch_folder(spark, "live-outlook"))
-    return table.replay(read_table(spark, data_dir, "request_counts"))
+    return table.replay(table_path(data_dir, "request_counts"))

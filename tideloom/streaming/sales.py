@@ -5,12 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideloom.functions.numbers import finite, merged_sum, partial_sums
+from tideloom.functions.numbers import merged_sum, partial_sums
+from tideloom.plans.planners import distinct_rows
 from tideloom.plans.retail import DAILY_UNITS_SCHEMA, daily_units
-from tideloom.session import scratch_folder
 from tideloom.sources.store import by_period
-from tideloom.sources.tables import read_table
+from tideloom.sources.tables import read_table, table_path
 from tideloom.streaming.live import LiveTable
+from tideloom.workspace import scratch_folder
 
 _LINES = "invoice string, stock_code string, quantity bigint, invoice_date timestamp_ntz, price double"
 
@@ -40,8 +41,8 @@ class PlanErrors(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str, plans: DataFrame):
         super().__init__(spark, path)
-        self.plans = plans.where(finite(F.col("planned_units")).isNotNull())
-        self.planned_periods = {label for (label,) in self.plans.selectExpr(self.partitioning).distinct().collect()}
+        self.plans = distinct_rows(plans).where(F.col("yhat").isNotNull())
+        self.planned_periods = {label for (label,) in plans.selectExpr(self.partitioning).distinct().collect()}
 
     def before_following(self) -> None:
         """A plan counts from the start, against sales of 0, also in a quarter that no sale will ever touch."""
@@ -53,11 +54,12 @@ class PlanErrors(LiveTable):
     def combine(self, entries: DataFrame) -> DataFrame:
         actuals = entries.groupBy("stock_code", "target_date").agg(F.sum("units").alias("actual"))
         pairs = self.plans.join(actuals, ["stock_code", "target_date"], "left").fillna({"actual": 0})
-        miss = F.abs(F.col("actual") - F.col("planned_units"))
+        copies, actual = F.col("copies"), F.col("actual")
+        missed = partial_sums(copies * F.abs(actual - F.col("yhat")))
         return (
             pairs.groupBy("planner", "target_date")
-            .agg(F.sum("actual").alias("actual_units"), *partial_sums(miss))
-            .groupBy("planner", "target_date", F.col("n_rows").alias("n"), "actual_units")
+            .agg(F.sum(copies).alias("n"), F.sum(copies * actual).alias("actual_units"), *missed)
+            .groupBy("planner", "target_date", "n", "actual_units")
             .agg(merged_sum().alias("abs_error"))
             .withColumn("wape", F.try_divide(100 * F.col("abs_error"), "actual_units"))
         )
@@ -71,10 +73,10 @@ class PlanErrors(LiveTable):
 def stream_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the invoice lines and keep daily units sold per product current."""
     table = DailyUnits(spark, scratch_folder(spark, "live-daily-units"))
-    return table.replay(read_table(spark, data_dir, "invoice_lines"))
+    return table.replay(table_path(data_dir, "invoice_lines"))
 
 
 def stream_plan_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each planner's daily forecast error while the actual sales stream in."""
     table = PlanErrors(spark, scratch_folder(spark, "live-plan-errors"), read_table(spark, data_dir, "demand_plans"))
-    return table.replay(read_table(spark, data_dir, "invoice_lines"))
+    return table.replay(table_path(data_dir, "invoice_lines"))
