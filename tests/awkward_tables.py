@@ -18,7 +18,7 @@ MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
 
 DIFFICULT_TEXTS = [
     *("", " ", "  padded\t", '"', '""', 'say "hi", twice', '"quoted"', "back\\slash\\", '\\"', ",", "#note"),
-    *("two\nlines", "two\r\nlines", "lone\rreturn", "\n", "\r", "ends\r", "﻿mark", "藍色 ü 🙂", "a b\x85"),
+    *("two\nlines", "two\r\nlines", "lone\rreturn", "\n", "\r", "ends\r", "\ufeffmark", "藍色 ü 🙂", "a\u2028b\x85"),
     *("null", "NaN", "\\N", "nul\0byte", "x" * 9000),
 ]
 
@@ -45,6 +45,7 @@ def reading(meter: int, time: datetime, power: str | None) -> tuple:
 
 
 def request_counts(dice: random.Random) -> list[tuple]:
+    """1 has holes, corrections and strays; 2 is constant and much repeated; 3 lacks both ends; the rest are tiny."""
     start, late = datetime(2024, 3, 7, 0, 4), datetime(2024, 3, 20)
     rows = []
     for step in range(12 * 130):
@@ -55,15 +56,17 @@ def request_counts(dice: random.Random) -> list[tuple]:
             rows += [(1, ts, dice.choice([None, 5.0, 900.0]), late + dice.choice([-1, 0, 1]) * DAY)] * (step % 17 == 0)
         rows += [(1, ts + dice.choice([MINUTE, timedelta(microseconds=1)]), 7.0, late)] * (step % 41 == 5)
         rows.append((2, ts, 2.5, late))
-        rows += [(3, ts + timedelta(seconds=0.25), None if step < 300 or step > 1500 else -step / 7, late)] * (step % 9 == 0)
+        if step % 9 == 0:
+            rows.append((3, ts + timedelta(seconds=0.25), -step / 7 if 300 <= step <= 1500 else None, late))
     rows += [(2, start, 2.5, late)] * 1500
     rows += [(4, start, 3.0, late), (5, start, None, late), (5, start + 130 * HOUR, NAN, late)]
     rows += [(-6, datetime(1969, 12, 31, 22, 58) + 35 * MINUTE * step, float(step), late) for step in range(6)]
-    rows += [(7, start + HOUR * step, float(step % 24), late) for step in range(49)] + [(7, start - 2 * MINUTE, None, late)]
-    return rows
+    rows += [(7, start + HOUR * step, float(step % 24), late) for step in range(49)]
+    return [*rows, (7, start - 2 * MINUTE, None, late)]
 
 
 def invoice_lines(dice: random.Random) -> list[tuple]:
+    """Each product's code says what it is there for; a, A and their like differ only in case or white space."""
     first = datetime(2011, 8, 25, 9)
     rows = []
     for offset in range(105):
@@ -76,7 +79,8 @@ def invoice_lines(dice: random.Random) -> list[tuple]:
     rows += [sale("once", first, 1), sale("early", datetime(2009, 12, 31, 23, 59, 59), 1)]
     rows += [sale("spanning", datetime(year, 6, 1), 3) for year in (1900, 2200)]
     rows += [sale("edge", datetime(2011, 11, 30, 23, 59, 59, 999999), 6), sale("edge", datetime(2011, 12, 1), 8)]
-    rows += [sale(f"days{n}", first + offset * DAY, 2 + offset) for n in (14, 15, 21, 28, 56, 57) for offset in (0, n - 1)]
+    for length in (14, 15, 21, 28, 56, 57):
+        rows += [sale(f"days{length}", first + offset * DAY, 2 + offset) for offset in (0, length - 1)]
     clock_change = datetime(2010, 3, 14, 2, 30, 0, 123456)
     for invoice in ("C1", "c1", " C1", "", None, "007"):
         for quantity, price in ((1, 1.0), (0, 1.0), (-2, 1.0), (None, 1.0), (1, 0.0), (1, NAN), (1, None), (1, INF)):
@@ -86,6 +90,7 @@ def invoice_lines(dice: random.Random) -> list[tuple]:
 
 
 def demand_plans(dice: random.Random) -> list[tuple]:
+    """Each planner makes one kind of mistake. Origins lie before, at and after the ends of the series."""
     rows = []
     origins = (date(2011, 8, 20), date(2011, 8, 24), date(2011, 8, 27), date(2011, 11, 16), date(2011, 11, 20))
     for code in ("steady", "a", "a ", "spanning", "unknown"):
@@ -106,6 +111,7 @@ def demand_plans(dice: random.Random) -> list[tuple]:
 
 
 def meter_readings(dice: random.Random) -> list[tuple]:
+    """1 has outages, 2 is constant, 3 an exact pattern, 4 longer than the cut, 5 to 7 tiny and 8 malformed."""
     start = datetime(2024, 2, 27)
     rows = []
     for hour in range(330):
@@ -118,30 +124,37 @@ def meter_readings(dice: random.Random) -> list[tuple]:
     rows += [reading(4, start - hour * HOUR, str(hour % 5)) for hour in range(2400) if hour % 20]
     rows += [reading(5, start, "-0.0000125"), reading(6, start, "?")]
     rows += [reading(7, start + hour * HOUR, "2") for hour in (0, 30)]
-    rows += [reading(8, start, power) for power in (None, "", "ERR", "1,250", "1e3", " 1", "1\n", ".5", "5.", "+1", "٣", "007")]
-    dates = ("30/2/2024", "29/2/2023", "1/13/2024", "0/1/2024", "1/1/24", "2024-02-27", "27/2/2024\n", "027/2/2024", None)
-    rows += [(8, text, "1:00:00", "1") for text in dates]
+    powers = (None, "", "ERR", "1,250", "1e3", " 1", "1\n", ".5", "5.", "+1", "٣", "007")
+    rows += [reading(8, start, power) for power in powers]
+    dates = ("30/2/2024", "29/2/2023", "1/13/2024", "0/1/2024", "1/1/24", "2024-02-27", "27/2/2024\n", "027/2/2024")
+    rows += [(8, text, "1:00:00", "1") for text in (*dates, None)]
     times = ("24:00:00", "1:60:00", "1:00:60", "1:0:00", "01:00", "1:00:00 ", "1:00:00.5", "1:00:00\n", "", None)
     return rows + [(8, "27/2/2024", text, "1") for text in times]
 
 
 def request_files() -> list[tuple]:
+    junk = ("NaN", " 1", "1e2", '"1"', "?", "1,2")
     texts = [
-        "timestamp,value\n2024-03-07 00:04:00,1.5\n2024-03-07 00:04:00,1.5\n\n2024-03-10 02:31:00,-3\n2024-03-07 00:09:00,",
-        "﻿\r\nvalue,timestamp\r\n2.5,2024-03-07 00:14:00\r\nvalue,timestamp\r\n9,2024-03-07 00:19:00\r",
+        "timestamp,value\n2024-03-07 00:04:00,1.5\n2024-03-07 00:04:00,1.5\n\n"
+        "2024-03-10 02:31:00,-3\n2024-03-07 00:09:00,",
+        "\ufeff\r\nvalue,timestamp\r\n2.5,2024-03-07 00:14:00\r\nvalue,timestamp\r\n9,2024-03-07 00:19:00\r",
         "value,note,timestamp,value\n1,x,2024-03-07 00:24:00,junk\n1,2024-03-07 00:24:00\n \n,,,\n",
         "timestamp,value\n2024-02-30 00:00:00,1\n2024-3-7 00:00:00,1\n2024-03-07 24:00:00,1\n2024-03-07T00:00:00,1\n",
-        "timestamp,value\n" + "".join(f"2024-03-07 00:29:00,{junk}\n" for junk in ("NaN", " 1", "1e2", '"1"', "?", "1,2")),
-        *("", "﻿", "\n\r\n", "timestamp,value", "Timestamp,value\n2024-03-07 00:04:00,1\n", "\n﻿timestamp,value\n1"),
+        "timestamp,value\n" + "".join(f"2024-03-07 00:29:00,{value}\n" for value in junk),
+        *("", "\ufeff", "\n\r\n", "timestamp,value", "\n\ufefftimestamp,value\n1"),
+        "Timestamp,value\n2024-03-07 00:04:00,1\n",
     ]
     return [(number, 2, "export.csv", datetime(2024, 3, 20), text) for number, text in enumerate(texts * 2)]
 
 
 def meter_files() -> list[tuple]:
     texts = [
-        "Date;Time;Global_active_power;Voltage\n27/2/2024;0:10:00;1.5;230\n27/02/2024;00:10:00;1.5;?\n1/1/1500;1:00:00;2;",
-        "﻿Global_active_power;Sub_metering_3;Time;Date;Date\r\n?;1;23:59:59;1/2/2024;x\r\n1,5;ERR;0:00:00;2/2/2024;x\r\n",
-        "Date;Time;Global_active_power\n31/4/2024;0:00:00;1\nDate;Time;Global_active_power\n10/3/2024;2:30:00;4\n1/2/2024;0:0",
+        "Date;Time;Global_active_power;Voltage\n"
+        "27/2/2024;0:10:00;1.5;230\n27/02/2024;00:10:00;1.5;?\n1/1/1500;1:00:00;2;",
+        "\ufeffGlobal_active_power;Sub_metering_3;Time;Date;Date\r\n"
+        "?;1;23:59:59;1/2/2024;x\r\n1,5;ERR;0:00:00;2/2/2024;x\r\n",
+        "Date;Time;Global_active_power\n31/4/2024;0:00:00;1\n"
+        "Date;Time;Global_active_power\n10/3/2024;2:30:00;4\n1/2/2024;0:0",
         *("", "Date;Time;Voltage\n1/2/2024;0:00:00;230", "Date;Time;Global_active_power\n"),
     ]
     copies = [(meter, text) for meter in (1, 1, 9) for text in texts]
@@ -150,7 +163,8 @@ def meter_files() -> list[tuple]:
 
 def invoice_workbooks() -> list[tuple]:
     def book(*lines: tuple[str, float, int]) -> bytes:
-        return workbook({"FY": [HEADERS, *([500, code, "thing", units, day, 2.0, 7, "Norland"] for code, day, units in lines)]})
+        rows = [[500, code, "thing", units, day, 2.0, 7, "Norland"] for code, day, units in lines]
+        return workbook({"FY": [HEADERS, *rows]})
 
     season = book(*(("a", 40780.5 + day, 5 + day % 7) for day in range(80)), ("a", 40780.5, -1), (None, 40780.5, 1))
     arrival = datetime(2012, 1, 1)
@@ -170,7 +184,8 @@ def lineitem() -> list[tuple]:
     last = datetime(2001, 11, 2, 12)
     rows = [(0.1 * (day % 11 + 1), 9.0, "N", "O", last - day * DAY) for day in range(40) if day % 4]
     rows += [(1.0, 9.0, "r", status, last - day * DAY) for status, span in (("F", 22), ("f", 21)) for day in (0, span)]
-    odd = [(NAN, 1.0, "N", "O"), (1.0, NAN, "N", "O"), (1.0, 1.0, None, "O"), (1.0, 1.0, "RX", "O"), (1.0, 1.0, "N", None)]
+    odd = [(NAN, 1.0, "N", "O"), (1.0, NAN, "N", "O")]
+    odd += [(1.0, 1.0, None, "O"), (1.0, 1.0, "RX", "O"), (1.0, 1.0, "N", None)]
     return rows + [(*row, last - 5 * DAY) for row in odd] + [(1.0, 1.0, "N", "O", None)]
 
 

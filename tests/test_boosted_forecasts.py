@@ -52,7 +52,8 @@ def test_predictions_are_fed_back(strategy, expected):
 
 def test_features_rebuilt_in_the_task_are_those_of_spark(spark):
     y, seen = wave(1), []
-    matrix = add_features(split(spark, SPEC, {"a": y}), SPEC, FEATURES).orderBy("ts").toPandas()[FEATURES.names].to_numpy()
+    featured = add_features(split(spark, SPEC, {"a": y}), SPEC, FEATURES)
+    matrix = featured.orderBy("ts").toPandas()[FEATURES.names].to_numpy()
 
     def perfect_model(row):
         seen.append(row)

@@ -74,3 +74,7 @@ def test_merge(run, workbooks, small_dir):
 def test_follow(run, small_dir):
     output = run("follow", "meter-means", table_path(small_dir, "meter_readings") + "*")
     assert len(pd.read_parquet(output / "current")) > 0
+
+
+def test_query(run, small_dir):
+    assert len(pd.read_parquet(run("query", "total_daily_series", small_dir) / "total_daily_series")) == 699

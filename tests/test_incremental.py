@@ -30,7 +30,9 @@ def merge_roughly(store, files, key, monkeypatch):
     ],
     ids=["samples", "hourly power"],
 )
-def test_order_stops_and_repeats_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, store_type, history, files, sql):
+def test_order_stops_and_repeats_change_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, store_type, history, files, sql
+):
     store = store_type(spark, str(tmp_path))
     store.load(read_table(spark, awkward_dir, history))
     merge_roughly(store, read_table(spark, awkward_dir, files), "file_id", monkeypatch)

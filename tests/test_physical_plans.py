@@ -43,7 +43,9 @@ def test_cleaning_reaches_the_scan_and_unused_columns_stay_on_disk(plan_of):
     assert "description" not in plan and "voltage" not in plan_of(meters.meter_features)
 
 
-@pytest.mark.parametrize("query", [retail.product_direct_training_set, meters.meter_lag_correlations, meters.meter_sarima_fixed])
+@pytest.mark.parametrize(
+    "query", [retail.product_direct_training_set, meters.meter_lag_correlations, meters.meter_sarima_fixed]
+)
 def test_one_shuffle_rolls_up_and_one_more_serves_every_later_step(plan_of, query):
     plan = plan_of(query)
     assert plan.count("Exchange") == 2 and "Join" not in plan

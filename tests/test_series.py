@@ -72,7 +72,7 @@ def test_the_grid_starts_at_the_first_sample_and_drops_strays(spark):
     )
 )
 def test_the_grid_matches_pandas_across_day_boundaries(spark, samples):
-    rows = [(f"{n:02}", MONDAY + 30 * MINUTE * slot, y) for n, values in enumerate(samples) for slot, y in values.items()]
+    rows = [(f"{n:02}", MONDAY + 30 * MINUTE * slot, y) for n, ys in enumerate(samples) for slot, y in ys.items()]
     frame = pd.DataFrame(rows, columns=["name", "ts", "y"]).astype({"y": float}).set_index("ts").sort_index()
     expected = pd.concat([group.asfreq("h").interpolate() for _, group in frame.groupby("name").y])
     actual = np.array(column(regularize(points(spark, rows), SPEC)), dtype=float)

@@ -125,7 +125,8 @@ def test_fitted_meter_weights_reproduce_their_forecast_and_beat_the_grid(spark,
 
 
 def test_fitted_request_coefficients_reproduce_their_forecast_and_are_a_minimum(spark, sample_dir):
-    forecasts, series = requests.request_sarima_fit(spark, sample_dir), requests.request_hourly_series(spark, sample_dir)
+    forecasts = requests.request_sarima_fit(spark, sample_dir)
+    series = requests.request_hourly_series(spark, sample_dir)
     for fit, yhat, y in fits_with_history(forecasts, series, "balancer_id"):
         coefficients = fit[list(TYPICAL_COEFFICIENTS)].to_numpy(float)
         css, expected = sarima_by_loop(y, 48, *coefficients)

@@ -5,12 +5,13 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.awkward_tables import MINUTE
+from tests.awkward_tables import MINUTE, sale
 from tests.comparison import assert_same_rows, run_sql
 from tests.series_builders import table
 from tideloom.plans.meters_sql import METER_HOURLY_MEANS
 from tideloom.sources.tables import SCHEMAS, read_table, table_path
 from tideloom.streaming import final_state_sql, meters, requests, sales
+from tideloom.streaming.journal import FoldingJournal
 
 LIVE_TABLES = {
     requests.HourlyTotals: ("request_counts", final_state_sql.REQUEST_HOURLY_TOTALS),
@@ -43,6 +44,7 @@ def test_a_batch_repeated_after_a_stop_counts_once(spark, awkward_dir, tmp_path,
         live.follow(landing, files_per_batch=1).awaitTermination()
         return live.read()
 
+    monkeypatch.setattr(FoldingJournal, "max_folders", 1)
     monkeypatch.setattr(table_type, "absorb", stop_before_the_second_commit)
     with pytest.raises(StreamingQueryException):
         follow()
@@ -50,6 +52,19 @@ def test_a_batch_repeated_after_a_stop_counts_once(spark, awkward_dir, tmp_path,
     assert absorbed == [0, 1, 1, 2]
 
 
+def test_a_long_journal_is_read_from_few_folders_and_survives_a_torn_note(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FoldingJournal, "max_folders", 2)
+    live = sales.DailyUnits(spark, str(tmp_path))
+    for batch_id in range(8):
+        live.absorb(table(spark, SCHEMAS["invoice_lines"], [sale("a", datetime(2011, 1, 5), 2**batch_id)]), batch_id)
+    assert live.journal.read().count() == 2
+    assert [(row.n_lines, row.units) for row in live.read().collect()] == [(8, 255)]
+
+    live.journal.folder_of("2011-01-01").write_note("_FOLDED", "6 fol")
+    live.rebuild(["2011-01-01"])
+    assert [(row.n_lines, row.units) for row in live.read().collect()] == [(8, 255)]
+
+
 def test_a_replay_takes_more_than_one_batch(spark, small_dir, tmp_path):
     sales.DailyUnits(spark, str(tmp_path)).replay(table_path(small_dir, "invoice_lines"))
     assert sorted(commit.name for commit in tmp_path.glob("checkpoint/commits/[0-9]")) == ["0", "1"]
@@ -73,9 +88,11 @@ def test_a_watched_folder_of_exports_is_parsed_and_quarantined(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     coverage = meters.DailyCoverage(spark, str(tmp_path / "table"))
+    # Made up for the test; the second file is cut off on purpose.
+    files = {"meter_7_a.txt": "1/2/2024;0:00:00;1\n1/2/2024;0:01:00;?", "meter_7_b.txt": "1/2/2024;9:00:00;3\n1/2"}
     stream = coverage.follow(str(landing), "exports", every="1 second")
     try:
-        for name, lines in (("meter_7_a.txt", "1/2/2024;0:00:00;1\n1/2/2024;0:01:00;?"), ("meter_7_b.txt", "1/2/2024;9:00:00;3\n1/2")):
+        for name, lines in files.items():
             (tmp_path / name).write_text(f"Date;Time;Global_active_power\n{lines}")
             (landing / name).hardlink_to(tmp_path / name)
             stream.processAllAvailable()

@@ -26,7 +26,7 @@ def test_written_csv_is_standard_with_empty_fields_for_missing_values(spark, tmp
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-@pytest.mark.parametrize("start", ["", "﻿"])
+@pytest.mark.parametrize("start", ["", "\ufeff"])
 def test_csv_columns_are_found_by_heading(spark, tmp_path, start, ending):
     lines = ["Sold At,Extra,invoice", "2010-03-14 02:30:00,x,007", ",y,", ""]
     (tmp_path / "in.csv").write_bytes((start + ending.join(lines)).encode())
@@ -74,7 +74,7 @@ def test_rejected_lines_are_quarantined_with_file_and_reason(spark, tmp_path):
 
 def test_a_large_file_is_shared_among_tasks_without_losing_a_line(spark, tmp_path, configure):
     lines = [f"{number},2024-03-01 00:00:00" for number in range(25_000)]
-    text = "﻿\r\nvalue,timestamp\r\n" + "\r\n".join([*lines[:9], "value,timestamp", "", "stray", *lines[9:]])
+    text = "\ufeff\r\nvalue,timestamp\r\n" + "\r\n".join([*lines[:9], "value,timestamp", "", "stray", *lines[9:]])
     (tmp_path / "lb_3.csv").write_bytes(text.encode())
     configure("spark.sql.files.maxPartitionBytes", "64k")
     from_folder = exports.read_export_lines(spark, str(tmp_path), REQUEST_EXPORT, large_file_bytes=1000)

@@ -39,7 +39,7 @@ def test_invoice_lines_survive_a_round_trip_through_workbooks(spark, small_dir,
 
 
 def test_cells_take_the_type_of_their_column_or_become_null(spark, tmp_path):
-    runs = Raw('t="inlineStr"><is><r><t>GRÜN</t></r><r><t xml:space="preserve"> _x000D_</t></r><rPh><t>hint</t></rPh></is>')
+    runs = Raw('t="inlineStr"><is><r><t>GRÜN</t></r><r><t> _x000D_</t></r><rPh><t>hint</t></rPh></is>')
     error, true, formula = Raw('t="e"><v>#N/A</v>'), Raw('t="b"><v>1</v>'), Raw('t="str"><f>A1</f><v>made</v>')
     rows = [
         HEADERS,
@@ -50,6 +50,7 @@ def test_cells_take_the_type_of_their_column_or_become_null(spark, tmp_path):
         [error] * 8,
         [None] * 8 + ["a note beside the table"],
         [None, None, None, -2, 1e9, -0.25],
+        [None] * 4 + [Raw('t="d"><v>2010-03-14T02:30:00</v>')] * 2,
     ]
     lines = consolidation.consolidate_workbooks(spark, as_table(tmp_path, workbook({"A & B": rows}))).orderBy("row_no")
     assert [tuple(row)[2:] for row in lines.collect()] == [
@@ -58,6 +59,7 @@ def test_cells_take_the_type_of_their_column_or_become_null(spark, tmp_path):
         (6, *[None] * 8),
         (7, *[None] * 8),
         (8, None, None, None, -2, None, -0.25, None, None),
+        (9, *[None] * 4, datetime(2010, 3, 14, 2, 30), *[None] * 3),
     ]
 
 

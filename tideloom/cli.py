@@ -2,13 +2,14 @@
 
 import argparse
 import datetime
+import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tideloom.jobs import consolidation, incremental, loads, outlook, presets, summary
-from tideloom.plans import retail
+from tideloom.plans import meters, overview, planners, requests, retail, shipments
 from tideloom.session import build_session
 from tideloom.sources.exports import whole_files
 from tideloom.sources.tables import read_parquet
@@ -16,6 +17,14 @@ from tideloom.sources.workbooks import read_workbooks
 from tideloom.streaming.meters import DailyCoverage, HourlyMeans, SeasonalOutlook
 from tideloom.streaming.requests import HourlyTotals, OpenGaps, SmoothedOutlook
 from tideloom.streaming.sales import DailyUnits, PlanErrors
+from tideloom.workspace import Workspace
+
+_ANALYSES = {
+    name: function
+    for module in (requests, retail, meters, planners, shipments, overview)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+}
 
 _STORES = {
     "requests": (incremental.SampleStore, "request_counts"),
@@ -101,6 +110,12 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     table.follow(args.input, args.format, args.files_per_batch, args.every).awaitTermination()
 
 
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one analysis over a folder of Parquet tables and write its rows under the analysis' name."""
+    rows = _ANALYSES[args.name](spark, args.input)
+    Workspace.claim(spark, args.output).stage(args.name, rows).show()
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tideloom", description="Forecast and backtest demand on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -109,7 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for name, choices in subject.items():
-            sub.add_argument(name, choices=choices)
+            sub.add_argument(name, choices=choices, metavar=name, help=", ".join(choices))
         if run is not summarise:
             sub.add_argument("input", help="file or folder to read")
         sub.add_argument("output", help="folder for the job's tables")
@@ -127,10 +142,12 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument(f"--{feed}", metavar="PATH")
         sub.add_argument(f"--{feed}-format", choices=list(job.loaders), default="parquet")
 
+    command(query, name=list(_ANALYSES))
     command(publish, feed_formats)
     command(consolidate, ["xlsx", "parquet"]).add_argument("--backtest", action="store_true")
     command(load, feed=list(loads.EXPORT_FEEDS))
-    command(merge, feed=list(_STORES)).add_argument("--start-from", metavar="PATH", help="Parquet history to load first")
+    sub = command(merge, feed=list(_STORES))
+    sub.add_argument("--start-from", metavar="PATH", help="Parquet history to load first")
 
     sub = command(follow, ["parquet", "exports"], table=list(_LIVE_TABLES))
     sub.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, catch up and stop")

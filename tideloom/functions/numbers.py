@@ -8,6 +8,7 @@ _PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?+\z"
 # A measure is added up as a whole number of millionths plus a whole number of 10^-18.
 _COARSE, _FINE = 1e6, 1e18
 
+PARTIAL_SUM_NAMES = ("n_rows", "coarse_sum", "fine_sum")
 PARTIAL_SUM_SCHEMA = "n_rows bigint, coarse_sum double, fine_sum double"
 
 
@@ -50,7 +51,7 @@ def partial_sums(value: Column) -> list[Column]:
 
 def merged_partial_sums() -> list[Column]:
     """Aggregates that fold rows of ``partial_sums`` into one."""
-    return [F.sum(name).alias(name) for name in ("n_rows", "coarse_sum", "fine_sum")]
+    return [F.sum(name).alias(name) for name in PARTIAL_SUM_NAMES]
 
 
 def merged_sum() -> Column:

@@ -47,8 +47,8 @@ def consolidate_and_backtest(spark: SparkSession, path: str, output: str, source
         (value,) = spark.read.schema(f"{column} bigint").parquet(table).agg(F.sum(column)).first()
         return F.lit(value).cast("bigint")
 
-    counts = {"lines_read": total(f"{consolidated}/summary", "n_lines"), "lines_kept": total(f"{backtest}/profile", "n_rows")}
-    return scored.drop("scope").withColumns(counts)
+    lines_read, lines_kept = total(f"{consolidated}/summary", "n_lines"), total(f"{backtest}/profile", "n_rows")
+    return scored.drop("scope").withColumns({"lines_read": lines_read, "lines_kept": lines_kept})
 
 
 def consolidate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tideloom.session import cached
 from tideloom.sources import workbooks
 from tideloom.sources.exports import METER_EXPORT, REQUEST_EXPORT, accepted_rows, parse_lines, split_files
 from tideloom.sources.store import KeptTable, PartitionedTable, by_period
-from tideloom.sources.tables import SCHEMAS, read_table
+from tideloom.sources.tables import SCHEMAS, read_table, union_tables
 from tideloom.workspace import scratch_folder
 
 _INITIAL = "initial"
@@ -46,9 +46,11 @@ class SampleStore(KeptTable):
         return samples.select("balancer_id", "ts", "winner.requests", "winner.received_at", outcome.alias("outcome"))
 
     def load(self, counts: DataFrame) -> None:
+        """Start the table from collected samples."""
         self.apply(counts.withColumn("is_export", F.lit(False)), _INITIAL)
 
     def merge(self, files: DataFrame) -> None:
+        """Merge a table of whole export files."""
         parsed = parse_lines(split_files(files, REQUEST_EXPORT), REQUEST_EXPORT)
         samples = accepted_rows(parsed, REQUEST_EXPORT, "received_at").drop("file_id")
         self.apply(samples.withColumn("is_export", F.lit(True)), _new_batch())
@@ -67,10 +69,12 @@ class HourlyPowerStore(KeptTable):
         return merge_means(once, meters.HOURS, n_added).withColumnRenamed("n_rows", "n_readings")
 
     def load(self, readings: DataFrame) -> None:
+        """Start the table from text readings."""
         hours = meters.hourly_partial_sums(readings).groupBy("meter_id", "ts").agg(*merged_partial_sums())
         self.apply(hours.withColumn("source", F.lit(_INITIAL)), _INITIAL)
 
     def merge(self, files: DataFrame) -> None:
+        """Merge a table of whole export files. Every reading counts, even one at a time already held."""
         power = METER_EXPORT.main_measure
         lines = split_files(files.withColumn("source", F.sha2("file_text", 256)), METER_EXPORT)
         readings = drop_missing(accepted_rows(parse_lines(lines, METER_EXPORT), METER_EXPORT, "source"), [power])
@@ -91,8 +95,11 @@ class DailyUnitsStore(KeptTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        listing = "workbook_id bigint, file_name string, received_at timestamp_ntz, periods array<string>, reason string"
-        self.versions = PartitionedTable(self.folder / "workbooks", listing, "if(reason IS NULL, 'merged', 'unreadable')")
+        self.versions = PartitionedTable(
+            self.folder / "workbooks",
+            "workbook_id bigint, file_name string, received_at timestamp_ntz, periods array<string>, reason string",
+            partitioning="if(reason IS NULL, 'merged', 'unreadable')",
+        )
 
     def combine(self, entries: DataFrame) -> DataFrame:
         newest = F.max(F.struct("received_at", "workbook_id"))["workbook_id"].alias("workbook_id")
@@ -107,17 +114,20 @@ class DailyUnitsStore(KeptTable):
         )
 
     def load(self, lines: DataFrame) -> None:
+        """Start the table from invoice lines."""
         self.apply(retail.daily_units(lines).withColumn("workbook_id", F.lit(None).cast("bigint")), _INITIAL)
 
     def merge(self, files: DataFrame) -> None:
+        """Merge a table of workbooks, and rebuild the periods that any version of their names has touched."""
         batch, arrivals = _new_batch(), files.drop("file_bytes")
         with cached(workbooks.unpack_workbooks(files)) as unpacked:
             days = retail.daily_units(workbooks.invoice_rows(unpacked), "workbook_id")
             self.journal.add_batch(days, batch)
             # A version is listed, and so comes into force, only after all its lines are in the journal.
-            periods = days.groupBy("workbook_id").agg(F.collect_set(F.expr(self.journal.partitioning)).alias("periods"))
-            listing = arrivals.join(periods, "workbook_id", "left").join(workbooks.unreadable(unpacked), "workbook_id", "left")
-            self.versions.add_batch(listing, batch)
+            period = F.expr(self.partitioning)
+            periods = days.groupBy("workbook_id").agg(F.collect_set(period).alias("periods"))
+            findings = union_tables([periods, workbooks.unreadable(unpacked)])
+            self.versions.add_batch(arrivals.join(findings, "workbook_id", "left"), batch)
 
         related = self.versions.read(["merged"]).join(arrivals, "file_name", "left_semi")
         self.rebuild([label for (label,) in related.select(F.explode("periods")).distinct().collect()])

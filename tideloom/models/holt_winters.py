@@ -24,22 +24,22 @@ def smooth(y: np.ndarray, path: np.ndarray, weights: np.ndarray, horizon: int) -
     Returns each candidate's sum of squared one-step errors and its forecasts.
     """
     season = len(path) - 1
-    alpha, beta, gamma = weights.T
-    slope = (path[-1] - path[0]) / season
-    intercept = path[:-1].mean() - slope * (season + 1) / 2
-    level, trend = np.full(len(weights), intercept), np.full(len(weights), slope)
-    seasonal = list(path[:-1] - intercept - slope * np.arange(1, season + 1))
+    # A single candidate runs on plain floats, which are ten times faster than arrays of one element.
+    alpha, beta, gamma = weights.T if len(weights) > 1 else weights[0].tolist()
+    trend = float(path[-1] - path[0]) / season
+    level = float(path[:-1].mean()) - trend * (season + 1) / 2
+    seasonal = (path[:-1] - level - trend * np.arange(1, season + 1)).tolist()
 
-    trend_weight, errors = alpha * beta, []
+    trend_weight, sse = alpha * beta, 0.0
     for t, value in enumerate(y.tolist()):
         expected = level + trend
         error = value - expected - seasonal[t % season]
         level = expected + alpha * error
         trend = trend + trend_weight * error
         seasonal[t % season] = seasonal[t % season] + gamma * error
-        errors.append(error)
+        sse = sse + error * error
     forecasts = [level + h * trend + seasonal[(len(y) + h - 1) % season] for h in range(1, horizon + 1)]
-    return np.square(errors).sum(axis=0), np.transpose(forecasts)
+    return np.atleast_1d(sse), np.reshape(forecasts, (horizon, -1)).T
 
 
 def _error_polynomial(weights: np.ndarray, season: int) -> np.ndarray:

@@ -12,6 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
+_LONGEST_STEP = 0.5
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,9 @@ def solve_errors(ma: np.ndarray, drive: np.ndarray) -> tuple[np.ndarray, np.ndar
     n_blocks = -(-length // block)
     band = np.zeros((batch, block))
     band[:, : order + 1] = ma
-    inverse = delays(np.linalg.solve(delays(band, block), np.eye(block)[0]), block)
+    # Solved backwards, the system is upper triangular with a unit diagonal and can never appear singular.
+    backwards = delays(band, block)[:, ::-1, ::-1]
+    inverse = delays(np.linalg.solve(backwards, np.eye(block)[-1])[:, ::-1], block)
     carry = inverse[:, :, :order] @ carry_over(ma)
 
     padded = np.zeros((batch, n_blocks * block))
@@ -89,6 +92,7 @@ def minimise(
         dampings = damping * np.array([0.1, 1.0, 10.0])
         scale = np.diag(curvature.diagonal() + 1e-9 * loss)
         steps = np.linalg.solve(curvature + dampings[:, None, None] * scale, -slope)
+        steps /= np.abs(steps / _LONGEST_STEP).max(axis=1, keepdims=True).clip(min=1)
         trials = np.clip(params + steps, lower, upper)
         losses = sum_of_squares(residuals_of(trials))
         best = losses.argmin()

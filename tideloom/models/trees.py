@@ -7,6 +7,7 @@ model comes out the same on any machine and whatever it is batched with.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -38,6 +39,10 @@ class BinnedFeatures:
     bins: np.ndarray
 
 
+# Features and labels. The labels belong to the first rows, so that models can share features but not their length.
+Problem = tuple[BinnedFeatures, np.ndarray]
+
+
 @dataclass(frozen=True)
 class BoostedModel:
     """Trees by node. Level ``d`` starts at node ``2^d - 1``, and a row that moves there gains ``2^d`` places."""
@@ -76,122 +81,163 @@ def bin_features(features: np.ndarray, max_bins: int) -> BinnedFeatures:
     return BinnedFeatures(edges, np.array(list(map(np.searchsorted, edges, columns)), dtype=np.uint8))
 
 
-def fit(problems: Sequence[tuple[BinnedFeatures, np.ndarray]], settings: TreeSettings) -> Iterator[BoostedModel]:
-    """Fit one model per (features, labels). The labels belong to the first ``len(labels)`` feature rows."""
+def fit(problems: Sequence[Problem], settings: TreeSettings) -> Iterator[BoostedModel]:
+    """Fit one model per problem, in order."""
     longest = max((len(labels) for _, labels in problems), default=1)
     size = np.clip(_ROWS_PER_BATCH // longest, 1, _MODELS_PER_BATCH)
     for start in range(0, len(problems), size):
         yield from _fit_batch(problems[start : start + size], settings)
 
 
+class _Splits(NamedTuple):
+    """The splits of some tree nodes. A node without a useful split has gain 0 and moves no row."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    moves_if_above: np.ndarray
+    gain: np.ndarray
+
+
 class _Grower:
-    """Grows one tree for each model of a batch. ``bins`` is indexed by feature, model and row."""
+    """Grows one tree for each model of a batch.
+
+    ``bins`` is indexed by feature, model and row. Sums are indexed by node, model and candidate split, and cover
+    the rows at or below the candidate's cut; so the last candidate holds the whole node. The smaller side of a
+    split moves to a new node and is counted afresh, and the larger side is what remains of the parent.
+    """
 
     def __init__(self, bins: np.ndarray, one_row: np.ndarray):
-        self.bins, self.one_row = bins, one_row
+        self.bins, self.one_row = bins, one_row.astype(np.float32)[:, None]
+        self.models = np.arange(bins.shape[1])
         self.n_bins = bins.max(axis=(1, 2)).astype(int) + 1
-        self.feature = np.repeat(np.arange(len(bins)), self.n_bins)
-        self.cut = np.concatenate([np.arange(count) for count in self.n_bins]).astype(np.uint8)
-        self.model = np.arange(bins.shape[1])
-        self.root_cells = (bins.swapaxes(1, 2) + np.outer(self.n_bins, self.model)[:, None]).reshape(len(bins), -1)
-
-    def _root_histograms(self, weights: np.ndarray, offered: np.ndarray) -> np.ndarray:
-        """Models take turns row by row, so that consecutive additions never wait for the same bin."""
-        n_models, by_row = len(weights), weights.T.ravel()
-        sums = [np.bincount(self.root_cells[f], by_row, n_models * self.n_bins[f]) for f in offered]
-        return np.concatenate([part.reshape(1, n_models, -1) for part in sums], axis=2)
-
-    def grow(self, weights: np.ndarray, sampled: np.ndarray, is_offered: np.ndarray, depth: int) -> tuple:
-        """Split by the gain of Chen and Guestrin (2016) with a unit penalty on leaf values.
-
-        The smaller side of each split moves to a new node and is counted afresh; the other side is what
-        remains of its parent. Returns the splits, each leaf's packed sum and each row's leaf.
-        """
-        (n_models, n_rows), offered = sampled.shape, np.flatnonzero(is_offered)
-        feature, cut = self.feature[is_offered[self.feature]], self.cut[is_offered[self.feature]]
-        starts, one_row = np.flatnonzero(cut == 0), self.one_row.astype(np.float32)
+        # Models take turns row by row, so that consecutive additions never wait for the same bin.
+        by_row = bins.swapaxes(1, 2) + np.outer(self.n_bins, self.models)[:, None]
+        self.root_cells = by_row.reshape(len(bins), -1)
+
+    def grow(
+        self, weights: np.ndarray, sampled: np.ndarray, offered: np.ndarray, depth: int
+    ) -> tuple[_Splits, np.ndarray, np.ndarray]:
+        """The splits of all nodes on the ``offered`` features, each leaf's sum and each row's leaf."""
+        widths = self.n_bins[offered]
+        starts = widths.cumsum() - widths
+        feature, cut = offered.repeat(widths), (np.arange(widths.sum()) - starts.repeat(widths)).astype(np.uint8)
         cells = self.bins[offered].reshape(len(offered), -1) + starts.astype(np.uint16)[:, None]
 
-        def cumulative(histograms: np.ndarray) -> np.ndarray:
-            histograms[..., starts[1:]] -= histograms[..., : self.n_bins[offered[0]]].sum(axis=2, keepdims=True)
-            return histograms.cumsum(axis=2, out=histograms)
-
-        sums = cumulative(self._root_histograms(weights, offered))
-        members, place = np.ones((1, n_models, n_rows), bool), np.zeros((n_models, n_rows), np.uint8)
-        splits = []
+        sums = _cumulative(self._root_histograms(weights, offered), starts, weights.sum(axis=1)[None])
+        members, place = np.ones((1, *sampled.shape), bool), np.zeros(sampled.shape, np.uint8)
+        levels = []
         for level in range(depth):
-            total = np.floor(sums)
-            total, count = total.astype(np.float32), (sums - total).astype(np.float32)
-            other_count = count[..., -1:] - count
-            score = np.square(total) / (count + one_row)
-            score += np.square(total[..., -1:] - total) / (other_count + one_row)
-            gain = score.max(axis=2) - score[..., -1]
-            best = np.where(gain > 0, score.argmax(axis=2), len(cut) - 1)
-            chosen = best + len(cut) * np.arange(best.size).reshape(best.shape)
-            moves_if_above = other_count.take(chosen) <= count.take(chosen)
-            splits.append((feature[best], cut[best], moves_if_above, gain))
-
-            above = self.bins[feature[best], self.model] > cut[best][..., None]
-            movers = members & (above.view(np.uint8) == moves_if_above.view(np.uint8)[..., None])
-            moved = movers.any(axis=0)
+            splits, moved_total = self._best_splits(sums, feature, cut)
+            levels.append(splits)
+            is_above = self.bins[splits.feature, self.models] > splits.cut[..., None]
+            movers = members & (is_above.view(np.uint8) == splits.moves_if_above.view(np.uint8)[..., None])
+            has_moved = movers.any(axis=0)
             if level < depth - 1:
-                rows = np.flatnonzero(moved & sampled)
-                first_cell = (place.take(rows).astype(int) * n_models + rows // n_rows) * len(cut)
-                index = cells.take(rows, axis=1) + first_cell
-                moved_sums = np.bincount(index.ravel(), np.tile(weights.take(rows), len(cells)), sums.size)
-                moved_sums = cumulative(moved_sums.astype(float, copy=False).reshape(sums.shape))
+                rows = np.flatnonzero(has_moved & sampled)
+                moved_sums = _cumulative(_histograms(cells, weights, place, rows, sums.shape), starts, moved_total)
                 sums = np.concatenate([sums - moved_sums, moved_sums])
                 members = np.concatenate([members ^ movers, movers])
-            place += moved.view(np.uint8) * np.uint8(2**level)
-        moved_sums = np.where(moves_if_above, sums[..., -1] - sums.take(chosen), sums.take(chosen))
-        leaf_sums = np.concatenate([sums[..., -1] - moved_sums, moved_sums])
-        return [np.concatenate(part) for part in zip(*splits)], leaf_sums, place
-
+            place += has_moved.view(np.uint8) * np.uint8(2**level)
+        leaf_sums = np.concatenate([sums[..., -1] - moved_total, moved_total])
+        return _Splits(*map(np.concatenate, zip(*levels))), leaf_sums, place
 
-def _fit_batch(problems: Sequence[tuple[BinnedFeatures, np.ndarray]], settings: TreeSettings) -> Iterator[BoostedModel]:
+    def _root_histograms(self, weights: np.ndarray, offered: np.ndarray) -> np.ndarray:
+        n_models, by_row = len(weights), weights.T.ravel()
+        parts = [np.bincount(self.root_cells[index], by_row, n_models * self.n_bins[index]) for index in offered]
+        return np.concatenate([part.reshape(1, n_models, -1) for part in parts], axis=2)
+
+    def _best_splits(self, sums: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> tuple[_Splits, np.ndarray]:
+        """Each node's best split (Chen and Guestrin 2016, with a unit penalty) and its smaller side's sum."""
+        whole = np.floor(sums)
+        total, count = whole.astype(np.float32), (sums - whole).astype(np.float32)
+        count_above = count[..., -1:] - count
+        score = np.square(total) / (count + self.one_row)
+        score += np.square(total[..., -1:] - total) / (count_above + self.one_row)
+
+        first = len(cut) * np.arange(score[..., 0].size).reshape(score.shape[:2])
+        best = score.argmax(axis=2)
+        gain = score.take(first + best) - score[..., -1]
+        best[gain <= 0] = len(cut) - 1
+        chosen = first + best
+        moves_if_above, below = count_above.take(chosen) <= count.take(chosen), sums.take(chosen)
+        splits = _Splits(feature[best], cut[best], moves_if_above, gain)
+        return splits, np.where(moves_if_above, sums[..., -1] - below, below)
+
+
+def _histograms(
+    cells: np.ndarray, weights: np.ndarray, place: np.ndarray, rows: np.ndarray, shape: tuple[int, ...]
+) -> np.ndarray:
+    """Add the weights of some rows, numbered through all models, into the bins of their nodes."""
+    (n_nodes, n_models, n_candidates), n_rows = shape, place.shape[1]
+    first_cell = (place.take(rows).astype(int) * n_models + rows // n_rows) * n_candidates
+    index = cells.take(rows, axis=1) + first_cell
+    sums = np.bincount(index.ravel(), np.tile(weights.take(rows), len(cells)), n_nodes * n_models * n_candidates)
+    return sums.astype(float, copy=False).reshape(shape)
+
+
+def _cumulative(histograms: np.ndarray, starts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Running sums that restart at each feature, all of whose bins add up to the node's total."""
+    histograms[..., starts[1:]] -= totals[..., None]
+    return histograms.cumsum(axis=2, out=histograms)
+
+
+def _mean_and_std(labels: np.ndarray) -> tuple[float, float]:
+    """Exactly (value, 0) for constant labels."""
+    mean = np.clip(labels.mean(), labels.min(), labels.max())
+    return mean, np.sqrt(np.square(labels - mean).mean())
+
+
+def _fit_batch(problems: Sequence[Problem], settings: TreeSettings) -> Iterator[BoostedModel]:
     sizes = np.array([len(labels) for _, labels in problems])
-    n_features, n_leaves = len(problems[0][0].bins), 2**settings.depth
-    one_row = 0.5 ** np.frexp(sizes)[1]
-    units = np.array([labels.std() or 1.0 for _, labels in problems]) / (2.0**49 * one_row**2)
+    means, stds = np.transpose([_mean_and_std(labels) for _, labels in problems])
+    n_features = len(problems[0][0].bins)
 
+    # All counts of a model add up to less than 1, and all its residuals to less than what a double holds exactly.
+    one_row = 0.5 ** np.frexp(sizes)[1]
+    units = np.where(stds > 0, stds, 1.0) / (2.0**49 * one_row**2)
     bins = np.zeros((n_features, len(problems), sizes.max()), dtype=np.uint8)
     residuals = np.zeros(bins.shape[1:])
     for model, (features, labels) in enumerate(problems):
         bins[:, model, : len(labels)] = features.bins[:, : len(labels)]
-        residuals[model, : len(labels)] = np.rint((labels - labels.mean()) / units[model]) + one_row[model]
+        residuals[model, : len(labels)] = np.rint((labels - means[model]) / units[model]) + one_row[model]
 
     feature_random, row_random = np.random.default_rng(settings.seed).spawn(2)
     n_offered = max(1, round(settings.feature_share * n_features))
     row_draws = (row_random.random((sizes.max(), settings.trees), np.float32) < settings.row_share).T.copy()
     exists = np.arange(sizes.max()) < sizes[:, None]
-    first_leaf = n_leaves * np.arange(len(problems))[:, None]
-    grower, grown = _Grower(bins, one_row[:, None]), []
+    first_leaf = 2**settings.depth * np.arange(len(problems))[:, None]
+    grower, trees = _Grower(bins, one_row), []
     for drawn in row_draws:
-        is_offered = feature_random.permutation(n_features) < n_offered
-        sampled = exists & drawn
-        splits, leaf_sums, place = grower.grow(residuals * sampled, sampled, is_offered, settings.depth)
+        sampled, offered = exists & drawn, np.flatnonzero(feature_random.permutation(n_features) < n_offered)
+        splits, leaf_sums, place = grower.grow(residuals * sampled, sampled, offered, settings.depth)
         total, fraction = np.divmod(leaf_sums, 1.0)
         leaves = np.rint(settings.learning_rate * total / (fraction / one_row + 1))
         residuals -= leaves.T.take(first_leaf + place)
-        grown.append([*splits, leaves])
-
-    forests = [np.array(part).T for part in zip(*grown)]
-    for (features, labels), unit, errors, *forest in zip(problems, units, residuals, *forests):
-        feature, cut, moves_if_above, gain, leaves = (np.ascontiguousarray(part) for part in forest)
-        fit_rmse = unit * np.sqrt(np.square(np.floor(errors[: len(labels)])).mean())
-        # On a handful of rows, sampling noise can leave the trees worse than the plain mean; keep the mean then.
-        helps = fit_rmse < labels.std()
-        used = (gain > 0) & helps
-        n_splits = np.bincount(feature[used], minlength=n_features)
-        mean_gain = np.bincount(feature[used], gain[used], n_features) / n_splits.clip(min=1)
-        yield BoostedModel(
-            feature=feature,
-            threshold=features.edges[feature, cut],
-            moves_if_above=moves_if_above,
-            leaves=leaves * unit * helps,
-            base=labels.mean(),
-            n_fit=len(labels),
-            label_std=labels.std(),
-            fit_rmse=min(fit_rmse, labels.std()),
-            importance=mean_gain / (mean_gain.sum() or 1.0),
-        )
+        trees.append((*splits, leaves * units))
+
+    by_model = [np.ascontiguousarray(np.transpose(part)) for part in zip(*trees)]
+    errors = np.floor(residuals) * units[:, None]
+    for problem, error, *splits, leaves in zip(problems, errors, *by_model):
+        yield _finished(problem, _Splits(*splits), leaves, error)
+
+
+def _finished(problem: Problem, splits: _Splits, leaves: np.ndarray, errors: np.ndarray) -> BoostedModel:
+    features, labels = problem
+    mean, label_std = _mean_and_std(labels)
+    fit_rmse = np.sqrt(np.square(errors[: len(labels)]).mean())
+    # On a handful of rows, sampling noise can leave the trees worse than the plain mean; keep the mean then.
+    trees_help = fit_rmse < label_std
+    used = (splits.gain > 0) & trees_help
+    n_splits = np.bincount(splits.feature[used], minlength=len(features.bins))
+    mean_gain = np.bincount(splits.feature[used], splits.gain[used], len(features.bins)) / n_splits.clip(min=1)
+    return BoostedModel(
+        feature=splits.feature,
+        threshold=features.edges[splits.feature, splits.cut],
+        moves_if_above=splits.moves_if_above,
+        leaves=leaves * trees_help,
+        base=mean,
+        n_fit=len(labels),
+        label_std=label_std,
+        fit_rmse=min(fit_rmse, label_std),
+        importance=mean_gain / (mean_gain.sum() or 1.0),
+    )

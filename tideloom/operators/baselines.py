@@ -1,13 +1,13 @@
 """Naive forecasts, the yardsticks for the fitted models. They are window expressions and need no Python."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tideloom.operators.series import steps_ahead
 from tideloom.spec import SeriesSpec
 
 
-def _so_far(spec: SeriesSpec):
+def _so_far(spec: SeriesSpec) -> WindowSpec:
     return spec.timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -44,7 +44,8 @@ def last_season(spec: SeriesSpec) -> Column:
 def _test_rows(series: DataFrame, spec: SeriesSpec, yhat: Column, min_train: int) -> DataFrame:
     n_train = F.row_number().over(spec.timeline) - step_number(spec)
     rows = series.withColumns({"h": step_number(spec), "yhat": yhat, "n_train": n_train})
-    return rows.where(F.col("is_test") & (F.col("n_train") >= min_train)).select(*spec.keys, "h", spec.time, "y", "yhat")
+    wanted = F.col("is_test") & (F.col("n_train") >= min_train)
+    return rows.where(wanted).select(*spec.keys, "h", spec.time, "y", "yhat")
 
 
 def forecast_naive(series: DataFrame, spec: SeriesSpec, min_train: int = 1) -> DataFrame:

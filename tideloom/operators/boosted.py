@@ -42,7 +42,8 @@ def recursively(
         row = position - staleness
         frames = [history[row - width : row] for width in features.widths]
         rolling = [statistic for frame in frames for statistic in (frame.mean(), frame.std(ddof=1))]
-        history[position] = predict(np.array([*(history[row - lag] for lag in features.lags), *rolling, *calendar[row]]))
+        lags = [history[row - lag] for lag in features.lags]
+        history[position] = predict(np.array([*lags, *rolling, *calendar[row]]))
     return history[len(holdout.train) :]
 
 
@@ -74,7 +75,8 @@ def forecast_with_one_model(
         problems = []
         for holdout in holdouts:
             complete = slice(features.lookback, len(holdout.train))
-            problems.append((trees.bin_features(holdout.features[complete], settings.max_bins), holdout.train[complete]))
+            binned = trees.bin_features(holdout.features[complete], settings.max_bins)
+            problems.append((binned, holdout.train[complete]))
         for holdout, fitted in zip(holdouts, trees.fit(problems, settings)):
             forecasts = {name: strategy(fitted.predict, holdout, features) for name, strategy in strategies.items()}
             yield forecasts | _fit_columns([fitted] * len(holdout.steps), holdout.steps, features.names)

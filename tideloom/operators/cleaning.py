@@ -36,10 +36,10 @@ def delivery(value: str, received_at: str = "received_at") -> Column:
     return F.struct(F.col(received_at), finite(F.col(value)).alias(value))
 
 
-def with_parsed(rows: DataFrame, **parsed: Column) -> DataFrame:
+def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, each evaluated once per row.
 
-    A later filter on a projected column is pushed below the projection and repeats the whole expression. It
-    cannot pass a generator, so the columns come out of a one-row ``inline``.
+    A later filter on a projected column, or the null check that a join implies, is pushed below the projection
+    and repeats the whole expression. It cannot pass a generator, so the columns come out of a one-row ``inline``.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in parsed.items())))))
+    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))

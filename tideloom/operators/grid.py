@@ -7,6 +7,7 @@ day. Only each day's first and last sample meet in a second, small window that l
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tideloom.operators.cleaning import with_columns_once
 from tideloom.operators.series import expand_segments
 from tideloom.session import parallelism
 from tideloom.spec import SeriesSpec
@@ -32,7 +33,7 @@ def on_grid(samples: DataFrame, bounds: DataFrame, spec: SeriesSpec) -> DataFram
     block = [*spec.keys, "phase", "day"]
     days = F.explode(F.sequence(F.col("grid_start").cast("date"), F.col("grid_stop").cast("date")))
     grid_days = bounds.withColumn("phase", phase("grid_start")).withColumn("day", days)
-    located = samples.withColumns({"phase": phase(spec.time), "day": F.col(spec.time).cast("date")})
+    located = with_columns_once(samples, phase=phase(spec.time), day=F.col(spec.time).cast("date"))
     return located.repartition(parallelism(samples.sparkSession), *block).join(grid_days.hint("shuffle_hash"), block)
 
 

@@ -1,60 +1,73 @@
-"""How well single features separate the label, measured over all series together."""
+"""How well single features separate the label, measured over all series together.
+
+Rows are first reduced to one per feature and distinct value. Running totals are then taken inside narrow bands
+of values and offset by the bands before, so that no task has to sort all the values of a feature.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tideloom.operators.cleaning import with_columns_once
+
 _TIE = 1e-9
 _BANDS_PER_DOUBLING = 64
+_BAND = ["feature", "band"]
+_TOTALS = ("n", "total")
 
 
 def best_splits(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Each feature's best split over all of its values, by the fall in the label's squared deviations.
 
     Rows at or below the ``threshold`` go left. Of splits with practically equal gain the lowest threshold wins.
-    Rows are first reduced to one per distinct value. Running totals are then taken inside narrow bands of values
-    and offset by the bands before, so that no task has to sort all the values of a feature.
     """
-    threshold = F.col("threshold")
-    cells = rows.select(label, *(F.col(name).cast("double") for name in features))
+    n_left, n_right, total_left = F.col("n_left"), F.col("n_right"), F.col("total_left")
+    splits = (
+        _running_totals(_distinct_values(rows, features, label))
+        .withColumn("n_right", F.col("n_all") - n_left)
+        .where(n_right > 0)
+        .withColumn("mean_left", total_left / n_left)
+        .withColumn("mean_right", (F.col("total_all") - total_left) / n_right)
+        .withColumn("gain", n_left / F.col("n_all") * n_right * (F.col("mean_left") - F.col("mean_right")) ** 2)
+    )
+    return _winners(splits)
+
+
+def _distinct_values(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     values = (
-        cells.unpivot(label, list(features), "feature", "threshold")
+        rows.select(label, *(F.col(name).cast("double") for name in features))
+        .unpivot(label, list(features), "feature", "threshold")
         .groupBy("feature", "threshold")
         .agg(F.count("*").alias("n"), F.sum(label).alias("total"))
-        .withColumn("band", F.floor(F.signum(threshold) * F.log2(1 + F.abs(threshold)) * _BANDS_PER_DOUBLING))
     )
+    magnitude = F.signum("threshold") * F.log2(1 + F.abs("threshold"))
+    return with_columns_once(values, band=F.floor(magnitude * _BANDS_PER_DOUBLING))
+
 
-    feature = Window.partitionBy("feature")
-    bands = values.groupBy("feature", "band").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+def _running_totals(values: DataFrame) -> DataFrame:
+    """Add the row count and the label total up to each value (``*_left``) and over all values (``*_all``)."""
+    feature, in_band = Window.partitionBy("feature"), Window.partitionBy(*_BAND).orderBy("threshold")
+    bands = values.groupBy(*_BAND).agg(*(F.sum(name).alias(name) for name in _TOTALS))
     offsets = bands.select(
-        "feature",
-        "band",
-        *((F.sum(name).over(feature.orderBy("band")) - F.col(name)).alias(f"{name}_before") for name in ("n", "total")),
-        *(F.sum(name).over(feature).alias(f"{name}_all") for name in ("n", "total")),
+        *_BAND,
+        *((F.sum(name).over(feature.orderBy("band")) - F.col(name)).alias(f"{name}_before") for name in _TOTALS),
+        *(F.sum(name).over(feature).alias(f"{name}_all") for name in _TOTALS),
     )
+    left = {f"{name}_left": F.col(f"{name}_before") + F.sum(name).over(in_band) for name in _TOTALS}
+    return values.join(offsets, _BAND).withColumns(left)
 
-    in_band = Window.partitionBy("feature", "band").orderBy(threshold)
-    n_left, total_left, n_right = F.col("n_left"), F.col("total_left"), F.col("n_right")
-    gain = F.col("gain")
-    splits = (
-        values.join(offsets, ["feature", "band"])
-        .withColumns({f"{name}_left": F.col(f"{name}_before") + F.sum(name).over(in_band) for name in ("n", "total")})
-        .withColumn("n_right", F.col("n_all") - n_left)
-        .where(n_right > 0)
-        .withColumns({"mean_left": total_left / n_left, "mean_right": (F.col("total_all") - total_left) / n_right})
-        .withColumn("gain", n_left / F.col("n_all") * n_right * (F.col("mean_left") - F.col("mean_right")) ** 2)
-    )
 
-    # The winner beats every lower threshold of its band and ties with the band's best: few rows do both.
-    best_before = F.max(gain).over(in_band.rowsBetween(Window.unboundedPreceding, -1))
-    best_in_band = F.max(gain).over(Window.partitionBy("feature", "band"))
-    contenders = splits.withColumn(
-        "contends", (gain > F.coalesce(best_before, F.lit(-1.0))) & (gain >= (1 - _TIE) * best_in_band)
-    ).where("contends")
+def _winners(splits: DataFrame) -> DataFrame:
+    """A winner beats every lower threshold of its band and ties with the band's best. Only those few meet."""
+    gain, band = F.col("gain"), Window.partitionBy(*_BAND)
+    best_before = F.max(gain).over(band.orderBy("threshold").rowsBetween(Window.unboundedPreceding, -1))
+    contends = (gain > F.coalesce(best_before, F.lit(-1.0))) & (gain >= (1 - _TIE) * F.max(gain).over(band))
     split = F.struct("threshold", "gain", "n_left", "n_right", "mean_left", "mean_right")
     return (
-        contenders.withColumn("best", F.max(gain).over(feature))
+        splits.withColumn("contends", contends)
+        .where("contends")
+        .withColumn("best", F.max(gain).over(Window.partitionBy("feature")))
         .where(gain >= (1 - _TIE) * F.col("best"))
         .groupBy("feature")
         .agg(F.min(split).alias("split"))

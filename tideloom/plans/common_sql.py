@@ -83,7 +83,7 @@ def features_sql(
     for width in widths:
         frame = f"OVER (w ROWS BETWEEN {width} PRECEDING AND 1 PRECEDING)"
         for name, function in (("mean", "avg"), ("std", "stddev_samp")):
-            columns.append(f"CASE WHEN count(y) {frame} = {width} THEN {function}(y) {frame} END AS roll_{name}_{width}")
+            columns.append(f"if(count(y) {frame} = {width}, {function}(y) {frame}, NULL) AS roll_{name}_{width}")
     columns += [f"({_CALENDAR[name].format(time=time)})::INT AS {name}" for name in calendar]
     return f"""
     SELECT {key}, {time}, y, is_test, {", ".join(columns)}

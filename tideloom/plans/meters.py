@@ -10,7 +10,7 @@ from tideloom.models.sarima import TYPICAL_COEFFICIENTS
 from tideloom.models.trees import TreeSettings
 from tideloom.operators.baselines import forecast_seasonal_naive, rolling_baselines
 from tideloom.operators.boosted import forecast_direct
-from tideloom.operators.cleaning import drop_missing, with_parsed
+from tideloom.operators.cleaning import drop_missing, with_columns_once
 from tideloom.operators.evaluation import top_features
 from tideloom.operators.features import FeatureSet, add_features, direct_training_set, origin_rows
 from tideloom.operators.profiles import autocorrelation, describe
@@ -31,7 +31,7 @@ RECENT_HOURS = 90 * 24
 def timed_power(readings: DataFrame) -> DataFrame:
     """The readings with a real time and a plain decimal power, as (meter_id, ts, kw)."""
     power = F.col("global_active_power")
-    timed = with_parsed(
+    timed = with_columns_once(
         readings.where(is_plain_decimal(power)), ts=parse_day_first(F.col("reading_date"), F.col("reading_time"))
     )
     return drop_missing(timed, ["ts"]).select("meter_id", "ts", power.cast("double").alias("kw"))
@@ -50,7 +50,7 @@ def hourly_partial_sums(readings: DataFrame) -> DataFrame:
         .groupBy("meter_id", "reading_date", F.substring_index(time, ":", 1).alias("hour"))
         .agg(*partial_sums(F.col("kw")))
     )
-    timed = with_parsed(hours, ts=parse_day_first(F.col("reading_date"), F.concat("hour", F.lit(":00:00"))))
+    timed = with_columns_once(hours, ts=parse_day_first(F.col("reading_date"), F.concat("hour", F.lit(":00:00"))))
     return drop_missing(timed, ["ts"]).drop("reading_date", "hour")
 
 

@@ -63,7 +63,8 @@ def holdout_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def summary(feed: str, spec: SeriesSpec) -> DataFrame:
         at_origin = F.max_by("is_filled", F.when(~F.col("is_test"), F.col(spec.time)))
-        return series[feed].groupBy(*spec.keys).agg(*split_sizes(spec), at_origin.eqNullSafe(True).alias("gap_at_origin"))
+        gap_at_origin = at_origin.eqNullSafe(True).alias("gap_at_origin")
+        return series[feed].groupBy(*spec.keys).agg(*split_sizes(spec), gap_at_origin)
 
     return _stack({feed: summary(feed, spec) for feed, spec in _SPECS.items()})
 

@@ -69,24 +69,31 @@ def request_daily_profile_approx(spark: SparkSession, data_dir: str) -> DataFram
 def request_grid_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each balancer's repeats, conflicts, off-grid times and holes, which the grid silently repairs."""
     counts = read_table(spark, data_dir, "request_counts")
-    bounds, value = grid_bounds(counts, SAMPLES), finite(F.col("requests"))
-    times = counts.groupBy(*SAMPLES.row_key).agg(
-        F.count("*").alias("n_rows"), (F.min(value) < F.max(value)).alias("conflicts")
+    samples, bounds = latest_samples(counts), grid_bounds(counts, SAMPLES)
+    value, n_times, n_present = finite(F.col("requests")), F.col("n_times"), F.col("n_present")
+    raw = (
+        counts.groupBy(*SAMPLES.row_key)
+        .agg(F.count("*").alias("copies"), (F.min(value) < F.max(value)).alias("conflicts"))
+        .groupBy("balancer_id")
+        .agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_times"), F.count_if("conflicts").alias("n_clashes"))
     )
-    raw = times.groupBy("balancer_id").agg(
-        F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_times"), F.count_if("conflicts").alias("conflicting_times")
+    present = (
+        on_grid(samples, bounds, SAMPLES)
+        .groupBy("balancer_id")
+        .agg(F.count("*").alias("n_present"), F.count("y").alias("n_known"))
     )
-    samples = latest_samples(counts)
-    present = on_grid(samples, bounds, SAMPLES).groupBy("balancer_id").agg(F.count("*").alias("n_present"), F.count("y").alias("n_known"))
     unknown_steps = F.col("steps") - F.col("y").isNotNull().cast("int")
-    segments = grid_segments(samples, bounds, SAMPLES).groupBy("balancer_id")
-    grid = segments.agg(F.sum("steps").alias("grid_steps"), F.max(unknown_steps).alias("longest_gap"))
-    n_times, n_present = F.col("n_times"), F.col("n_present")
-    return raw.join(present, "balancer_id").join(grid, "balancer_id").select(
+    grid = (
+        grid_segments(samples, bounds, SAMPLES)
+        .groupBy("balancer_id")
+        .agg(F.sum("steps").alias("grid_steps"), F.max(unknown_steps).alias("longest_gap"))
+    )
+    figures = raw.join(present, "balancer_id").join(grid, "balancer_id")
+    return figures.select(
         "balancer_id",
         "n_rows",
         (F.col("n_rows") - n_times).alias("repeated_rows"),
-        "conflicting_times",
+        F.col("n_clashes").alias("conflicting_times"),
         "grid_steps",
         (n_times - n_present).alias("off_grid_times"),
         (F.col("grid_steps") - n_present).alias("absent_steps"),
@@ -97,10 +104,9 @@ def request_grid_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each balancer's load by hour of day, relative to its mean, and mark its earliest peak hour."""
-    hours = (
-        request_hourly_series(spark, data_dir)
-        .groupBy("balancer_id", F.hour("ts").alias("hour"))
-        .agg(F.count("*").alias("n_hours"), F.avg("y").alias("y_mean"), F.max("y").alias("y_max"), F.sum("y").alias("total"))
+    by_hour = request_hourly_series(spark, data_dir).groupBy("balancer_id", F.hour("ts").alias("hour"))
+    hours = by_hour.agg(
+        F.count("*").alias("n_hours"), F.avg("y").alias("y_mean"), F.max("y").alias("y_max"), F.sum("y").alias("total")
     )
     overall_mean = F.sum("total").over(HOURS.whole) / F.sum("n_hours").over(HOURS.whole)
     peak = F.max("y_mean").over(HOURS.whole)

@@ -74,9 +74,8 @@ def split_days(
 def sales_spans(lines: DataFrame) -> DataFrame:
     """The ``first_day`` and ``last_day`` of each product's series; the first is later if the series is empty."""
     day = F.col("invoice_date").cast("date")
-    return real_sales(lines).groupBy("stock_code").agg(
-        F.greatest(F.min(day), F.lit(FIRST_DAY)).alias("first_day"), F.least(F.max(day), F.lit(LAST_DAY)).alias("last_day")
-    )
+    first, last = F.greatest(F.min(day), F.lit(FIRST_DAY)), F.least(F.max(day), F.lit(LAST_DAY))
+    return real_sales(lines).groupBy("stock_code").agg(first.alias("first_day"), last.alias("last_day"))
 
 
 def daily_units(lines: DataFrame, *by: str) -> DataFrame:
@@ -168,7 +167,8 @@ def weekday_sales_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_days"), _zero_days(), F.avg("y").alias("mean_units"), F.sum("y").alias("units"))
     )
     share = F.try_divide("units", F.sum("units").over(PRODUCTS.whole))
-    return weekdays.withColumns({"unit_share": share, "never_sold": F.col("zero_days") == F.col("n_days")}).drop("units")
+    never_sold = F.col("zero_days") == F.col("n_days")
+    return weekdays.withColumns({"unit_share": share, "never_sold": never_sold}).drop("units")
 
 
 def product_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tideloom.functions.numbers import is_plain_decimal, plain_decimal
 from tideloom.functions.times import parse_day_first, parse_year_first
-from tideloom.operators.cleaning import with_parsed
+from tideloom.operators.cleaning import with_columns_once
 from tideloom.sources.folders import file_identity
 from tideloom.sources.tables import METER_MEASURES
 from tideloom.workspace import Workspace
@@ -92,7 +92,7 @@ def _header(text: Column, layout: ExportLayout) -> Column:
 def _with_body(files: DataFrame, layout: ExportLayout) -> DataFrame:
     lines = F.array_remove(F.split(F.regexp_replace("file_text", _BYTE_ORDER_MARK, ""), "\r?\n"), "")
     parts = {"header": _header(F.get("lines", 0), layout), "body": F.slice("lines", 2, F.size("lines"))}
-    return with_parsed(files, lines=lines).withColumns(parts).drop("file_text", "lines")
+    return with_columns_once(files, lines=lines).withColumns(parts).drop("file_text", "lines")
 
 
 def _one_row_per_line(files: DataFrame, lines: str = "body") -> DataFrame:
@@ -142,7 +142,8 @@ def _lines_of_blocks(blocks: DataFrame, layout: ExportLayout) -> DataFrame:
     # Once written, the headers have a known size, and Spark broadcasts them if that is small enough.
     headers = Workspace.scratch(blocks.sparkSession, "exports").stage("headers", first_lines)
     data = lines.join(headers.select("file_id", "header", "first_line"), "file_id").where(line != F.col("first_line"))
-    repeats = _one_row_per_line(headers.withColumn("body", F.array_repeat("first_line", (F.col("copies") - 1).cast("int"))))
+    n_repeats = (F.col("copies") - 1).cast("int")
+    repeats = _one_row_per_line(headers.withColumn("body", F.array_repeat("first_line", n_repeats)))
     return data.select(*file, "header", line).union(repeats.select(*file, "header", line))
 
 
@@ -165,14 +166,15 @@ def parse_lines(lines: DataFrame, layout: ExportLayout) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     split = lines.withColumn("fields", F.split("line", layout.separator))
-    timed = with_parsed(split, ts=layout.parse_time(*(text[heading] for heading in layout.time_headers)))
+    timed = with_columns_once(split, ts=layout.parse_time(*(text[heading] for heading in layout.time_headers)))
     measures = {name: plain_decimal(text[heading]) for name, heading in layout.measures.items()}
     return timed.withColumns({"status": status, "outcome": outcome, **measures}).drop("header", "fields")
 
 
 def accepted_rows(parsed: DataFrame, layout: ExportLayout, *carried: str) -> DataFrame:
     """The typed rows. Repeated lines and files sent twice all stay."""
-    return parsed.where(F.col("outcome") == ACCEPTED).select("file_id", layout.series_key, "ts", *layout.measures, *carried)
+    accepted = parsed.where(F.col("outcome") == ACCEPTED)
+    return accepted.select("file_id", layout.series_key, "ts", *layout.measures, *carried)
 
 
 def read_exports(spark: SparkSession, path: str, layout: ExportLayout) -> DataFrame:

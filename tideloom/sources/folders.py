@@ -25,15 +25,16 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _handles(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def glob(self, pattern: str) -> list[list[str]]:
+    def glob(self, pattern: str) -> list[tuple[str, ...]]:
         """The matches of a pattern, each as its path components below this folder."""
         literal = "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in self.path)
         file_system, path = (Folder(self.spark, literal) / pattern)._handles()
         depth = pattern.count("/") + 1
-        return [status.getPath().toString().split("/")[-depth:] for status in file_system.globStatus(path) or []]
+        matches = file_system.globStatus(path) or []
+        return [tuple(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
     def temporary_child(self, name: str) -> "Folder":
         """Make a folder that did not exist, and have it removed when the application ends."""

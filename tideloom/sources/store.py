@@ -7,10 +7,10 @@ partitions that it touches and not on the size of the table, and no row is ever
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideloom.sources.folders import Folder
@@ -19,9 +19,13 @@ from tideloom.workspace import Workspace
 
 
 def by_period(time: str, period: str) -> str:
-    """Partition by the first day of the ``day``, ``week`` or ``month`` of a column."""
+    """Partition by the first day of the ``day``, ``month`` or ``quarter`` of a column.
+
+    A period about as long as the feed's usual delay keeps a batch to one or two partitions.
+    """
     day = f"CAST({time} AS date)"
-    return f"CAST({day if period == 'day' else f'trunc({day}, {period!r})'} AS string)"
+    first_day = day if period == "day" else f"trunc({day}, '{period}')"
+    return f"CAST({first_day} AS string)"
 
 
 def by_shard(key: str, shards: int) -> str:
@@ -44,34 +48,45 @@ class PartitionedTable:
     def partitions(self) -> set[str]:
         return {_label(name) for (name,) in self.folder.glob("part=*")}
 
+    def batches(self, partition: str) -> list[str]:
+        return [_label(name) for (name,) in self.folder_of(partition).glob("batch=*")]
+
+    def folder_of(self, partition: str) -> Folder:
+        return self.folder / f"part={partition}"
+
+    def folders_to_read(self, partition: str) -> Iterable[Folder]:
+        return [self.folder_of(partition)]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all. Other partitions are not even listed."""
+        """The rows of the given partitions, or of all. The files of other partitions are not even listed."""
         present = self.partitions() if partitions is None else self.partitions() & set(partitions)
         if not present:
             return empty_table(self.folder.spark, self.schema)
         reader = self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*((self.folder / f"part={label}").path for label in sorted(present)))
+        return reader.parquet(*(folder.path for label in sorted(present) for folder in self.folders_to_read(label)))
 
-    def _write(self, rows: DataFrame, *subfolders: str) -> None:
-        """The rebalance gives a small partition one file and shares a large one among many tasks."""
-        labelled = rows.withColumn("part", F.expr(self.partitioning)).hint("rebalance", "part")
+    def write(self, rows: DataFrame, **subfolders: Column) -> None:
+        """Replace the folders that get rows. A small partition gets one file; many tasks share a large one."""
+        labelled = rows.withColumns({"part": F.expr(self.partitioning), **subfolders}).hint("rebalance", "part")
         writer = labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("part", *subfolders).parquet(self.folder.path)
 
     def add_batch(self, rows: DataFrame, batch: str) -> set[str]:
         """Save rows under a batch's name and return the partitions that they fell into."""
-        self._write(rows.withColumn("batch", F.lit(batch)), "batch")
+        self.write(rows, batch=F.lit(batch))
         return {_label(name) for name, _ in self.folder.glob(f"part=*/batch={batch}")}
 
     def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Make ``rows`` the whole content of the given partitions, including those that are now empty."""
+        """Make ``rows`` the whole content of the given partitions.
+
+        Spark leaves a partition alone if it gets no rows, so those whose old files survive are emptied after it.
+        """
         if not partitions:
             return
         pattern = f"part={{{','.join(partitions)}}}/*.parquet"
-        before = {tuple(file) for file in self.folder.glob(pattern)}
-        self._write(rows)
-        outdated = before and before.intersection(map(tuple, self.folder.glob(pattern)))
-        for name in {name for name, _ in outdated}:
+        old_files = set(self.folder.glob(pattern))
+        self.write(rows)
+        for name in {name for name, _ in old_files.intersection(self.folder.glob(pattern))}:
             empty_table(self.folder.spark, self.schema).write.mode("overwrite").parquet((self.folder / name).path)
 
 
@@ -84,18 +99,22 @@ class KeptTable(ABC):
     entry_schema: str
     schema: str
     partitioning: str
+    journal_type = PartitionedTable
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Workspace.claim(spark, path)
-        self.journal = PartitionedTable(self.folder / "journal", self.entry_schema, self.partitioning)
+        self.journal = self.journal_type(self.folder / "journal", self.entry_schema, self.partitioning)
         self.current = PartitionedTable(self.folder / "current", self.schema, self.partitioning)
 
     @abstractmethod
     def combine(self, entries: DataFrame) -> DataFrame:
         """The rows of some partitions, from all the journal entries in them."""
 
-    def apply(self, entries: DataFrame, batch: str) -> None:
-        self.rebuild(self.journal.add_batch(entries, batch))
+    def apply(self, entries: DataFrame, batch: str) -> set[str]:
+        """Journal a batch, then rebuild and return the partitions that it touched."""
+        touched = self.journal.add_batch(entries, batch)
+        self.rebuild(touched)
+        return touched
 
     def rebuild(self, partitions: Collection[str]) -> None:
         self.current.replace(self.combine(self.journal.read(partitions)), partitions)

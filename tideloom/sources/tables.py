@@ -20,16 +20,17 @@ INVOICE_FIELDS = (
     "invoice string, stock_code string, description string, quantity bigint, invoice_date timestamp_ntz, "
     "price double, customer_id bigint, country string"
 )
+_FILE_FIELDS = "file_name string, received_at timestamp_ntz"
+_MEASURE_FIELDS = ", ".join(f"{measure} string" for measure in METER_MEASURES)
 
 SCHEMAS = {
     "invoice_lines": f"{INVOICE_FIELDS}, sheet string",
-    "invoice_workbooks": "workbook_id bigint, file_name string, received_at timestamp_ntz, file_bytes binary",
+    "invoice_workbooks": f"workbook_id bigint, {_FILE_FIELDS}, file_bytes binary",
     "demand_plans": "stock_code string, planner string, origin_date date, target_date date, planned_units double",
     "request_counts": "balancer_id bigint, ts timestamp_ntz, requests double, received_at timestamp_ntz",
-    "request_files": "file_id bigint, balancer_id bigint, file_name string, received_at timestamp_ntz, file_text string",
-    "meter_readings": "meter_id bigint, reading_date string, reading_time string, "
-    + ", ".join(f"{measure} string" for measure in METER_MEASURES),
-    "meter_files": "file_id bigint, meter_id bigint, file_name string, received_at timestamp_ntz, file_text string",
+    "request_files": f"file_id bigint, balancer_id bigint, {_FILE_FIELDS}, file_text string",
+    "meter_readings": f"meter_id bigint, reading_date string, reading_time string, {_MEASURE_FIELDS}",
+    "meter_files": f"file_id bigint, meter_id bigint, {_FILE_FIELDS}, file_text string",
     "lineitem": "l_quantity double, l_extendedprice double, l_returnflag string, l_linestatus string, "
     "l_shipdate timestamp_ntz",
 }

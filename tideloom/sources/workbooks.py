@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructType, TimestampNTZType
 
 from tideloom.functions.numbers import finite
 from tideloom.session import parallelism
@@ -37,17 +37,29 @@ INVOICE_HEADERS = {
 
 WORKBOOK_LINES_SCHEMA = f"workbook_id bigint, sheet string, row_no int, {INVOICE_FIELDS}"
 
-# Date cells count days from this moment; the bounds are the years 1 and 10000.
-_DAY_ZERO, _FIRST_DAY, _END_DAY = "1899-12-30 00:00:00", -693_593, 2_958_466
+# Date cells count days from this moment; the bounds span the years 1 to 9999.
+_DAY_ZERO, _FIRST_DAY, _LAST_DAY = "1899-12-30 00:00:00", -693_593, 2_958_465.99999
 
 # A raw cell is its content behind one of these marks.
-_TEXT, _NUMBER, _OTHER = "t", "n", "?"
-_MARK_OF_KIND = {"n": _NUMBER, "s": _TEXT, "str": _TEXT, "inlineStr": _TEXT}
+_TEXT, _NUMBER, _ISO_DATE, _OTHER = "t", "n", "d", "?"
+_MARK_OF_KIND = {"n": _NUMBER, "d": _ISO_DATE, "s": _TEXT, "str": _TEXT, "inlineStr": _TEXT}
 
 _RAW_SCHEMA = "workbook_id bigint, sheet_no int, sheet string, row_no int, cells array<string>, note string"
 _ROWS_PER_BATCH = 10_000
 _ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-F]|005F)_", re.IGNORECASE)
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, LookupError, ValueError, RuntimeError)
+
+# What a cut-off, encrypted or otherwise broken file raises while it is read.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    OSError,
+    LookupError,
+    ValueError,
+    OverflowError,
+    RuntimeError,
+)
 
 
 def read_workbooks(spark: SparkSession, path: str, source_format: str = "xlsx") -> DataFrame:
@@ -75,7 +87,8 @@ def unpack_workbooks(workbooks: DataFrame) -> DataFrame:
             for workbook_id, content in zip(batch["workbook_id"].to_pylist(), batch["file_bytes"]):
                 yield from _workbook_batches(workbook_id, content.as_py(), raw_schema)
 
-    files = workbooks.select("workbook_id", "file_bytes").repartition(parallelism(workbooks.sparkSession), "workbook_id")
+    n_tasks = parallelism(workbooks.sparkSession)
+    files = workbooks.select("workbook_id", "file_bytes").repartition(n_tasks, "workbook_id")
     typed = {
         field.name: _typed(F.col("cells")[position], field.dataType)
         for position, field in enumerate(StructType.fromDDL(INVOICE_FIELDS))
@@ -105,17 +118,17 @@ def sheet_inventory(unpacked: DataFrame) -> DataFrame:
 
 def _typed(cell: Column, data_type: DataType) -> Column:
     """A cell's value if it is one of the column's type. A whole number also serves as text."""
-    content = F.substring(cell, 2, 2**31 - 1)
+    content = F.substr(cell, F.lit(2))
     digits = F.when(cell.startswith(_NUMBER), content)
-    number, exact = finite(digits.try_cast("double")), digits.try_cast("decimal(38, 0)")
-    whole = F.when(number == F.rint(number), exact)
-    seconds = F.when((number >= _FIRST_DAY) & (number < _END_DAY), F.floor(number * 86_400 + 0.5))
-    return {
-        "string": F.when(cell.startswith(_TEXT), content).otherwise(whole.cast("string")),
-        "bigint": whole.try_cast("bigint"),
-        "double": number,
-        "timestamp_ntz": F.lit(_DAY_ZERO).cast("timestamp_ntz") + F.expr("INTERVAL 1 SECOND") * seconds,
-    }[data_type.simpleString()]
+    number = finite(digits.try_cast("double"))
+    if isinstance(data_type, DoubleType):
+        return number
+    if isinstance(data_type, TimestampNTZType):
+        seconds = F.when(number.between(_FIRST_DAY, _LAST_DAY), F.floor(number * 86_400 + 0.5))
+        counted = F.lit(_DAY_ZERO).cast(data_type) + F.expr("INTERVAL 1 SECOND") * seconds
+        return F.when(cell.startswith(_ISO_DATE), content.try_cast(data_type)).otherwise(counted)
+    whole = F.when(number == F.rint(number), digits.try_cast("decimal(38, 0)")).try_cast(data_type)
+    return F.when(cell.startswith(_TEXT), content).otherwise(whole) if isinstance(data_type, StringType) else whole
 
 
 def _workbook_batches(workbook_id: int, content: bytes, schema: pa.Schema) -> list[pa.RecordBatch]:

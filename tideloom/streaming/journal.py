@@ -1,0 +1,45 @@
+"""The journal of a stream, which stays cheap to read however many micro-batches it has taken."""
+
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tideloom.sources.folders import Folder
+from tideloom.sources.store import PartitionedTable
+
+_NOTE = "_FOLDED"
+_FIRST_SLOT, _SECOND_SLOT = "folded-a", "folded-b"
+
+
+class FoldingJournal(PartitionedTable):
+    """Numbered batches that are folded into one folder whenever a partition has gathered too many.
+
+    A partition's note names that folder and the last batch in it. Two folders take turns and the note is
+    written last, so a stop in the middle of a fold leaves the previous state in force.
+    """
+
+    max_folders = 16
+
+    def _folded(self, partition: str) -> tuple[str | None, int]:
+        note = self.folder_of(partition).read_note(_NOTE) or ""
+        last_batch, _, slot = note.partition(" ")
+        return (slot, int(last_batch)) if slot in (_FIRST_SLOT, _SECOND_SLOT) else (None, -1)
+
+    def folders_to_read(self, partition: str) -> list[Folder]:
+        slot, last_folded = self._folded(partition)
+        return [
+            self.folder_of(partition) / f"batch={batch}"
+            for batch in self.batches(partition)
+            if batch == slot or (batch.isdigit() and int(batch) > last_folded)
+        ]
+
+    def fold_crowded(self, partitions: Iterable[str], last_batch: int, fold: Callable[[DataFrame], DataFrame]) -> None:
+        crowded = [label for label in partitions if len(self.folders_to_read(label)) > self.max_folders]
+        if not crowded:
+            return
+        spare = {label: _SECOND_SLOT if self._folded(label)[0] == _FIRST_SLOT else _FIRST_SLOT for label in crowded}
+        slots = F.map_from_arrays(F.lit(crowded), F.lit(list(spare.values())))
+        self.write(fold(self.read(crowded)), batch=slots[F.expr(self.partitioning)])
+        for label, slot in spare.items():
+            self.folder_of(label).write_note(_NOTE, f"{last_batch} {slot}")

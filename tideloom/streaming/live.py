@@ -14,22 +14,36 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tideloom.session import parallelism
 from tideloom.sources.store import KeptTable, PartitionedTable, by_shard
+from tideloom.streaming.journal import FoldingJournal
 from tideloom.workspace import scratch_folder
 
 _MIN_ROWS_PER_TASK = 100_000
 
 
 class LiveTable(KeptTable, ABC):
-    """A kept table that is fed by a stream of rows in ``input_schema``."""
+    """A kept table that is fed by a stream of rows in ``input_schema``.
+
+    ``additive`` names the journal's columns that may be summed over entries that agree in all others.
+    """
 
     input_schema: str
+    additive: tuple[str, ...] = ()
+    journal_type = FoldingJournal
 
     @abstractmethod
     def reduce(self, rows: DataFrame) -> DataFrame:
         """The journal entries for one micro-batch."""
 
+    def fold(self, entries: DataFrame) -> DataFrame:
+        """Fewer entries that combine to the same rows."""
+        if not self.additive:
+            return entries
+        same = entries.groupBy(entries.drop(*self.additive).columns)
+        return same.agg(*(F.sum(name).alias(name) for name in self.additive))
+
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        self.apply(self.reduce(rows), str(batch_id))
+        touched = self.apply(self.reduce(rows), str(batch_id))
+        self.journal.fold_crowded(touched, batch_id, self.fold)
 
     def before_following(self) -> None:
         """Write the rows that exist before any input does; most tables have none."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tideloom.functions.numbers import PARTIAL_SUM_SCHEMA, merged_mean, partial_sums
+from tideloom.functions.numbers import PARTIAL_SUM_NAMES, PARTIAL_SUM_SCHEMA, merged_mean, partial_sums
 from tideloom.operators.series import merge_means, steps_ahead
 from tideloom.plans.meters import HOURS, hourly_partial_sums
 from tideloom.session import run_together
@@ -26,6 +26,7 @@ class HourlyMeans(LiveTable):
 
     input_schema = _READINGS
     entry_schema = _HOURLY_SUMS
+    additive = PARTIAL_SUM_NAMES
     schema = "meter_id bigint, ts timestamp_ntz, n_readings bigint, y double"
     partitioning = by_period("ts", "month")
 
@@ -44,6 +45,7 @@ class SeasonalOutlook(LiveSeriesTable):
 
     input_schema = _READINGS
     entry_schema = _HOURLY_SUMS
+    additive = PARTIAL_SUM_NAMES
     schema = "meter_id bigint, ts timestamp_ntz, y double"
     partitioning = by_period("ts", "month")
     key = "meter_id"
@@ -79,6 +81,7 @@ class DailyCoverage(LiveTable):
     input_schema = SCHEMAS["meter_files"]
     _counts = "meter_id bigint, reading_day date, n_files bigint, n_lines bigint"
     entry_schema = f"{_counts}, kw_max double, {PARTIAL_SUM_SCHEMA}"
+    additive = ("n_files", "n_lines", *PARTIAL_SUM_NAMES)
     schema = f"{_counts}, n_missing bigint, kw_mean double, kw_max double"
     partitioning = by_period("reading_day", "month")
 
@@ -99,8 +102,8 @@ class DailyCoverage(LiveTable):
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         power = F.col(METER_EXPORT.main_measure)
-        days = exports.accepted_rows(rows, METER_EXPORT).groupBy("meter_id", F.col("ts").cast("date").alias("reading_day"))
-        return days.agg(
+        accepted = exports.accepted_rows(rows, METER_EXPORT)
+        return accepted.groupBy("meter_id", F.col("ts").cast("date").alias("reading_day")).agg(
             F.count_distinct("file_id").alias("n_files"),
             F.count("*").alias("n_lines"),
             F.max(power).alias("kw_max"),

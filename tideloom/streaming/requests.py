@@ -61,6 +61,8 @@ class OpenGaps(LiveSeriesTable):
     def combine(self, entries: DataFrame) -> DataFrame:
         return merge_runs(entries, SAMPLES)
 
+    fold = combine
+
     def derive(self, summaries: DataFrame) -> DataFrame:
         next_start = F.lead("run_start").over(SAMPLES.whole.orderBy("run_start"))
         between = summaries.select("balancer_id", F.col("run_end").alias("gap_start"), next_start.alias("gap_end"))

@@ -21,14 +21,14 @@ class DailyUnits(LiveTable):
 
     input_schema = _LINES
     entry_schema = schema = DAILY_UNITS_SCHEMA
+    additive = ("n_lines", "units")
     partitioning = by_period("sale_date", "quarter")
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         return daily_units(rows)
 
     def combine(self, entries: DataFrame) -> DataFrame:
-        days = entries.groupBy("stock_code", "sale_date")
-        return days.agg(F.sum("n_lines").alias("n_lines"), F.sum("units").alias("units"))
+        return self.fold(entries)
 
 
 class PlanErrors(LiveTable):
@@ -36,6 +36,7 @@ class PlanErrors(LiveTable):
 
     input_schema = _LINES
     entry_schema = "stock_code string, target_date date, units bigint"
+    additive = ("units",)
     schema = "planner string, target_date date, n bigint, actual_units bigint, abs_error double, wape double"
     partitioning = by_period("target_date", "quarter")
 
