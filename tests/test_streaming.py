@@ -1,5 +1,6 @@
 """Live tables end in the same state however their input is ordered, batched and interrupted."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -88,12 +89,14 @@ def test_a_watched_folder_of_exports_is_parsed_and_quarantined(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     coverage = meters.DailyCoverage(spark, str(tmp_path / "table"))
-    # Made up for the test; the second file is cut off on purpose.
+    # Made up for the test; the second file is cut off, and dated long before the first.
     files = {"meter_7_a.txt": "1/2/2024;0:00:00;1\n1/2/2024;0:01:00;?", "meter_7_b.txt": "1/2/2024;9:00:00;3\n1/2"}
     stream = coverage.follow(str(landing), "exports", every="1 second")
     try:
         for name, lines in files.items():
             (tmp_path / name).write_text(f"Date;Time;Global_active_power\n{lines}")
+            if name.endswith("b.txt"):
+                os.utime(tmp_path / name, (0, datetime(2024, 2, 2).timestamp()))
             (landing / name).hardlink_to(tmp_path / name)
             stream.processAllAvailable()
     finally:

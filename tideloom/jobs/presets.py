@@ -20,6 +20,10 @@ from tideloom.spec import SeriesSpec
 from tideloom.workspace import scratch_folder
 
 
+def _hourly_totals_of_csv(spark: SparkSession, path: str) -> DataFrame:
+    return requests.hourly_totals(read_csv(spark, path, SCHEMAS["request_counts"], multiline=False))
+
+
 def _hourly_means_of_exports(spark: SparkSession, path: str) -> DataFrame:
     readings = read_exports(spark, path, METER_EXPORT)
     return resample_mean(to_points(readings, meters.HOURS, "ts", METER_EXPORT.main_measure), meters.HOURS)
@@ -54,7 +58,7 @@ REQUESTS = Backtest(
     spec=requests.HOURS,
     loaders={
         "parquet": lambda spark, path: requests.hourly_totals(read_parquet(spark, path, "request_counts")),
-        "csv": lambda spark, path: requests.hourly_totals(read_csv(spark, path, SCHEMAS["request_counts"])),
+        "csv": _hourly_totals_of_csv,
         "exports": lambda spark, path: requests.hourly_totals(read_exports(spark, path, REQUEST_EXPORT)),
     },
     split=requests.split_hours,

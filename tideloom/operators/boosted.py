@@ -99,6 +99,11 @@ def forecast_recursive(
     return forecast_with_one_model(series, spec, features, settings, {"yhat": strategy}, min_train)
 
 
+def shortest_direct_history(spec: SeriesSpec, features: FeatureSet) -> int:
+    """The fewest training rows that leave the model for the last step a row to fit."""
+    return features.lookback + spec.horizon + 1
+
+
 def forecast_direct(
     series: DataFrame,
     spec: SeriesSpec,
@@ -134,7 +139,7 @@ def forecast_direct(
         replace(spec, horizon=horizon),
         model,
         f"yhat double, {_FIT_COLUMNS}",
-        max(min_train, features.lookback + spec.horizon + 1),
+        max(min_train, shortest_direct_history(spec, features)),
         features.names,
         parts=math.ceil(horizon / _STEPS_PER_TASK),
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tideloom.operators.cleaning import with_columns_once
 from tideloom.operators.series import expand_segments
-from tideloom.session import parallelism
 from tideloom.spec import SeriesSpec
 
 
@@ -34,7 +33,7 @@ def on_grid(samples: DataFrame, bounds: DataFrame, spec: SeriesSpec) -> DataFram
     days = F.explode(F.sequence(F.col("grid_start").cast("date"), F.col("grid_stop").cast("date")))
     grid_days = bounds.withColumn("phase", phase("grid_start")).withColumn("day", days)
     located = with_columns_once(samples, phase=phase(spec.time), day=F.col(spec.time).cast("date"))
-    return located.repartition(parallelism(samples.sparkSession), *block).join(grid_days.hint("shuffle_hash"), block)
+    return located.join(grid_days.hint("shuffle_hash"), block)
 
 
 def grid_segments(samples: DataFrame, bounds: DataFrame, spec: SeriesSpec) -> DataFrame:

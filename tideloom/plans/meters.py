@@ -9,7 +9,7 @@ from tideloom.functions.times import is_clock_time, parse_day_first
 from tideloom.models.sarima import TYPICAL_COEFFICIENTS
 from tideloom.models.trees import TreeSettings
 from tideloom.operators.baselines import forecast_seasonal_naive, rolling_baselines
-from tideloom.operators.boosted import forecast_direct
+from tideloom.operators.boosted import forecast_direct, shortest_direct_history
 from tideloom.operators.cleaning import drop_missing, with_columns_once
 from tideloom.operators.evaluation import top_features
 from tideloom.operators.features import FeatureSet, add_features, direct_training_set, origin_rows
@@ -20,9 +20,11 @@ from tideloom.sources.tables import read_table
 from tideloom.spec import HOURLY, SeriesSpec
 
 HOURS = SeriesSpec(("meter_id",), "ts", HOURLY, season=24, horizon=48)
+
+# The inputs and the size of the boosted models; lags and widths count hours.
 FEATURES = FeatureSet(lags=(1, 2, 3, 6, 12, 24, 48, 168), widths=(6, 24), calendar=("hour", "dow", "is_weekend"))
 TREES = TreeSettings(trees=200, depth=3)
-MIN_TRAIN = 217
+MIN_TRAIN = shortest_direct_history(HOURS, FEATURES)
 
 # Household habits drift with the seasons, so the models see the latest 90 days' worth of measured hours.
 RECENT_HOURS = 90 * 24

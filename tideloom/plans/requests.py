@@ -19,9 +19,15 @@ from tideloom.spec import FIVE_MINUTES, HOURLY, SeriesSpec
 
 SAMPLES = SeriesSpec(("balancer_id",), "ts", FIVE_MINUTES, season=288, horizon=576)
 HOURS = SeriesSpec(("balancer_id",), "ts", HOURLY, season=24, horizon=48)
+
+# The inputs and the size of the boosted model; lags and widths count hours.
 FEATURES = FeatureSet(lags=(1, 2, 3, 6, 12, 24, 48), widths=(6, 24), calendar=("hour", "dow"))
 TREES = TreeSettings(trees=300, depth=4)
+
+# The standard Holt-Winters weights for level, trend and season.
 SMOOTHING_WEIGHTS = (0.3, 0.01, 0.2)
+
+# Three days: the longest lag uses up two, and one is left to learn from.
 MIN_TRAIN = 72
 
 

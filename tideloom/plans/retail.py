@@ -11,7 +11,7 @@ from tideloom.functions.numbers import is_positive
 from tideloom.models.holt_winters import WEIGHT_GRID, WEIGHT_NAMES
 from tideloom.models.trees import TreeSettings
 from tideloom.operators import baselines
-from tideloom.operators.boosted import forecast_direct, forecast_recursive
+from tideloom.operators.boosted import forecast_direct, forecast_recursive, shortest_direct_history
 from tideloom.operators.cleaning import drop_cancellations, drop_missing, keep_positive
 from tideloom.operators.evaluation import rank_features, top_features
 from tideloom.operators.features import FeatureSet, add_features, direct_training_set, training_rows
@@ -27,9 +27,11 @@ from tideloom.workspace import Workspace
 PRODUCTS = SeriesSpec(("stock_code",), "sale_date", DAILY, season=7, horizon=14)
 TOTAL = replace(PRODUCTS, keys=("scope",))
 MARKETS = replace(PRODUCTS, keys=("stock_code", "country"))
+
+# The inputs and the size of the boosted models; lags and widths count days.
 FEATURES = FeatureSet(lags=(1, 2, 3, 7, 14, 21, 28), widths=(7, 14), calendar=("dow", "is_weekend", "month", "day"))
 TREES = TreeSettings(trees=200, depth=3)
-MIN_TRAIN = 43
+MIN_TRAIN = shortest_direct_history(PRODUCTS, FEATURES)
 CHART_HISTORY = 60
 
 # The whole months of the sales history; those at either end are incomplete.

@@ -34,13 +34,16 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     writer.options(**_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, aliases: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str, aliases: Mapping[str, str] | None = None, multiline: bool = True
+) -> DataFrame:
     """Read the declared columns of CSV files, finding each under its name or its entry in ``aliases``.
 
     Types are never inferred. A missing column, files with different headers or a malformed value are errors.
+    Turn ``multiline`` off where no field holds a line break; many tasks can then share one file.
     """
     declared = StructType.fromDDL(schema)
-    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    options = {**_DIALECT, "multiLine": multiline, "enforceSchema": False, "mode": "FAILFAST"}
     headings = spark.read.options(**options, lineSep="\n").csv(path).columns
     # Left to guess the line ending, the reader would also rewrite the line breaks inside quoted text.
     if not any(heading.endswith("\r") for heading in headings):

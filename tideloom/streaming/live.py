@@ -19,6 +19,9 @@ from tideloom.workspace import scratch_folder
 
 _MIN_ROWS_PER_TASK = 100_000
 
+# By default the file source skips a file whose time stamp is a week older than the newest, as a late upload's may be.
+_ANY_AGE = "36500d"
+
 
 class LiveTable(KeptTable, ABC):
     """A kept table that is fed by a stream of rows in ``input_schema``.
@@ -58,7 +61,7 @@ class LiveTable(KeptTable, ABC):
     ) -> StreamingQuery:
         """Take in the files not seen before and stop or, given an interval such as ``5 minutes``, keep watching."""
         self.before_following()
-        reader = self.folder.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.folder.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         writer = self.open(reader, landing, source_format).writeStream.foreachBatch(self.absorb)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", (self.folder / "checkpoint").path).start()
