@@ -11,6 +11,7 @@ from tests.awkward_tables import invoice_workbooks, write_tables
 from tests.comparison import assert_same_rows
 from tests.spreadsheets import HEADERS, Raw, workbook
 from tideloom.jobs import consolidation, presets
+from tideloom.sources import workbooks, xlsx
 from tideloom.sources.tables import read_table
 from tideloom.sources.workbooks import INVOICE_HEADERS
 
@@ -83,6 +84,16 @@ def test_the_inventory_lists_every_sheet_and_flags_damaged_files(spark, tmp_path
     ]
 
 
+def test_cutting_workbooks_into_pieces_changes_nothing(spark, tmp_path):
+    lines = [[number, f"code </row> {number % 3}", None, number] for number in range(300)]
+    good = workbook({"long": [HEADERS, *lines], "empty": [], "bare": [HEADERS[1:]], "headless": [[], *lines]})
+    assert [sheet_no for sheet_no, _ in xlsx.cut(good, 500)].count(1) > 5
+    data_dir = as_table(tmp_path, good, with_part_cut_short(good, "xl/worksheets/sheet1.xml"), good[:-30])
+    files = read_table(spark, data_dir, "invoice_workbooks")
+    for view in (workbooks.invoice_rows, workbooks.sheet_inventory, workbooks.unreadable):
+        assert_same_rows(view(workbooks.unpack_workbooks(files, 500)), view(workbooks.unpack_workbooks(files)))
+
+
 def test_the_backtest_from_workbooks_is_that_of_their_lines(spark, sample_dir, tmp_path):
     lines = consolidation.consolidate_workbooks(spark, sample_dir)
     lines.select(*INVOICE_HEADERS, "sheet").write.parquet(str(tmp_path / "invoice_lines.parquet"))

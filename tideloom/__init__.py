@@ -4,7 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-__all__ = ["DAILY", "FIVE_MINUTES", "HOURLY", "ClockStep", "SeriesSpec"]
-
 # Task code travels with the job, so executors need no installation of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,14 +3,9 @@
 Tasks only unzip the files and pick the raw cells under the known headers; Spark gives the cells their types.
 """
 
-import io
-import posixpath
-import re
-import zipfile
-import zlib
 from collections.abc import Iterator
-from itertools import islice
-from xml.etree import ElementTree
+from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +15,7 @@ from pyspark.sql.types import DataType, DoubleType, StringType, StructType, Time
 
 from tideloom.functions.numbers import finite
 from tideloom.session import parallelism
+from tideloom.sources import xlsx
 from tideloom.sources.folders import file_identity
 from tideloom.sources.tables import INVOICE_FIELDS, read_parquet
 
@@ -40,26 +36,9 @@ WORKBOOK_LINES_SCHEMA = f"workbook_id bigint, sheet string, row_no int, {INVOICE
 # Date cells count days from this moment; the bounds span the years 1 to 9999.
 _DAY_ZERO, _FIRST_DAY, _LAST_DAY = "1899-12-30 00:00:00", -693_593, 2_958_465.99999
 
-# A raw cell is its content behind one of these marks.
-_TEXT, _NUMBER, _ISO_DATE, _OTHER = "t", "n", "d", "?"
-_MARK_OF_KIND = {"n": _NUMBER, "d": _ISO_DATE, "s": _TEXT, "str": _TEXT, "inlineStr": _TEXT}
-
+_PIECE_SCHEMA = "workbook_id bigint, piece_no int, only_sheet int, file_bytes binary"
 _RAW_SCHEMA = "workbook_id bigint, sheet_no int, sheet string, row_no int, cells array<string>, note string"
-_ROWS_PER_BATCH = 10_000
-_ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-F]|005F)_", re.IGNORECASE)
-
-# What a cut-off, encrypted or otherwise broken file raises while it is read.
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    OSError,
-    LookupError,
-    ValueError,
-    OverflowError,
-    RuntimeError,
-)
+_PIECE_BYTES = 4 * 2**20
 
 
 def read_workbooks(spark: SparkSession, path: str, source_format: str = "xlsx") -> DataFrame:
@@ -73,27 +52,25 @@ def read_workbooks(spark: SparkSession, path: str, source_format: str = "xlsx")
     return files.select(*file_identity("workbook_id"), F.col("content").alias("file_bytes"))
 
 
-def unpack_workbooks(workbooks: DataFrame) -> DataFrame:
+def unpack_workbooks(workbooks: DataFrame, piece_bytes: int = _PIECE_BYTES) -> DataFrame:
     """Everything that the workbooks hold, for ``invoice_rows``, ``sheet_inventory`` and ``unreadable``.
 
-    There is one row per data row, one per sheet (``row_no`` null, ``note`` listing the missing headers) and one
-    per unreadable file (``sheet_no`` 0, ``note`` giving the reason). Parsing costs far more than moving the
-    compressed bytes, so the files are first spread evenly.
+    Beside the data rows, each sheet has at least one row without a ``row_no``, whose ``note`` lists the missing
+    headers, and each unreadable file one with ``sheet_no`` 0 and the reason. Parsing costs far more than moving
+    the compressed bytes, so large workbooks are cut into about ``piece_bytes`` of XML and all are spread evenly.
     """
-    raw_schema = to_arrow_schema(StructType.fromDDL(_RAW_SCHEMA))
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for workbook_id, content in zip(batch["workbook_id"].to_pylist(), batch["file_bytes"]):
-                yield from _workbook_batches(workbook_id, content.as_py(), raw_schema)
-
-    n_tasks = parallelism(workbooks.sparkSession)
-    files = workbooks.select("workbook_id", "file_bytes").repartition(n_tasks, "workbook_id")
+    piece_schema, raw_schema = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_PIECE_SCHEMA, _RAW_SCHEMA))
+    raw = (
+        workbooks.select("workbook_id", "file_bytes")
+        .mapInArrow(partial(_cut_files, piece_bytes=piece_bytes, schema=piece_schema), _PIECE_SCHEMA)
+        .repartition(parallelism(workbooks.sparkSession), "workbook_id", "piece_no")
+        .mapInArrow(partial(_read_pieces, schema=raw_schema), _RAW_SCHEMA)
+    )
     typed = {
         field.name: _typed(F.col("cells")[position], field.dataType)
         for position, field in enumerate(StructType.fromDDL(INVOICE_FIELDS))
     }
-    return files.mapInArrow(unpack, _RAW_SCHEMA).withColumns(typed).drop("cells")
+    return raw.withColumns(typed).drop("cells")
 
 
 def invoice_rows(unpacked: DataFrame) -> DataFrame:
@@ -119,96 +96,38 @@ def sheet_inventory(unpacked: DataFrame) -> DataFrame:
 def _typed(cell: Column, data_type: DataType) -> Column:
     """A cell's value if it is one of the column's type. A whole number also serves as text."""
     content = F.substr(cell, F.lit(2))
-    digits = F.when(cell.startswith(_NUMBER), content)
+    digits = F.when(cell.startswith(xlsx.NUMBER), content)
     number = finite(digits.try_cast("double"))
     if isinstance(data_type, DoubleType):
         return number
     if isinstance(data_type, TimestampNTZType):
         seconds = F.when(number.between(_FIRST_DAY, _LAST_DAY), F.floor(number * 86_400 + 0.5))
         counted = F.lit(_DAY_ZERO).cast(data_type) + F.expr("INTERVAL 1 SECOND") * seconds
-        return F.when(cell.startswith(_ISO_DATE), content.try_cast(data_type)).otherwise(counted)
+        return F.when(cell.startswith(xlsx.ISO_DATE), content.try_cast(data_type)).otherwise(counted)
     whole = F.when(number == F.rint(number), digits.try_cast("decimal(38, 0)")).try_cast(data_type)
-    return F.when(cell.startswith(_TEXT), content).otherwise(whole) if isinstance(data_type, StringType) else whole
-
-
-def _workbook_batches(workbook_id: int, content: bytes, schema: pa.Schema) -> list[pa.RecordBatch]:
-    """All rows of a workbook or, if any part of it is damaged, only the reason."""
-
-    def batch(rows: list[dict]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([{"workbook_id": workbook_id, **row} for row in rows], schema)
-
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            rows = _workbook_rows(archive)
-            return [batch(chunk) for chunk in iter(lambda: list(islice(rows, _ROWS_PER_BATCH)), [])]
-    except _DAMAGE as damage:
-        return [batch([{"sheet_no": 0, "note": f"{type(damage).__name__}: {damage}"}])]
-
-
-def _workbook_rows(archive: zipfile.ZipFile) -> Iterator[dict]:
-    parts, shared = {}, []
-    for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
-        parts[link.attrib["Id"]] = part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
-        if link.attrib["Type"].endswith("/sharedStrings"):
-            shared = [_text(item) for item in _elements(archive, part, "si")]
-
-    tabs = [
-        {name.rpartition("}")[2]: value for name, value in tab.attrib.items()}
-        for tab in _elements(archive, "xl/workbook.xml", "sheet")
-    ]
-    if not tabs:
-        raise ValueError("the workbook has no sheet")
-    for sheet_no, tab in enumerate(tabs, start=1):
-        sheet = {"sheet_no": sheet_no, "sheet": tab["name"]}
-        columns = dict.fromkeys(INVOICE_HEADERS.values())
-        for row_no, cells in _sheet_rows(archive, parts[tab["id"]], shared):
-            if row_no == 1:
-                leftmost = {cell: column for column, cell in sorted(cells.items(), reverse=True)}
-                columns = {header: leftmost.get(_TEXT + header) for header in columns}
-            elif cells:
-                yield sheet | {"row_no": row_no, "cells": [cells.get(column) for column in columns.values()]}
-        yield sheet | {"note": ",".join(header for header, column in columns.items() if column is None)}
-
-
-def _sheet_rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, dict[int, str]]]:
-    """Each row's number and its non-empty raw cells by column. Positions left out continue from the last."""
-    row_no = 0
-    for row in _elements(archive, part, "row"):
-        row_no, column, cells = int(row.get("r", row_no + 1)), 0, {}
-        value_tag = row.tag.removesuffix("row") + "v"
-        for cell in row:
-            column = _column_number(cell.get("r", "")) or column + 1
-            kind, content = cell.get("t", "n"), cell.findtext(value_tag)
-            if kind == "inlineStr":
-                content = _text(cell)
-            elif kind == "s" and content:
-                content = shared[int(content)]
-            if content:
-                cells[column] = _MARK_OF_KIND.get(kind, _OTHER) + content
-        yield row_no, cells
-
-
-def _column_number(position: str) -> int:
-    number = 0
-    for letter in position.rstrip("0123456789"):
-        number = 26 * number + ord(letter) - 64
-    return number
-
-
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements of one name, releasing each after use."""
-    suffix = "}" + name
-    with archive.open(part) as xml:
-        for _, element in ElementTree.iterparse(xml):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
-
-
-def _text(item: ElementTree.Element) -> str:
-    """Plain text or its formatted runs joined, without phonetic hints."""
-    namespace = item.tag.rpartition("}")[0]
-    for hint in item.iter(namespace + "}rPh"):
-        hint.clear()
-    text = "".join([piece.text or "" for piece in item.iter(namespace + "}t")])
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
+    if isinstance(data_type, StringType):
+        return F.when(cell.startswith(xlsx.TEXT), content).otherwise(whole)
+    return whole
+
+
+def _cut_files(batches: Iterator[pa.RecordBatch], piece_bytes: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pieces = [
+            {"workbook_id": file["workbook_id"], "piece_no": piece_no, "only_sheet": sheet_no, "file_bytes": content}
+            for file in batch.to_pylist()
+            for piece_no, (sheet_no, content) in enumerate(xlsx.cut(file["file_bytes"], piece_bytes))
+        ]
+        yield pa.RecordBatch.from_pylist(pieces, schema)
+
+
+def _read_pieces(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """All rows of each piece or, if any part of it is damaged, only the reason."""
+    for piece in chain.from_iterable(batch.to_pylist() for batch in batches):
+        identity = {"workbook_id": piece["workbook_id"]}
+        try:
+            rows = xlsx.read_rows(piece["file_bytes"], list(INVOICE_HEADERS.values()), piece["only_sheet"])
+            result = pa.RecordBatch.from_pylist([identity | row for row in rows], schema)
+        except xlsx.DAMAGE as damage:
+            reason = {"sheet_no": 0, "note": f"{type(damage).__name__}: {damage}"}
+            result = pa.RecordBatch.from_pylist([identity | reason], schema)
+        yield result
