@@ -28,6 +28,11 @@ def test_baselines(counting):
     assert forecast_naive(counting, SPEC, min_train=7).isEmpty()
 
 
+def test_a_baseline_never_borrows_from_a_nearby_period(counting):
+    holed = counting.where("y <> 6")
+    assert column(forecast_seasonal_naive(holed, SPEC, holdout_actuals=True), "yhat") == [None, None, 7, 8]
+
+
 def test_a_horizon_need_not_be_whole_seasons(spark):
     spec = hourly_spec(season=2, horizon=5)
     assert column(forecast_seasonal_naive(split(spark, spec, {"a": range(1, 9)}), spec), "yhat") == [2, 3, 2, 3, 2]

@@ -53,7 +53,7 @@ def test_one_shuffle_rolls_up_and_one_more_serves_every_later_step(plan_of, quer
 
 
 def test_one_long_series_is_spread_over_all_tasks(spark, configure):
-    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     times = [datetime(2024, 1, 1) + timedelta(minutes=5 * step) for step in range(288 * 80)]
     samples = table(spark, "balancer_id bigint, ts timestamp_ntz, y double", [(1, ts, 1.0) for ts in times])
     joined = on_grid(samples, grid_bounds(samples, requests.SAMPLES), requests.SAMPLES)

@@ -72,6 +72,7 @@ STATEMENTS = {
     loads.request_files_load: loads_sql.REQUEST_FILES_LOAD,
     loads.meter_files_load: loads_sql.METER_FILES_LOAD,
     loads.text_files_validation: loads_sql.TEXT_FILES_VALIDATION,
+    loads.rejected_export_lines: loads_sql.REJECTED_EXPORT_LINES,
     consolidation.invoice_csv_round_trip: consolidation_sql.INVOICE_CSV_ROUND_TRIP,
     incremental.request_samples_upsert: incremental_sql.REQUEST_SAMPLES_UPSERT,
     incremental.meter_hourly_refresh: incremental_sql.METER_HOURLY_REFRESH,

@@ -137,8 +137,9 @@ def test_fitted_request_coefficients_reproduce_their_forecast_and_are_a_minimum(
         assert min(sarima_by_loop(y, 0, *neighbour)[0] for neighbour in neighbours) >= 0.99 * css
 
 
-def test_likelihood_fits_beat_last_week_on_held_out_sales(spark, sample_dir):
-    fitted = retail.product_sarima_likelihood_fit(spark, sample_dir).toPandas()
+@pytest.mark.parametrize("query", [retail.product_holt_winters_fit, retail.product_sarima_likelihood_fit])
+def test_product_fits_beat_last_week_on_held_out_sales(spark, sample_dir, query):
+    fitted = query(spark, sample_dir).toPandas()
     baseline = retail.product_seasonal_naive_forecast(spark, sample_dir).toPandas()
     both = fitted.merge(baseline, on=["stock_code", "h", "sale_date", "y"], suffixes=("", "_baseline"))
     assert len(both) == len(fitted) > 0 and fitted.yhat.notna().all()

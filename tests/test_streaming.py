@@ -66,9 +66,12 @@ def test_a_long_journal_is_read_from_few_folders_and_survives_a_torn_note(spark,
     assert [(row.n_lines, row.units) for row in live.read().collect()] == [(8, 255)]
 
 
-def test_a_replay_takes_more_than_one_batch(spark, small_dir, tmp_path):
-    sales.DailyUnits(spark, str(tmp_path)).replay(table_path(small_dir, "invoice_lines"))
-    assert sorted(commit.name for commit in tmp_path.glob("checkpoint/commits/[0-9]")) == ["0", "1"]
+@pytest.mark.parametrize("n_files", [1, 5])
+def test_a_replay_takes_every_row_in_more_than_one_batch(spark, small_dir, tmp_path, n_files):
+    read_table(spark, small_dir, "invoice_lines").repartition(n_files).write.parquet(str(tmp_path / "history"))
+    units = sales.DailyUnits(spark, str(tmp_path / "table")).replay(str(tmp_path / "history"))
+    assert_same_rows(units, run_sql(final_state_sql.DAILY_UNITS, small_dir))
+    assert sorted(commit.name for commit in tmp_path.glob("table/checkpoint/commits/[0-9]")) == ["0", "1"]
 
 
 def test_late_samples_split_and_close_a_gap(spark, tmp_path):

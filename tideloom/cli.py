@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -158,4 +159,6 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tideloom").setLevel(logging.INFO)
     args.run(build_session(), args)

@@ -1,5 +1,7 @@
 """Loading text exports into typed tables, with a quarantine for what does not parse."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +41,21 @@ def meter_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_lines(_lines(spark, data_dir, "meters"), METER_EXPORT, scratch_folder(spark, "meter-files"))
 
 
-def text_files_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every line of every request and meter export before it is loaded."""
+def _for_both_feeds(
+    spark: SparkSession, data_dir: str, report: Callable[[DataFrame, ExportLayout], DataFrame]
+) -> DataFrame:
     reports = []
     for feed, (_, layout) in EXPORT_FEEDS.items():
-        counts = exports.account_for_lines(exports.parse_lines(_lines(spark, data_dir, feed), layout), layout)
-        reports.append(counts.select(F.lit(feed).alias("feed"), "*"))
+        parsed = exports.parse_lines(_lines(spark, data_dir, feed), layout)
+        reports.append(report(parsed, layout).select(F.lit(feed).alias("feed"), "*"))
     return union_tables(reports)
+
+
+def text_files_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every line of every request and meter export before it is loaded."""
+    return _for_both_feeds(spark, data_dir, exports.account_for_lines)
+
+
+def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the lines of the request and meter exports that a load would quarantine, with file and reason."""
+    return _for_both_feeds(spark, data_dir, lambda parsed, _: exports.rejected_lines(parsed))

@@ -19,7 +19,7 @@ def _judged_lines(table: str, separator: str, required: Sequence[str], time: str
     ),
     lines AS (
         SELECT * EXCLUDE (lines), string_split(lines[1], '{separator}') AS header,
-               string_split(unnest(if(len(lines) > 1, lines[2:], [NULL])), '{separator}') AS fields
+               unnest(if(len(lines) > 1, lines[2:], [NULL])) AS line
         FROM files
     )
     SELECT *, {time} AS ts,
@@ -27,7 +27,7 @@ def _judged_lines(table: str, separator: str, required: Sequence[str], time: str
                 ELSE 'bad_header' END AS status,
            CASE WHEN status <> 'ok' OR fields IS NULL THEN NULL WHEN len(fields) <> len(header) THEN 'bad_shape'
                 WHEN ts IS NULL THEN 'bad_time' WHEN {is_junk} THEN 'bad_value' ELSE 'accepted' END AS outcome
-    FROM lines
+    FROM (SELECT *, string_split(line, '{separator}') AS fields FROM lines)
     """
 
 
@@ -74,3 +74,11 @@ def _validation(feed: str, lines: str, main_heading: str) -> str:
 TEXT_FILES_VALIDATION = " UNION ALL ".join(
     [_validation("requests", _REQUEST_LINES, "value"), _validation("meters", _METER_LINES, "Global_active_power")]
 )
+
+REJECTED_EXPORT_LINES = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS feed, file_id, file_name, coalesce(outcome, status) AS reason, line FROM ({lines})
+    WHERE line IS NOT NULL AND outcome IS DISTINCT FROM 'accepted'
+    """
+    for feed, lines in (("requests", _REQUEST_LINES), ("meters", _METER_LINES))
+)

@@ -35,7 +35,7 @@ def _choose_models(series: DataFrame) -> DataFrame:
     scores = REQUESTS.score(REQUESTS.forecast(series))
     winners = scores.groupBy("balancer_id").agg(best["model"].alias("model"), best["mape"].alias("backtest_mape"))
     balancers = series.groupBy("balancer_id").agg(F.count("*").alias("n_hours"), F.max_by("y", "ts").alias("last_y"))
-    return balancers.join(winners.hint("merge"), "balancer_id", "left").fillna({"model": REQUESTS.baseline_name})
+    return balancers.join(winners, "balancer_id", "left").fillna({"model": REQUESTS.baseline_name})
 
 
 def publish_outlook(spark: SparkSession, path: str, output: str, source_format: str = "parquet") -> DataFrame:
@@ -51,7 +51,7 @@ def publish_outlook(spark: SparkSession, path: str, output: str, source_format:
         model(future.where(F.col("model") == name), HOURS).select("balancer_id", "h", "ts", "yhat")
         for name, model in REQUESTS.models.items()
     ]
-    forecasts = union_tables(refits).hint("merge").join(choices, "balancer_id")
+    forecasts = union_tables(refits).join(choices, "balancer_id")
     issue = time.time_ns()
     table = Outlook(spark, f"{output}/outlook")
     table.apply(forecasts.withColumns({"yhat": F.coalesce("yhat", "last_y"), "issue": F.lit(issue)}), str(issue))

@@ -22,8 +22,9 @@ def last_value(spec: SeriesSpec) -> Column:
 
 
 def value_earlier(spec: SeriesSpec, periods: int) -> Column:
-    """The value exactly ``periods`` earlier in a series without holes; null where the series starts later."""
-    return F.lag("y", periods).over(spec.timeline)
+    """The value exactly ``periods`` earlier; null, never a nearby value, if the series does not reach back unbroken."""
+    is_exact = F.lag(spec.time, periods).over(spec.timeline) == spec.period.shift(F.col(spec.time), -periods)
+    return F.when(is_exact, F.lag("y", periods).over(spec.timeline))
 
 
 def seasons_earlier(spec: SeriesSpec) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tideloom.functions.numbers import floor_at
 from tideloom.models import trees
 from tideloom.models.trees import BoostedModel, TreeSettings
-from tideloom.operators.features import FeatureSet, add_features
+from tideloom.operators.features import FeatureSet
 from tideloom.operators.fitting import Holdout, forecast_series
 from tideloom.spec import SeriesSpec
 
@@ -83,7 +83,7 @@ def forecast_with_one_model(
 
     outputs = ", ".join([*(f"{name} double" for name in strategies), _FIT_COLUMNS])
     enough = max(min_train, features.lookback + 1)
-    return forecast_series(add_features(series, spec, features), spec, model, outputs, enough, features.names)
+    return forecast_series(series, spec, model, outputs, enough, features)
 
 
 def forecast_recursive(
@@ -135,12 +135,12 @@ def forecast_direct(
             yield {"yhat": yhat} | _fit_columns(models, holdout.steps, features.names)
 
     forecasts = forecast_series(
-        add_features(series, spec, features),
+        series,
         replace(spec, horizon=horizon),
         model,
         f"yhat double, {_FIT_COLUMNS}",
         max(min_train, shortest_direct_history(spec, features)),
-        features.names,
+        features,
         parts=math.ceil(horizon / _STEPS_PER_TASK),
     )
     return forecasts.withColumn("yhat", floor_at(F.col("yhat")))

@@ -41,6 +41,9 @@ class FeatureSet:
         return max((*self.lags, *self.widths), default=0)
 
 
+NO_FEATURES = FeatureSet((), (), ())
+
+
 def add_features(series: DataFrame, spec: SeriesSpec, features: FeatureSet) -> DataFrame:
     """Append the features to a series without holes. A rolling statistic is null unless its frame is full."""
     columns = [F.lag("y", lag).over(spec.timeline) for lag in features.lags]

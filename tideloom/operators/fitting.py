@@ -5,7 +5,7 @@ few series at a time, each of which has one row per period however many raw rows
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby, islice
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tideloom.operators.features import NO_FEATURES, FeatureSet, add_features
 from tideloom.operators.series import by_series
 from tideloom.session import parallelism
 from tideloom.spec import SeriesSpec
@@ -51,7 +52,7 @@ def forecast_series(
     model: Model,
     outputs: str,
     min_train: int,
-    features: Sequence[str] = (),
+    features: FeatureSet = NO_FEATURES,
     parts: int = 1,
     balance: bool = True,
 ) -> DataFrame:
@@ -60,18 +61,19 @@ def forecast_series(
     Returns (keys, h, time, y, status) and the ``outputs``, a DDL string that includes ``yhat``. A series whose
     fit fails gets null forecasts and a status; it never stops the job. ``parts`` shares a series' steps out
     among that many tasks. ``balance`` spends a shuffle to give all tasks equally many rows, which pays off for
-    all but the cheapest models.
+    all but the cheapest models. The ``features`` are derived after that shuffle, in the sort order of the fit.
     """
     unit = list(spec.keys)
-    rows = series.select(*spec.row_key, F.col("y").cast("double"), "is_test", *features)
+    rows = series.select(*spec.row_key, F.col("y").cast("double"), "is_test")
     if parts > 1:
         unit.append("part")
         rows = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     rows = rows.repartitionByRange(parallelism(series.sparkSession), *unit) if balance else by_series(rows, spec)
+    rows = add_features(rows, replace(spec, keys=tuple(unit)), features)
 
     produced = StructType.fromDDL(f"h int, y double, status string, {outputs}")
     task = _Task(
-        model, unit, spec.row_key, list(features), spec.horizon, parts, max(min_train, 1), to_arrow_schema(produced)
+        model, unit, spec.row_key, features.names, spec.horizon, parts, max(min_train, 1), to_arrow_schema(produced)
     )
     schema = StructType([*(series.schema[name] for name in spec.row_key), *produced])
     at_origin = rows.sortWithinPartitions(*unit, spec.time).mapInArrow(task.run, schema)
@@ -84,7 +86,7 @@ def fit_outcomes(series: DataFrame, forecasts: DataFrame, spec: SeriesSpec, mode
     sizes = series.groupBy(*spec.keys).agg(F.count_if(~F.col("is_test")).alias("n_train"))
     expected = sizes.withColumn("model", F.explode(F.lit(list(models))))
     fitted = forecasts.where(F.col("h") == 1).select(*spec.keys, "model", "status", "iterations")
-    return expected.join(fitted.hint("merge"), [*spec.keys, "model"], "left").fillna({"status": TOO_SHORT})
+    return expected.join(fitted, [*spec.keys, "model"], "left").fillna({"status": TOO_SHORT})
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """Regular grids at the resolution of the raw samples.
 
-No rollup has shrunk a series yet, so one may be far too long for a task. Windows here span one series and one
-day. Only each day's first and last sample meet in a second, small window that links the days.
+No rollup has shrunk the rows yet, and one series may hold a large share of them. Joins and windows here therefore
+span one series and one day. Only each day's first and last sample meet in a small window that links the days.
 """
 
 from pyspark.sql import Column, DataFrame, Window

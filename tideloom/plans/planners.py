@@ -59,7 +59,8 @@ def plan_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each plan's missing, stray, repeated and empty rows and its due days without an actual.
 
     A series has no holes, so its first and last day tell which due days have an actual. That span is repeated
-    under several salts, among which the plans of a product are shared.
+    under several salts, among which the plans of a product are shared. Spark's size estimate misses the repeats,
+    so the join is kept from becoming a broadcast.
     """
     horizon, origin = PRODUCTS.horizon, F.col("origin_date")
     spans = sales_spans(read_table(spark, data_dir, "invoice_lines"))

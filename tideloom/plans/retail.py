@@ -248,6 +248,11 @@ def product_holt_winters_search(spark: SparkSession, data_dir: str) -> DataFrame
     return forecasts.select("stock_code", "h", "sale_date", *WEIGHT_NAMES, *figures)
 
 
+def product_holt_winters_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit each product's Holt-Winters weights and starting state together by least squares and forecast 14 days."""
+    return forecast_holt_winters(product_daily_series(spark, data_dir), PRODUCTS, MIN_TRAIN)
+
+
 def product_sarima_likelihood_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit seasonal ARIMA (2,1,2)(1,1,1,7) to each product by maximum likelihood and forecast 14 days.
 
@@ -290,7 +295,7 @@ def recursive_versus_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     direct = forecast_direct(series, PRODUCTS, FEATURES, TREES)
     recursive = forecast_recursive(series, PRODUCTS, FEATURES, TREES, MIN_TRAIN)
     paired = direct.select("stock_code", "h", "sale_date", "y", F.col("yhat").alias("direct_yhat")).join(
-        recursive.select("stock_code", "h", F.col("yhat").alias("recursive_yhat")).hint("merge"), ["stock_code", "h"]
+        recursive.select("stock_code", "h", F.col("yhat").alias("recursive_yhat")), ["stock_code", "h"]
     )
     paired = scratch.stage("forecasts", paired)
     names = ("direct", "recursive")
@@ -308,6 +313,7 @@ def direct_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name in ("clean", "leaky")
     )
+    # A merge join lets both fits run at the same time; a broadcast would make one wait for the other.
     paired = clean.join(leaky.select("scope", "h", "n_leaky", "leaky_yhat").hint("merge"), ["scope", "h"])
 
     def wape(name: str) -> Column:

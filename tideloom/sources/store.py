@@ -6,6 +6,7 @@ again, from wherever it stopped, neither loses nor doubles anything. The work fo
 partitions that it touches and not on the size of the table, and no row is ever too late.
 """
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from tideloom.sources.folders import Folder
 from tideloom.sources.tables import empty_table
 from tideloom.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 
 def by_period(time: str, period: str) -> str:
     """Partition by the first day of the ``day``, ``month`` or ``quarter`` of a column.
@@ -114,6 +117,7 @@ class KeptTable(ABC):
         """Journal a batch, then rebuild and return the partitions that it touched."""
         touched = self.journal.add_batch(entries, batch)
         self.rebuild(touched)
+        logger.info("Batch %s touched %d partitions of %s", batch, len(touched), self.folder.path)
         return touched
 
     def rebuild(self, partitions: Collection[str]) -> None:

@@ -1,5 +1,6 @@
 """The folders into which jobs write: a caller's output folder, or scratch space that all executors share."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from tideloom.session import run_together
 from tideloom.sources.folders import Folder
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Marks a folder as written by this library. Its text names the inputs of the finished run, if there is one.
@@ -60,6 +63,7 @@ class Workspace(Folder):
         """Write a table and continue from its files, which outlive any executor and are never computed again."""
         path = (self / name).path
         rows.write.mode("overwrite").parquet(path)
+        logger.info("Wrote %s", path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def stage_together(self, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -74,7 +78,9 @@ def run_once(spark: SparkSession, source: str, output: str, job: Callable[[Spark
     that of outdated input is ever reused.
     """
     inputs = fingerprint(spark, source)
-    if Folder(spark, output).read_note(_MARKER) != inputs:
-        workspace = Workspace.claim(spark, output)
-        job(spark, source, output)
-        workspace.write_note(_MARKER, inputs)
+    if Folder(spark, output).read_note(_MARKER) == inputs:
+        logger.info("Reusing %s, which was finished from the same files", output)
+        return
+    workspace = Workspace.claim(spark, output)
+    job(spark, source, output)
+    workspace.write_note(_MARKER, inputs)
