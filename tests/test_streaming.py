@@ -6,11 +6,11 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.awkward_tables import MINUTE, sale
+from tests.awkward_tables import MINUTE, reading, sale
 from tests.comparison import assert_same_rows, run_sql
 from tests.series_builders import table
 from tideloom.plans.meters_sql import METER_HOURLY_MEANS
-from tideloom.sources.tables import SCHEMAS, read_table, table_path
+from tideloom.sources.tables import SCHEMAS, empty_table, read_table
 from tideloom.streaming import final_state_sql, meters, requests, sales
 from tideloom.streaming.journal import FoldingJournal
 
@@ -88,6 +88,29 @@ def test_late_samples_split_and_close_a_gap(spark, tmp_path):
     assert deliver(5, 15, 20) == []
 
 
+def test_untouched_series_are_carried_over_and_survive_a_torn_update(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(meters.SeasonalOutlook, "shards", 1)
+    live, derived = meters.SeasonalOutlook(spark, str(tmp_path)), []
+
+    def deliver(meter):
+        live.absorb(table(spark, live.input_schema, [reading(meter, datetime(2024, 2, 1), "1")]), batch_id=meter)
+        return sorted(row.meter_id for row in live.read().where("h = 24 AND yhat = 1").collect())
+
+    def derive_and_lose_the_shard_once(summaries):
+        derived.append(sorted(row.meter_id for row in summaries.collect()))
+        if len(derived) == 3:
+            live.result.replace(empty_table(spark, live.result_schema), ["0"])
+            raise InterruptedError
+        return meters.SeasonalOutlook.derive(live, summaries)
+
+    monkeypatch.setattr(live, "derive", derive_and_lose_the_shard_once)
+    assert (deliver(0), deliver(1)) == ([0], [0, 1])
+    with pytest.raises(InterruptedError):
+        deliver(2)
+    assert deliver(2) == [0, 1, 2]
+    assert derived == [[0], [1], [2], [0, 1, 2]]
+
+
 def test_a_watched_folder_of_exports_is_parsed_and_quarantined(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

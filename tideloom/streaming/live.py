@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tideloom.session import parallelism
+from tideloom.session import cached, parallelism
 from tideloom.sources.store import KeptTable, PartitionedTable, by_shard
 from tideloom.streaming.journal import FoldingJournal
 from tideloom.workspace import scratch_folder
@@ -22,6 +22,9 @@ _MIN_ROWS_PER_TASK = 100_000
 # By default the file source skips a file whose time stamp is a week older than the newest, as a late upload's may be.
 _ANY_AGE = "36500d"
 
+# A note in a result's folder that says whether its last update ran to the end.
+_STATE, _INTACT = "_STATE", "intact"
+
 
 class LiveTable(KeptTable, ABC):
     """A kept table that is fed by a stream of rows in ``input_schema``.
@@ -87,7 +90,8 @@ class LiveSeriesTable(LiveTable):
     """A live table whose rows depend on a series' whole history, such as a forecast.
 
     The kept table holds a small summary per series and period. After each batch the result, at
-    ``<path>/result``, is derived from those summaries again for the shards of series that the batch touched.
+    ``<path>/result``, is derived from those summaries again for the series that the batch touched. The rows of
+    the other series in their shards are carried over, and other shards are left alone.
     """
 
     key: str
@@ -104,9 +108,23 @@ class LiveSeriesTable(LiveTable):
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         super().absorb(rows, batch_id)
-        shard = F.expr(self.result.partitioning)
-        touched = [label for (label,) in rows.select(shard).distinct().collect()]
-        self.result.replace(self.derive(self.current.read().where(shard.isin(touched))), touched)
+        with cached(rows.select(self.key).distinct()) as series:
+            self._update_result(series)
+
+    def _update_result(self, series: DataFrame) -> None:
+        """After an update that stopped halfway, nothing is carried over: its shards are derived in full."""
+        shard, notes = F.expr(self.result.partitioning), self.result.folder
+        touched = [label for (label,) in series.select(shard).distinct().collect()]
+        summaries = self.current.read().where(shard.isin(touched))
+        is_intact = notes.read_note(_STATE) == _INTACT
+        notes.write_note(_STATE, "updating")
+        if is_intact:
+            unchanged = self.result.read(touched).join(series, self.key, "left_anti")
+            rows = self.derive(summaries.join(series, self.key, "left_semi")).unionByName(unchanged)
+        else:
+            rows = self.derive(summaries)
+        self.result.replace(rows, touched)
+        notes.write_note(_STATE, _INTACT)
 
     def read(self) -> DataFrame:
         return self.result.read()
