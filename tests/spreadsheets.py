@@ -1,7 +1,9 @@
-"""Building small .xlsx files."""
+"""Building small .xlsx files, and reading them without the library."""
 
 import io
 import zipfile
+from collections.abc import Iterator
+from xml.dom import minidom
 from xml.sax.saxutils import escape, quoteattr
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -48,3 +50,36 @@ def workbook(sheets: dict[str, list[list]]) -> bytes:
         for name, xml in parts.items():
             archive.writestr(name, xml)
     return content.getvalue()
+
+
+def read_plainly(content: bytes) -> Iterator[tuple[str, int, dict[str, str | float | None]]]:
+    """The sheet, number and values by heading of each data row, found the slow and obvious way."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+
+    def find(part: str, tag: str) -> list:
+        return minidom.parseString(archive.read(part)).getElementsByTagName(tag) if part in archive.namelist() else []
+
+    def text(node: minidom.Element, tag: str) -> str:
+        return "".join(child.data for found in node.getElementsByTagName(tag) for child in found.childNodes)
+
+    def value(cell: minidom.Element) -> str | float | None:
+        match cell.getAttribute("t"):
+            case "s":
+                return shared[int(text(cell, "v"))]
+            case "inlineStr":
+                return text(cell, "t")
+            case "":
+                return float(text(cell, "v"))
+        return None
+
+    shared = [text(item, "t") for item in find("xl/sharedStrings.xml", "si")]
+    links = find("xl/_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
+    for tab in find("xl/workbook.xml", "sheet"):
+        rows = {
+            int(row.getAttribute("r")): {cell.getAttribute("r")[0]: value(cell) for cell in row.childNodes}
+            for row in find(f"xl/{targets[tab.getAttribute('r:id')]}", "row")
+        }
+        for row_no, cells in rows.items():
+            if row_no > 1 and cells:
+                yield tab.getAttribute("name"), row_no, {rows[1].get(column): cells[column] for column in cells}

@@ -9,7 +9,7 @@ import pytest
 
 from tests.awkward_tables import invoice_workbooks, write_tables
 from tests.comparison import assert_same_rows
-from tests.spreadsheets import HEADERS, Raw, workbook
+from tests.spreadsheets import HEADERS, Raw, read_plainly, workbook
 from tideloom.jobs import consolidation, presets
 from tideloom.sources import workbooks, xlsx
 from tideloom.sources.tables import read_table
@@ -39,6 +39,25 @@ def test_invoice_lines_survive_a_round_trip_through_workbooks(spark, small_dir,
     assert_same_rows(consolidated.select(lines.columns), lines, tolerance=0)
 
 
+def test_the_sample_workbooks_hold_what_a_plain_reading_finds(spark, sample_dir):
+    def text(cell):
+        return f"{cell:.0f}" if isinstance(cell, float) else cell or None
+
+    def number(convert):
+        return lambda cell: convert(cell) if isinstance(cell, float) else None
+
+    moment = number(lambda days: datetime(1899, 12, 30) + timedelta(seconds=round(days * 86400)))
+    types = dict(zip(HEADERS, (text, text, text, number(int), moment, number(float), number(int), text)))
+    expected = {
+        (file.workbook_id, sheet, row_no, *(convert(cells.get(header)) for header, convert in types.items()))
+        for file in read_table(spark, sample_dir, "invoice_workbooks").collect()
+        if zipfile.is_zipfile(io.BytesIO(file.file_bytes))
+        for sheet, row_no, cells in read_plainly(file.file_bytes)
+    }
+    lines = consolidation.consolidate_workbooks(spark, sample_dir).collect()
+    assert len(lines) == len(expected) > 1000 and set(map(tuple, lines)) == expected
+
+
 def test_cells_take_the_type_of_their_column_or_become_null(spark, tmp_path):
     runs = Raw('t="inlineStr"><is><r><t>GRÜN</t></r><r><t> _x000D_</t></r><rPh><t>hint</t></rPh></is>')
     error, true, formula = Raw('t="e"><v>#N/A</v>'), Raw('t="b"><v>1</v>'), Raw('t="str"><f>A1</f><v>made</v>')

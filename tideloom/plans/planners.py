@@ -34,9 +34,7 @@ def distinct_rows(plans: DataFrame) -> DataFrame:
 def planned_days(plans: DataFrame, actuals: DataFrame) -> DataFrame:
     """One row per plan and day that it names, with the step ``h``, the planned ``yhat`` and the actual ``y``."""
     units = finite(F.col("planned_units"))
-    days = plans.groupBy(*PLAN, "target_date").agg(
-        F.count("*").alias("n_rows"), F.count_if(units.isNull()).alias("null_rows"), F.max(units).alias("yhat")
-    )
+    days = plans.groupBy(*PLAN, "target_date").agg(F.count("*").alias("n_rows"), F.max(units).alias("yhat"))
     return days.withColumn("h", F.datediff("target_date", "origin_date")).join(actuals, _DAY, "left")
 
 
