@@ -3,21 +3,43 @@
 Texts and token lists are reported by their digests, so that runs can be compared without keeping the corpus twice.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideloom.llm import bpe, near_duplicates, packing, substrings, warc
+from tideloom.llm import (
+    bpe,
+    licences,
+    main_text,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality_classifier,
+    quality_rules,
+    substrings,
+    warc,
+)
+from tideloom.llm.fertility import MEASURES, FertilityGauge
 from tideloom.llm.odd_sketches import MinHash
+from tideloom.llm.rule_ensemble import RuleEnsemble
+from tideloom.llm.text_statistics import BASE_COUNTS
 from tideloom.sources.tables import table_path
 from tideloom.workspace import scratch_folder
 
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 1024, 2
+REPEAT_WINDOW_WORDS = 20
+MIN_QUALITY_SCORE = 0.3
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products found for every embedding whose id is divisible by 20, among all the others."""
+    vectors = neighbours.usable_vectors(read_input(spark, data_dir, "embeddings"))
+    return neighbours.search(neighbours.build_index(vectors), vectors.where(F.col("id") % 20 == 0), k=20)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     codec = bpe.BytePairCodec.load()
@@ -32,11 +54,36 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 20-word windows said before, and a digest of those that stay."""
-    cut = substrings.remove_repeats(read_input(spark, data_dir, "documents").select("doc_id", "text"), width=20)
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    cut = substrings.remove_repeats(docs, REPEAT_WINDOW_WORDS)
     single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+def fertility_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base counts and fertility measures, whether it is kept and, if not, why."""
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    judged = quality_rules.judge(quality_rules.measure(docs, FertilityGauge.load()).drop("text"))
+    return judged.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "reason", "script", *MEASURES)
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
+    """The rules learnt from the labelled documents, leaving out a fifth of them for evaluation."""
+    labels = read_input(spark, data_dir, "labels").where(~_held_out())
+    return quality_classifier.fit_classifier(read_input(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and predicted label, and whether it was held out of training."""
+    scored = quality_classifier.score_quality(read_input(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and report each record as read back. Damage to these fresh archives is an error."""
     folder = f"{scratch_folder(spark, 'warc')}/archives"
@@ -55,6 +102,12 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its menus, adverts, comments and other boilerplate."""
+    extracted = main_text.extract_main_text(read_input(spark, data_dir, "pages"), main_text.default_model())
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     pieces = packing.cut_pieces(docs, bpe.BytePairCodec.load(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
@@ -69,3 +122,9 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.85 between sets of five-word shingles."""
     return near_duplicates.group_near_duplicates(read_input(spark, data_dir, "documents"), MinHash(threshold=0.85))
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares, their most restrictive category, and the sentences recognised."""
+    scanned = licences.scan_licences(read_input(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licenses", "category", "sentence_ids")
