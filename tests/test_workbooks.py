@@ -107,10 +107,17 @@ def test_cutting_workbooks_into_pieces_changes_nothing(spark, tmp_path):
     lines = [[number, f"code </row> {number % 3}", None, number] for number in range(300)]
     good = workbook({"long": [HEADERS, *lines], "empty": [], "bare": [HEADERS[1:]], "headless": [[], *lines]})
     assert [sheet_no for sheet_no, _ in xlsx.cut(good, 500)].count(1) > 5
-    data_dir = as_table(tmp_path, good, with_part_cut_short(good, "xl/worksheets/sheet1.xml"), good[:-30])
+    bad_row, worse_row, second_header = ([Raw(f'/></row><row r="{number}"><c>')] for number in ("x", "y", 1))
+    misnumbered = workbook({"sound": [HEADERS, *lines], "bad": [HEADERS, bad_row], "worse": [HEADERS, worse_row]})
+    twice_headed = workbook({"long": [HEADERS, *lines, second_header, *lines]})
+    cut_short = with_part_cut_short(good, "xl/worksheets/sheet1.xml")
+    data_dir = as_table(tmp_path, good, cut_short, good[:-30], misnumbered, twice_headed)
     files = read_table(spark, data_dir, "invoice_workbooks")
+    in_pieces, whole = workbooks.unpack_workbooks(files, 500), workbooks.unpack_workbooks(files)
     for view in (workbooks.invoice_rows, workbooks.sheet_inventory, workbooks.unreadable):
-        assert_same_rows(view(workbooks.unpack_workbooks(files, 500)), view(workbooks.unpack_workbooks(files)))
+        assert_same_rows(view(in_pieces), view(whole))
+    ids, reasons = zip(*sorted(workbooks.unreadable(in_pieces).collect()))
+    assert ids == (2, 3, 4) and reasons[2].endswith("'x'")
 
 
 def test_the_backtest_from_workbooks_is_that_of_their_lines(spark, sample_dir, tmp_path):

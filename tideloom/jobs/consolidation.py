@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideloom.jobs.presets import RETAIL_TOTAL
-from tideloom.session import cached
 from tideloom.sources import workbooks
 from tideloom.sources.csv import read_csv, write_csv
 from tideloom.sources.tables import SCHEMAS, read_table, table_path
@@ -21,16 +20,16 @@ def consolidate(spark: SparkSession, path: str, output: str, source_format: str
     """
     files = workbooks.read_workbooks(spark, path, source_format)
     workspace = Workspace.claim(spark, output)
-    with cached(workbooks.unpack_workbooks(files)) as unpacked:
-        lines = workbooks.invoice_rows(unpacked)
-        write_csv(lines, (workspace / "lines").path, mode="overwrite")
-        summary = lines.agg(
-            F.count("*").alias("n_lines"),
-            F.min("invoice_date").alias("first_invoice_date"),
-            F.max("invoice_date").alias("last_invoice_date"),
-        )
-        set_aside = workbooks.unreadable(unpacked).join(files.select("workbook_id", "file_name"), "workbook_id")
-        workspace.stage_together(summary=summary, unreadable=set_aside)
+    unpacked = workbooks.unpack_workbooks(files)
+    lines = workbooks.invoice_rows(unpacked)
+    write_csv(lines, (workspace / "lines").path, mode="overwrite")
+    summary = lines.agg(
+        F.count("*").alias("n_lines"),
+        F.min("invoice_date").alias("first_invoice_date"),
+        F.max("invoice_date").alias("last_invoice_date"),
+    )
+    set_aside = workbooks.unreadable(unpacked).join(files.select("workbook_id", "file_name"), "workbook_id")
+    workspace.stage_together(summary=summary, unreadable=set_aside)
 
 
 def consolidate_and_backtest(spark: SparkSession, path: str, output: str, source_format: str = "xlsx") -> DataFrame:

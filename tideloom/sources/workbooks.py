@@ -5,7 +5,6 @@ Tasks only unzip the files and pick the raw cells under the known headers; Spark
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +16,8 @@ from tideloom.functions.numbers import finite
 from tideloom.session import parallelism
 from tideloom.sources import xlsx
 from tideloom.sources.folders import file_identity
-from tideloom.sources.tables import INVOICE_FIELDS, read_parquet
+from tideloom.sources.tables import INVOICE_FIELDS, read_parquet, union_tables
+from tideloom.workspace import Workspace
 
 # The heading under which a sheet holds each invoice column.
 INVOICE_HEADERS = {
@@ -37,7 +37,7 @@ WORKBOOK_LINES_SCHEMA = f"workbook_id bigint, sheet string, row_no int, {INVOICE
 _DAY_ZERO, _FIRST_DAY, _LAST_DAY = "1899-12-30 00:00:00", -693_593, 2_958_465.99999
 
 _PIECE_SCHEMA = "workbook_id bigint, piece_no int, only_sheet int, file_bytes binary"
-_RAW_SCHEMA = "workbook_id bigint, sheet_no int, sheet string, row_no int, cells array<string>, note string"
+_RAW_SCHEMA = "workbook_id bigint, piece_no int, sheet_no int, sheet string, row_no int, cells array<string>, note string"
 _PIECE_BYTES = 4 * 2**20
 
 
@@ -58,6 +58,7 @@ def unpack_workbooks(workbooks: DataFrame, piece_bytes: int = _PIECE_BYTES) -> D
     Beside the data rows, each sheet has at least one row without a ``row_no``, whose ``note`` lists the missing
     headers, and each unreadable file one with ``sheet_no`` 0 and the reason. Parsing costs far more than moving
     the compressed bytes, so large workbooks are cut into about ``piece_bytes`` of XML and all are spread evenly.
+    Damage in any piece makes the whole workbook unreadable, so the result does not depend on ``piece_bytes``.
     """
     piece_schema, raw_schema = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_PIECE_SCHEMA, _RAW_SCHEMA))
     raw = (
@@ -70,7 +71,11 @@ def unpack_workbooks(workbooks: DataFrame, piece_bytes: int = _PIECE_BYTES) -> D
         field.name: _typed(F.col("cells")[position], field.dataType)
         for position, field in enumerate(StructType.fromDDL(INVOICE_FIELDS))
     }
-    return raw.withColumns(typed).drop("cells")
+    scratch = Workspace.scratch(workbooks.sparkSession, "workbooks")
+    rows = scratch.stage("rows", raw.withColumns(typed).drop("cells"))
+    damaged = rows.where(F.col("sheet_no") == 0).groupBy("workbook_id", "sheet_no")
+    failures = scratch.stage("failures", damaged.agg(F.min_by("note", "piece_no").alias("note")))
+    return union_tables([rows.drop("piece_no").join(failures, "workbook_id", "left_anti"), failures])
 
 
 def invoice_rows(unpacked: DataFrame) -> DataFrame:
@@ -110,20 +115,21 @@ def _typed(cell: Column, data_type: DataType) -> Column:
     return whole
 
 
+def _one_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+
+
 def _cut_files(batches: Iterator[pa.RecordBatch], piece_bytes: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pieces = [
-            {"workbook_id": file["workbook_id"], "piece_no": piece_no, "only_sheet": sheet_no, "file_bytes": content}
-            for file in batch.to_pylist()
-            for piece_no, (sheet_no, content) in enumerate(xlsx.cut(file["file_bytes"], piece_bytes))
-        ]
-        yield pa.RecordBatch.from_pylist(pieces, schema)
+    for file in _one_at_a_time(batches):
+        for piece_no, (sheet_no, content) in enumerate(xlsx.cut(file["file_bytes"], piece_bytes)):
+            piece = {"piece_no": piece_no, "only_sheet": sheet_no, "file_bytes": content}
+            yield pa.RecordBatch.from_pylist([file | piece], schema)
 
 
 def _read_pieces(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """All rows of each piece or, if any part of it is damaged, only the reason."""
-    for piece in chain.from_iterable(batch.to_pylist() for batch in batches):
-        identity = {"workbook_id": piece["workbook_id"]}
+    for piece in _one_at_a_time(batches):
+        identity = {name: piece[name] for name in ("workbook_id", "piece_no")}
         try:
             rows = xlsx.read_rows(piece["file_bytes"], list(INVOICE_HEADERS.values()), piece["only_sheet"])
             result = pa.RecordBatch.from_pylist([identity | row for row in rows], schema)

@@ -90,12 +90,12 @@ def read_rows(content: bytes, headers: Sequence[str], only_sheet: int | None) ->
         for sheet_no, (name, part) in enumerate(sheets, start=1):
             if only_sheet not in (None, sheet_no):
                 continue
-            sheet, columns = {"sheet_no": sheet_no, "sheet": name}, dict.fromkeys(headers)
+            sheet, columns, leftmost = {"sheet_no": sheet_no, "sheet": name}, dict.fromkeys(headers), None
             for row_no, cells in _sheet_rows(archive, part, shared):
-                if row_no == 1:
+                if row_no == 1 and leftmost is None:
                     leftmost = {cell: column for column, cell in sorted(cells.items(), reverse=True)}
                     columns = {header: leftmost.get(TEXT + header) for header in headers}
-                elif cells:
+                elif cells and row_no != 1:
                     yield sheet | {"row_no": row_no, "cells": [cells.get(column) for column in columns.values()]}
             yield sheet | {"note": ",".join(header for header, column in columns.items() if column is None)}
 
