@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from tests.series_builders import column, hourly_spec, split
+from tests.awkward_tables import HOUR, write_tables
+from tests.series_builders import MONDAY, column, hourly_spec, split
 from tideloom.models import holt_winters, least_squares
 from tideloom.models.sarima import TYPICAL_COEFFICIENTS, Sarima, SarimaOrder
 from tideloom.operators.statistical import forecast_holt_winters, forecast_sarima
@@ -88,6 +89,13 @@ def test_estimating_the_start_recovers_a_fixed_season_from_noise():
     np.testing.assert_allclose(forecast[0], pattern[400:], atol=0.35)
 
 
+@pytest.mark.parametrize("weights", [(0, 0, 0), (0.3, 0, 0.2), (0.5, 0.01, 0.4), (0.1, 0.9, 0.9), (0.4, 0.8, 0.6)])
+def test_weights_are_stable_unless_a_shock_grows_for_ever(weights):
+    shock = np.eye(1, 5000)[0]
+    sse, _ = holt_winters.smooth(shock, np.zeros(13), np.array([weights], float), 1)
+    assert holt_winters.is_stable(np.array([weights], float), 12) == (sse < 100)
+
+
 @pytest.mark.parametrize("likelihood", [False, True])
 def test_planted_coefficients_are_recovered(likelihood):
     shocks = np.random.default_rng(4).normal(size=3000)
@@ -152,3 +160,12 @@ def test_the_convergence_report_lists_only_fits_that_need_attention(spark, awkwa
         assert {report.status[(*series, model)] for model in ("holt_winters", "sarima")} == {"too_short"}
     assert ("retail", "steady", "sarima") not in report.index
     assert set(report.status) <= {"too_short", "not_converged", "non_finite"}
+
+
+def test_the_convergence_report_names_a_fit_that_does_not_settle(spark, tmp_path):
+    """On a fourth power the likelihood keeps creeping up, so that search runs out of steps."""
+    loads = {1: [float(hour**4) for hour in range(148)], 2: [float(hour % 24) for hour in range(148)]}
+    samples = [(balancer, MONDAY + hour * HOUR, y, MONDAY) for balancer in loads for hour, y in enumerate(loads[balancer])]
+    data_dir = write_tables(tmp_path, request_counts=samples, invoice_lines=[], meter_readings=[])
+    report = overview.fit_convergence_report(spark, data_dir).select("series_id", "model", "status", "iterations")
+    assert [tuple(row) for row in report.collect()] == [("1", "sarima", "not_converged", least_squares.MAX_ITERATIONS)]

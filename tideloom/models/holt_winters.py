@@ -1,5 +1,6 @@
 """Exponential smoothing with an additive trend and an additive season (Winters 1960)."""
 
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -53,11 +54,17 @@ def _error_polynomial(weights: np.ndarray, season: int) -> np.ndarray:
     return ma
 
 
+def is_stable(weights: np.ndarray, season: int) -> np.ndarray:
+    """Whether no shock grows exponentially: the error polynomial has no explosive root, up to rounding."""
+    return np.array([np.abs(np.roots(ma)).max() <= 1 + 1e-6 for ma in _error_polynomial(weights, season)])
+
+
 def fit(y: np.ndarray, season: int, estimate_start: bool) -> tuple[Optimum, np.ndarray]:
     """Least-squares weights between 0 and 1, and the starting path that goes with them.
 
     The errors are linear in the starting state, so with ``estimate_start`` each candidate gets its best
-    state from one small regression and the search stays three-dimensional.
+    state from one small regression and the search stays three-dimensional. A tuned start could hide that shocks
+    grow for ever, so only stable weights are admitted then.
     """
     path = first_seasons_path(y, season)
     cycle, position = np.divmod(np.arange(len(y)), season)
@@ -69,14 +76,12 @@ def fit(y: np.ndarray, season: int, estimate_start: bool) -> tuple[Optimum, np.n
         errors, response = solve_errors(_error_polynomial(weights, season), drive)
         if not estimate_start:
             return errors, np.zeros((len(weights), season + 1))
-        # Under some weights a shock grows for ever. A tuned start could hide that, so they are ruled out.
-        unstable = ~(np.abs(response).max(axis=1) <= len(y))
-        errors[unstable], response[unstable] = np.nan, 1.0
         effect = delays(response, season + 1)
         gram = effect.swapaxes(1, 2) @ effect * (1 + 1e-12 * np.eye(season + 1))
         shift = np.linalg.solve(gram, effect.swapaxes(1, 2) @ errors[..., None])
         return errors - (effect @ shift)[..., 0], shift[..., 0]
 
-    optimum = minimise(lambda weights: errors_and_shift(weights)[0], np.array(WEIGHT_GRID), 0.0, 1.0)
+    admits = partial(is_stable, season=season) if estimate_start else None
+    optimum = minimise(lambda weights: errors_and_shift(weights)[0], np.array(WEIGHT_GRID), 0.0, 1.0, admits)
     correction, _ = solve_errors(differencing, errors_and_shift(optimum.params[None])[1])
     return optimum, path + correction[0]

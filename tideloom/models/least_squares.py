@@ -70,9 +70,20 @@ def minimise(
     starts: np.ndarray,
     lower: float = -np.inf,
     upper: float = np.inf,
+    admits: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> Optimum:
-    """Damped Gauss-Newton (Marquardt 1963) from the best of ``starts``. The loss never rises."""
-    losses = sum_of_squares(residuals_of(starts))
+    """Damped Gauss-Newton (Marquardt 1963) from the best of ``starts``. The loss never rises.
+
+    The search stays between the bounds and, if ``admits`` is given, among the points that it flags.
+    """
+
+    def losses_of(points: np.ndarray) -> np.ndarray:
+        admitted, losses = admits(points) if admits else np.ones(len(points), bool), np.full(len(points), np.inf)
+        if admitted.any():
+            losses[admitted] = sum_of_squares(residuals_of(points[admitted]))
+        return losses
+
+    losses = losses_of(starts)
     params, loss = starts[losses.argmin()], losses.min()
     nudge, damping = 1e-7, 1e-2
     identity = np.eye(len(params))
@@ -94,7 +105,7 @@ def minimise(
         steps = np.linalg.solve(curvature + dampings[:, None, None] * scale, -slope)
         steps /= np.abs(steps / _LONGEST_STEP).max(axis=1, keepdims=True).clip(min=1)
         trials = np.clip(params + steps, lower, upper)
-        losses = sum_of_squares(residuals_of(trials))
+        losses = losses_of(trials)
         best = losses.argmin()
         if losses[best] < loss:
             settled = loss - losses[best] <= TOLERANCE * loss

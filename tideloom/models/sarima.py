@@ -9,9 +9,6 @@ from tideloom.models.least_squares import Optimum, carry_over, delays, minimise,
 # Coefficients that suit most demand series: short memory, a slowly drifting level and a stable season.
 TYPICAL_COEFFICIENTS = {"p1": 0.4, "p2": 0.1, "sp": 0.1, "q1": -0.8, "q2": -0.1, "sq": -0.8}
 
-# A recurrence that magnifies a shock more than this magnifies its own floating-point error as well.
-_MAX_AMPLIFICATION = 1e4
-
 
 @dataclass(frozen=True)
 class SarimaOrder:
@@ -90,14 +87,13 @@ class Sarima:
     def _errors(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One-step errors, led by those before the first equation, and a penalty on the log scale.
 
-        The penalty is the covariance's log determinant, or infinity for a sum of squares not to be trusted.
+        The penalty is the covariance's log determinant; the sum of squares has none.
         """
         ar, ma = self._polynomials(coefficients)
         errors, response = solve_errors(ma, ar @ self.lagged)
         memory = ma.shape[1] - 1
         if not self.likelihood:
-            unreliable = ~(np.abs(response).max(axis=1) <= _MAX_AMPLIFICATION)
-            return np.hstack([np.zeros((len(ma), memory)), errors]), np.where(unreliable, np.inf, 0.0)
+            return np.hstack([np.zeros((len(ma), memory)), errors]), np.zeros(len(ma))
         effect = delays(response, memory) @ carry_over(ma)
         precision = effect.swapaxes(1, 2) @ effect * (1 + 1e-13 * np.eye(memory)) + np.eye(memory)
         earlier = np.linalg.solve(precision, effect.swapaxes(1, 2) @ errors[..., None])

@@ -15,6 +15,9 @@ import numpy as np
 _ROWS_PER_BATCH = 56_000
 _MODELS_PER_BATCH = 32
 
+_TREE_ARRAYS = {"feature": "bigint", "threshold": "double", "moves_if_above": "boolean", "leaves": "double"}
+ENSEMBLE_SCHEMA = ", ".join([*(f"{name} array<{kind}>" for name, kind in _TREE_ARRAYS.items()), "base double"])
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -24,7 +27,7 @@ class TreeSettings:
     row_share: float = 0.8
     feature_share: float = 0.8
     seed: int = 42
-    max_bins: int = 32
+    max_bins: int = 256
 
     def __post_init__(self) -> None:
         if not (self.trees >= 1 and 1 <= self.depth <= 8 and 2 <= self.max_bins <= 256):
@@ -44,7 +47,7 @@ Problem = tuple[BinnedFeatures, np.ndarray]
 
 
 @dataclass(frozen=True)
-class BoostedModel:
+class Ensemble:
     """Trees by node. Level ``d`` starts at node ``2^d - 1``, and a row that moves there gains ``2^d`` places."""
 
     feature: np.ndarray
@@ -52,10 +55,15 @@ class BoostedModel:
     moves_if_above: np.ndarray
     leaves: np.ndarray
     base: float
-    n_fit: int
-    label_std: float
-    fit_rmse: float
-    importance: np.ndarray
+
+    def to_row(self) -> dict:
+        """The trees as flat arrays, in the fields of ``ENSEMBLE_SCHEMA``."""
+        return {name: getattr(self, name).ravel() for name in _TREE_ARRAYS} | {"base": self.base}
+
+    @staticmethod
+    def from_row(row: dict) -> "Ensemble":
+        n_trees = len(row["leaves"]) - len(row["feature"])
+        return Ensemble(*(np.reshape(row[name], (-1, n_trees)) for name in _TREE_ARRAYS), row["base"])
 
     def predict(self, features: np.ndarray) -> float:
         moves = (features.astype(np.float32).take(self.feature) > self.threshold) == self.moves_if_above
@@ -66,18 +74,32 @@ class BoostedModel:
         return self.base + self.leaves.take(slot).sum()
 
 
+@dataclass(frozen=True)
+class BoostedModel(Ensemble):
+    """An ensemble and how it fitted. ``is_mean_only`` says that the trees were dropped for not beating the mean."""
+
+    n_fit: int
+    label_std: float
+    fit_rmse: float
+    is_mean_only: bool
+    importance: np.ndarray
+
+
+def bin_edges(values: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
+    """The upper edges of about equally full bins, from a column's distinct values in order and their counts."""
+    below, upper = np.arange(len(values) - 1), np.full(max_bins, np.inf)
+    if len(values) > max_bins:
+        # A dominant value, such as 0 in sparse demand, takes one bin instead of most of them.
+        mass = np.minimum(counts, counts.sum() / max_bins).cumsum()
+        below = np.intersect1d(below, mass.searchsorted(mass[-1] * np.arange(1, max_bins) / max_bins))
+    upper[: len(below)] = (values[below].astype(float) + values[below + 1]) / 2
+    return upper
+
+
 def bin_features(features: np.ndarray, max_bins: int) -> BinnedFeatures:
-    """Cut every column into about equally full bins. Single precision hides noise in the last digits."""
+    """Cut every column into bins. Single precision hides noise in the last digits."""
     columns = features.T.astype(np.float32)
-    edges = np.full((len(columns), max_bins), np.inf)
-    for upper, column in zip(edges, columns):
-        values, counts = np.unique(column, return_counts=True)
-        below = np.arange(len(values) - 1)
-        if len(values) > max_bins:
-            # A dominant value, such as 0 in sparse demand, takes one bin instead of most of them.
-            mass = np.minimum(counts, len(column) / max_bins).cumsum()
-            below = np.intersect1d(below, mass.searchsorted(mass[-1] * np.arange(1, max_bins) / max_bins))
-        upper[: len(below)] = (values[below].astype(float) + values[below + 1]) / 2
+    edges = np.array([bin_edges(*np.unique(column, return_counts=True), max_bins) for column in columns])
     return BinnedFeatures(edges, np.array(list(map(np.searchsorted, edges, columns)), dtype=np.uint8))
 
 
@@ -239,5 +261,6 @@ def _finished(problem: Problem, splits: _Splits, leaves: np.ndarray, errors: np.
         n_fit=len(labels),
         label_std=label_std,
         fit_rmse=min(fit_rmse, label_std),
+        is_mean_only=bool(label_std > 0 and not trees_help),
         importance=mean_gain / (mean_gain.sum() or 1.0),
     )

@@ -1,7 +1,8 @@
 """Boosted-tree forecasts with one model, or one per step ahead, for every series of a table.
 
 Besides ``yhat``, each row tells how its model fitted: ``n_fit`` rows, their labels' ``label_std`` and the
-``fit_rmse``. The row for ``h`` = 1 also maps each feature to its share of the average split gain.
+``fit_rmse``. The row for ``h`` = 1 also maps each feature to its share of the average split gain. The ``status``
+is ``mean_only`` where the trees fitted no better than the labels' mean, which then stands in for them.
 """
 
 import math
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tideloom.functions.numbers import floor_at
 from tideloom.models import trees
-from tideloom.models.trees import BoostedModel, TreeSettings
+from tideloom.models.trees import ENSEMBLE_SCHEMA, BoostedModel, TreeSettings
 from tideloom.operators.features import FeatureSet
-from tideloom.operators.fitting import Holdout, forecast_series
+from tideloom.operators.fitting import MEAN_ONLY, OK, Holdout, forecast_series
 from tideloom.spec import SeriesSpec
 
 _FIT_COLUMNS = "n_fit bigint, label_std double, fit_rmse double, importances map<string, double>"
@@ -54,6 +55,7 @@ def recursively_stale(predict: Callable[[np.ndarray], float], holdout: Holdout,
 
 def _fit_columns(models: Sequence[BoostedModel], steps: np.ndarray, names: list[str]) -> dict:
     return {
+        "status": [MEAN_ONLY if model.is_mean_only else OK for model in models],
         "n_fit": [model.n_fit for model in models],
         "label_std": [model.label_std for model in models],
         "fit_rmse": [model.fit_rmse for model in models],
@@ -112,12 +114,13 @@ def forecast_direct(
     min_train: int = 0,
     holdout_targets: bool = False,
     last_step: int | None = None,
+    keep_models: bool = False,
 ) -> DataFrame:
     """Forecast each step with a model of its own, from the features at the origin, and never below 0.
 
     Errors cannot compound, since no prediction feeds another. ``holdout_targets`` also trains on the rows whose
     target is a test value; that leaks the answer and serves only to measure the leak. ``last_step`` stops
-    short of the horizon.
+    short of the horizon. ``keep_models`` adds each step's fitted trees as the column ``model``.
     """
     horizon = last_step or spec.horizon
 
@@ -132,13 +135,14 @@ def forecast_direct(
         for holdout in holdouts:
             models = list(islice(fitted, len(holdout.steps)))
             yhat = [model.predict(holdout.features[len(holdout.train) - 1]) for model in models]
-            yield {"yhat": yhat} | _fit_columns(models, holdout.steps, features.names)
+            kept = {"model": [model.to_row() for model in models]} if keep_models else {}
+            yield {"yhat": yhat} | kept | _fit_columns(models, holdout.steps, features.names)
 
     forecasts = forecast_series(
         series,
         replace(spec, horizon=horizon),
         model,
-        f"yhat double, {_FIT_COLUMNS}",
+        f"yhat double, {_FIT_COLUMNS}" + (f", model struct<{ENSEMBLE_SCHEMA}>" if keep_models else ""),
         max(min_train, shortest_direct_history(spec, features)),
         features,
         parts=math.ceil(horizon / _STEPS_PER_TASK),

@@ -26,6 +26,7 @@ OK = "ok"
 NOT_CONVERGED = "not_converged"
 NON_FINITE = "non_finite"
 TOO_SHORT = "too_short"
+MEAN_ONLY = "mean_only"
 
 
 @dataclass(frozen=True)
