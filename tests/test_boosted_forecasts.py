@@ -1,9 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.ml.feature import VectorAssembler
 
 from tests.comparison import assert_same_rows
 from tests.series_builders import column, hourly_spec, split, table
+from tests.test_trees import fit, noisy_problem
 from tideloom.models.trees import TreeSettings
 from tideloom.operators import boosted, pooled
 from tideloom.operators.features import FeatureSet, add_features
@@ -168,8 +169,48 @@ def test_the_pooled_model_copes_with_next_to_no_training(spark, length, expected
     assert column(pooled.forecast_pooled(series, SPEC, FEATURES, SETTINGS), "yhat") == expected
 
 
-def test_the_pooled_model_shrinks_by_the_learning_rate(spark):
-    rows = table(spark, "a double, b double, label double", [(a, b, 10 * a + b) for a in (-1, 1) for b in (-1, 1)])
-    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
-    model = pooled.regressor(TreeSettings(trees=2, depth=1, row_share=1, feature_share=1)).fit(rows)
-    assert column(model.transform(rows), "prediction", ("a", "b")) == pytest.approx([-10.05, -9.95, 9.95, 10.05])
+def test_the_pooled_model_starts_from_the_mean_and_shrinks_every_tree(spark):
+    rows = [([a, b], 100 + 10 * a + b, 0) for a in (-1, 1) for b in (-1, 1)] * 2
+    train = table(spark, "features array<float>, y double, row_hash bigint", rows)
+    model, fit = pooled.fit_pooled(train, 2, TreeSettings(trees=1, depth=1, row_share=1, feature_share=1))
+    step = 0.05 * 4 * 10 / (4 + 1)
+    assert model.predict(pa.array([[-1.0, 1.0], [1.0, 1.0]])).to_pylist() == pytest.approx([100 - step, 100 + step])
+    assert (fit.fit_rmse, fit.status) == (pytest.approx(np.hypot(10 - step, 1), rel=1e-5), "ok")
+
+
+def test_the_pooled_model_is_the_per_series_one_when_nothing_is_sampled(spark):
+    x, y = noisy_problem(0, 600)
+    settings = TreeSettings(trees=12, depth=3, learning_rate=0.2, row_share=1, feature_share=1)
+    train = table(spark, "features array<float>, y double, row_hash bigint", [*zip(x.tolist(), y, range(600))])
+    model, _ = pooled.fit_pooled(train, 5, settings)
+    (local,) = fit([(x, y)], settings)
+    np.testing.assert_allclose(model.predict(pa.array(x.tolist())), [local.predict(row) for row in x], atol=1e-4)
+
+
+def test_each_pooled_tree_sees_one_share_of_features_and_rows(spark):
+    x, y = noisy_problem(1, 2000)
+    hashes, settings = np.random.default_rng(0).integers(2**63, size=2000), TreeSettings(trees=6, depth=3)
+    train = table(spark, "features array<float>, y double, row_hash bigint", [*zip(x.tolist(), y, hashes)])
+    model, _ = pooled.fit_pooled(train, 5, settings)
+    draws = list(pooled.draws(settings, 5))
+    for tree, draw in zip(model.trees, draws, strict=True):
+        assert len(draw.features) == 4 and all(set(features) <= set(draw.features) for features, _ in tree.levels)
+    taken = np.array([draw.takes(hashes.astype(np.uint64)) for draw in draws])
+    assert [taken.mean(), taken.all(axis=0).mean()] == pytest.approx([0.8, 0.8**6], abs=0.03)
+    assert len({tuple(draw.features) for draw in draws}) > 1
+
+
+def test_the_pooled_model_does_not_depend_on_partitioning(spark, monkeypatch, configure):
+    series, forecasts = split(spark, SPEC, {str(seed): wave(seed) for seed in range(9)}), []
+    for partitions in (4, 7):
+        configure("spark.sql.shuffle.partitions", partitions)
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", partitions)
+        forecasts.append(column(pooled.forecast_pooled(series, SPEC, FEATURES, TreeSettings(5, 3)), "yhat"))
+    assert forecasts[0] == forecasts[1]
+
+
+def test_trees_that_do_not_beat_the_mean_are_reported(spark):
+    dice, spec = np.random.default_rng(3), hourly_spec(horizon=1)
+    series = split(spark, spec, {str(n): [1, 1, 1, dice.normal(), 0] for n in range(8)} | {"long": wave(0)})
+    forecasts = boosted.forecast_recursive(series, spec, FeatureSet((1,), (), ()), SETTINGS)
+    assert column(forecasts, "status") == ["mean_only"] * 8 + ["ok"]
