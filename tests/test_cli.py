@@ -5,18 +5,19 @@ from datetime import datetime
 import pandas as pd
 import pytest
 
-from tests.awkward_tables import DAY, MINUTE, invoice_workbooks
+from tests.awkward_tables import DAY, MINUTE, invoice_workbooks, sale, write_tables
 from tests.spreadsheets import HEADERS
 from tideloom import cli
 from tideloom.sources.tables import table_path
+from tideloom.workspace import Workspace
 
 
 @pytest.fixture
 def run(spark, tmp_path):
-    def command(*words):
-        args = cli.build_parser().parse_args([*map(str, words), str(tmp_path / "out")])
+    def command(*words, output="out"):
+        args = cli.build_parser().parse_args([*map(str, words), str(tmp_path / output)])
         args.run(spark, args)
-        return tmp_path / "out"
+        return tmp_path / output
 
     return command
 
@@ -58,12 +59,28 @@ def test_publish(run, export):
     assert forecast.yhat.tolist() == pytest.approx((12 * (forecast.ts.dt.hour + 1)).tolist())
 
 
+def test_train_once_and_forecast_later(spark, run, tmp_path):
+    start = datetime(2020, 1, 6, 9)
+    sales = [sale("weekly", start + day * DAY, 10 + 5 * (day % 7)) for day in range(230)] + [sale("new", start, 1)]
+    lines = table_path(write_tables(tmp_path / "in", invoice_lines=sales), "invoice_lines")
+    models = run("train", "--last-day", (start + 219 * DAY).date(), lines, output="models")
+    for _ in range(2):
+        output = run("forecast", "--models", models, lines)
+    forecasts = pd.read_parquet(output / "forecasts")
+    assert len(forecasts) == 11 * 14
+    assert forecasts.yhat.tolist() == pytest.approx([10 + 5 * day.weekday() for day in forecasts.sale_date], rel=0.01)
+    assert pd.read_parquet(output / "unmodelled").stock_code.tolist() == ["new"]
+    Workspace.claim(spark, str(models))
+    with pytest.raises(ValueError, match="no finished set"):
+        run("forecast", "--models", models, lines)
+
+
 def test_consolidate(run, workbooks):
     assert pd.read_parquet(run("consolidate", workbooks) / "summary").n_lines.tolist() == [82]
 
 
 def test_load(run, export):
-    assert len(pd.read_parquet(run("load", "requests", export) / "accepted")) == 12 * 130
+    assert len(pd.read_parquet(run("load", "requests", export) / "lines/outcome=accepted")) == 12 * 130
 
 
 def test_merge(run, workbooks, small_dir):

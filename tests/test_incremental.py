@@ -1,12 +1,16 @@
-from datetime import date
+from datetime import date, datetime
 
 import pandas as pd
 import pytest
 
+from tests.awkward_tables import DAY
 from tests.comparison import assert_same_rows, run_sql
+from tests.partition_use import shards_used
+from tests.series_builders import table
 from tideloom.jobs import consolidation, incremental, incremental_sql
+from tideloom.sources.journal import FoldingJournal
 from tideloom.sources.store import PartitionedTable
-from tideloom.sources.tables import read_table
+from tideloom.sources.tables import SCHEMAS, read_table
 
 
 def merge_roughly(store, files, key, monkeypatch):
@@ -47,7 +51,20 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, awkward_dir, tmp
     before = set(tmp_path.glob("current/*/*.parquet"))
     store.merge(read_table(spark, awkward_dir, "request_files"))
     replaced = before - set(tmp_path.glob("current/*/*.parquet"))
-    assert {file.parent.name for file in replaced} == {"part=2024-03-07", "part=2024-03-10"}
+    assert {file.parent.name.partition("_")[0] for file in replaced} == {"part=2024-03-07", "part=2024-03-10"}
+
+
+def test_corrections_touch_one_shard_and_fold_to_the_winning_delivery(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FoldingJournal, "max_folders", 2)
+    store, noon = incremental.SampleStore(spark, str(tmp_path)), datetime(2024, 3, 1, 12)
+    store.load(table(spark, SCHEMAS["request_counts"], [(balancer, noon, 0.0, noon) for balancer in range(40)]))
+    with shards_used(tmp_path) as (read, rewritten):
+        for late in (3, 1, 2):
+            file = (late, 7, "lb_7.csv", noon + late * DAY, f"timestamp,value\n{noon},{late}")
+            store.merge(table(spark, SCHEMAS["request_files"], [file]))
+    assert len(read) == 1 and rewritten == read
+    assert store.journal.read().count() == 41
+    assert store.read().where("outcome = 'updated'").first().requests == 3
 
 
 def test_only_the_latest_readable_version_of_a_workbook_counts(spark, awkward_dir, tmp_path, monkeypatch):

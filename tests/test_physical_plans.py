@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.series_builders import table
 from tideloom.operators.grid import grid_bounds, on_grid
 from tideloom.plans import meters, overview, planners, requests, retail
+from tideloom.sources.tables import SCHEMAS
 
 BUILT_IN_ONLY = [
     *(requests.request_features, requests.request_grid_audit, requests.request_daily_profile_approx),
@@ -59,3 +60,16 @@ def test_one_long_series_is_spread_over_all_tasks(spark, configure):
     joined = on_grid(samples, grid_bounds(samples, requests.SAMPLES), requests.SAMPLES)
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == len(times) and max(sizes) < len(times) / 4
+
+
+def test_samples_meet_their_grid_once(plan_of):
+    assert plan_of(requests.request_features).count("Join") == 1
+
+
+def test_a_gap_of_decades_is_spread_over_all_tasks(spark):
+    first, last = datetime(1970, 1, 1), datetime(2024, 3, 1)
+    counts = table(spark, SCHEMAS["request_counts"], [(1, first, 0.0, last), (1, last, 2.0, last)])
+    tasks = requests.repaired_grid(counts).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("y")).collect()
+    _, sizes, totals = zip(*tasks)
+    steps = (last - first) // timedelta(minutes=5) + 1
+    assert sum(sizes) == steps and max(sizes) < steps / 4 and sum(totals) == pytest.approx(steps)

@@ -1,18 +1,19 @@
 """Live tables end in the same state however their input is ordered, batched and interrupted."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import MINUTE, reading, sale
 from tests.comparison import assert_same_rows, run_sql
+from tests.partition_use import shards_used
 from tests.series_builders import table
 from tideloom.plans.meters_sql import METER_HOURLY_MEANS
+from tideloom.sources.journal import FoldingJournal
 from tideloom.sources.tables import SCHEMAS, empty_table, read_table
 from tideloom.streaming import final_state_sql, meters, requests, sales
-from tideloom.streaming.journal import FoldingJournal
 
 LIVE_TABLES = {
     requests.HourlyTotals: ("request_counts", final_state_sql.REQUEST_HOURLY_TOTALS),
@@ -53,6 +54,37 @@ def test_a_batch_repeated_after_a_stop_counts_once(spark, awkward_dir, tmp_path,
     assert absorbed == [0, 1, 1, 2]
 
 
+@pytest.mark.parametrize(
+    ("table_type", "row"),
+    [
+        (requests.SmoothedOutlook, lambda key: (key, datetime(2024, 3, 1), 1.0, datetime(2024, 3, 2))),
+        (meters.HourlyMeans, lambda key: reading(key, datetime(2024, 2, 1), "1")),
+        (sales.PlanErrors, lambda key: sale(str(key), datetime(2011, 1, 5), 1)),
+    ],
+    ids=["forecast", "rollup", "plans"],
+)
+def test_a_batch_of_one_row_reads_and_rewrites_only_its_own_shard(spark, tmp_path, table_type, row):
+    planned = [(str(key), "ops", date(2011, 1, 4), date(2011, 1, 5), 2.0) for key in range(40)]
+    plans = [table(spark, SCHEMAS["demand_plans"], planned)] if table_type is sales.PlanErrors else []
+    live, schema = table_type(spark, str(tmp_path), *plans, shards=4), SCHEMAS[LIVE_TABLES[table_type][0]]
+    live.before_following()
+    live.absorb(table(spark, schema, [row(key) for key in range(40)]), 0)
+    # A planner's error spans all products, so the few daily totals of every shard are added up again.
+    with shards_used(tmp_path, but_for=live.current if plans else None) as (read, rewritten):
+        live.absorb(table(spark, schema, [row(7)]), 1)
+    assert len(live.current.partitions()) == 4 and len(read) == 1 and rewritten == read
+    with pytest.raises(ValueError, match="4 shards"):
+        table_type(spark, str(tmp_path), *plans, shards=5)
+
+
+def test_changed_plans_replace_the_stored_ones(spark, tmp_path):
+    for day in (date(2011, 1, 5), date(2011, 7, 5)):
+        plans = table(spark, SCHEMAS["demand_plans"], [("a", "ops", day, day, 2.0)])
+        live = sales.PlanErrors(spark, str(tmp_path), plans)
+        live.before_following()
+        assert [(row.target_date, row.abs_error) for row in live.read().collect()] == [(day, 2.0)]
+
+
 def test_a_long_journal_is_read_from_few_folders_and_survives_a_torn_note(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(FoldingJournal, "max_folders", 2)
     live = sales.DailyUnits(spark, str(tmp_path))
@@ -61,8 +93,9 @@ def test_a_long_journal_is_read_from_few_folders_and_survives_a_torn_note(spark,
     assert live.journal.read().count() == 2
     assert [(row.n_lines, row.units) for row in live.read().collect()] == [(8, 255)]
 
-    live.journal.folder_of("2011-01-01").write_note("_FOLDED", "6 fol")
-    live.rebuild(["2011-01-01"])
+    (partition,) = live.journal.partitions()
+    live.journal.folder_of(partition).write_note("_FOLDED", "6 fol")
+    live.rebuild([partition])
     assert [(row.n_lines, row.units) for row in live.read().collect()] == [(8, 255)]
 
 
@@ -89,8 +122,7 @@ def test_late_samples_split_and_close_a_gap(spark, tmp_path):
 
 
 def test_untouched_series_are_carried_over_and_survive_a_torn_update(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(meters.SeasonalOutlook, "shards", 1)
-    live, derived = meters.SeasonalOutlook(spark, str(tmp_path)), []
+    live, derived = meters.SeasonalOutlook(spark, str(tmp_path), shards=1), []
 
     def deliver(meter):
         live.absorb(table(spark, live.input_schema, [reading(meter, datetime(2024, 2, 1), "1")]), batch_id=meter)

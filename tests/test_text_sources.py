@@ -3,17 +3,17 @@
 import csv
 from datetime import datetime
 
-import pandas as pd
 import pytest
 
 from tests import awkward_tables
 from tests.comparison import assert_same_rows
 from tests.series_builders import table
-from tideloom.jobs import loads
+from tideloom.jobs import incremental, loads
 from tideloom.sources import exports
 from tideloom.sources.csv import read_csv, write_csv
 from tideloom.sources.exports import METER_EXPORT, REQUEST_EXPORT
 from tideloom.sources.tables import SCHEMAS
+from tideloom.streaming.meters import DailyCoverage
 
 
 def test_written_csv_is_standard_with_empty_fields_for_missing_values(spark, tmp_path):
@@ -54,7 +54,7 @@ def test_a_folder_loads_like_a_table_of_its_files(spark, awkward_dir, tmp_path,
     (tmp_path / "in").mkdir()
     for number, device, *_, text in files():
         (tmp_path / "in" / f"export for_{device}_{number}.txt").write_bytes(text.encode())
-    accepted = loads.load_folder(spark, str(tmp_path / "in"), layout, str(tmp_path / "out"))
+    accepted = loads.load_folder(spark, str(tmp_path / "in"), layout.with_device("for_([0-9]+)"), str(tmp_path / "out"))
     assert_same_rows(accepted.drop("file_id"), load_table(spark, awkward_dir).drop("file_id"), tolerance=0)
 
 
@@ -63,7 +63,8 @@ def test_rejected_lines_are_quarantined_with_file_and_reason(spark, tmp_path):
     (tmp_path / "in/lb_1.csv").write_text("timestamp,value\ncut\nnoon,1\n2024-03-01 00:00:00,x\n2024-03-01 00:00:00,1")
     (tmp_path / "in/lb 2.csv").write_text("time,value\nlost,1")
     assert loads.load_folder(spark, str(tmp_path / "in"), REQUEST_EXPORT, str(tmp_path / "out")).count() == 1
-    quarantine = pd.read_parquet(tmp_path / "out/quarantine").sort_values("reason").drop(columns="file_id")
+    rejected = exports.rejected_lines(spark.read.parquet(str(tmp_path / "out/lines")))
+    quarantine = rejected.toPandas().sort_values("reason").drop(columns="file_id")
     assert quarantine.to_numpy().tolist() == [
         ["lb 2.csv", "bad_header", "lost,1"],
         ["lb_1.csv", "bad_shape", "cut"],
@@ -84,3 +85,88 @@ def test_a_large_file_is_shared_among_tasks_without_losing_a_line(spark, tmp_pat
         assert sorted(exports.accepted_rows(parsed, REQUEST_EXPORT).toPandas().requests) == list(range(25_000))
         assert sorted(exports.rejected_lines(parsed).toPandas().line) == ["stray", "value,timestamp"]
     assert from_folder.selectExpr("spark_partition_id()").distinct().count() > 5
+
+
+def test_the_size_of_a_file_does_not_change_its_rows(spark, tmp_path, configure):
+    header, line = "timestamp,value", "2024-03-01 00:00:00,1"
+    bodies = [
+        f"{header}\r\n{line}\n\ufeff{line}\n\r\n{header}\n{line}\r\r\n{line}",
+        f"time,value\n{line}\ntime,value\ntime,value",
+        f"\n\r\n{header}\né\r{line}\n",
+        f"\ufeff{header}\n{line}",
+        header,
+        "\n",
+    ]
+    texts = [start + body + end for start in ("", "\ufeff") for body in bodies for end in ("", "\r", "\n", "\r\n")]
+    for number, text in enumerate(texts):
+        (tmp_path / f"lb_{number}.csv").write_bytes(text.encode())
+    configure("spark.sql.files.maxPartitionBytes", "100")
+    configure("spark.sql.files.openCostInBytes", "1")
+    files = table(spark, SCHEMAS["request_files"], [(n, n, f"lb_{n}.csv", None, text) for n, text in enumerate(texts)])
+    expected, *from_folder = (
+        exports.parse_lines(lines, REQUEST_EXPORT).drop("file_id", "received_at").toArrow()
+        for lines in (
+            exports.split_files(files, REQUEST_EXPORT),
+            *(exports.read_export_lines(spark, str(tmp_path), REQUEST_EXPORT, limit) for limit in (0, 10**9)),
+        )
+    )
+    for parsed in from_folder:
+        assert_same_rows(parsed, expected)
+
+
+def test_devices_are_found_in_the_whole_path_and_never_merged(spark, tmp_path):
+    names = ["2024-03_meter_17.txt", "2024-03_meter_18.txt", "meter_19/power.txt", "meter_20/power.txt"]
+    for name in (*names, "2024-03_power.txt", "meter_2024-03.txt"):
+        (tmp_path / "in" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "in" / name).write_text("Date;Time;Global_active_power\n1/3/2024;0:00:00;1")
+    folder, output = str(tmp_path / "in"), str(tmp_path / "out")
+    assert sorted(loads.load_folder(spark, folder, METER_EXPORT, output).toPandas().meter_id) == [17, 18, 19, 20]
+    rejected = exports.rejected_lines(spark.read.parquet(f"{output}/lines")).toPandas()
+    assert rejected.reason.tolist() == ["unknown_device"] * 2
+    with pytest.raises(Exception, match="names no device"):
+        exports.read_exports(spark, folder, METER_EXPORT).collect()
+    assert exports.read_exports(spark, folder, METER_EXPORT.with_device(5)).toPandas().meter_id.tolist() == [5] * 6
+
+
+def test_a_large_csv_is_shared_among_tasks_unless_a_field_holds_a_line_break(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "16k")
+    lines = "".join(f'{number},"say ""hi"", twice"\n' for number in range(5000))
+    for name, last, is_split in (("plain", '5" pipe', True), ("broken", '"two\nlines"', False)):
+        (tmp_path / name).write_text(f"quantity,description\n{lines}5000,{last}\n")
+        rows = read_csv(spark, str(tmp_path / name), "quantity bigint, description string")
+        assert (rows.rdd.getNumPartitions() > 5) == is_split
+        assert sorted(map(tuple, rows.collect())) == [*enumerate(['say "hi", twice'] * 5000 + [last.strip('"')])]
+
+
+def test_merges_and_streams_share_one_large_export_among_tasks_and_parse_it_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    lines = "".join(f"1/3/2024;0:00:00;{number};{'x' * 9000}\n" for number in range(1000))
+    (tmp_path / "in/meter_7 [a].txt").write_text(f"Date;Time;Global_active_power;Padding\n{lines}cut off")
+    parse, tasks, n_parsed = exports.parse_lines, [], spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_parsed.add(len(batch))
+            yield batch
+
+    def parse_and_count(lines, layout):
+        tasks.append(lines.selectExpr("spark_partition_id()").distinct().count())
+        return parse(lines.mapInArrow(count, lines.schema.toNullable()), layout)
+
+    monkeypatch.setattr(exports, "parse_lines", parse_and_count)
+    folder = str(tmp_path / "in")
+    store, coverage = incremental.HourlyPowerStore(spark, f"{tmp_path}/store"), DailyCoverage(spark, f"{tmp_path}/live")
+    store.merge_folder(folder)
+    coverage.follow(folder, "exports").awaitTermination()
+    assert loads.load_folder(spark, folder, METER_EXPORT, f"{tmp_path}/loaded").count() == 1000
+    assert min(tasks) > 1 and n_parsed.value == 3 * 1001
+    assert store.read().first().n_readings == coverage.read().first().n_lines == 1000
+
+
+def test_a_digest_follows_the_text_and_not_the_blocks(spark, tmp_path, configure):
+    lines = [f"line {number}" for number in range(300)]
+    for name, order in {"a": lines, "b": lines, "c": [lines[1], lines[0], *lines[2:]]}.items():
+        (tmp_path / name).write_text("\n".join(order))
+    whole = dict(exports.text_digests(spark, str(tmp_path)).collect())
+    configure("spark.sql.files.maxPartitionBytes", "700")
+    assert dict(exports.text_digests(spark, str(tmp_path)).collect()) == whole and len(set(whole.values())) == 2

@@ -6,13 +6,13 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideloom.jobs import consolidation, incremental, loads, outlook, presets, summary
+from tideloom.jobs import consolidation, incremental, loads, outlook, presets, stored_models, summary
+from tideloom.operators.series import extend_into_future
 from tideloom.plans import meters, overview, planners, requests, retail, shipments
 from tideloom.session import build_session
-from tideloom.sources.exports import whole_files
 from tideloom.sources.tables import read_parquet
 from tideloom.sources.workbooks import read_workbooks
 from tideloom.streaming.meters import DailyCoverage, HourlyMeans, SeasonalOutlook
@@ -48,10 +48,10 @@ _LIVE_TABLES = {
 def backtest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Backtest four forecasts of every series of a feed and print each model's median scores."""
     job = {
-        "requests": presets.REQUESTS,
-        "retail": presets.retail_backtest(retail.TOTAL, args.first_day, args.last_day),
-        "products": presets.retail_backtest(retail.PRODUCTS, args.first_day, args.last_day),
-        "meters": presets.METERS,
+        "requests": presets.request_backtest(args.device, args.original_method),
+        "retail": presets.retail_backtest(retail.TOTAL, args.first_day, args.last_day, args.original_method),
+        "products": presets.retail_backtest(retail.PRODUCTS, args.first_day, args.last_day, args.original_method),
+        "meters": presets.meter_backtest(args.device, args.original_method),
     }[args.feed]
     scored = job.run(spark, args.input, args.output, args.format).where(F.col("h") == 1)
     medians = [F.round(F.percentile_approx(name, 0.5), 3).alias(name) for name in ("mae", "rmse", job.metric)]
@@ -60,17 +60,35 @@ def backtest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def summarise(spark: SparkSession, args: argparse.Namespace) -> None:
     """Backtest any of the three feeds, skipping those already finished, and name each series' best model."""
-    paths = {feed: getattr(args, feed) for feed in summary.BACKTESTS if getattr(args, feed)}
+    paths = {feed: getattr(args, feed) for feed in summary.backtests() if getattr(args, feed)}
     if not paths:
         raise SystemExit("name at least one feed")
     formats = {feed: getattr(args, f"{feed}_format") for feed in paths}
-    winners = summary.summarise_backtests(spark, paths, args.output, formats)
+    winners = summary.summarise_backtests(spark, paths, args.output, formats, args.original_method, args.device)
     winners.groupBy("feed", "best_model").count().orderBy("feed", F.desc("count")).show()
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Forecast each balancer's next 48 hours with its best model and upsert them into a stored table."""
-    outlook.publish_outlook(spark, args.input, args.output, args.format)
+    outlook.publish_outlook(spark, args.input, args.output, args.format, args.device)
+
+
+def _product_series(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    job = presets.retail_backtest(retail.PRODUCTS, args.first_day, args.last_day)
+    _, series = job.prepare(job.load(spark, args.input, args.format), Workspace.scratch(spark, "products"))
+    return series
+
+
+def train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit every product's 14 direct models on all its days and store them."""
+    history = extend_into_future(_product_series(spark, args), retail.PRODUCTS)
+    stored_models.train_models(history, retail.PRODUCTS, retail.FEATURES, retail.TREES, args.output)
+
+
+def forecast(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Forecast 14 days per product with stored models, from every day since they were trained."""
+    series = _product_series(spark, args)
+    stored_models.forecast_from_models(series, retail.PRODUCTS, retail.FEATURES, args.models, args.output)
 
 
 def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -86,20 +104,19 @@ def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of text exports into a typed table and quarantine the lines that do not parse."""
     _, layout = loads.EXPORT_FEEDS[args.feed]
-    loads.load_folder(spark, args.input, layout, args.output)
+    loads.load_folder(spark, args.input, layout.with_device(args.device), args.output)
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a folder of late exports or workbooks into a stored table."""
     store_type, table = _STORES[args.feed]
-    store = store_type(spark, args.output)
+    store = store_type(spark, args.output, args.shards)
     if args.start_from:
         store.load(read_parquet(spark, args.start_from, table))
     if args.feed == "retail":
         store.merge(read_workbooks(spark, args.input))
     else:
-        _, layout = loads.EXPORT_FEEDS[args.feed]
-        store.merge(whole_files(spark.read, args.input, layout))
+        store.merge_folder(args.input, args.device)
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,7 +124,8 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     if (args.table == "plan-errors") != bool(args.plans):
         raise SystemExit("--plans goes with plan-errors, and only with it")
     plans = [read_parquet(spark, args.plans, "demand_plans")] if args.plans else []
-    table = _LIVE_TABLES[args.table](spark, args.output, *plans)
+    device = {"device": args.device} if _LIVE_TABLES[args.table] is DailyCoverage else {}
+    table = _LIVE_TABLES[args.table](spark, args.output, *plans, shards=args.shards, **device)
     table.follow(args.input, args.format, args.files_per_batch, args.every).awaitTermination()
 
 
@@ -117,6 +135,10 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     Workspace.claim(spark, args.output).stage(args.name, rows).show()
 
 
+def _device(text: str) -> int | str:
+    return int(text) if text.removeprefix("-").isdigit() else text
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tideloom", description="Forecast and backtest demand on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -131,6 +153,17 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("output", help="folder for the job's tables")
         if formats:
             sub.add_argument("--format", choices=formats, default=formats[0], help="of the input (%(default)s)")
+        if run in (backtest, summarise, publish, load, merge, follow):
+            hint = "the id of the device behind all exports, or a regular expression whose group finds it in a path"
+            sub.add_argument("--device", type=_device, metavar="ID_OR_PATTERN", help=hint)
+        if run in (backtest, summarise):
+            hint = "use stale recursive features, and direct targets that reach into the holdout"
+            sub.add_argument("--original-method", action="store_true", help=hint)
+        if run in (merge, follow):
+            sub.add_argument("--shards", type=int, help="into how many groups a new table divides its series")
+        if run in (train, forecast):
+            for option in ("--first-day", "--last-day"):
+                sub.add_argument(option, type=datetime.date.fromisoformat, help="of sales (no limit)")
         return sub
 
     feed_formats = ["parquet", "csv", "exports"]
@@ -139,12 +172,14 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument(option, type=datetime.date.fromisoformat, default=default, help="of sales (%(default)s)")
 
     sub = command(summarise)
-    for feed, job in summary.BACKTESTS.items():
+    for feed, job in summary.backtests().items():
         sub.add_argument(f"--{feed}", metavar="PATH")
         sub.add_argument(f"--{feed}-format", choices=list(job.loaders), default="parquet")
 
     command(query, name=list(_ANALYSES))
     command(publish, feed_formats)
+    command(train, ["parquet", "csv"])
+    command(forecast, ["parquet", "csv"]).add_argument("--models", required=True, help="the output folder of train")
     command(consolidate, ["xlsx", "parquet"]).add_argument("--backtest", action="store_true")
     command(load, feed=list(loads.EXPORT_FEEDS))
     sub = command(merge, feed=list(_STORES))

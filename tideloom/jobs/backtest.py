@@ -7,7 +7,7 @@ A run writes these tables under its output folder, replacing those of an earlier
 ``series``         the regular series with their holdout
 ``forecasts``      every model's forecast beside the actual value
 ``scores``         MAE, RMSE and the feed's percentage error per model, ranked, with the baseline's
-``profile``        rows used, time range, summary statistics and split sizes per series
+``profile``        rows used, their exact time range, summary statistics and split sizes per series
 ``fits``           how each fit ended, and which series were too short for one
 ``top_features``   the eight most important features of the one-step-ahead boosted model
 ``chart``          recent history, actuals and the three fitted forecasts, ready to plot
@@ -34,7 +34,11 @@ Forecaster = Callable[..., DataFrame]
 
 @dataclass(frozen=True)
 class Backtest:
-    """What differs between feeds. ``loaders`` read a path, by format, and roll it up to (keys, time, n_rows, y)."""
+    """What differs between feeds.
+
+    ``loaders`` read a path, by format, and roll it up to (keys, time, y, n_raw, first_ts, last_ts). The profile
+    describes the table ``profiled``, the rollup or the series: its ``samples`` if it has such arrays, or else ``y``.
+    """
 
     spec: SeriesSpec
     loaders: Mapping[str, Callable[[SparkSession, str], DataFrame]]
@@ -45,6 +49,7 @@ class Backtest:
     metric: str
     min_train: int
     chart_history: int
+    profiled: str
 
     @property
     def fitted_models(self) -> dict[str, Forecaster]:
@@ -69,24 +74,34 @@ class Backtest:
         usable = F.when(~F.col("status").eqNullSafe(NON_FINITE), F.col("yhat")).alias("yhat")
         identity = [*self.spec.keys, "model", "h", self.spec.time]
         aligned = align(union_tables(by_model), series, self.spec)
-        return aligned.select(*identity, "y", usable, "status", "iterations", "importances")
+        return aligned.select(*identity, "y", usable, "status", "iterations", "n_fit", "importances")
 
     def score(self, forecasts: DataFrame) -> DataFrame:
         return leaderboard(forecasts, self.spec, self.metric, self.baseline_name)
 
+    def prepare(self, rollup: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+        """Write the rollup and the split series, and continue from their files."""
+        rollup = workspace.stage("rollup", rollup)
+        return rollup, workspace.stage("series", self.split(rollup))
+
     def profile(self, rollup: DataFrame, series: DataFrame) -> DataFrame:
-        keys, time = list(self.spec.keys), self.spec.time
+        """One row for every series of the feed, even if nothing of it is left to backtest."""
+        keys, periods = list(self.spec.keys), {"rollup": rollup, "series": series}[self.profiled]
         feed = rollup.groupBy(keys).agg(
-            F.sum("n_rows").alias("n_rows"), F.min(time).alias("first_period"), F.max(time).alias("last_period")
+            F.sum("n_raw").alias("n_rows"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
         )
-        return feed.join(series.groupBy(keys).agg(*describe(), *split_sizes(self.spec)), keys, "left")
+        samples = F.col("samples") if "samples" in periods.columns else F.array("y")
+        values = periods.select(*keys, F.posexplode_outer(samples).alias("place", "y"))
+        statistics = values.groupBy(keys).agg(F.expr("count_if(nvl(place, 0) = 0)").alias("n_periods"), *describe())
+        sizes = series.groupBy(keys).agg(*split_sizes(self.spec))
+        profile = feed.join(statistics, keys, "left").join(sizes, keys, "left")
+        return profile.fillna(0, ["n_periods", "n", "n_train", "n_test"])
 
     def run(self, spark: SparkSession, path: str, output: str, source_format: str = "parquet") -> DataFrame:
         """Run the whole backtest and return one row per series, model and step, with the model's scores."""
         spec, rollup = self.spec, self.load(spark, path, source_format)
         workspace = Workspace.claim(spark, output)
-        rollup = workspace.stage("rollup", rollup)
-        series = workspace.stage("series", self.split(rollup))
+        rollup, series = self.prepare(rollup, workspace)
         forecasts = workspace.stage("forecasts", self.forecast(series))
         fitted = forecasts.where(F.col("model") != self.baseline_name)
         reports = workspace.stage_together(
@@ -94,7 +109,7 @@ class Backtest:
             profile=self.profile(rollup, series),
             fits=fit_outcomes(series, fitted, spec, list(self.fitted_models)),
             top_features=top_features(fitted, spec),
-            chart=comparison_table(series, fitted, spec, self.chart_history),
+            chart=comparison_table(series, fitted, spec, self.chart_history, "y"),
         )
         steps = forecasts.select(*spec.keys, "model", "h", spec.time, "y", "yhat")
         return steps.join(reports["scores"].drop("n", "place"), [*spec.keys, "model"])

@@ -4,7 +4,8 @@ Journal entries name the content that they came from, and each table counts a pi
 therefore be merged in any order and batching, and a merge that stopped halfway is simply run again.
 """
 
-import uuid
+import time
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,22 +13,62 @@ from pyspark.sql import functions as F
 from tideloom.functions.numbers import PARTIAL_SUM_SCHEMA, merged_partial_sums, partial_sums
 from tideloom.operators.cleaning import delivery, drop_missing
 from tideloom.operators.series import merge_means
-from tideloom.plans import meters, retail
+from tideloom.plans import meters, requests, retail
 from tideloom.session import cached
-from tideloom.sources import workbooks
-from tideloom.sources.exports import METER_EXPORT, REQUEST_EXPORT, accepted_rows, parse_lines, split_files
+from tideloom.sources import exports, workbooks
+from tideloom.sources.journal import INITIAL, FoldingJournal
 from tideloom.sources.store import KeptTable, PartitionedTable, by_period
 from tideloom.sources.tables import SCHEMAS, read_table, union_tables
 from tideloom.workspace import scratch_folder
 
-_INITIAL = "initial"
+_LAST_BATCH = "_LAST_BATCH"
 
 
-def _new_batch() -> str:
-    return uuid.uuid4().hex
+class MergedTable(KeptTable, ABC):
+    """A kept table whose batches are numbered by the clock, and folded once a partition has many."""
 
+    journal_type = FoldingJournal
 
-class SampleStore(KeptTable):
+    def fold(self, entries: DataFrame) -> DataFrame:
+        """Fewer entries that combine to the same rows."""
+        return entries.distinct()
+
+    def new_batch(self) -> int:
+        batch = max(time.time_ns(), int(self.folder.read_note(_LAST_BATCH) or 0) + 1)
+        self.folder.write_note(_LAST_BATCH, str(batch))
+        return batch
+
+
+class ExportStore(MergedTable, ABC):
+    """A table into which text exports are merged. Rejected lines go to ``<path>/quarantine``, by reason and merge."""
+
+    layout: exports.ExportLayout
+
+    @abstractmethod
+    def entries(self, parsed: DataFrame, digests: DataFrame) -> DataFrame:
+        """The journal entries for some parsed lines, given a ``digest`` of the text of each ``file_id``."""
+
+    def merge(self, files: DataFrame) -> None:
+        """Merge a table of whole export files."""
+        digests = files.select("file_id", F.sha2("file_text", 256).alias("digest"))
+        self._merge_lines(exports.split_files(files, self.layout), digests)
+
+    def merge_folder(self, path: str, device: int | str | None = None) -> None:
+        """Merge a folder of exports, of any size. A text is known by another digest here than in ``merge``."""
+        spark = self.folder.spark
+        lines = exports.read_export_lines(spark, path, self.layout.with_device(device))
+        self._merge_lines(lines, exports.text_digests(spark, path))
+
+    def _merge_lines(self, lines: DataFrame, digests: DataFrame) -> None:
+        batch = self.new_batch()
+        quarantine = PartitionedTable(self.folder / "quarantine", exports.REJECTED_SCHEMA, "reason")
+        with cached(exports.parse_lines(lines, self.layout)) as parsed:
+            touched = self.apply(self.entries(parsed, digests), str(batch))
+            quarantine.add_batch(exports.rejected_lines(parsed), str(batch))
+        self.journal.fold_crowded(touched, batch, self.fold)
+
+
+class SampleStore(ExportStore):
     """One request sample per balancer and time, the newest delivery winning.
 
     ``outcome`` tells whether exports ``inserted`` or ``updated`` a sample, or ``kept`` the one first loaded.
@@ -35,7 +76,8 @@ class SampleStore(KeptTable):
 
     entry_schema = f"{SCHEMAS['request_counts']}, is_export boolean"
     schema = f"{SCHEMAS['request_counts']}, outcome string"
-    partitioning = by_period("ts", "day")
+    key, period = "balancer_id", by_period("ts", "day")
+    layout = exports.REQUEST_EXPORT
 
     def combine(self, entries: DataFrame) -> DataFrame:
         candidate, winner, loaded = delivery("requests"), F.col("winner"), F.col("loaded")
@@ -47,57 +89,58 @@ class SampleStore(KeptTable):
 
     def load(self, counts: DataFrame) -> None:
         """Start the table from collected samples."""
-        self.apply(counts.withColumn("is_export", F.lit(False)), _INITIAL)
+        self.apply(counts.withColumn("is_export", F.lit(False)), INITIAL)
 
-    def merge(self, files: DataFrame) -> None:
-        """Merge a table of whole export files."""
-        parsed = parse_lines(split_files(files, REQUEST_EXPORT), REQUEST_EXPORT)
-        samples = accepted_rows(parsed, REQUEST_EXPORT, "received_at").drop("file_id")
-        self.apply(samples.withColumn("is_export", F.lit(True)), _new_batch())
+    def fold(self, entries: DataFrame) -> DataFrame:
+        return requests.winning_deliveries(entries, "is_export")
 
+    def entries(self, parsed: DataFrame, digests: DataFrame) -> DataFrame:
+        samples = exports.accepted_rows(parsed, self.layout, "received_at")
+        return self.fold(samples.withColumn("is_export", F.lit(True)))
 
-class HourlyPowerStore(KeptTable):
+
+class HourlyPowerStore(ExportStore):
     """Hourly mean power per meter. A file is known by the digest of its text, so one sent twice counts once."""
 
     entry_schema = f"meter_id bigint, ts timestamp_ntz, source string, {PARTIAL_SUM_SCHEMA}"
     schema = "meter_id bigint, ts timestamp_ntz, n_readings bigint, n_added bigint, y double"
-    partitioning = by_period("ts", "month")
+    key, period = "meter_id", by_period("ts", "month")
+    layout = exports.METER_EXPORT
 
     def combine(self, entries: DataFrame) -> DataFrame:
-        n_added = F.sum(F.when(F.col("source") == _INITIAL, 0).otherwise(F.col("n_rows"))).alias("n_added")
+        n_added = F.sum(F.when(F.col("source") == INITIAL, 0).otherwise(F.col("n_rows"))).alias("n_added")
         once = entries.dropDuplicates(["meter_id", "ts", "source"])
         return merge_means(once, meters.HOURS, n_added).withColumnRenamed("n_rows", "n_readings")
 
     def load(self, readings: DataFrame) -> None:
         """Start the table from text readings."""
         hours = meters.hourly_partial_sums(readings).groupBy("meter_id", "ts").agg(*merged_partial_sums())
-        self.apply(hours.withColumn("source", F.lit(_INITIAL)), _INITIAL)
+        self.apply(hours.withColumn("source", F.lit(INITIAL)), INITIAL)
 
-    def merge(self, files: DataFrame) -> None:
-        """Merge a table of whole export files. Every reading counts, even one at a time already held."""
-        power = METER_EXPORT.main_measure
-        lines = split_files(files.withColumn("source", F.sha2("file_text", 256)), METER_EXPORT)
-        readings = drop_missing(accepted_rows(parse_lines(lines, METER_EXPORT), METER_EXPORT, "source"), [power])
+    def entries(self, parsed: DataFrame, digests: DataFrame) -> DataFrame:
+        """Every reading counts, even one at a time already held."""
+        power = self.layout.main_measure
+        readings = drop_missing(exports.accepted_rows(parsed, self.layout), [power])
         hour = meters.HOURS.period.floor(F.col("ts")).alias("ts")
-        hours = readings.groupBy("file_id", "meter_id", "source", hour).agg(*partial_sums(F.col(power)))
-        self.apply(hours.drop("file_id"), _new_batch())
+        hours = readings.groupBy("file_id", "meter_id", hour).agg(*partial_sums(F.col(power)))
+        return hours.join(digests.withColumnRenamed("digest", "source"), "file_id").drop("file_id")
 
 
-class DailyUnitsStore(KeptTable):
+class DailyUnitsStore(MergedTable):
     """Daily units per product. A revised workbook replaces whatever earlier versions of its name added.
 
-    ``<path>/workbooks`` lists every workbook merged with the periods it touches, or why it was set aside.
+    ``<path>/workbooks`` lists every workbook merged with the partitions it touches, or why it was set aside.
     """
 
     entry_schema = f"{retail.DAILY_UNITS_SCHEMA}, workbook_id bigint"
     schema = f"{retail.DAILY_UNITS_SCHEMA}, workbook_units bigint"
-    partitioning = by_period("sale_date", "quarter")
+    key, period = "stock_code", by_period("sale_date", "quarter")
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
+        super().__init__(spark, path, shards)
         self.versions = PartitionedTable(
             self.folder / "workbooks",
-            "workbook_id bigint, file_name string, received_at timestamp_ntz, periods array<string>, reason string",
+            "workbook_id bigint, file_name string, received_at timestamp_ntz, parts array<string>, reason string",
             partitioning="if(reason IS NULL, 'merged', 'unreadable')",
         )
 
@@ -115,22 +158,21 @@ class DailyUnitsStore(KeptTable):
 
     def load(self, lines: DataFrame) -> None:
         """Start the table from invoice lines."""
-        self.apply(retail.daily_units(lines).withColumn("workbook_id", F.lit(None).cast("bigint")), _INITIAL)
+        self.apply(retail.daily_units(lines).withColumn("workbook_id", F.lit(None).cast("bigint")), INITIAL)
 
     def merge(self, files: DataFrame) -> None:
-        """Merge a table of workbooks, and rebuild the periods that any version of their names has touched."""
-        batch, arrivals = _new_batch(), files.drop("file_bytes")
-        with cached(workbooks.unpack_workbooks(files)) as unpacked:
-            days = retail.daily_units(workbooks.invoice_rows(unpacked), "workbook_id")
-            self.journal.add_batch(days, batch)
-            # A version is listed, and so comes into force, only after all its lines are in the journal.
-            period = F.expr(self.partitioning)
-            periods = days.groupBy("workbook_id").agg(F.collect_set(period).alias("periods"))
-            findings = union_tables([periods, workbooks.unreadable(unpacked)])
-            self.versions.add_batch(arrivals.join(findings, "workbook_id", "left"), batch)
+        """Merge a table of workbooks, and rebuild the partitions that any version of their names has touched."""
+        batch, arrivals, unpacked = self.new_batch(), files.drop("file_bytes"), workbooks.unpack_workbooks(files)
+        days = retail.daily_units(workbooks.invoice_rows(unpacked), "workbook_id")
+        touched = self.journal.add_batch(days, str(batch))
+        # A version is listed, and so comes into force, only after all its lines are in the journal.
+        parts = days.groupBy("workbook_id").agg(F.collect_set(F.expr(self.partitioning)).alias("parts"))
+        findings = union_tables([parts, workbooks.unreadable(unpacked)])
+        self.versions.add_batch(arrivals.join(findings, "workbook_id", "left"), str(batch))
 
         related = self.versions.read(["merged"]).join(arrivals, "file_name", "left_semi")
-        self.rebuild([label for (label,) in related.select(F.explode("periods")).distinct().collect()])
+        self.rebuild([label for (label,) in related.select(F.explode("parts")).distinct().collect()])
+        self.journal.fold_crowded(touched, batch, self.fold)
 
 
 def request_samples_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,16 +14,20 @@ EXPORT_FEEDS = {"requests": ("request_files", REQUEST_EXPORT), "meters": ("meter
 
 
 def load_lines(lines: DataFrame, layout: ExportLayout, output: str) -> DataFrame:
-    """Write the ``accepted`` rows and the ``quarantine`` under ``output``, and return the former."""
-    parsed = exports.parse_lines(lines, layout)
-    tables = Workspace.claim(lines.sparkSession, output).stage_together(
-        accepted=exports.accepted_rows(parsed, layout), quarantine=exports.rejected_lines(parsed)
+    """Parse every line once, write it to ``<output>/lines`` by outcome, and return the accepted rows.
+
+    The folder ``outcome=accepted`` holds the typed rows. The others are the quarantine, with each line as it was sent.
+    """
+    parsed, is_accepted = exports.parse_lines(lines, layout), F.col("outcome") == exports.ACCEPTED
+    typed = (F.when(is_accepted, F.col(name)).alias(name) for name in ("ts", *layout.measures))
+    rows = parsed.where(F.col("line").isNotNull()).select(
+        "file_id", "file_name", layout.series_key, *typed, F.when(~is_accepted, F.col("line")).alias("line"), "outcome"
     )
-    return tables["accepted"]
+    return exports.accepted_rows(Workspace.claim(lines.sparkSession, output).stage("lines", rows, "outcome"), layout)
 
 
 def load_folder(spark: SparkSession, path: str, layout: ExportLayout, output: str) -> DataFrame:
-    return load_lines(exports.read_export_lines(spark, path, layout), layout, output)
+    return load_lines(exports.read_export_lines(spark, path, layout.for_input(spark, path)), layout, output)
 
 
 def _lines(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -5,7 +5,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideloom.jobs.presets import REQUESTS
+from tideloom.jobs.presets import REQUESTS, request_backtest
 from tideloom.operators.evaluation import lowest
 from tideloom.operators.series import extend_into_future
 from tideloom.plans.requests import HOURS
@@ -22,7 +22,7 @@ class Outlook(KeptTable):
         "backtest_mape double, yhat double"
     )
     entry_schema = f"{schema}, issue bigint"
-    partitioning = by_period("ts", "day")
+    key, period = "balancer_id", by_period("ts", "day")
 
     def combine(self, entries: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*entries.drop("issue").columns), "issue")
@@ -38,13 +38,15 @@ def _choose_models(series: DataFrame) -> DataFrame:
     return balancers.join(winners, "balancer_id", "left").fillna({"model": REQUESTS.baseline_name})
 
 
-def publish_outlook(spark: SparkSession, path: str, output: str, source_format: str = "parquet") -> DataFrame:
+def publish_outlook(
+    spark: SparkSession, path: str, output: str, source_format: str = "parquet", device: int | str | None = None
+) -> DataFrame:
     """Refit each balancer's best model on all its history and upsert the forecast into ``<output>/outlook``.
 
     The table has one row per balancer and hour: a run replaces the hours it covers and keeps the others.
     """
     workspace = Workspace.claim(spark, output)
-    series = workspace.stage("series", REQUESTS.split(REQUESTS.load(spark, path, source_format)))
+    series = workspace.stage("series", REQUESTS.split(request_backtest(device).load(spark, path, source_format)))
     choices = workspace.stage("choices", _choose_models(series))
     future = extend_into_future(series, HOURS).join(choices.select("balancer_id", "model"), "balancer_id")
     refits = [

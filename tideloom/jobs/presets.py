@@ -1,16 +1,20 @@
-"""The backtests of the three feeds."""
+"""The backtests of the three feeds.
+
+By default no fitted model sees a test value and the recursive one uses fresh features. ``holdout_targets`` and
+``stale_origin`` switch to the *original method*, which did neither, so that earlier results can be reproduced.
+"""
 
 import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideloom.jobs.backtest import Backtest
 from tideloom.operators.baselines import forecast_naive, forecast_seasonal_naive
 from tideloom.operators.boosted import forecast_direct, forecast_recursive
 from tideloom.operators.evaluation import lowest
-from tideloom.operators.series import resample_mean, to_points
+from tideloom.operators.series import resample_mean, time_span, to_points
 from tideloom.plans import meters, requests, retail
 from tideloom.sources.csv import read_csv
 from tideloom.sources.exports import METER_EXPORT, REQUEST_EXPORT, read_exports
@@ -20,24 +24,39 @@ from tideloom.spec import SeriesSpec
 from tideloom.workspace import scratch_folder
 
 
-def _hourly_totals_of_csv(spark: SparkSession, path: str) -> DataFrame:
-    return requests.hourly_totals(read_csv(spark, path, SCHEMAS["request_counts"], multiline=False))
+def _raw_figures(spec: SeriesSpec) -> dict[str, Column]:
+    return {"n_raw": F.count("*"), **time_span(spec)}
+
+
+def _hourly_totals(counts: DataFrame) -> DataFrame:
+    return requests.hourly_totals(counts, samples=F.sort_array(F.collect_list("y")), **_raw_figures(requests.HOURS))
+
 
+def _daily_totals(lines: DataFrame, spec: SeriesSpec) -> DataFrame:
+    return retail.daily_totals(lines, spec, **_raw_figures(spec))
 
-def _hourly_means_of_exports(spark: SparkSession, path: str) -> DataFrame:
-    readings = read_exports(spark, path, METER_EXPORT)
-    return resample_mean(to_points(readings, meters.HOURS, "ts", METER_EXPORT.main_measure), meters.HOURS)
+
+def _hourly_means_of_text(readings: DataFrame) -> DataFrame:
+    return meters.hourly_means_with_span(readings).withColumn("n_raw", F.col("n_rows"))
+
+
+def _hourly_means_of_exports(readings: DataFrame) -> DataFrame:
+    points = to_points(readings, meters.HOURS, "ts", METER_EXPORT.main_measure)
+    return resample_mean(points, meters.HOURS, **_raw_figures(meters.HOURS))
 
 
 def retail_backtest(
-    spec: SeriesSpec, start: datetime.date | None = retail.FIRST_DAY, end: datetime.date | None = retail.LAST_DAY
+    spec: SeriesSpec,
+    start: datetime.date | None = retail.FIRST_DAY,
+    end: datetime.date | None = retail.LAST_DAY,
+    holdout_targets: bool = False,
 ) -> Backtest:
     """Daily units over a range of days. Closed days make percentage errors useless, so the metric is WAPE.
 
     Total demand is held against the value a week earlier, a baseline that is renewed after the first test week.
     Finer series are held against their last training week.
     """
-    totals = partial(retail.daily_totals, spec=spec)
+    totals = partial(_daily_totals, spec=spec)
     return Backtest(
         spec=spec,
         loaders={
@@ -47,46 +66,65 @@ def retail_backtest(
         split=partial(retail.split_days, spec=spec, start=start, end=end),
         baseline_name="seasonal_naive",
         baseline=partial(forecast_seasonal_naive, holdout_actuals=spec == retail.TOTAL),
-        boosted=partial(forecast_direct, features=retail.FEATURES, settings=retail.TREES),
+        boosted=partial(
+            forecast_direct, features=retail.FEATURES, settings=retail.TREES, holdout_targets=holdout_targets
+        ),
         metric="wape",
         min_train=retail.MIN_TRAIN,
         chart_history=retail.CHART_HISTORY,
+        profiled="series",
     )
 
 
-REQUESTS = Backtest(
-    spec=requests.HOURS,
-    loaders={
-        "parquet": lambda spark, path: requests.hourly_totals(read_parquet(spark, path, "request_counts")),
-        "csv": _hourly_totals_of_csv,
-        "exports": lambda spark, path: requests.hourly_totals(read_exports(spark, path, REQUEST_EXPORT)),
-    },
-    split=requests.split_hours,
-    baseline_name="naive",
-    baseline=forecast_naive,
-    boosted=partial(forecast_recursive, features=requests.FEATURES, settings=requests.TREES),
-    metric="mape",
-    min_train=requests.MIN_TRAIN,
-    chart_history=96,
-)
+def request_backtest(device: int | str | None = None, stale_origin: bool = False) -> Backtest:
+    """Hourly requests per balancer, held against the last value. ``device`` is that of ``ExportLayout``."""
+    layout = REQUEST_EXPORT.with_device(device)
+    return Backtest(
+        spec=requests.HOURS,
+        loaders={
+            "parquet": lambda spark, path: _hourly_totals(read_parquet(spark, path, "request_counts")),
+            "csv": lambda spark, path: _hourly_totals(read_csv(spark, path, SCHEMAS["request_counts"])),
+            "exports": lambda spark, path: _hourly_totals(read_exports(spark, path, layout)),
+        },
+        split=requests.split_hours,
+        baseline_name="naive",
+        baseline=forecast_naive,
+        boosted=partial(
+            forecast_recursive, features=requests.FEATURES, settings=requests.TREES, stale_origin=stale_origin
+        ),
+        metric="mape",
+        min_train=requests.MIN_TRAIN,
+        chart_history=96,
+        profiled="rollup",
+    )
+
 
+def meter_backtest(device: int | str | None = None, holdout_targets: bool = False) -> Backtest:
+    """Hourly mean power per meter, held against the day before. ``device`` is that of ``ExportLayout``."""
+    layout = METER_EXPORT.with_device(device)
+    return Backtest(
+        spec=meters.HOURS,
+        loaders={
+            "parquet": lambda spark, path: _hourly_means_of_text(read_parquet(spark, path, "meter_readings")),
+            "exports": lambda spark, path: _hourly_means_of_exports(read_exports(spark, path, layout)),
+        },
+        split=meters.split_recent_hours,
+        baseline_name="seasonal_naive",
+        baseline=partial(forecast_seasonal_naive, holdout_actuals=True),
+        boosted=partial(
+            forecast_direct, features=meters.FEATURES, settings=meters.TREES, holdout_targets=holdout_targets
+        ),
+        metric="wape",
+        min_train=meters.MIN_TRAIN,
+        chart_history=96,
+        profiled="rollup",
+    )
+
+
+REQUESTS = request_backtest()
 RETAIL_TOTAL = retail_backtest(retail.TOTAL)
 RETAIL_PRODUCTS = retail_backtest(retail.PRODUCTS)
-
-METERS = Backtest(
-    spec=meters.HOURS,
-    loaders={
-        "parquet": lambda spark, path: meters.hourly_means(read_parquet(spark, path, "meter_readings")),
-        "exports": _hourly_means_of_exports,
-    },
-    split=meters.split_recent_hours,
-    baseline_name="seasonal_naive",
-    baseline=partial(forecast_seasonal_naive, holdout_actuals=True),
-    boosted=partial(forecast_direct, features=meters.FEATURES, settings=meters.TREES),
-    metric="wape",
-    min_train=meters.MIN_TRAIN,
-    chart_history=96,
-)
+METERS = meter_backtest()
 
 
 def request_volume_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +147,24 @@ def product_demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def household_load_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest four 48-hour forecasts of each meter's hourly mean power."""
     return METERS.run(spark, table_path(data_dir, "meter_readings"), scratch_folder(spark, "meters"))
+
+
+def _chart(backtest: Backtest, spark: SparkSession, path: str) -> DataFrame:
+    output = scratch_folder(spark, "chart")
+    backtest.run(spark, path, output)
+    return spark.read.parquet(f"{output}/chart")
+
+
+def request_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each balancer's chart: its last 96 training hours, the held-out actuals and the three fitted forecasts."""
+    return _chart(REQUESTS, spark, table_path(data_dir, "request_counts"))
+
+
+def retail_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the chart of total demand: the last 60 training days, the held-out actuals and the fitted forecasts."""
+    return _chart(RETAIL_TOTAL, spark, table_path(data_dir, "invoice_lines")).drop("scope")
+
+
+def meter_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each meter's chart: its last 96 training hours, the held-out actuals and the three fitted forecasts."""
+    return _chart(METERS, spark, table_path(data_dir, "meter_readings"))

@@ -1,34 +1,59 @@
-"""Running the backtests of several feeds and naming every series' best model."""
+"""Running the backtests of several feeds together, and reporting on them side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideloom.jobs import presets
+from tideloom.jobs.backtest import Backtest
 from tideloom.operators.evaluation import lowest
 from tideloom.plans.overview import labelled
+from tideloom.plans.retail import TOTAL
 from tideloom.session import run_together
 from tideloom.sources.tables import table_path, union_tables
 from tideloom.workspace import Workspace, run_once, scratch_folder
 
-BACKTESTS = {"requests": presets.REQUESTS, "retail": presets.RETAIL_TOTAL, "meters": presets.METERS}
+_TABLES = {"requests": "request_counts", "retail": "invoice_lines", "meters": "meter_readings"}
+
+
+def backtests(original_method: bool = False, device: int | str | None = None) -> dict[str, Backtest]:
+    """The backtest of each feed. The original method has stale recursive features and targets from the holdout."""
+    return {
+        "requests": presets.request_backtest(device, stale_origin=original_method),
+        "retail": presets.retail_backtest(TOTAL, holdout_targets=original_method),
+        "meters": presets.meter_backtest(device, holdout_targets=original_method),
+    }
+
+
+def _for_each(spark: SparkSession, feeds: Iterable[str], report: Callable[[str], DataFrame]) -> DataFrame:
+    return union_tables(run_together(spark, [partial(report, feed) for feed in feeds]))
+
+
+def _paths(data_dir: str) -> dict[str, str]:
+    return {feed: table_path(data_dir, table) for feed, table in _TABLES.items()}
 
 
 def summarise_backtests(
-    spark: SparkSession, paths: Mapping[str, str], output: str, formats: Mapping[str, str] | None = None
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    output: str,
+    formats: Mapping[str, str] | None = None,
+    original_method: bool = False,
+    device: int | str | None = None,
 ) -> DataFrame:
     """Backtest the feeds named in ``paths``, each into ``<output>/<feed>``, and write ``<output>/summary``.
 
-    A backtest that already finished on the same input files is not run again.
+    A backtest that already finished on the same input files, with the same options, is not run again.
     """
     workspace = Workspace.claim(spark, output)
 
     def best_models(feed: str) -> DataFrame:
-        backtest, folder = BACKTESTS[feed], f"{output}/{feed}"
+        backtest, folder = backtests(original_method, device)[feed], f"{output}/{feed}"
         source_format = (formats or {}).get(feed, "parquet")
-        run_once(spark, paths[feed], folder, partial(backtest.run, source_format=source_format))
+        options = f"{source_format=} {original_method=} {device=}"
+        run_once(spark, paths[feed], folder, partial(backtest.run, source_format=source_format), options)
         metric, best = backtest.metric, lowest(backtest.metric)
         scores = spark.read.parquet(f"{folder}/scores")
         winners = scores.groupBy(*backtest.spec.keys, F.lit(metric).alias("metric")).agg(
@@ -38,12 +63,42 @@ def summarise_backtests(
         )
         return labelled(winners, feed, backtest.spec)
 
-    by_feed = run_together(spark, [partial(best_models, feed) for feed in paths])
-    return workspace.stage("summary", union_tables(by_feed))
+    return workspace.stage("summary", _for_each(spark, paths, best_models))
 
 
 def best_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the request, retail and household backtests and set each series' best model beside its baseline."""
-    tables = {"requests": "request_counts", "retail": "invoice_lines", "meters": "meter_readings"}
-    paths = {feed: table_path(data_dir, table) for feed, table in tables.items()}
-    return summarise_backtests(spark, paths, scratch_folder(spark, "summary"))
+    return summarise_backtests(spark, _paths(data_dir), scratch_folder(spark, "summary"))
+
+
+def backtest_input_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the profile that each backtest writes: rows, exact time range, statistics and split sizes. Fits nothing."""
+
+    def profile(feed: str) -> DataFrame:
+        backtest = backtests()[feed]
+        prepared = backtest.prepare(backtest.load(spark, _paths(data_dir)[feed]), Workspace.scratch(spark, feed))
+        return labelled(backtest.profile(*prepared), feed, backtest.spec).drop("origin_ts", "test_start", "test_end")
+
+    return _for_each(spark, _TABLES, profile)
+
+
+def original_method_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all three backtests by the original method and give every forecast with its model's scores."""
+    output = scratch_folder(spark, "original-method")
+    summarise_backtests(spark, _paths(data_dir), output, original_method=True)
+
+    def scored(feed: str) -> DataFrame:
+        backtest = backtests()[feed]
+        spec, metric = backtest.spec, backtest.metric
+        forecasts, scores = (spark.read.parquet(f"{output}/{feed}/{table}") for table in ("forecasts", "scores"))
+        steps = forecasts.join(scores, [*spec.keys, "model"]).select(
+            *(*spec.keys, "model", "h"),
+            F.col(spec.time).cast("timestamp_ntz").alias("ts"),
+            *("y", "yhat", "n_fit", "mae", "rmse"),
+            F.lit(metric).alias("metric"),
+            F.col(metric).alias("error"),
+            F.col(f"baseline_{metric}").alias("baseline_error"),
+        )
+        return labelled(steps, feed, spec)
+
+    return _for_each(spark, _TABLES, scored)

@@ -65,12 +65,14 @@ def top_features(forecasts: DataFrame, spec: SeriesSpec, count: int = 8) -> Data
     return ranked.where(F.col("place") <= count).select(*spec.keys, "place", "feature", "importance")
 
 
-def comparison_table(series: DataFrame, forecasts: DataFrame, spec: SeriesSpec, history: int) -> DataFrame:
-    """The points of a backtest chart as (keys, curve, time, value).
+def comparison_table(
+    series: DataFrame, forecasts: DataFrame, spec: SeriesSpec, history: int, *carried: str
+) -> DataFrame:
+    """The points of a backtest chart as (keys, curve, time, value), with the ``carried`` columns of both tables.
 
     The curves are ``history`` (the last training rows), ``actual`` (the test rows) and one per model.
     """
     shown = tail(series, spec, history + spec.horizon)
     curve = F.when(F.col("is_test"), "actual").otherwise("history")
-    known = shown.select(*spec.keys, curve.alias("curve"), spec.time, F.col("y").alias("value"))
-    return known.union(forecasts.select(*spec.keys, "model", spec.time, "yhat"))
+    known = shown.select(*spec.keys, curve.alias("curve"), spec.time, *carried, F.col("y").alias("value"))
+    return known.union(forecasts.select(*spec.keys, "model", spec.time, *carried, "yhat"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideloom.operators.cleaning import with_columns_once
-from tideloom.operators.series import expand_segments
+from tideloom.operators.series import expand_pieces, spread_pieces
 from tideloom.spec import SeriesSpec
 
 
@@ -36,36 +36,47 @@ def on_grid(samples: DataFrame, bounds: DataFrame, spec: SeriesSpec) -> DataFram
     return located.join(grid_days.hint("shuffle_hash"), block)
 
 
-def grid_segments(samples: DataFrame, bounds: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Cut each grid at its start and at every known value, giving (keys, time, y, next_y, steps).
+def _chains(samples: DataFrame, bounds: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """The ``knots`` of each grid, its start and its known values, as one chain per day and one from day to day.
 
-    ``samples`` has at most one row per series and time. Those off the grid are dropped.
+    Each day goes on as two rows. All its knots take a ``lane`` of their own, and only the first and the last take
+    the lane in which the series' days meet. So one pass over the samples gives both kinds of chain.
     """
-    time, day = F.col(spec.time), F.col("day")
-    knots = on_grid(samples, bounds, spec).where(F.col("y").isNotNull() | (time == F.col("grid_start")))
-    one_day = Window.partitionBy(*spec.keys, "phase", day).orderBy(time)
-    inside_days = (
-        knots.withColumns({"next_y": F.lead("y").over(one_day), "stop": F.lead(time).over(one_day)})
-        .where(F.col("stop").isNotNull())
-        .select(*spec.row_key, "y", "next_y", "stop")
+    time, day, knots = F.col(spec.time), F.col("day"), F.col("knots")
+    known = on_grid(samples, bounds, spec).where(F.col("y").isNotNull() | (time == F.col("grid_start")))
+    in_order = F.sort_array(F.collect_list(F.struct(time.alias("time"), "y"))).alias("knots")
+    edges = F.array(knots[0], F.element_at(knots, -1)).alias("knots")
+    lanes = F.array(F.struct(day.alias("lane"), knots), F.struct(F.lit(None).cast("date").alias("lane"), edges))
+    next_day = F.lead(knots[0]).over(Window.partitionBy(*spec.keys, "lane").orderBy(day))
+    following = F.coalesce(next_day, F.struct(F.col("grid_stop").alias("time"), F.lit(None).alias("y")))
+    return (
+        known.groupBy(*spec.keys, "phase", day, "grid_stop")
+        .agg(in_order)
+        .select(*spec.keys, day, "grid_stop", F.inline(lanes))
+        .withColumn("knots", F.when(F.col("lane").isNull(), F.array(knots[1], following)).otherwise(knots))
+        .select(*spec.keys, day, knots)
     )
 
-    days = knots.groupBy(*spec.keys, "phase", day, "grid_stop").agg(
-        F.min(time).alias("first_time"),
-        F.min_by("y", time).alias("first_y"),
-        F.max(time).alias("last_time"),
-        F.max_by("y", time).alias("last_y"),
-    )
-    all_days = spec.whole.orderBy(day)
-    across_days = days.select(
+
+def _links(chains: DataFrame, spec: SeriesSpec, *carried: str) -> DataFrame:
+    count, start, end = F.size("knots") - 1, F.col("start"), F.col("end")
+    pairs = F.arrays_zip(F.slice("knots", 1, count), F.slice("knots", 2, count))
+    return chains.select(*spec.keys, *carried, F.inline(pairs).alias("start", "end")).select(
         *spec.keys,
-        F.col("last_time").alias(spec.time),
-        F.col("last_y").alias("y"),
-        F.lead("first_y").over(all_days).alias("next_y"),
-        F.coalesce(F.lead("first_time").over(all_days), "grid_stop").alias("stop"),
+        *carried,
+        start["time"].alias(spec.time),
+        start["y"].alias("y"),
+        end["y"].alias("next_y"),
+        spec.period.steps_between(start["time"], end["time"]).alias("steps"),
     )
-    steps = spec.period.steps_between(time, F.col("stop"))
-    return inside_days.unionByName(across_days).withColumn("steps", steps).drop("stop")
+
+
+def grid_segments(samples: DataFrame, bounds: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Cut each grid at its start and at every known value, giving (keys, time, y, next_y, steps).
+
+    ``samples`` has at most one row per series and time. Those off the grid are dropped.
+    """
+    return _links(_chains(samples, bounds, spec), spec)
 
 
 def regularize(samples: DataFrame, spec: SeriesSpec, bounds: DataFrame | None = None) -> DataFrame:
@@ -74,8 +85,9 @@ def regularize(samples: DataFrame, spec: SeriesSpec, bounds: DataFrame | None =
     Before the first known value ``y`` stays null, and after the last it repeats that value. Pass ``bounds``
     when they are cheaper to take from the raw rows than from ``samples``.
     """
-    bounds = grid_bounds(samples, spec) if bounds is None else bounds
-    return expand_segments(grid_segments(samples, bounds, spec), spec)
+    chains = _chains(samples, grid_bounds(samples, spec) if bounds is None else bounds, spec)
+    length = spec.period.steps_between(F.col("knots")[0]["time"], F.element_at("knots", -1)["time"])
+    return expand_pieces(_links(spread_pieces(chains, length, *spec.keys, "day"), spec, "piece"), spec)
 
 
 def merge_runs(runs: DataFrame, spec: SeriesSpec) -> DataFrame:

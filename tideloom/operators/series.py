@@ -17,6 +17,8 @@ from tideloom.spec import SeriesSpec
 
 Bound = Column | datetime.date | None
 
+_STEPS_PER_PIECE = 1000
+
 
 def to_points(rows: DataFrame, spec: SeriesSpec, time: str, value: str) -> DataFrame:
     """Pick a table's keys, time column and measure as (keys, time, y). Non-finite values become null."""
@@ -37,25 +39,33 @@ def _period_of(spec: SeriesSpec) -> Column:
     return spec.period.floor(F.col(spec.time)).alias(spec.time)
 
 
-def partial_sums_by_period(points: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Mergeable sums per series and period, for tables that are kept current as more points arrive."""
-    return points.groupBy(*spec.keys, _period_of(spec)).agg(*partial_sums(F.col("y")))
-
-
 def merge_means(partials: DataFrame, spec: SeriesSpec, *extra: Column) -> DataFrame:
     """Each period's ``n_rows`` and mean ``y`` from any number of partial sums."""
     return partials.groupBy(*spec.row_key).agg(F.sum("n_rows").alias("n_rows"), *extra, merged_mean().alias("y"))
 
 
-def sum_by_period(points: DataFrame, spec: SeriesSpec) -> DataFrame:
+def time_span(spec: SeriesSpec) -> dict[str, Column]:
+    """Aggregates for the exact times of a period's first and last point."""
+    return {"first_ts": F.min(spec.time), "last_ts": F.max(spec.time)}
+
+
+def _sums_by_period(points: DataFrame, spec: SeriesSpec, extra: dict[str, Column]) -> tuple[DataFrame, list[Column]]:
+    """One row of partial sums and ``extra`` aggregates per period, and what carries the latter through a merge."""
+    named = (aggregate.alias(name) for name, aggregate in extra.items())
+    partials = points.groupBy(*spec.keys, _period_of(spec)).agg(*partial_sums(F.col("y")), *named)
+    return partials, [F.first(name).alias(name) for name in extra]
+
+
+def sum_by_period(points: DataFrame, spec: SeriesSpec, **extra: Column) -> DataFrame:
     """``n_rows`` and total ``y`` of the periods that have points. Periods follow the clock and are left-closed."""
     if isinstance(points.schema["y"].dataType, IntegralType):
         periods = points.groupBy(*spec.keys, _period_of(spec))
         count, total = F.count("y"), F.sum(F.col("y").cast("double"))
+        carried = [aggregate.alias(name) for name, aggregate in extra.items()]
     else:
-        periods = partial_sums_by_period(points, spec).groupBy(*spec.row_key)
-        count, total = F.sum("n_rows"), merged_sum()
-    return periods.agg(count.alias("n_rows"), F.coalesce(total, F.lit(0.0)).alias("y"))
+        partials, carried = _sums_by_period(points, spec, extra)
+        periods, count, total = partials.groupBy(*spec.row_key), F.sum("n_rows"), merged_sum()
+    return periods.agg(count.alias("n_rows"), F.coalesce(total, F.lit(0.0)).alias("y"), *carried)
 
 
 def resample_sum(points: DataFrame, spec: SeriesSpec, start: Bound = None, end: Bound = None) -> DataFrame:
@@ -63,9 +73,10 @@ def resample_sum(points: DataFrame, spec: SeriesSpec, start: Bound = None, end:
     return fill_constant(by_series(sum_by_period(points, spec).drop("n_rows"), spec), spec, 0.0, start, end)
 
 
-def resample_mean(points: DataFrame, spec: SeriesSpec) -> DataFrame:
+def resample_mean(points: DataFrame, spec: SeriesSpec, **extra: Column) -> DataFrame:
     """``n_rows`` and mean ``y`` per period; an empty period gives no row."""
-    return merge_means(partial_sums_by_period(points.where(F.col("y").isNotNull()), spec), spec)
+    partials, carried = _sums_by_period(points.where(F.col("y").isNotNull()), spec, extra)
+    return merge_means(partials, spec, *carried)
 
 
 def _as_time(bound: Bound, series: DataFrame, spec: SeriesSpec) -> Column:
@@ -111,15 +122,28 @@ def with_next(series: DataFrame, spec: SeriesSpec) -> DataFrame:
     )
 
 
-def expand_segments(segments: DataFrame, spec: SeriesSpec, *carried: str) -> DataFrame:
-    """Turn (keys, time, y, next_y, steps) into ``steps`` rows on the line from ``y`` towards ``next_y``.
+def cut_into_pieces(stretches: DataFrame, steps: Column) -> DataFrame:
+    """Repeat each row once for every ``piece`` of its steps, so that no gap has to be expanded in one go."""
+    last_piece = F.call_function("div", steps - 1, F.lit(_STEPS_PER_PIECE))
+    return stretches.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
+
+
+def spread_pieces(stretches: DataFrame, steps: Column, *by: str) -> DataFrame:
+    """Cut stretches into pieces and share those among all tasks, even if they are one gap of decades."""
+    return cut_into_pieces(stretches, steps).repartition(parallelism(stretches.sparkSession), *by, "piece")
+
+
+def expand_pieces(segments: DataFrame, spec: SeriesSpec, *carried: str) -> DataFrame:
+    """Turn (keys, time, y, next_y, steps, piece) into that piece's rows on the line from ``y`` towards ``next_y``.
 
     ``observed`` is null on the added rows. Without a ``next_y`` they repeat ``y``; ``is_filled`` marks those
     that lie between two values.
     """
     offset, y, next_y = F.col("offset"), F.col("y").cast("double"), F.col("next_y")
     between = (offset > 0) & y.isNotNull() & next_y.isNotNull()
-    return segments.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("steps") - 1))).select(
+    first = F.col("piece") * _STEPS_PER_PIECE
+    offsets = F.when(first < F.col("steps"), F.sequence(first, F.least(first + _STEPS_PER_PIECE, "steps") - 1))
+    return segments.withColumn("offset", F.explode(offsets)).select(
         *spec.keys,
         spec.period.shift(F.col(spec.time), offset).alias(spec.time),
         F.when(offset == 0, y).alias("observed"),
@@ -132,7 +156,7 @@ def expand_segments(segments: DataFrame, spec: SeriesSpec, *carried: str) -> Dat
 def interpolate_gaps(series: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Add the absent periods between each series' rows, on the straight line between their neighbours."""
     steps = F.coalesce(spec.period.steps_between(F.col(spec.time), F.col("next_time")), F.lit(1))
-    return expand_segments(with_next(series, spec).withColumn("steps", steps), spec)
+    return expand_pieces(cut_into_pieces(with_next(series, spec).withColumn("steps", steps), F.col("steps")), spec)
 
 
 def tail(series: DataFrame, spec: SeriesSpec, count: int) -> DataFrame:

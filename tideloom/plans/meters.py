@@ -1,6 +1,6 @@
 """Household power: text readings from meters, forecast as hourly mean kilowatts 48 hours ahead."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideloom.functions import metrics
@@ -39,7 +39,7 @@ def timed_power(readings: DataFrame) -> DataFrame:
     return drop_missing(timed, ["ts"]).select("meter_id", "ts", power.cast("double").alias("kw"))
 
 
-def hourly_partial_sums(readings: DataFrame) -> DataFrame:
+def hourly_partial_sums(readings: DataFrame, *extra: Column) -> DataFrame:
     """Mergeable hourly sums of ``timed_power``; an hour whose date is written in two ways has two rows.
 
     Readings are grouped by their text before the date is parsed, which is then done once per hour instead of
@@ -50,7 +50,7 @@ def hourly_partial_sums(readings: DataFrame) -> DataFrame:
         readings.where(is_clock_time(time) & is_plain_decimal(power))
         .withColumn("kw", power.cast("double"))
         .groupBy("meter_id", "reading_date", F.substring_index(time, ":", 1).alias("hour"))
-        .agg(*partial_sums(F.col("kw")))
+        .agg(*partial_sums(F.col("kw")), *extra)
     )
     timed = with_columns_once(hours, ts=parse_day_first(F.col("reading_date"), F.concat("hour", F.lit(":00:00"))))
     return drop_missing(timed, ["ts"]).drop("reading_date", "hour")
@@ -60,6 +60,15 @@ def hourly_means(readings: DataFrame) -> DataFrame:
     return merge_means(by_series(hourly_partial_sums(readings), HOURS), HOURS)
 
 
+def hourly_means_with_span(readings: DataFrame) -> DataFrame:
+    """``hourly_means`` with the exact times of each hour's first and last reading."""
+    minute, second = (F.substring("reading_time", start, 2).cast("int") for start in (-5, -2))
+    into_hour = F.make_dt_interval(mins=minute, secs=second)
+    hours = hourly_partial_sums(readings, F.min(into_hour).alias("first"), F.max(into_hour).alias("last"))
+    span = (F.col("ts") + F.min("first")).alias("first_ts"), (F.col("ts") + F.max("last")).alias("last_ts")
+    return merge_means(by_series(hours, HOURS), HOURS, *span)
+
+
 def split_recent_hours(means: DataFrame) -> DataFrame:
     """Cut, interpolate, then split. In that order, a gap across the origin is filled partly from test data."""
     return holdout_split(interpolate_gaps(tail(means, HOURS, RECENT_HOURS), HOURS).drop("observed"), HOURS)

@@ -1,6 +1,6 @@
 """Load-balancer traffic: five-minute request counts, forecast as hourly totals 48 hours ahead."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideloom.functions.numbers import finite
@@ -31,18 +31,24 @@ SMOOTHING_WEIGHTS = (0.3, 0.01, 0.2)
 MIN_TRAIN = 72
 
 
+def winning_deliveries(counts: DataFrame, *by: str) -> DataFrame:
+    """Of all deliveries for a balancer and time, the one that counts, in the columns of the feed."""
+    winners = counts.groupBy(*SAMPLES.row_key, *by).agg(F.max(delivery("requests")).alias("winner"))
+    return winners.select(*SAMPLES.row_key, "winner.requests", "winner.received_at", *by)
+
+
 def latest_samples(counts: DataFrame) -> DataFrame:
     """One value ``y`` per balancer and time: that of the latest delivery."""
-    return counts.groupBy(*SAMPLES.row_key).agg(F.max(delivery("requests"))["requests"].alias("y"))
+    return winning_deliveries(counts).select(*SAMPLES.row_key, F.col("requests").alias("y"))
 
 
 def repaired_grid(counts: DataFrame) -> DataFrame:
     return regularize(latest_samples(counts), SAMPLES, grid_bounds(counts, SAMPLES))
 
 
-def hourly_totals(counts: DataFrame) -> DataFrame:
+def hourly_totals(counts: DataFrame, **extra: Column) -> DataFrame:
     """Requests per clock hour. The grid beneath is complete, so no hour is missing."""
-    return sum_by_period(repaired_grid(counts), HOURS)
+    return sum_by_period(repaired_grid(counts), HOURS, **extra)
 
 
 def split_hours(totals: DataFrame) -> DataFrame:

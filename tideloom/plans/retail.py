@@ -59,10 +59,10 @@ def cleaning_outcome() -> Column:
     )
 
 
-def daily_totals(lines: DataFrame, spec: SeriesSpec) -> DataFrame:
+def daily_totals(lines: DataFrame, spec: SeriesSpec, **extra: Column) -> DataFrame:
     """Units sold per series on the days with a sale. Lines that lack one of the keys are left out."""
     sales = drop_missing(real_sales(lines).withColumn("scope", F.lit("total")), spec.keys)
-    return sum_by_period(to_points(sales, spec, "invoice_date", "quantity"), spec)
+    return sum_by_period(to_points(sales, spec, "invoice_date", "quantity"), spec, **extra)
 
 
 def split_days(
@@ -281,11 +281,8 @@ def total_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pooled_product_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train one boosted model on all products together and predict every held-out day one day ahead.
-
-    The products' demand spans orders of magnitude, so the features get finer bins than one series needs.
-    """
-    return forecast_pooled(product_daily_series(spark, data_dir), PRODUCTS, FEATURES, replace(TREES, max_bins=256))
+    """Train one boosted model on all products together and predict every held-out day one day ahead."""
+    return forecast_pooled(product_daily_series(spark, data_dir), PRODUCTS, FEATURES, TREES).drop("status")
 
 
 def recursive_versus_direct(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,15 @@ Text keeps its white space, quotes, backslashes and line breaks, and times keep
 text and NaN are all written as an empty field and come back as null.
 """
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+logger = logging.getLogger(__name__)
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -20,6 +23,9 @@ _DIALECT = {
 # A file that may hold quoted line breaks cannot be split among readers, so none is allowed to grow large.
 _ROWS_PER_FILE = 1_000_000
 
+_FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of UTF-8 files, each with a header and no index column."""
@@ -34,14 +40,20 @@ def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     writer.options(**_DIALECT, lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str, aliases: Mapping[str, str] | None = None, multiline: bool = True
-) -> DataFrame:
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some line leaves a quote open. The scan is shared among tasks and stops at the first such line."""
+    line = F.col("value")
+    return not spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
+
+
+def read_csv(spark: SparkSession, path: str, schema: str, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Read the declared columns of CSV files, finding each under its name or its entry in ``aliases``.
 
     Types are never inferred. A missing column, files with different headers or a malformed value are errors.
-    Turn ``multiline`` off where no field holds a line break; many tasks can then share one file.
+    Many tasks share a large file, unless some field holds a line break. The rows are the same either way.
     """
+    if multiline := _has_quoted_line_breaks(spark, path):
+        logger.info("Some fields in %s hold line breaks, so each file is read by one task", path)
     declared = StructType.fromDDL(schema)
     options = {**_DIALECT, "multiLine": multiline, "enforceSchema": False, "mode": "FAILFAST"}
     headings = spark.read.options(**options, lineSep="\n").csv(path).columns

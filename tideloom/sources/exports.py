@@ -6,31 +6,41 @@ Each line ends up accepted or rejected with a reason; none is lost.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tideloom.functions.numbers import is_plain_decimal, plain_decimal
 from tideloom.functions.times import parse_day_first, parse_year_first
 from tideloom.operators.cleaning import with_columns_once
-from tideloom.sources.folders import file_identity
+from tideloom.sources.folders import Folder, file_identity, file_metadata
 from tideloom.sources.tables import METER_MEASURES
 from tideloom.workspace import Workspace
 
-ACCEPTED = "accepted"
+ACCEPTED, UNKNOWN_DEVICE = "accepted", "unknown_device"
 LINE_FAULTS = ("bad_shape", "bad_time", "bad_value")
 REJECTED_SCHEMA = "file_id bigint, file_name string, reason string, line string"
 
 _BYTE_ORDER_MARK = "\\A\ufeff"
 _LARGE_FILE_BYTES = 8 * 2**20
 _LINES_PER_PIECE = 10_000
+_COMPRESSED = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|snappy|zstd?)\z"
+
+
+def _number_after(words: str) -> str:
+    """A pattern for the last number in a path that follows one of the words and does not start a date."""
+    return rf"(?i).*(?<![a-z])(?:{words})(?:_id)?[ _=-]?(?![0-9]{{4}}-[0-9])([0-9]+)"
 
 
 @dataclass(frozen=True)
 class ExportLayout:
-    """How one kind of device writes its files. ``measures`` maps output columns to headings, the main one first."""
+    """How one kind of device writes its files. ``measures`` maps output columns to headings, the main one first.
+
+    In a folder, ``device`` is either the id of the one device that wrote all files, or a regular expression whose
+    first group finds the id in a file's whole path. A file without a match is rejected, unless there is a
+    ``fallback_device``.
+    """
 
     series_key: str
     separator: str
@@ -38,6 +48,8 @@ class ExportLayout:
     parse_time: Callable[..., Column]
     measures: dict[str, str]
     rejects_junk: bool
+    device: int | str
+    fallback_device: int | None = None
 
     @property
     def main_measure(self) -> str:
@@ -47,6 +59,13 @@ class ExportLayout:
     def headers(self) -> list[str]:
         return [*self.time_headers, *self.measures.values()]
 
+    def with_device(self, device: int | str | None) -> "ExportLayout":
+        return self if device is None else replace(self, device=device)
+
+    def for_input(self, spark: SparkSession, path: str) -> "ExportLayout":
+        """A job's only input file cannot be mixed up with another, so it is device 0 if its path names none."""
+        return replace(self, fallback_device=0) if Folder(spark, path).is_file() else self
+
 
 REQUEST_EXPORT = ExportLayout(
     series_key="balancer_id",
@@ -55,6 +74,7 @@ REQUEST_EXPORT = ExportLayout(
     parse_time=parse_year_first,
     measures={"requests": "value"},
     rejects_junk=True,
+    device=_number_after("balancer|lb"),
 )
 
 METER_EXPORT = ExportLayout(
@@ -64,24 +84,20 @@ METER_EXPORT = ExportLayout(
     parse_time=parse_day_first,
     measures={measure: measure.capitalize() for measure in METER_MEASURES},
     rejects_junk=False,
+    device=_number_after("meter"),
 )
 
 
 def _file_identity(layout: ExportLayout) -> list[Column]:
     file_id, name, received_at = file_identity("file_id")
-    device = F.coalesce(F.regexp_extract(name, "[0-9]+", 0).try_cast("bigint"), F.lit(0))
+    if isinstance(layout.device, int):
+        device = F.lit(layout.device).cast("bigint")
+    else:
+        named = F.regexp_extract(file_metadata("file_path"), layout.device, 1).try_cast("bigint")
+        device = F.coalesce(named, F.lit(layout.fallback_device))
     return [file_id, device.alias(layout.series_key), name, received_at]
 
 
-def whole_files(reader: DataFrameReader | DataStreamReader, path: str, layout: ExportLayout) -> DataFrame:
-    """One row per file of a folder, as a table or as a stream.
-
-    The device is the first number in the file's name, as in ``meter_17_march.txt``, or 0 if there is none.
-    """
-    files = reader.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(*_file_identity(layout), F.col("value").alias("file_text"))
-
-
 def _header(text: Column, layout: ExportLayout) -> Column:
     """A header line's width and the position, from 1, of each known heading; 0 if it is absent."""
     names = F.split(text, layout.separator)
@@ -111,40 +127,75 @@ def split_files(files: DataFrame, layout: ExportLayout) -> DataFrame:
     return _one_row_per_line(pieces.hint("rebalance", "file_id", "piece_no").drop("piece_no"), "piece")
 
 
+def _raw_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The lines of files, read block by block. The reader drops the LF and a byte-order mark that opens a file."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+
+
 def read_export_lines(
-    spark: SparkSession, path: str, layout: ExportLayout, large_file_bytes: int = _LARGE_FILE_BYTES
+    spark: SparkSession, path: str | list[str], layout: ExportLayout, large_file_bytes: int = _LARGE_FILE_BYTES
 ) -> DataFrame:
-    """The rows of ``split_files``, from a folder.
+    """The rows of ``split_files``, from a folder; ``large_file_bytes`` does not change them.
 
-    A large file is never held whole: many tasks read its blocks, and its header is joined back to their lines.
+    A large or compressed file is never held whole: tasks read its blocks, and its header is joined to their lines.
     """
-    is_large = F.col("_metadata.file_size") > large_file_bytes
-    small = _one_row_per_line(_with_body(whole_files(spark.read, path, layout).where(~is_large), layout))
-    blocks = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    return small.unionByName(_lines_of_blocks(blocks, layout))
+    is_large = (F.col("_metadata.file_size") > large_file_bytes) | F.col("_metadata.file_name").rlike(_COMPRESSED)
+    small = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~is_large)
+    whole = _with_body(small.select(*_file_identity(layout), F.col("value").alias("file_text")), layout)
+    return _one_row_per_line(whole).unionByName(_lines_of_blocks(_raw_lines(spark, path).where(is_large), layout))
 
 
 def _lines_of_blocks(blocks: DataFrame, layout: ExportLayout) -> DataFrame:
-    """A line does not know its number, so all copies of the first are removed and all but one put back."""
-    line = F.col("line")
-    text = F.regexp_replace("value", f"{_BYTE_ORDER_MARK}|\r\\z", "")
-    lines = blocks.select(*_file_identity(layout), "_metadata.file_block_start", text.alias("line")).where(line != "")
-    file = ["file_id", layout.series_key, "file_name", "received_at"]
-    looks_like_header = F.when(line.contains(layout.time_headers[0]), line).alias("candidate")
-    first_lines = (
-        lines.withColumn("position", F.struct("file_block_start", F.monotonically_increasing_id()))
-        .groupBy(*file, looks_like_header)
-        .agg(F.min(F.struct("position", line)).alias("first"), F.count(looks_like_header).alias("copies"))
-        .groupBy(*file)
-        .agg(F.min("first")["line"].alias("first_line"), F.min_by("copies", "first").alias("copies"))
-        .withColumn("header", _header(F.col("first_line"), layout))
+    """A first scan finds the positions of each file's header and of a last line that lacks its LF."""
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("position")
+    fields = ("file_path", "file_name", "file_size", "file_modification_time")
+    lines = blocks.select(F.struct(*(f"_metadata.{name}" for name in fields)).alias("_metadata"), position, "value")
+    raw, is_filled = F.struct("position", "value"), ~F.col("value").isin("", "\r")
+
+    def text(line: Column) -> Column:
+        """A CR belongs to the line unless an LF follows it."""
+        ends_in_crlf = line["value"].endswith("\r") & ~line["position"].eqNullSafe(F.col("open_end.position"))
+        return F.when(ends_in_crlf, F.left(line["value"], F.length(line["value"]) - 1)).otherwise(line["value"])
+
+    # With an LF for every line, the bytes add up to one too many, less the three of a byte-order mark.
+    lacks_last_ending = (F.sum(F.octet_length("value") + 1) - F.col("_metadata.file_size")).isin(1, -2)
+    files = lines.groupBy("_metadata").agg(
+        F.min(F.when(is_filled, raw)).alias("first"),
+        F.max(raw).alias("last"),
+        F.when(lacks_last_ending, F.max(raw)).alias("open_end"),
+        F.count_if(is_filled).alias("n_filled"),
+    )
+    outlines = files.select(
+        *_file_identity(layout),
+        "open_end",
+        _header(text(F.coalesce("first", "open_end")), layout).alias("header"),
+        F.coalesce("first", "last")["position"].alias("header_position"),
+        (F.col("n_filled") + F.col("open_end.value").eqNullSafe("\r").cast("int") > 1).alias("has_data"),
+    )
+    # Once written, the outlines have a known size, and Spark broadcasts them if that is small enough.
+    outlines = Workspace.scratch(blocks.sparkSession, "exports").stage("outlines", outlines)
+    joined = lines.select(file_identity("file_id")[0], "position", "value").join(outlines, "file_id")
+    is_header, has_data = F.col("position") == F.col("header_position"), F.col("has_data")
+    return joined.where(F.when(is_header, ~has_data).otherwise(text(raw) != "")).select(
+        "file_id", layout.series_key, "file_name", "received_at", "header", F.when(has_data, text(raw)).alias("line")
     )
-    # Once written, the headers have a known size, and Spark broadcasts them if that is small enough.
-    headers = Workspace.scratch(blocks.sparkSession, "exports").stage("headers", first_lines)
-    data = lines.join(headers.select("file_id", "header", "first_line"), "file_id").where(line != F.col("first_line"))
-    n_repeats = (F.col("copies") - 1).cast("int")
-    repeats = _one_row_per_line(headers.withColumn("body", F.array_repeat("first_line", n_repeats)))
-    return data.select(*file, "header", line).union(repeats.select(*file, "header", line))
+
+
+def text_digests(spark: SparkSession, path: str) -> DataFrame:
+    """A ``digest`` of each file's text, from the hashes of its lines weighted by their numbers, block by block."""
+    line_hash = F.shiftright(F.xxhash64("value"), 24).cast("decimal(13, 0)").alias("hash")
+    block = [file_identity("file_id")[0], "_metadata.file_size", "_metadata.file_block_start"]
+    lines = _raw_lines(spark, path).select(*block, line_hash, F.monotonically_increasing_id().alias("row"))
+    blocks = lines.groupBy("file_id", "file_size", "file_block_start").agg(
+        F.count("*").alias("n_lines"),
+        F.min("row").alias("first_row"),
+        F.sum("hash").alias("plain"),
+        F.sum(F.col("hash") * F.col("row")).alias("weighted"),
+    )
+    lines_before = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("file_block_start")) - F.col("n_lines")
+    numbered = blocks.withColumn("weighted", F.col("weighted") + F.col("plain") * (lines_before - F.col("first_row")))
+    digest = F.concat_ws(" ", "file_size", F.sum("plain"), F.sum("weighted")).alias("digest")
+    return numbered.groupBy("file_id", "file_size").agg(digest).drop("file_size")
 
 
 def parse_lines(lines: DataFrame, layout: ExportLayout) -> DataFrame:
@@ -159,6 +210,7 @@ def parse_lines(lines: DataFrame, layout: ExportLayout) -> DataFrame:
     status = F.when(header.isNull(), "empty").when(lacks_column, "bad_header").otherwise("ok")
     outcome = (
         F.when(F.col("line").isNull(), None)
+        .when(F.col(layout.series_key).isNull(), UNKNOWN_DEVICE)
         .when(lacks_column, "bad_header")
         .when(F.size(fields) != header["width"], "bad_shape")
         .when(F.col("ts").isNull(), "bad_time")
@@ -178,8 +230,14 @@ def accepted_rows(parsed: DataFrame, layout: ExportLayout, *carried: str) -> Dat
 
 
 def read_exports(spark: SparkSession, path: str, layout: ExportLayout) -> DataFrame:
-    """The accepted rows of a folder of exports, with the time at which their file arrived."""
-    return accepted_rows(parse_lines(read_export_lines(spark, path, layout), layout), layout, "received_at")
+    """The accepted rows of a folder of exports, with the time at which their file arrived.
+
+    There is no quarantine here, so a file whose path names no device is an error.
+    """
+    lines = read_export_lines(spark, path, layout.for_input(spark, path))
+    refusal = F.raise_error(F.format_string("the path of %s names no device; give an id or a pattern", "file_name"))
+    known = lines.withColumn(layout.series_key, F.coalesce(layout.series_key, refusal))
+    return accepted_rows(parse_lines(known, layout), layout, "received_at")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

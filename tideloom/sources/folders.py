@@ -6,12 +6,22 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+def file_metadata(name: str) -> Column:
+    """The ``file_name`` or ``file_path`` of the file behind a row, without URL escapes."""
+    return F.url_decode(F.replace(f"_metadata.{name}", F.lit("+"), F.lit("%2B"))).alias(name)
+
+
+def escape_glob(path: str) -> str:
+    """A pattern that matches only this path."""
+    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)
+
+
 def file_identity(id_name: str) -> list[Column]:
     """An id, ``file_name`` and ``received_at`` for the file behind a row. A file that is replaced gets a new id."""
     modified = F.col("_metadata.file_modification_time")
     return [
         F.xxhash64("_metadata.file_path", modified).alias(id_name),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        file_metadata("file_name"),
         modified.cast("timestamp_ntz").alias("received_at"),
     ]
 
@@ -28,10 +38,13 @@ class Folder:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def is_file(self) -> bool:
+        file_system, path = self._handles()
+        return file_system.isFile(path)
+
     def glob(self, pattern: str) -> list[tuple[str, ...]]:
         """The matches of a pattern, each as its path components below this folder."""
-        literal = "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in self.path)
-        file_system, path = (Folder(self.spark, literal) / pattern)._handles()
+        file_system, path = (Folder(self.spark, escape_glob(self.path)) / pattern)._handles()
         depth = pattern.count("/") + 1
         matches = file_system.globStatus(path) or []
         return [tuple(match.getPath().toString().split("/")[-depth:]) for match in matches]

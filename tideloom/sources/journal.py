@@ -1,4 +1,4 @@
-"""The journal of a stream, which stays cheap to read however many micro-batches it has taken."""
+"""A journal that stays cheap to read however many batches it has taken."""
 
 from collections.abc import Callable, Iterable
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tideloom.sources.folders import Folder
 from tideloom.sources.store import PartitionedTable
 
+# The batch that a table starts from. It is never folded, so loading it again replaces it.
+INITIAL = "initial"
+
 _NOTE = "_FOLDED"
 _FIRST_SLOT, _SECOND_SLOT = "folded-a", "folded-b"
 
@@ -26,20 +29,22 @@ class FoldingJournal(PartitionedTable):
         last_batch, _, slot = note.partition(" ")
         return (slot, int(last_batch)) if slot in (_FIRST_SLOT, _SECOND_SLOT) else (None, -1)
 
-    def folders_to_read(self, partition: str) -> list[Folder]:
+    def _in_force(self, partition: str) -> list[str]:
         slot, last_folded = self._folded(partition)
-        return [
-            self.folder_of(partition) / f"batch={batch}"
-            for batch in self.batches(partition)
-            if batch == slot or (batch.isdigit() and int(batch) > last_folded)
-        ]
+        batches = self.batches(partition)
+        return [batch for batch in batches if batch in (slot, INITIAL) or batch.isdigit() and int(batch) > last_folded]
+
+    def folders_to_read(self, partition: str) -> list[Folder]:
+        return [self.folder_of(partition) / f"batch={batch}" for batch in self._in_force(partition)]
 
     def fold_crowded(self, partitions: Iterable[str], last_batch: int, fold: Callable[[DataFrame], DataFrame]) -> None:
-        crowded = [label for label in partitions if len(self.folders_to_read(label)) > self.max_folders]
+        foldable = {label: set(self._in_force(label)) - {INITIAL} for label in partitions}
+        crowded = [label for label, batches in foldable.items() if len(batches) > self.max_folders]
         if not crowded:
             return
         spare = {label: _SECOND_SLOT if self._folded(label)[0] == _FIRST_SLOT else _FIRST_SLOT for label in crowded}
         slots = F.map_from_arrays(F.lit(crowded), F.lit(list(spare.values())))
-        self.write(fold(self.read(crowded)), batch=slots[F.expr(self.partitioning)])
+        folders = [self.folder_of(label) / f"batch={batch}" for label in crowded for batch in foldable[label]]
+        self.write(fold(self.read_folders(folders)), batch=slots[F.expr(self.partitioning)])
         for label, slot in spare.items():
             self.folder_of(label).write_note(_NOTE, f"{last_batch} {slot}")

@@ -2,8 +2,8 @@
 
 Each batch is first reduced and saved in a *journal* under its own name. The partitions that it touched are then
 rebuilt from the journal. Both writes replace what an earlier attempt at the same batch left, so running a batch
-again, from wherever it stopped, neither loses nor doubles anything. The work for a batch depends on the
-partitions that it touches and not on the size of the table, and no row is ever too late.
+again, from wherever it stopped, neither loses nor doubles anything. A partition is one period of one *shard* of
+the series, so the work for a batch follows the periods and series that it touches, and no row is ever too late.
 """
 
 import logging
@@ -20,6 +20,8 @@ from tideloom.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
+_SHARDS, _OUTDATED = "_SHARDS", "_OUTDATED"
+
 
 def by_period(time: str, period: str) -> str:
     """Partition by the first day of the ``day``, ``month`` or ``quarter`` of a column.
@@ -36,6 +38,11 @@ def by_shard(key: str, shards: int) -> str:
     return f"CAST(pmod(xxhash64({key}), {shards}) AS string)"
 
 
+def any_of(labels: Iterable[str]) -> str:
+    """A glob pattern for these labels."""
+    return "{" + ",".join(labels) + "}"
+
+
 def _label(folder_name: str) -> str:
     return folder_name.partition("=")[2]
 
@@ -48,8 +55,8 @@ class PartitionedTable:
     schema: str
     partitioning: str
 
-    def partitions(self) -> set[str]:
-        return {_label(name) for (name,) in self.folder.glob("part=*")}
+    def partitions(self, pattern: str = "*") -> set[str]:
+        return {_label(name) for (name,) in self.folder.glob(f"part={pattern}")}
 
     def batches(self, partition: str) -> list[str]:
         return [_label(name) for (name,) in self.folder_of(partition).glob("batch=*")]
@@ -62,11 +69,14 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. The files of other partitions are not even listed."""
-        present = self.partitions() if partitions is None else self.partitions() & set(partitions)
-        if not present:
+        present = self.partitions("*" if partitions is None else any_of(partitions))
+        return self.read_folders([folder for label in sorted(present) for folder in self.folders_to_read(label)])
+
+    def read_folders(self, folders: Collection[Folder]) -> DataFrame:
+        if not folders:
             return empty_table(self.folder.spark, self.schema)
         reader = self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(folder.path for label in sorted(present) for folder in self.folders_to_read(label)))
+        return reader.parquet(*(folder.path for folder in folders))
 
     def write(self, rows: DataFrame, **subfolders: Column) -> None:
         """Replace the folders that get rows. A small partition gets one file; many tasks share a large one."""
@@ -82,30 +92,39 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make ``rows`` the whole content of the given partitions.
 
-        Spark leaves a partition alone if it gets no rows, so those whose old files survive are emptied after it.
+        Spark leaves a partition alone if it gets no rows, so those whose mark survives the write are emptied after it.
         """
-        if not partitions:
-            return
-        pattern = f"part={{{','.join(partitions)}}}/*.parquet"
-        old_files = set(self.folder.glob(pattern))
+        for label in self.partitions(any_of(partitions)):
+            self.folder_of(label).write_note(_OUTDATED, "")
         self.write(rows)
-        for name in {name for name, _ in old_files.intersection(self.folder.glob(pattern))}:
+        for name, _ in self.folder.glob(f"part={any_of(partitions)}/{_OUTDATED}"):
             empty_table(self.folder.spark, self.schema).write.mode("overwrite").parquet((self.folder / name).path)
 
 
 class KeptTable(ABC):
     """A table at ``<path>/current`` and the journal at ``<path>/journal`` from which it is rebuilt.
 
+    Partitions are labelled ``<period>_<shard>``, the shard being a hash of the series ``key``. The number of
+    ``shards`` is fixed when the table is made, by default at one for eight cores and four at least.
+
     One job at a time may write to it. Any Parquet reader can read the current table.
     """
 
     entry_schema: str
     schema: str
-    partitioning: str
+    key: str
+    period: str
     journal_type = PartitionedTable
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
         self.folder = Workspace.claim(spark, path)
+        if not self.folder.read_note(_SHARDS):
+            self.folder.write_note(_SHARDS, str(shards or max(4, spark.sparkContext.defaultParallelism // 8)))
+        fixed = int(self.folder.read_note(_SHARDS))
+        if shards not in (None, fixed):
+            raise ValueError(f"the table in {path} was made with {fixed} shards")
+        self.shard = by_shard(self.key, fixed)
+        self.partitioning = f"concat({self.period}, '_', {self.shard})"
         self.journal = self.journal_type(self.folder / "journal", self.entry_schema, self.partitioning)
         self.current = PartitionedTable(self.folder / "current", self.schema, self.partitioning)
 
@@ -116,7 +135,8 @@ class KeptTable(ABC):
     def apply(self, entries: DataFrame, batch: str) -> set[str]:
         """Journal a batch, then rebuild and return the partitions that it touched."""
         touched = self.journal.add_batch(entries, batch)
-        self.rebuild(touched)
+        if touched:
+            self.rebuild(touched)
         logger.info("Batch %s touched %d partitions of %s", batch, len(touched), self.folder.path)
         return touched
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tideloom.session import cached, parallelism
-from tideloom.sources.store import KeptTable, PartitionedTable, by_shard
-from tideloom.streaming.journal import FoldingJournal
+from tideloom.sources.journal import FoldingJournal
+from tideloom.sources.store import KeptTable, PartitionedTable, any_of
 from tideloom.workspace import scratch_folder
 
 _MIN_ROWS_PER_TASK = 100_000
@@ -91,16 +91,14 @@ class LiveSeriesTable(LiveTable):
 
     The kept table holds a small summary per series and period. After each batch the result, at
     ``<path>/result``, is derived from those summaries again for the series that the batch touched. The rows of
-    the other series in their shards are carried over, and other shards are left alone.
+    the other series in their shards are carried over, and other shards are not even read.
     """
 
-    key: str
     result_schema: str
-    shards = 8
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.result = PartitionedTable(self.folder / "result", self.result_schema, by_shard(self.key, self.shards))
+    def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
+        super().__init__(spark, path, shards)
+        self.result = PartitionedTable(self.folder / "result", self.result_schema, self.shard)
 
     @abstractmethod
     def derive(self, summaries: DataFrame) -> DataFrame:
@@ -113,9 +111,9 @@ class LiveSeriesTable(LiveTable):
 
     def _update_result(self, series: DataFrame) -> None:
         """After an update that stopped halfway, nothing is carried over: its shards are derived in full."""
-        shard, notes = F.expr(self.result.partitioning), self.result.folder
-        touched = [label for (label,) in series.select(shard).distinct().collect()]
-        summaries = self.current.read().where(shard.isin(touched))
+        notes = self.result.folder
+        touched = [label for (label,) in series.selectExpr(self.shard).distinct().collect()]
+        summaries = self.current.read(self.current.partitions(f"*_{any_of(touched)}"))
         is_intact = notes.read_note(_STATE) == _INTACT
         notes.write_note(_STATE, "updating")
         if is_intact:

@@ -1,7 +1,5 @@
 """Live views of the household meters, whose readings can be uploaded weeks late."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -9,15 +7,17 @@ from pyspark.sql.streaming import DataStreamReader
 from tideloom.functions.numbers import PARTIAL_SUM_NAMES, PARTIAL_SUM_SCHEMA, merged_mean, partial_sums
 from tideloom.operators.series import merge_means, steps_ahead
 from tideloom.plans.meters import HOURS, hourly_partial_sums
-from tideloom.session import run_together
+from tideloom.session import cached
 from tideloom.sources import exports
 from tideloom.sources.exports import METER_EXPORT
+from tideloom.sources.folders import escape_glob
 from tideloom.sources.store import PartitionedTable, by_period
 from tideloom.sources.tables import SCHEMAS, table_path
 from tideloom.streaming.live import LiveSeriesTable, LiveTable
 from tideloom.workspace import scratch_folder
 
 _READINGS = "meter_id bigint, reading_date string, reading_time string, global_active_power string"
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _HOURLY_SUMS = f"meter_id bigint, ts timestamp_ntz, {PARTIAL_SUM_SCHEMA}"
 
 
@@ -28,7 +28,7 @@ class HourlyMeans(LiveTable):
     entry_schema = _HOURLY_SUMS
     additive = PARTIAL_SUM_NAMES
     schema = "meter_id bigint, ts timestamp_ntz, n_readings bigint, y double"
-    partitioning = by_period("ts", "month")
+    key, period = "meter_id", by_period("ts", "month")
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         return hourly_partial_sums(rows)
@@ -47,15 +47,14 @@ class SeasonalOutlook(LiveSeriesTable):
     entry_schema = _HOURLY_SUMS
     additive = PARTIAL_SUM_NAMES
     schema = "meter_id bigint, ts timestamp_ntz, y double"
-    partitioning = by_period("ts", "month")
-    key = "meter_id"
+    key, period = "meter_id", by_period("ts", "month")
     result_schema = "meter_id bigint, h int, ts timestamp_ntz, source_ts timestamp_ntz, yhat double"
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         return hourly_partial_sums(rows)
 
     def combine(self, entries: DataFrame) -> DataFrame:
-        return self._latest_by_hour_of_day(merge_means(entries, HOURS), self.partitioning)
+        return self._latest_by_hour_of_day(merge_means(entries, HOURS), self.period)
 
     def derive(self, summaries: DataFrame) -> DataFrame:
         by_hour = F.map_from_entries(F.collect_list(F.struct(F.hour("ts"), F.struct("ts", "y"))))
@@ -75,6 +74,7 @@ class DailyCoverage(LiveTable):
     """Files, lines, missing values and load per meter and day, from exports as they land.
 
     The landing folder holds the delimited files themselves (``exports``) or Parquet rows of one file each.
+    Of the former only the paths are streamed, a batch's worth at a time, so that many tasks can read one file.
     Rejected lines go to ``<path>/quarantine``, partitioned by reason.
     """
 
@@ -83,22 +83,27 @@ class DailyCoverage(LiveTable):
     entry_schema = f"{_counts}, kw_max double, {PARTIAL_SUM_SCHEMA}"
     additive = ("n_files", "n_lines", *PARTIAL_SUM_NAMES)
     schema = f"{_counts}, n_missing bigint, kw_mean double, kw_max double"
-    partitioning = by_period("reading_day", "month")
+    key, period = "meter_id", by_period("reading_day", "month")
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, shards: int | None = None, device: int | str | None = None):
+        super().__init__(spark, path, shards)
+        self.layout = METER_EXPORT.with_device(device)
         self.quarantine = PartitionedTable(self.folder / "quarantine", exports.REJECTED_SCHEMA, "reason")
 
     def open(self, reader: DataStreamReader, landing: str, source_format: str) -> DataFrame:
         if source_format == "exports":
-            return exports.whole_files(reader, landing, METER_EXPORT)
+            return reader.load(landing, "binaryFile", _FILES, recursiveFileLookup=True).select("path")
         return super().open(reader, landing, source_format)
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        parsed = exports.parse_lines(exports.split_files(rows, METER_EXPORT), METER_EXPORT)
-        keep = partial(super().absorb, parsed, batch_id)
-        set_aside = partial(self.quarantine.add_batch, exports.rejected_lines(parsed), str(batch_id))
-        run_together(self.folder.spark, [keep, set_aside])
+        if rows.columns == ["path"]:
+            paths = [escape_glob(path) for (path,) in rows.collect()]
+            lines = exports.read_export_lines(self.folder.spark, paths, self.layout)
+        else:
+            lines = exports.split_files(rows, self.layout)
+        with cached(exports.parse_lines(lines, self.layout)) as parsed:
+            super().absorb(parsed, batch_id)
+            self.quarantine.add_batch(exports.rejected_lines(parsed), str(batch_id))
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         power = F.col(METER_EXPORT.main_measure)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tideloom.functions.numbers import finite, merged_sum, partial_sums
 from tideloom.operators.grid import grid_bounds, merge_runs, on_grid
-from tideloom.operators.series import by_series, expand_segments, extend_into_future, resample_sum
+from tideloom.operators.series import by_series, expand_pieces, extend_into_future, resample_sum, spread_pieces
 from tideloom.operators.statistical import forecast_holt_winters
-from tideloom.plans.requests import HOURS, SAMPLES, SMOOTHING_WEIGHTS, latest_samples
+from tideloom.plans.requests import HOURS, SAMPLES, SMOOTHING_WEIGHTS, latest_samples, winning_deliveries
 from tideloom.sources.store import by_period
 from tideloom.sources.tables import SCHEMAS, table_path
 from tideloom.spec import FIVE_MINUTES, HOURLY
@@ -18,16 +18,18 @@ from tideloom.workspace import scratch_folder
 class HourlyTotals(LiveTable):
     """Samples, values and total requests per balancer and clock hour, without grid or interpolation.
 
-    A correction takes back the value that it replaces, so the journal keeps samples and not sums.
+    A correction takes back the value that it replaces, so the journal keeps each time's winning delivery.
     """
 
     input_schema = SCHEMAS["request_counts"]
     entry_schema = f"{input_schema}, hour_ts timestamp_ntz"
     schema = "balancer_id bigint, hour_ts timestamp_ntz, n_samples bigint, n_values bigint, total_requests double"
-    partitioning = by_period("hour_ts", "day")
+    key, period = "balancer_id", by_period("hour_ts", "day")
 
     def reduce(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("hour_ts", HOURLY.floor(F.col("ts")))
+        return winning_deliveries(rows).withColumn("hour_ts", HOURLY.floor(F.col("ts")))
+
+    fold = reduce
 
     def combine(self, entries: DataFrame) -> DataFrame:
         return (
@@ -48,8 +50,7 @@ class OpenGaps(LiveSeriesTable):
 
     input_schema = "balancer_id bigint, ts timestamp_ntz, requests double"
     entry_schema = schema = "balancer_id bigint, run_start timestamp_ntz, run_end timestamp_ntz"
-    partitioning = by_period("run_start", "day")
-    key = "balancer_id"
+    key, period = "balancer_id", by_period("run_start", "day")
     result_schema = "balancer_id bigint, gap_start timestamp_ntz, gap_end timestamp_ntz, missing_steps bigint"
 
     def reduce(self, rows: DataFrame) -> DataFrame:
@@ -84,12 +85,13 @@ class SmoothedOutlook(LiveSeriesTable):
         "balancer_id bigint, ts timestamp_ntz, last_ts timestamp_ntz, inner_sum double, "
         "first_known_ts timestamp_ntz, first_y double, last_known_ts timestamp_ntz, last_y double"
     )
-    partitioning = by_period("ts", "day")
-    key = "balancer_id"
+    key, period = "balancer_id", by_period("ts", "day")
     result_schema = "balancer_id bigint, h int, ts timestamp_ntz, n_hours bigint, yhat double"
 
     def reduce(self, rows: DataFrame) -> DataFrame:
-        return rows
+        return winning_deliveries(rows)
+
+    fold = reduce
 
     def combine(self, entries: DataFrame) -> DataFrame:
         ts, y = F.col("ts"), F.col("y")
@@ -129,7 +131,8 @@ class SmoothedOutlook(LiveSeriesTable):
             FIVE_MINUTES.steps_between(bridge_start, bridge_stop).alias("steps"),
         )
         hour_so_far = F.when(F.col("observed").isNotNull(), F.col("inner_sum")).otherwise(0.0)
-        amounts = expand_segments(bridges, SAMPLES, "inner_sum").withColumn("y", F.col("y") + hour_so_far)
+        pieces = spread_pieces(bridges, F.col("steps"), *SAMPLES.row_key)
+        amounts = expand_pieces(pieces, SAMPLES, "inner_sum").withColumn("y", F.col("y") + hour_so_far)
         future = extend_into_future(resample_sum(amounts, HOURS), HOURS)
         forecasts = forecast_holt_winters(future, HOURS, candidates=[SMOOTHING_WEIGHTS])
         return forecasts.select("balancer_id", "h", "ts", F.col("n_train").alias("n_hours"), "yhat")

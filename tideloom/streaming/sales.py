@@ -1,20 +1,24 @@
 """Live views of the invoice lines, some of which are booked more than a month late."""
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideloom.functions.numbers import merged_sum, partial_sums
+from tideloom.functions.numbers import PARTIAL_SUM_SCHEMA, merged_sum, partial_sums
 from tideloom.plans.planners import distinct_rows
 from tideloom.plans.retail import DAILY_UNITS_SCHEMA, daily_units
-from tideloom.sources.store import by_period
+from tideloom.sources.store import PartitionedTable, any_of, by_period
 from tideloom.sources.tables import read_table, table_path
 from tideloom.streaming.live import LiveTable
 from tideloom.workspace import scratch_folder
 
 _LINES = "invoice string, stock_code string, quantity bigint, invoice_date timestamp_ntz, price double"
 
+# A note beside the stored plans with a digest of them, written once all errors take them into account.
+_STORED = "_STORED"
+
 
 class DailyUnits(LiveTable):
     """Lines and units sold per product and day. A cancellation is dropped and never lowers a total."""
@@ -22,7 +26,7 @@ class DailyUnits(LiveTable):
     input_schema = _LINES
     entry_schema = schema = DAILY_UNITS_SCHEMA
     additive = ("n_lines", "units")
-    partitioning = by_period("sale_date", "quarter")
+    key, period = "stock_code", by_period("sale_date", "quarter")
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         return daily_units(rows)
@@ -32,43 +36,63 @@ class DailyUnits(LiveTable):
 
 
 class PlanErrors(LiveTable):
-    """Each planner's error per target day against the sales so far, over every row with finite planned units."""
+    """Each planner's error per target day against the sales so far, over every row with finite planned units.
+
+    The plans are stored once, partitioned like the sales. The kept table has the errors of each shard of the
+    products, and ``<path>/result`` adds up the shards.
+    """
 
     input_schema = _LINES
     entry_schema = "stock_code string, target_date date, units bigint"
     additive = ("units",)
-    schema = "planner string, target_date date, n bigint, actual_units bigint, abs_error double, wape double"
-    partitioning = by_period("target_date", "quarter")
-
-    def __init__(self, spark: SparkSession, path: str, plans: DataFrame):
-        super().__init__(spark, path)
-        self.plans = distinct_rows(plans).where(F.col("yhat").isNotNull())
-        self.planned_periods = {label for (label,) in plans.selectExpr(self.partitioning).distinct().collect()}
+    _counts = "planner string, target_date date, n bigint, actual_units bigint"
+    schema = f"{_counts}, shard string, {PARTIAL_SUM_SCHEMA}"
+    result_schema = f"{_counts}, abs_error double, wape double"
+    plan_schema = "stock_code string, planner string, target_date date, yhat double, copies bigint"
+    key, period = "stock_code", by_period("target_date", "quarter")
+
+    def __init__(self, spark: SparkSession, path: str, plans: DataFrame, shards: int | None = None):
+        super().__init__(spark, path, shards)
+        self.submitted = distinct_rows(plans).where(F.col("yhat").isNotNull())
+        self.current = replace(self.current, partitioning=f"concat({self.period}, '_', shard)")
+        self.plans = PartitionedTable(self.folder / "plans", self.plan_schema, self.partitioning)
+        self.result = PartitionedTable(self.folder / "result", self.result_schema, self.period)
 
     def before_following(self) -> None:
-        """A plan counts from the start, against sales of 0, also in a quarter that no sale will ever touch."""
-        self.rebuild(self.planned_periods - self.current.partitions())
+        """Store the plans if they have changed. They count from the start, against sales of 0."""
+        digest = str(tuple(self.submitted.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()))
+        if self.plans.folder.read_note(_STORED) != digest:
+            self.plans.folder.write_note(_STORED, "")
+            self.plans.replace(self.submitted, self.plans.partitions())
+            self.rebuild(self.plans.partitions())
+            self.plans.folder.write_note(_STORED, digest)
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         return daily_units(rows).select("stock_code", F.col("sale_date").alias("target_date"), "units")
 
     def combine(self, entries: DataFrame) -> DataFrame:
-        actuals = entries.groupBy("stock_code", "target_date").agg(F.sum("units").alias("actual"))
-        pairs = self.plans.join(actuals, ["stock_code", "target_date"], "left").fillna({"actual": 0})
+        return entries.groupBy("stock_code", "target_date").agg(F.sum("units").alias("actual"))
+
+    def rebuild(self, partitions: Collection[str]) -> None:
+        if not (planned := self.plans.partitions(any_of(partitions))):
+            return
+        actuals = self.combine(self.journal.read(planned))
+        pairs = self.plans.read(planned).join(actuals, ["stock_code", "target_date"], "left").fillna({"actual": 0})
         copies, actual = F.col("copies"), F.col("actual")
-        missed = partial_sums(copies * F.abs(actual - F.col("yhat")))
-        return (
-            pairs.groupBy("planner", "target_date")
-            .agg(F.sum(copies).alias("n"), F.sum(copies * actual).alias("actual_units"), *missed)
-            .groupBy("planner", "target_date", "n", "actual_units")
-            .agg(merged_sum().alias("abs_error"))
-            .withColumn("wape", F.try_divide(100 * F.col("abs_error"), "actual_units"))
+        by_shard = pairs.groupBy("planner", "target_date", F.expr(self.shard).alias("shard")).agg(
+            F.sum(copies).alias("n"),
+            F.sum(copies * actual).alias("actual_units"),
+            *partial_sums(copies * F.abs(actual - F.col("yhat"))),
         )
+        self.current.replace(by_shard, planned)
 
-    def rebuild(self, partitions: Collection[str]) -> None:
-        periods = self.planned_periods.intersection(partitions)
-        errors = self.combine(self.journal.read(periods))
-        self.current.replace(errors.where(F.expr(self.partitioning).isin(periods)), periods)
+        periods = {label.partition("_")[0] for label in planned}
+        days = self.current.read(self.current.partitions(f"{any_of(periods)}_*")).groupBy("planner", "target_date")
+        totals = days.agg(*(F.sum(name).alias(name) for name in ("n", "actual_units")), merged_sum().alias("abs_error"))
+        self.result.replace(totals.withColumn("wape", F.try_divide(100 * F.col("abs_error"), "actual_units")), periods)
+
+    def read(self) -> DataFrame:
+        return self.result.read()
 
 
 def stream_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:

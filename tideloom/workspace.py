@@ -59,10 +59,16 @@ class Workspace(Folder):
     def scratch(cls, spark: SparkSession, label: str) -> "Workspace":
         return cls(spark, scratch_folder(spark, label))
 
-    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+    def finish(self, inputs: str = "finished") -> None:
+        self.write_note(_MARKER, inputs)
+
+    def is_finished(self) -> bool:
+        return bool(self.read_note(_MARKER))
+
+    def stage(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write a table and continue from its files, which outlive any executor and are never computed again."""
         path = (self / name).path
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         logger.info("Wrote %s", path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -71,16 +77,18 @@ class Workspace(Folder):
         return dict(zip(tables, written))
 
 
-def run_once(spark: SparkSession, source: str, output: str, job: Callable[[SparkSession, str, str], object]) -> None:
-    """Run a job from ``source`` to ``output`` unless it has finished there on exactly the same files.
+def run_once(
+    spark: SparkSession, source: str, output: str, job: Callable[[SparkSession, str, str], object], options: str = ""
+) -> None:
+    """Run a job from ``source`` to ``output`` unless it has finished there on the same files and ``options``.
 
     The marker is blanked before the job starts and filled after it ends, so neither half-written output nor
     that of outdated input is ever reused.
     """
-    inputs = fingerprint(spark, source)
+    inputs = f"{fingerprint(spark, source)} {options}"
     if Folder(spark, output).read_note(_MARKER) == inputs:
         logger.info("Reusing %s, which was finished from the same files", output)
         return
     workspace = Workspace.claim(spark, output)
     job(spark, source, output)
-    workspace.write_note(_MARKER, inputs)
+    workspace.finish(inputs)
