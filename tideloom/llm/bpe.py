@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tideloom.llm.frames import named, per_worker, whole_text, with_fields
@@ -105,13 +106,26 @@ class MergeTable:
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class CompiledMergeTable(MergeTable):
+    """The same merges, made by the compiled model of the ``tokenizers`` library."""
+
+    def __init__(self, ids: dict[str, int], pairs: list[tuple[str, str]]):
+        super().__init__([], [])
+        self.model = BPE(ids, pairs, cache_capacity=0)
+        self.characters = {byte: character for character, byte in _byte_alphabet().items()}
+
+    def merge(self, piece: str) -> list[int]:
+        return [token.id for token in self.model.tokenize(piece.encode().decode("latin-1").translate(self.characters))]
+
+
 class BytePairCodec:
     """A byte-level BPE vocabulary in the JSON format of the ``tokenizers`` library, whose ids it reproduces.
 
     The string of a special token in a text becomes that token. None is added, and nothing is truncated or padded.
+    ``compiled`` leaves the merging of new pieces to that library, which is faster where many words are rare.
     """
 
-    def __init__(self, definition: dict):
+    def __init__(self, definition: dict, compiled: bool = False):
         model, splitter = definition["model"], definition["pre_tokenizer"] or {}
         added = definition["added_tokens"]
         options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -129,17 +143,17 @@ class BytePairCodec:
         spellings |= {token["id"]: token["content"].encode() for token in added}
         self.spellings = pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)], pa.binary())
 
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        pairs = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         byte_ids = [ids[chr(character)] for character in sorted(alphabet, key=alphabet.get)]
-        self._merged = Memo(MergeTable(byte_ids, merges))
+        self._merged = Memo(CompiledMergeTable(ids, pairs) if compiled else MergeTable(byte_ids, merges))
         self._special_ids = {token["content"]: struct.pack("<I", token["id"]) for token in added}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     @classmethod
-    def load(cls, name: str = BYTE_VOCABULARY, folder: str | None = None) -> "BytePairCodec":
-        return cls(json.loads(read_vocabulary(name, folder)))
+    def load(cls, name: str = BYTE_VOCABULARY, folder: str | None = None, compiled: bool = False) -> "BytePairCodec":
+        return cls(json.loads(read_vocabulary(name, folder)), compiled)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text. Every distinct chunk is merged once."""

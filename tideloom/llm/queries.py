@@ -110,7 +110,7 @@ def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
-    pieces = packing.cut_pieces(docs, bpe.BytePairCodec.load(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    pieces = packing.cut_pieces(docs, bpe.BytePairCodec.load(compiled=True), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), SEQUENCE_TOKENS)
 
 
