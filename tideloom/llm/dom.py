@@ -65,6 +65,10 @@ _TOKEN_BITS = {
     token: 1 << place for place, tokens in enumerate(_TOKEN_GROUPS, len(_TAG_GROUPS)) for token in tokens.split()
 }
 _MARKS = len(_TAG_GROUPS) + len(_TOKEN_GROUPS)
+_CONTENT_MARKS = _TAG_BITS["article"] | _TAG_BITS["main"] | _TOKEN_BITS["content"]
+_HEADER_MARKS = _TAG_BITS["header"] | _TOKEN_BITS["header"]
+_MARGIN_TAGS = sum(_TAG_BITS[tag] for tag in ("nav", "footer", "aside", "form", "button"))
+_MARGIN_MARKS = _MARGIN_TAGS | sum(set(_TOKEN_BITS.values())) & ~_CONTENT_MARKS & ~_HEADER_MARKS
 _TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -207,9 +211,11 @@ class Forest(HTMLParser):
         ]
         # A name on an element that wraps the headline or the main element describes the layout, not the content.
         wraps = (marks_below & (_TAG_BITS["h1"] | _TAG_BITS["main"]) > 0) & (runs > 2) & (page_share > 0.5)
-        parts = self._above(self.marks * ~wraps, np.bitwise_or)
+        parts = self._above(np.where(wraps, self.marks & _TAG_BITS["header"], self.marks), np.bitwise_or)
         for marks in (self.marks, self._above(self.marks, np.bitwise_or), parts):
             columns += [marks >> place & 1 > 0 for place in range(_MARKS)]
+            content, header, margin = (marks & family > 0 for family in (_CONTENT_MARKS, _HEADER_MARKS, _MARGIN_MARKS))
+            columns += [content, header, margin, 2 * content - 1 * header - 4 * margin]
         for marks in (marks_below, marks_below[parents], marks_below[parents[parents]], marks_below[page]):
             columns += [marks & _TAG_BITS[tag] > 0 for tag in ("article", "main", "h1", "p")]
         return np.array(columns, np.float32).T

@@ -17,7 +17,7 @@ def _fit(pages: Sequence[str]) -> BoostedTrees:
     forest = Forest(pages)
     has_text = forest.below(forest.characters) > 0
     has_main_text = forest.below(forest.characters * forest.labels) > 0
-    return fit_trees(forest.features()[has_text], has_main_text[has_text], 60, depth=6, rate=0.3, feature_share=0.3)
+    return fit_trees(forest.features()[has_text], has_main_text[has_text], 50, depth=6, rate=0.3, feature_share=0.5)
 
 
 def default_model(pages: int = 800) -> BoostedTrees:

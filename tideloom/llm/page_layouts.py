@@ -10,7 +10,7 @@ from tideloom.llm.dom import LABEL_ATTRIBUTE
 
 # For each part of a page: the tag that semantic markup gives it, and class names that sites use for it.
 _PARTS = {
-    "article": ("article", ["post", "entry-content", "article-body", "story", "content", "main-text"]),
+    "article": ("article", ["post", "entry-content", "article-body", "story", "content", "main-text", "post-42"]),
     "main": ("main", ["main", "content", "container", "page-body"]),
     "menu": ("nav", ["menu", "navbar", "main-nav", "breadcrumbs", "pagination"]),
     "header": ("header", ["site-header", "masthead", "top", "banner", "main-header"]),
@@ -36,7 +36,7 @@ class _Site:
         return markup if self.random.random() < chance else ""
 
     def words(self, least: int, most: int) -> str:
-        return "lorem " * self.random.randint(least, most)
+        return self.random.choice(["a ", "sit ", "lorem ", "lorem ", "aliquam "]) * self.random.randint(least, most)
 
     def several(self, least: int, most: int, make) -> str:
         return "".join(make() for _ in range(self.random.randint(least, most)))
@@ -51,7 +51,8 @@ class _Site:
     def wrap(self, inner: str) -> str:
         while self.random.random() < 0.25:
             name = self.random.choice(_WRAPPERS if "<h1>" in inner and self.wordiness > 25 else _WRAPPERS[:4])
-            inner = f'<div class="{name}">{inner}</div>'
+            tag = "form" if name == "page with-ads" else self.random.choice(["div", "div", "section"])
+            inner = f'<{tag} class="{name}">{inner}</{tag}>'
         return inner
 
     def links(self, most_words: int) -> str:
@@ -72,12 +73,14 @@ class _Site:
         match kind:
             case "menu":
                 inner = self.links(2) + self.maybe(0.15, self.blurb())
+                inner = inner if self.style == "bare" else self.maybe(0.8, inner) or self.words(1, 8)
             case "header":
                 title = self.random.choice(["<h1>{}</h1>", "<div><a>{}</a></div>", "{}"]).format(self.words(1, 4))
                 inner = title + self.maybe(0.4, self.blurb()) + self.maybe(0.5, self.boilerplate("menu"))
             case "sidebar":
                 inner = heading + self.random.choice([self.links(8), self.several(1, 3, self.blurb) + self.links(6)])
                 inner = inner if self.style == "bare" else self.random.choice([inner, self.several(1, 4, self.blurb)])
+                inner = self.maybe(0.15, f"<article>{inner}</article>" * (self.style != "bare")) or inner
             case "comments":
                 inner = heading + self.several(1, 8, self.comment) + self.maybe(0.3, self.boilerplate("form"))
             case "form":
@@ -100,11 +103,16 @@ class _Site:
             f"<table>{f'<tr><td>{self.words(1, 3)}</td><td>{self.words(1, 6)}</td></tr>' * 2}</table>": 1,
             f"<blockquote><p>{text}</p></blockquote>": 1,
             f"<pre>{text}</pre>": 1,
+            f"<div>{self.words(1, 12)}</div>{self.maybe(0.5, text)}": 1,
+            f"<dl><dt>{self.words(1, 2)}</dt><dd>{self.words(1, 9)}</dd></dl>": 1,
+            f"<p><a>{self.words(1, 9)}</a></p>": 1,
+            self.links(6): 2 * (self.style != "bare"),
             f"<figure><img><figcaption>{self.words(2, 12)}</figcaption></figure>": 1,
             f"<section><h2>{self.words(1, 6)}</h2><p>{text}</p></section>": 1,
         }
         passage = self.random.choices(list(choices), list(choices.values()))[0]
-        return passage + self.some(named=True, advert=0.04, sidebar=0.02, form=0.01, notice=0.01, menu=0.01)
+        passage += self.maybe(0.02, f'<button {LABEL_ATTRIBUTE}="no">{self.words(1, 3)}</button>')
+        return passage + self.some(named=True, advert=0.04, sidebar=0.02, form=0.02, notice=0.02, menu=0.03)
 
     def article(self) -> str:
         paragraph = self.random.choices(["<p>{}</p>", "<div>{}</div>", "{}<br><br>"], [8, 1, 1])[0]
@@ -116,6 +124,8 @@ class _Site:
             return f'<div {LABEL_ATTRIBUTE}="yes">{headline}</div>' + self.part("article", body + after, "yes")
         if self.style == "semantic" and self.random.random() < 0.2:
             headline = f"<header>{headline}</header>"
+        if self.random.random() < 0.15:
+            return f'<div {LABEL_ATTRIBUTE}="yes">{headline}{body}{after}</div>'
         return self.part(self.random.choice(["article"] * 4 + ["main"]), headline + body + after, "yes")
 
     def page(self) -> str:
