@@ -32,7 +32,8 @@ def test_odd_long_and_repeated_rows_make_the_round_trip(spark, codec, library_to
 
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, codec, library_tokenizer):
     half_a_character = library_tokenizer.encode("😀").ids[:1]
-    lists = table(spark, "doc_id long, token_ids array<int>", [(0, None), (1, [64, None, -1, 10**6]), (2, half_a_character)])
+    rows = [(0, None), (1, [64, None, -1, 10**6]), (2, half_a_character)]
+    lists = table(spark, "doc_id long, token_ids array<int>", rows)
     assert [row["decoded"] for row in by_id(bpe.decode(lists, codec))] == ["", "a", "\ufffd"]
 
 

@@ -28,7 +28,7 @@ LAYOUTS = {
     "comments inside": f"<article><h1>Title</h1><p>{ONE}</p><p>{TWO}</p><div class=comments>{f'<p>{OTHER}' * 30}",
     "article only": f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>",
 }
-MARKUP = ["<p>", "</p>", "<div>", "</div>", "<b>", "<![", "<!--", "<script>", "<svg/>", "<li>", "&#", "9", "x ", "<", ">"]
+MARKUP = [*"<p> </p> <div> </div> <b> <![ <!-- <script> <svg/> <li> &# 9 < >".split(), "x "]
 
 
 @pytest.fixture(scope="module")

@@ -57,7 +57,8 @@ def test_unusable_vectors_take_no_part(spark):
     found = neighbours.search(index, vectors.where("id % 20 = 0"), 20)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 2.0), (0, 2, 1, -1.0)]
     nothing = usable(spark, [])
-    for empty in (neighbours.search(index, nothing, 20), neighbours.search(neighbours.build_index(nothing), vectors, 20)):
+    for searched, asking in ((index, nothing), (neighbours.build_index(nothing), vectors)):
+        empty = neighbours.search(searched, asking, 20)
         assert empty.dtypes == found.dtypes and empty.collect() == []
 
 

@@ -64,7 +64,8 @@ def test_sequences_hold_the_tokens_of_odd_documents(spark, codec, library_tokeni
     found = defaultdict(list)
     for row in rows:
         assert row["start"] == len(found[row["doc_id"]]) and (row["piece"] == 0 or row["length"] == 16)
-        found[row["doc_id"]] += struct.unpack_from(f"<{row['length']}I", sequences[row["sequence_id"]], 4 * row["offset"])
+        tokens = sequences[row["sequence_id"]]
+        found[row["doc_id"]] += struct.unpack_from(f"<{row['length']}I", tokens, 4 * row["offset"])
     assert list(found.values()) == [[*library_tokenizer.encode(text or "").ids, 2] for text in texts]
 
 

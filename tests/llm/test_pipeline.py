@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,7 +35,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     rejected = {40: None, 41: "", 42: "again and " * 50}
     poor = {seed: prose(150, seed).replace(" ", "\n") for seed in range(50, 70)}
     copies = {70: texts[0], 71: edited(texts[1], 3, 0)}
-    rows = [(key, text, "en", None, text and len(text) or 0) for key, text in (texts | rejected | poor | copies).items()]
+    rows = [(key, text, "en", None, len(text or "")) for key, text in (texts | rejected | poor | copies).items()]
     labels = [(key, 1) for key in range(33)] + [(key, 0) for key in poor]
     folder = write_tables(spark, tmp_path, documents=rows + rows[:3], labels=labels)
 
@@ -48,7 +51,18 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert [(row["text"], row["n_chars"], row["n_words"]) for row in by_id(docs)] == [
         (expected[key], len(expected[key]), "mine") for key in [*range(32), None]
     ]
-    assert by_id(corpus_pipeline.run(spark, folder)) == by_id(corpus_pipeline.pack_sequences(spark, docs, folder))
+    manifest = corpus_pipeline.run(spark, folder, f"{folder}/out")
+    assert by_id(manifest) == by_id(corpus_pipeline.pack_sequences(spark, docs, folder))
+    assert spark.read.parquet(f"{folder}/out/substring_dedup").count() == len(expected)
+
+
+def test_the_example_in_the_readme_runs(spark):
+    (example,) = re.findall(r"```python\n(.*?)```", Path(queries.__file__).with_name("README.md").read_text(), re.DOTALL)
+    texts = [prose(40, 0), prose(40, 0), prose(40, 1), f"{prose(40, 2)}. All rights reserved."]
+    rows = [(number, None, f"<article><p>{text}</article>") for number, text in enumerate(texts)]
+    names = {"pages": table(spark, TABLES["pages"], rows)}
+    exec(example, names)
+    assert [len(row.piece_lengths) for row in names["sequences"].collect()] == [2]
 
 
 @pytest.mark.parametrize(

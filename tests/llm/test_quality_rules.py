@@ -91,6 +91,7 @@ def test_bands_follow_the_language_and_not_its_most_copied_text(spark, gauge):
 
 
 def test_the_query_agrees_with_the_labels(spark, sample_dir):
-    labelled = queries.fertility_rules(spark, sample_dir).join(queries.read_input(spark, sample_dir, "labels"), "doc_id")
+    labels = queries.read_input(spark, sample_dir, "labels")
+    labelled = queries.fertility_rules(spark, sample_dir).join(labels, "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.95 and kept[0] < 0.15

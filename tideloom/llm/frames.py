@@ -77,13 +77,13 @@ def with_fields(rows: DataFrame, fields: str, compute: Callable[..., dict], *inp
     return rows.select(*other_columns(rows, schema.names), F.inline(F.array(computed)))
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to the shared folder and continue from there, giving back the disk of the shuffles behind them."""
+def stage(rows: DataFrame, label: str, into: Workspace | None = None) -> DataFrame:
+    """Write rows, by default to shared scratch space, and continue from there. Their shuffle files are released."""
     spark = rows.sparkSession
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return Workspace.scratch(spark, label).stage("rows", rows)
+        return (into or Workspace.scratch(spark, label)).stage(label, rows)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 

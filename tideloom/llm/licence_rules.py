@@ -80,7 +80,7 @@ _WORDING = {
     "rights_reserved": "all rights reserved",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_condition": "this permission notice (?:including the next paragraph )?shall be included in all copies",
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc_grant": "to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain",
     "bsd_binary": "redistributions in binary form must reproduce",
