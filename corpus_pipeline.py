@@ -5,6 +5,8 @@ columns that they were given. An empty table passes through all of them, and the
 null ids and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from tideloom.llm.quality_classifier import drop_low_scores
 from tideloom.llm.quality_rules import drop_rejected
 from tideloom.llm.queries import MIN_QUALITY_SCORE, REPEAT_WINDOW_WORDS, packing_manifest, quality_model, read_input
 from tideloom.llm.substrings import remove_repeats
+from tideloom.session import build_session
+from tideloom.workspace import Workspace
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +62,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written as Parquet to shared storage and read back."""
-    docs = read_input(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read back for the next stage.
+
+    The tables go under ``output``, named after their stages, or else into shared scratch space.
+    """
+    docs, workspace = read_input(spark, sf_dir, "documents"), Workspace.claim(spark, output) if output else None
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        docs = stage(apply(spark, docs, sf_dir), name, workspace)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a table of documents.")
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the table of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.input, args.output)
+
+
+if __name__ == "__main__":
+    main()
