@@ -165,7 +165,7 @@ def test_the_convergence_report_lists_only_fits_that_need_attention(spark, awkwa
 def test_the_convergence_report_names_a_fit_that_does_not_settle(spark, tmp_path):
     """On a fourth power the likelihood keeps creeping up, so that search runs out of steps."""
     loads = {1: [float(hour**4) for hour in range(148)], 2: [float(hour % 24) for hour in range(148)]}
-    samples = [(balancer, MONDAY + hour * HOUR, y, MONDAY) for balancer in loads for hour, y in enumerate(loads[balancer])]
+    samples = [(key, MONDAY + hour * HOUR, y, MONDAY) for key in loads for hour, y in enumerate(loads[key])]
     data_dir = write_tables(tmp_path, request_counts=samples, invoice_lines=[], meter_readings=[])
     report = overview.fit_convergence_report(spark, data_dir).select("series_id", "model", "status", "iterations")
     assert [tuple(row) for row in report.collect()] == [("1", "sarima", "not_converged", least_squares.MAX_ITERATIONS)]

@@ -49,6 +49,11 @@ class Folder:
         matches = file_system.globStatus(path) or []
         return [tuple(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
+    def rename(self, name: str, new_name: str) -> None:
+        file_system, path = (self / name)._handles()
+        if not file_system.rename(path, (self / new_name)._handles()[1]):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
+
     def temporary_child(self, name: str) -> "Folder":
         """Make a folder that did not exist, and have it removed when the application ends."""
         child = self / name

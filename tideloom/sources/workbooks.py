@@ -36,8 +36,9 @@ WORKBOOK_LINES_SCHEMA = f"workbook_id bigint, sheet string, row_no int, {INVOICE
 # Date cells count days from this moment; the bounds span the years 1 to 9999.
 _DAY_ZERO, _FIRST_DAY, _LAST_DAY = "1899-12-30 00:00:00", -693_593, 2_958_465.99999
 
-_PIECE_SCHEMA = "workbook_id bigint, piece_no int, only_sheet int, file_bytes binary"
-_RAW_SCHEMA = "workbook_id bigint, piece_no int, sheet_no int, sheet string, row_no int, cells array<string>, note string"
+_PIECE_KEY = "workbook_id bigint, piece_no int"
+_PIECE_SCHEMA = f"{_PIECE_KEY}, only_sheet int, file_bytes binary"
+_RAW_SCHEMA = f"{_PIECE_KEY}, sheet_no int, sheet string, row_no int, cells array<string>, note string"
 _PIECE_BYTES = 4 * 2**20
 
 
