@@ -1,7 +1,9 @@
 import base64
 import gzip
 import hashlib
+from io import BytesIO
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -9,8 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import prose, table
-from tideloom.llm import queries, warc
-from tideloom.llm.warc_format import Gap, Record, format_record, salvage
+from tideloom.llm import queries, warc, warc_format
+from tideloom.llm.warc_format import Gap, Record, format_record
 
 PAGES = "page_id long, url string, html string"
 
@@ -20,6 +22,10 @@ def record(number, block=None):
     return format_record(headers, block or prose(30, number).encode())
 
 
+def salvage(content, max_record_bytes):
+    return warc_format.salvage(BytesIO(content), max_record_bytes)
+
+
 def assert_every_byte_is_accounted_for(items, size):
     assert [0, *(item.end for item in items)] == [*(item.start for item in items), size]
 
@@ -34,7 +40,18 @@ def test_damage_costs_only_the_record_that_it_touches(compress, victim, where, l
     items = list(salvage(b"".join(parts), 1 << 20))
     assert_every_byte_is_accounted_for(items, sum(map(len, parts)))
     blocks = [prose(30, number).encode() for number in range(5)]
-    assert [item.block for item in items if isinstance(item, Record)] in (blocks, blocks[:victim] + blocks[victim + 1 :])
+    recovered = [item.block for item in items if isinstance(item, Record)]
+    assert recovered in (blocks, blocks[:victim] + blocks[victim + 1 :])
+
+
+def test_the_size_of_the_window_changes_nothing():
+    random = Random(0)
+    records = [random.choice([gzip.compress, bytes])(record(n, random.randbytes(40 * n + 1))) for n in range(200)]
+    content = b"".join(part + random.randbytes(random.choice([0, random.randrange(3000)])) for part in records)
+    items = list(salvage(content, 1 << 20))
+    assert sum(isinstance(item, Record) for item in items) == 200
+    with patch.object(warc_format, "_HEAD_BYTES", 200):
+        assert list(salvage(content, 1 << 20)) == items
 
 
 def test_a_record_inside_a_payload_is_no_record_and_one_member_may_hold_many():
@@ -48,11 +65,12 @@ def test_a_member_that_inflates_too_far_is_quarantined():
     assert gap == Gap(0, len(bomb), "gzip member too large") and isinstance(after, Record)
 
 
-def test_gaps_are_rows_of_the_result(spark, tmp_path):
+@pytest.mark.parametrize("open_file", [None, warc.open_with_arrow])
+def test_gaps_are_rows_of_the_result(spark, tmp_path, open_file):
     # The second record is corrupted on purpose.
     parts = [record(0), record(1, b"payload").replace(b"payload", b"paylord"), record(2)]
-    (tmp_path / "damaged.warc").write_bytes(b"".join(parts))
-    rows = warc.read_archives(spark, str(tmp_path)).orderBy("start").collect()
+    (tmp_path / "damaged 100%.warc").write_bytes(b"".join(parts))
+    rows = warc.read_archives(spark, str(tmp_path), open_file).orderBy("start").collect()
     assert [row.fault for row in rows] == [None, "wrong block digest", None]
     assert_every_byte_is_accounted_for(rows, sum(map(len, parts)))
 
@@ -62,8 +80,9 @@ def test_written_files_are_plain_archives_with_the_payloads(spark, tmp_path, com
     htmls = ["é\r\n\r\nWARC/1.1\r\n\0", "x" * (17 << 20), "short", "short", "long enough", "long enough"]
     pages = table(spark, PAGES, [(number, "http://example.com/a b\r\nX: y", html) for number, html in enumerate(htmls)])
     warc.write_archives(pages, str(tmp_path / "out"), revisit_from_bytes=6, compress=compress)
-    content = b"".join(part.read_bytes() for part in (tmp_path / "out").glob("part-*"))
-    assert [type(item) for item in salvage(gzip.decompress(content) if compress else content, 0)] == [Record] * 6
+    content = b"".join(part.read_bytes() for part in (tmp_path / "out").glob("*.warc.gz" if compress else "*.warc"))
+    plain = gzip.decompress(content) if compress else content
+    assert [type(item) for item in salvage(plain, len(plain))] == [Record] * 6
     rows = sorted(warc.read_archives(spark, str(tmp_path / "out")).collect(), key=lambda row: row.headers["page-id"])
     assert [row.payload.decode() for row in rows] == [*htmls[:5], ""]
     assert rows[5].headers["warc-refers-to"] == rows[4].headers["warc-record-id"]
@@ -80,4 +99,5 @@ def test_the_query_on_odd_pages(spark, tmp_path):
         payload = (html or "").encode()
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         expected.append((page_id, len(payload), digest, "revisit" if original else "response", original))
-    assert sorted(map(tuple, queries.warc_round_trip(spark, str(tmp_path)).collect()), key=str) == sorted(expected, key=str)
+    found = queries.warc_round_trip(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)

@@ -4,18 +4,21 @@ import base64
 import logging
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideloom.llm import warc_format
 from tideloom.llm.frames import arrow_schema, salt, salted_totals, stage, use_small_batches, whole_text
 from tideloom.session import parallelism
+from tideloom.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
 
@@ -80,8 +83,8 @@ def write_archives(
 ) -> None:
     """Write a record for each row of (``page_id``, ``url``, ``html``) into the new folder ``path``.
 
-    Every part file is a complete archive of about ``archive_bytes`` of payload at most, with a gzip member per
-    record if ``compress``. Spark commits the files, so retried tasks leave nothing behind on any file system.
+    Every file is a complete archive of about ``archive_bytes`` of payload at most: ``.warc.gz`` with a gzip member
+    per record if ``compress``, or else ``.warc``. Spark commits the files, so retried tasks leave nothing behind.
 
     Of the pages with one payload of at least ``revisit_from_bytes``, that with the smallest id is a response and
     the others revisit it. Null html is an empty payload and a null url is ``about:blank``. Rows that repeat the
@@ -110,10 +113,19 @@ def write_archives(
     lines = records.mapInArrow(partial(_format_batches, date=date, compress=compress), "line binary")
     separator = "\0" if compress else warc_format.RECORD_END.decode()
     lines.select(F.col("line").cast("string")).write.text(path, compression="none", lineSep=separator)
+    folder = Folder(spark, path)
+    for (name,) in folder.glob("part-*.txt"):
+        folder.rename(name, name.removesuffix(".txt") + (".warc.gz" if compress else ".warc"))
 
 
-def _archive_rows(file: str, content: bytes, max_member_bytes: int) -> Iterator[dict]:
-    for item in warc_format.salvage(content, max_member_bytes):
+def open_with_arrow(path: str) -> BinaryIO:
+    """Open a local, HDFS, S3, GCS or Azure file through PyArrow, with the credentials of the executor's machine."""
+    file_system, inner_path = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+    return file_system.open_input_stream(inner_path, compression=None)
+
+
+def _archive_rows(file: str, archive: BinaryIO, max_record_bytes: int) -> Iterator[dict]:
+    for item in warc_format.salvage(archive, max_record_bytes):
         row = {"file": file, "start": item.start, "end": item.end}
         if isinstance(item, warc_format.Gap):
             logger.warning("Quarantined bytes %d to %d of %s: %s", item.start, item.end, file, item.fault)
@@ -124,29 +136,39 @@ def _archive_rows(file: str, content: bytes, max_member_bytes: int) -> Iterator[
             yield row | {"headers": item.headers, "http_head": http_head, "payload": payload}
 
 
-def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 1 << 30) -> DataFrame:
+def read_archives(
+    spark: SparkSession,
+    path: str,
+    open_file: Callable[[str], BinaryIO] | None = None,
+    max_record_bytes: int = 1 << 30,
+) -> DataFrame:
     """Every intact record of the archives under ``path``, and every quarantined gap between them.
 
     Each row has its ``file`` and the bytes from ``start`` to ``end`` there. A record has ``headers`` (names in lower
     case), ``http_head`` and ``payload``; a gap has only its ``fault``, and is also logged. Damage never costs more
-    than the records that it touches. A gzip member that inflates beyond ``max_member_bytes`` is a gap.
+    than the records that it touches. A record or gzip member of over ``max_record_bytes`` is a gap.
 
-    A task holds one archive at a time as it lies on disk, and Spark reads no binary file of over 2 GB.
+    By default Spark hands a task one whole archive at a time, which works on any file system but only up to 2 GB.
+    With ``open_file``, such as ``open_with_arrow``, tasks stream archives of any size in a few dozen megabytes.
     """
     use_small_batches(spark)
     schema = arrow_schema(_FIELDS)
 
+    def items(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for row, file in enumerate(batch["path"].to_pylist()):
+                with open_file(file) if open_file else pa.BufferReader(batch["content"][row].as_buffer()) as archive:
+                    yield from _archive_rows(file, archive, max_record_bytes)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for batch in batches:
-            for file, content in zip(batch["path"], batch["content"]):
-                for row in _archive_rows(file.as_py(), content.as_py(), max_member_bytes):
-                    rows.append(row)
-                    held += len(row.get("payload", b"")) + 1024
-                    if held >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, held = [], 0
+        for row in items(batches):
+            rows.append(row)
+            held += len(row.get("payload", b"")) + 1024
+            if held >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInArrow(read, _FIELDS)
+    return files.select(["path"] if open_file else ["path", "content"]).mapInArrow(read, _FIELDS)

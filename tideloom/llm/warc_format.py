@@ -2,10 +2,11 @@
 
 import base64
 import hashlib
+import io
 import re
 import zlib
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 RECORD_END = b"\r\n\r\n"
 
@@ -15,7 +16,7 @@ _NEXT_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE)
 _HEAD = re.compile(_VERSION_LINE + rb"((?:[\w.-]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*\r\n)*)+)\r\n")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _REQUIRED = {"warc-type", "warc-record-id", "warc-date", "content-length"}
-_READ_SIZE = 1 << 13
+_INFLATE_BYTES, _HEAD_BYTES, _LONGEST_START = 1 << 13, 1 << 22, 16
 
 
 class Record(NamedTuple):
@@ -39,6 +40,20 @@ class _Damaged(Exception):
     pass
 
 
+class _Window:
+    """The stretch of a stream that is being examined: ``data`` holds its bytes from the offset ``base`` on."""
+
+    def __init__(self, stream: BinaryIO):
+        self.stream, self.data, self.base, self.ended = stream, b"", 0, False
+
+    def hold(self, start: int, size: int) -> int:
+        """Have ``size`` bytes from ``start`` on in ``data``, or all that are left, and say where they begin there."""
+        while not self.ended and start + size > self.base + len(self.data):
+            more = self.stream.read(max(size, 4 * _HEAD_BYTES))
+            self.data, self.base, self.ended = self.data[start - self.base :] + more, start, not more
+        return start - self.base
+
+
 def sha1_label(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -67,8 +82,9 @@ def _contradicts(label: str | None, data: bytes) -> bool:
     return stated.rstrip("=") not in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper())
 
 
-def _plain_record(data: bytes, start: int) -> Record:
-    head = _HEAD.match(data, start)
+def _plain_record(window: _Window, start: int, max_bytes: int) -> Record:
+    place = window.hold(start, _HEAD_BYTES)
+    head = _HEAD.match(window.data, place, place + _HEAD_BYTES)
     if not head:
         raise _Damaged("no record header")
     lines = _FOLD.sub(" ", head[1].decode(errors="replace")).split("\r\n")[:-1]
@@ -77,25 +93,27 @@ def _plain_record(data: bytes, start: int) -> Record:
     if sorted(name for name, _ in fields if name in _REQUIRED) != sorted(_REQUIRED):
         raise _Damaged("missing or repeated header field")
     headers = dict(fields)
-    if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
+    if not re.fullmatch("[0-9]{1,18}", headers["content-length"]) or int(headers["content-length"]) > max_bytes:
         raise _Damaged("wrong content length")
-    end = head.end() + int(headers["content-length"])
-    if not data.startswith(RECORD_END, end):
+    size = len(head[0]) + int(headers["content-length"])
+    place = window.hold(start, size + len(RECORD_END))
+    if not window.data.startswith(RECORD_END, place + size):
         raise _Damaged("wrong content length")
-    block = data[head.end() : end]
+    block = window.data[place + len(head[0]) : place + size]
     if _contradicts(headers.get("warc-block-digest"), block):
         raise _Damaged("wrong block digest")
     elsewhere = headers["warc-type"] == "revisit" or headers.keys() & {"warc-truncated", "warc-segment-number"}
     if not elsewhere and _contradicts(headers.get("warc-payload-digest"), split_block(headers, block)[1]):
         raise _Damaged("wrong payload digest")
-    return Record(start, end + len(RECORD_END), headers, block)
+    return Record(start, start + size + len(RECORD_END), headers, block)
 
 
-def _inflate(data: bytes, start: int, max_bytes: int) -> tuple[bytes, int]:
+def _inflate(window: _Window, start: int, max_bytes: int) -> tuple[bytearray, int]:
     """The content of the gzip member at ``start``, checked by its CRC, and where the member ends."""
-    inflater, content, place = zlib.decompressobj(wbits=31), bytearray(), start
+    inflater, content, consumed = zlib.decompressobj(wbits=31), bytearray(), 0
     while not inflater.eof:
-        chunk = data[place : place + _READ_SIZE]
+        place = window.hold(start, consumed + _INFLATE_BYTES) + consumed
+        chunk = window.data[place : place + _INFLATE_BYTES]
         if not chunk:
             raise _Damaged("gzip member cut off")
         try:
@@ -104,34 +122,42 @@ def _inflate(data: bytes, start: int, max_bytes: int) -> tuple[bytes, int]:
             raise _Damaged("corrupt gzip member") from None
         if len(content) > max_bytes:
             raise _Damaged("gzip member too large")
-        place += len(chunk)
-    return bytes(content), place - len(inflater.unused_data)
+        consumed += len(chunk)
+    return content, start + consumed - len(inflater.unused_data)
+
+
+def _next_start(window: _Window, start: int) -> int:
+    """The next place worth a check: a gzip magic number, a version line, or else the end of what is held."""
+    place = window.hold(start, _HEAD_BYTES)
+    if candidate := _NEXT_START.search(window.data, place + 1):
+        return window.base + candidate.start()
+    return window.base + len(window.data) - (0 if window.ended else _LONGEST_START)
 
 
-def salvage(data: bytes, max_member_bytes: int, inside_member: bool = False) -> Iterator[Record | Gap]:
-    """The records of an archive, plain or gzipped, and the gaps between them.
+def salvage(stream: BinaryIO, max_record_bytes: int, inside_member: bool = False) -> Iterator[Record | Gap]:
+    """The records of an archive, plain or gzipped, and the gaps between them. Little more than a record is held.
 
     After a failed check the search goes on at the next gzip magic number or version line, and the gap lasts until
     one of those starts something that passes. What lies inside a gzip member has the member's offsets.
     """
-    place, gap = 0, None
-    while place < len(data):
+    window, start, gap = _Window(stream), 0, None
+    while (place := window.hold(start, len(_GZIP_MAGIC))) < len(window.data):
         try:
-            if data.startswith(_GZIP_MAGIC, place) and not inside_member:
-                content, end = _inflate(data, place, max_member_bytes)
-                found = (item._replace(start=place, end=end) for item in salvage(content, max_member_bytes, True))
+            if window.data.startswith(_GZIP_MAGIC, place) and not inside_member:
+                content, end = _inflate(window, start, max_record_bytes)
+                inner = salvage(io.BytesIO(content), max_record_bytes, inside_member=True)
+                found = (item._replace(start=start, end=end) for item in inner)
             else:
-                record = _plain_record(data, place)
+                record = _plain_record(window, start, max_record_bytes)
                 found, end = [record], record.end
         except _Damaged as fault:
-            candidate = _NEXT_START.search(data, place + 1)
-            end = candidate.start() if candidate else len(data)
-            gap = gap._replace(end=end) if gap else Gap(place, end, str(fault))
+            end = _next_start(window, start)
+            gap = gap._replace(end=end) if gap else Gap(start, end, str(fault))
         else:
             if gap:
                 yield gap
             gap = None
             yield from found
-        place = end
+        start = end
     if gap:
         yield gap
