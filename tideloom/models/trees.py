@@ -14,6 +14,7 @@ import numpy as np
 # Rows of all models in a batch together; beyond this the working arrays fall out of the processor's cache.
 _ROWS_PER_BATCH = 56_000
 _MODELS_PER_BATCH = 32
+_CANDIDATES_AT_ONCE = 24_000
 
 _TREE_ARRAYS = {"feature": "bigint", "threshold": "double", "moves_if_above": "boolean", "leaves": "double"}
 ENSEMBLE_SCHEMA = ", ".join([*(f"{name} array<{kind}>" for name, kind in _TREE_ARRAYS.items()), "base double"])
@@ -128,13 +129,15 @@ class _Grower:
     split moves to a new node and is counted afresh, and the larger side is what remains of the parent.
     """
 
-    def __init__(self, bins: np.ndarray, one_row: np.ndarray):
+    def __init__(self, bins: np.ndarray, one_row: np.ndarray, depth: int):
         self.bins, self.one_row = bins, one_row.astype(np.float32)[:, None]
         self.models = np.arange(bins.shape[1])
         self.n_bins = bins.max(axis=(1, 2)).astype(int) + 1
         # Models take turns row by row, so that consecutive additions never wait for the same bin.
         by_row = bins.swapaxes(1, 2) + np.outer(self.n_bins, self.models)[:, None]
         self.root_cells = by_row.reshape(len(bins), -1)
+        # Every tree reuses this memory for its sums; asking the system for it afresh would cost more than filling it.
+        self.room = np.empty(2 ** (depth - 1) * len(self.models) * self.n_bins.sum())
 
     def grow(
         self, weights: np.ndarray, sampled: np.ndarray, offered: np.ndarray, depth: int
@@ -145,10 +148,12 @@ class _Grower:
         feature, cut = offered.repeat(widths), (np.arange(widths.sum()) - starts.repeat(widths)).astype(np.uint8)
         cells = self.bins[offered].reshape(len(offered), -1) + starts.astype(np.uint16)[:, None]
 
-        sums = _cumulative(self._root_histograms(weights, offered), starts, weights.sum(axis=1)[None])
+        nodes = self.room[: 2 ** (depth - 1) * len(weights) * len(cut)].reshape(-1, len(weights), len(cut))
+        _accumulate(self._root_histograms(weights, offered), starts, weights.sum(axis=1)[None], nodes[:1])
         members, place = np.ones((1, *sampled.shape), bool), np.zeros(sampled.shape, np.uint8)
         levels = []
         for level in range(depth):
+            sums, moved_sums = nodes[: 2**level], nodes[2**level : 2 ** (level + 1)]
             splits, moved_total = self._best_splits(sums, feature, cut)
             levels.append(splits)
             is_above = self.bins[splits.feature, self.models] > splits.cut[..., None]
@@ -156,8 +161,8 @@ class _Grower:
             has_moved = movers.any(axis=0)
             if level < depth - 1:
                 rows = np.flatnonzero(has_moved & sampled)
-                moved_sums = _cumulative(_histograms(cells, weights, place, rows, sums.shape), starts, moved_total)
-                sums = np.concatenate([sums - moved_sums, moved_sums])
+                _accumulate(_histograms(cells, weights, place, rows, sums.shape), starts, moved_total, moved_sums)
+                sums -= moved_sums
                 members = np.concatenate([members ^ movers, movers])
             place += has_moved.view(np.uint8) * np.uint8(2**level)
         leaf_sums = np.concatenate([sums[..., -1] - moved_total, moved_total])
@@ -170,20 +175,28 @@ class _Grower:
 
     def _best_splits(self, sums: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> tuple[_Splits, np.ndarray]:
         """Each node's best split (Chen and Guestrin 2016, with a unit penalty) and its smaller side's sum."""
-        whole = np.floor(sums)
-        total, count = whole.astype(np.float32), (sums - whole).astype(np.float32)
-        count_above = count[..., -1:] - count
-        score = np.square(total) / (count + self.one_row)
-        score += np.square(total[..., -1:] - total) / (count_above + self.one_row)
-
-        first = len(cut) * np.arange(score[..., 0].size).reshape(score.shape[:2])
-        best = score.argmax(axis=2)
-        gain = score.take(first + best) - score[..., -1]
+        by_node, one_row = sums.reshape(-1, len(cut)), np.tile(self.one_row, (len(sums), 1))
+        step = max(1, _CANDIDATES_AT_ONCE // len(cut))
+        found = [_best_cuts(by_node[at : at + step], one_row[at : at + step]) for at in range(0, len(by_node), step)]
+        best, gain = (np.concatenate(parts).reshape(sums.shape[:2]) for parts in zip(*found))
         best[gain <= 0] = len(cut) - 1
-        chosen = first + best
-        moves_if_above, below = count_above.take(chosen) <= count.take(chosen), sums.take(chosen)
-        splits = _Splits(feature[best], cut[best], moves_if_above, gain)
-        return splits, np.where(moves_if_above, sums[..., -1] - below, below)
+        below = by_node[np.arange(len(by_node)), best.ravel()].reshape(best.shape)
+        above = sums[..., -1] - below
+        moves_if_above = above % 1 <= below % 1
+        return _Splits(feature[best], cut[best], moves_if_above, gain), np.where(moves_if_above, above, below)
+
+
+def _best_cuts(sums: np.ndarray, one_row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The best candidate of each node and its gain. This is the hot loop, so it works in place on a few nodes."""
+    parts = np.floor(sums)
+    total = parts.astype(np.float32)
+    count = np.subtract(sums, parts, out=parts).astype(np.float32)
+    total_above, count_above = total[:, -1:] - total, (count[:, -1:] + one_row) - count
+    count += one_row
+    score = np.divide(np.square(total, out=total), count, out=total)
+    score += np.divide(np.square(total_above, out=total_above), count_above, out=total_above)
+    best = score.argmax(axis=1)
+    return best, score[np.arange(len(best)), best] - score[:, -1]
 
 
 def _histograms(
@@ -197,10 +210,10 @@ def _histograms(
     return sums.astype(float, copy=False).reshape(shape)
 
 
-def _cumulative(histograms: np.ndarray, starts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Running sums that restart at each feature, all of whose bins add up to the node's total."""
+def _accumulate(histograms: np.ndarray, starts: np.ndarray, totals: np.ndarray, sums: np.ndarray) -> None:
+    """Write running sums that restart at each feature, all of whose bins add up to the node's total."""
     histograms[..., starts[1:]] -= totals[..., None]
-    return histograms.cumsum(axis=2, out=histograms)
+    histograms.cumsum(axis=2, out=sums)
 
 
 def _mean_and_std(labels: np.ndarray) -> tuple[float, float]:
@@ -228,7 +241,7 @@ def _fit_batch(problems: Sequence[Problem], settings: TreeSettings) -> Iterator[
     row_draws = (row_random.random((sizes.max(), settings.trees), np.float32) < settings.row_share).T.copy()
     exists = np.arange(sizes.max()) < sizes[:, None]
     first_leaf = 2**settings.depth * np.arange(len(problems))[:, None]
-    grower, trees = _Grower(bins, one_row), []
+    grower, trees = _Grower(bins, one_row, settings.depth), []
     for drawn in row_draws:
         sampled, offered = exists & drawn, np.flatnonzero(feature_random.permutation(n_features) < n_offered)
         splits, leaf_sums, place = grower.grow(residuals * sampled, sampled, offered, settings.depth)
