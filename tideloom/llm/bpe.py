@@ -194,3 +194,14 @@ def decode(rows: DataFrame, codec: BytePairCodec, ids: str = "token_ids") -> Dat
     """
     shared = per_worker(rows.sparkSession, codec)
     return with_fields(rows, "decoded string", lambda lists: {"decoded": shared().decode(lists)}, named(ids))
+
+
+def round_trip(docs: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode`` in one Python step, so that the ids travel once and a task needs one worker."""
+    shared = per_worker(docs.sparkSession, codec)
+
+    def there_and_back(texts: pa.Array) -> dict:
+        ids = shared().encode(texts.to_pylist())
+        return {"token_ids": ids, "decoded": shared().decode(ids)}
+
+    return with_fields(docs, "token_ids array<int>, decoded string", there_and_back, whole_text(text))

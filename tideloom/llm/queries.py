@@ -42,9 +42,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    codec = bpe.BytePairCodec.load()
-    encoded = bpe.encode(read_input(spark, data_dir, "documents"), codec).select("doc_id", "token_ids")
-    return bpe.decode(encoded, codec).select(
+    return bpe.round_trip(read_input(spark, data_dir, "documents"), bpe.BytePairCodec.load()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
