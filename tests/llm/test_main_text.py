@@ -50,7 +50,7 @@ def test_held_out_layouts(model):
 def test_references_white_space_and_unshown_elements(model):
     page = (
         "<title>Tab</title><article><h1>A &amp; B</h1><p> un<b>bro</b>ken\n\t&lt;p&gt; &#233;<br>next<!-- no -->"
-        f"<script>var t='</p>'</script><style>p{{}}</style><span hidden>no</span><p>{ONE}</article>"
+        f"<script>var t='</p>'</script><style>p{{}}</style><span hidden>no</span><p hidden>no<p>{ONE}</article>"
     )
     assert main_text.main_texts([page], model) == [f"A & B unbroken <p> é next {ONE}"]
 

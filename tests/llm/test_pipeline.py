@@ -57,7 +57,8 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
 
 
 def test_the_example_in_the_readme_runs(spark):
-    (example,) = re.findall(r"```python\n(.*?)```", Path(queries.__file__).with_name("README.md").read_text(), re.DOTALL)
+    readme = Path(queries.__file__).with_name("README.md").read_text()
+    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
     texts = [prose(40, 0), prose(40, 0), prose(40, 1), f"{prose(40, 2)}. All rights reserved."]
     rows = [(number, None, f"<article><p>{text}</article>") for number, text in enumerate(texts)]
     names = {"pages": table(spark, TABLES["pages"], rows)}

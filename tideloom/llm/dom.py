@@ -126,7 +126,8 @@ class Forest(HTMLParser):
         if tag in ("html", "head", "body"):
             return
         block = tag not in _INLINE and tag not in _UNSHOWN
-        if block and tag not in _VOID and not self._open[-1][2]:
+        innermost, _, hidden = self._open[-1]
+        if block and tag not in _VOID and (not hidden or innermost == "p" or innermost in _ENDS):
             if self._opened["p"] and tag not in ("button", "label"):
                 self.handle_endtag("p")
             while self._open[-1][0] in _ENDS.get(tag, ()):
@@ -167,8 +168,8 @@ class Forest(HTMLParser):
             self.pieces[self._run].append(data)
             self._rows[self._run][5] += size
             self._rows[self._run][6] += size if self._opened["a"] else 0
-        elif self.pieces:
-            next(reversed(self.pieces.values())).append(data)
+        elif data:
+            self._break_line()
 
     def below(self, values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
         """Combine a value over each node's subtree."""
