@@ -26,9 +26,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideloom.llm.frames import named, stage, unused_name, use_small_batches, whole_text, with_fields
-from tideloom.llm.words import Words, among, covered, distinct, offsets_of, repeated, run_starts, scramble
+from tideloom.llm.words import Words, among, covered, distinct, repeated, run_starts, scramble
 from tideloom.session import parallelism
 
+_BLOCKS_PER_TASK = 32
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _PRINT_FIELDS = "bucket long, block long, prints binary"
 _SPAN_FIELDS = "source string, start long, edges long, words binary"
@@ -98,7 +99,7 @@ def _walks_of_block(texts: pa.Table, shared: pa.Table, width: int, buckets: int)
 
 def _in_blocks(rows: DataFrame, blocks: int, *by: str) -> DataFrame:
     dealt = rows.withColumn("block", F.pmod(F.xxhash64(*by), F.lit(blocks)))
-    return dealt.repartition(parallelism(rows.sparkSession), "block")
+    return dealt.repartition(max(parallelism(rows.sparkSession), blocks // _BLOCKS_PER_TASK), "block")
 
 
 def _block_count(rows: DataFrame, column: str, block_bytes: int) -> int:
