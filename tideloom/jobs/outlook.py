@@ -1,20 +1,19 @@
 """Publishing each balancer's expected load for the next 48 hours."""
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideloom.jobs.incremental import MergedTable
 from tideloom.jobs.presets import REQUESTS, request_backtest
 from tideloom.operators.evaluation import lowest
 from tideloom.operators.series import extend_into_future
 from tideloom.plans.requests import HOURS
-from tideloom.sources.store import KeptTable, by_period
+from tideloom.sources.store import by_period
 from tideloom.sources.tables import table_path, union_tables
 from tideloom.workspace import Workspace, scratch_folder
 
 
-class Outlook(KeptTable):
+class Outlook(MergedTable):
     """The most recently issued forecast per balancer and hour."""
 
     schema = (
@@ -24,10 +23,18 @@ class Outlook(KeptTable):
     entry_schema = f"{schema}, issue bigint"
     key, period = "balancer_id", by_period("ts", "day")
 
-    def combine(self, entries: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*entries.drop("issue").columns), "issue")
+    def fold(self, entries: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*entries.columns), "issue")
         return entries.groupBy(*HOURS.row_key).agg(newest.alias("forecast")).select("forecast.*")
 
+    def combine(self, entries: DataFrame) -> DataFrame:
+        return self.fold(entries).drop("issue")
+
+    def issue(self, forecasts: DataFrame) -> None:
+        batch = self.new_batch()
+        touched = self.apply(forecasts.withColumn("issue", F.lit(batch)), str(batch))
+        self.journal.fold_crowded(touched, batch, self.fold)
+
 
 def _choose_models(series: DataFrame) -> DataFrame:
     """Each balancer's model with the lowest backtest MAPE; the baseline where there is too little history."""
@@ -54,9 +61,8 @@ def publish_outlook(
         for name, model in REQUESTS.models.items()
     ]
     forecasts = union_tables(refits).join(choices, "balancer_id")
-    issue = time.time_ns()
     table = Outlook(spark, f"{output}/outlook")
-    table.apply(forecasts.withColumns({"yhat": F.coalesce("yhat", "last_y"), "issue": F.lit(issue)}), str(issue))
+    table.issue(forecasts.withColumn("yhat", F.coalesce("yhat", "last_y")))
     return table.read()
 
 

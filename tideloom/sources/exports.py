@@ -74,7 +74,7 @@ REQUEST_EXPORT = ExportLayout(
     parse_time=parse_year_first,
     measures={"requests": "value"},
     rejects_junk=True,
-    device=_number_after("balancer|lb"),
+    device=_number_after("balancer|lb|requests"),
 )
 
 METER_EXPORT = ExportLayout(

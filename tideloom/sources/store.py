@@ -119,6 +119,8 @@ class KeptTable(ABC):
     def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
         self.folder = Workspace.claim(spark, path)
         if not self.folder.read_note(_SHARDS):
+            if self.folder.glob("journal"):
+                raise ValueError(f"the table in {path} does not say how it is sharded; build it anew elsewhere")
             self.folder.write_note(_SHARDS, str(shards or max(4, spark.sparkContext.defaultParallelism // 8)))
         fixed = int(self.folder.read_note(_SHARDS))
         if shards not in (None, fixed):
