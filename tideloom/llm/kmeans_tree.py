@@ -25,7 +25,7 @@ def _clusters(points: np.ndarray, count: int, random: np.random.Generator) -> li
 
 @dataclass(frozen=True)
 class KMeansTree:
-    """Each node's centre, the spread of its points along one direction, and its children. Node 0 is the root."""
+    """Each node's centre and children, and an inner node's spread along one direction. Node 0 is the root."""
 
     centres: np.ndarray
     spreads: np.ndarray
@@ -39,12 +39,12 @@ class KMeansTree:
         while waiting:
             points = waiting.popleft()
             centres.append(points.mean(axis=0))
-            spreads.append(np.sqrt(points.var(axis=0).mean()))
             count = min(branching, len(points) // leaf_points)
             clusters = _clusters(points, count, random) if count > 1 else []
             first = len(centres) + len(waiting)
             waiting.extend(clusters if len(clusters) > 1 else [])
             children.append(range(first, len(centres) + len(waiting)))
+            spreads.append(np.sqrt(points.var(axis=0).mean()) if children[-1] else 0.0)
         return cls(np.array(centres), np.array(spreads), children)
 
     def leaves_of(self, points: np.ndarray) -> np.ndarray:
@@ -62,14 +62,14 @@ class KMeansTree:
         """All leaves, most promising first, from one priority queue of the branches not yet taken.
 
         A leaf promises the inner product with its centre. An inner node promises one spread more, about what the
-        best leaf below it will, so that the two kinds can be compared.
+        best leaf below it will, so that the two kinds can be compared. One product with all centres costs less than
+        a small one at every node.
         """
-        queue, norm = [(0.0, 0)], np.linalg.norm(query)
+        priorities = (-(self.centres @ query) - np.linalg.norm(query) * self.spreads).tolist()
+        queue = [(0.0, 0)]
         while queue:
             _, node = heappop(queue)
-            if not (below := self.children[node]):
+            for child in self.children[node]:
+                heappush(queue, (priorities[child], child))
+            if not self.children[node]:
                 yield node
-                continue
-            products = (self.centres[below.start : below.stop] @ query).tolist()
-            for child, product in zip(below, products):
-                heappush(queue, (-product - (norm * self.spreads[child] if self.children[child] else 0), child))

@@ -6,6 +6,7 @@ bounded size, a crowded one in many. A query is sent only to the shards of the l
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -142,16 +143,17 @@ def calibrate(index: VectorIndex, queries: DataFrame, k: int, recall: float, sam
 
 def _probes(index: VectorIndex, queries: DataFrame, visits: int) -> DataFrame:
     """One row for each query and shard, with the leaves that the query visits there."""
-    shared, shard_rows = per_worker(queries.sparkSession, (index.tree, index.bounds.tolist())), index.shard_rows
+    firsts, lasts = index.bounds[:-1] // index.shard_rows, (index.bounds[1:] - 1) // index.shard_rows
+    shared = per_worker(queries.sparkSession, (index.tree, list(map(range, firsts, lasts + 1))))
     schema = arrow_schema(_PROBE_FIELDS)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, bounds = shared()
+        tree, shards_of = shared()
         for query in (query for batch in batches for query in batch.to_pylist()):
-            shards: dict[int, list[int]] = {}
+            shards = defaultdict(list)
             for leaf in islice(tree.best_bins(np.array(query["vector"])), visits):
-                for shard in range(bounds[leaf] // shard_rows, (bounds[leaf + 1] - 1) // shard_rows + 1):
-                    shards.setdefault(shard, []).append(leaf)
+                for shard in shards_of[leaf]:
+                    shards[shard].append(leaf)
             probes = [query | {"shard": shard, "leaves": leaves} for shard, leaves in shards.items()]
             yield pa.RecordBatch.from_pylist(probes, schema)
 
