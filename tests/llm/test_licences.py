@@ -11,6 +11,13 @@ GRANT = "Redistribution and use in source and binary forms, with or without\n *
 SOURCE = " * 1. Redistributions of source code must retain the above copyright notice.\n"
 BINARY = " * 2. Redistributions in binary form must reproduce the above copyright notice.\n"
 NAMES = " * 3. No name may be used to endorse or promote products derived from\n * this software.\n"
+GPL_3_TEXT = (
+    "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n"
+    + "This License explicitly affirms your unlimited permission to run the unmodified Program. " * 120
+    + "You have permission to link or combine any covered work with a work licensed under version 3 of the GNU Affero "
+    "General Public License.\n\nEND OF TERMS AND CONDITIONS\n\n"
+)
+ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
 NOTICES = {
     HOLDER + GRANT + SOURCE + BINARY + NAMES: ["BSD-3-Clause"],
     HOLDER + GRANT + SOURCE + BINARY: ["BSD-2-Clause"],
@@ -27,6 +34,19 @@ NOTICES = {
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
     "LICENSED UNDER A CREATIVE COMMONS ATTRIBUTION-NONCOMMERCIAL-SHAREALIKE 4.0 LICENSE": ["CC-BY-NC-SA-4.0"],
     "Text is available under CC BY-SA.": ["CC-BY-SA"],
+    GPL_3_TEXT: ["GPL-3.0"],
+    GPL_3_TEXT * 40 + "The server is released under the AGPL.": ["AGPL-3.0", "GPL-3.0"],
+    "Apache License\nVersion 2.0, January 2004\n\n" + GPL_3_TEXT: ["Apache-2.0", "GPL-3.0"],
+    "SPDX-License-Identifier: GPL-2.0 OR MIT": ["GPL-2.0", "MIT"],
+    "The contents of this file are subject to the Mozilla Public License Version 1.1. You may obtain a copy of the "
+    "License.\n\n" + HOLDER: ["MPL-1.1"],
+    f"PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2\n\n{HOLDER}By copying, installing or otherwise using Python, "
+    "Licensee agrees to be bound by this License Agreement.": ["PSF-2.0"],
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+    "Documentation License, Version 1.3.": ["GFDL"],
+    ISC_GRANT + 'hereby granted.\n\nTHE SOFTWARE IS PROVIDED "AS IS".': ["0BSD"],
+    ISC_GRANT + "hereby granted, provided that the above copyright notice and this permission notice appear in all "
+    'copies.\n\nTHE SOFTWARE IS PROVIDED "AS IS".': ["ISC"],
     "This is not licensed under the MIT License.": [],
     "We discussed the Apache License, Version 2.0 and my driving licence.": [],
     "Er kam mit dem Zug.": [],

@@ -30,8 +30,9 @@ class Catalogue:
 
 
 _GRANT = (
-    "(?<!not )(?<!not be )(?<!never )(?<!n t )(?<!no longer )"
-    "(?:(?:licensed|released|distributed|published|available|provided|offered|shared|modify it|modified) under"
+    "(?<!not )(?<!not be )(?<!never )(?<!n t )(?<!no longer )(?<!other software that is )"
+    "(?:(?:licensed|released|distributed|published|available|provided|offered|shared|modified"
+    "|modify (?:it|this [a-z]+)) under"
     "|(?:governed|covered) by|subject to|spdx license identifier|^license)(?: [a-z0-9.]+){0,12}?"
 )
 _CC = "(?:cc by|creative commons (?:by|attribution))"
@@ -45,16 +46,27 @@ _NAMED = {
     "AGPL-3.0": ("copyleft", "(?:agpl|affero general public license)"),
     "LGPL-3.0": ("copyleft", f"{_LGPL} 3"),
     "LGPL-2.1": ("copyleft", rf"{_LGPL} 2\.1"),
+    "LGPL-2.0": ("copyleft", rf"{_LGPL} 2(?!\.1)"),
     "GPL-3.0": ("copyleft", f"{_GPL} 3"),
     "GPL-2.0": ("copyleft", f"{_GPL} 2"),
+    "GPL-1.0": ("copyleft", f"{_GPL} 1"),
     "MPL-2.0": ("copyleft", "(?:mpl|mozilla public license) 2"),
+    "MPL-1.1": ("copyleft", r"(?:mpl|mozilla public license) 1\.1"),
     "EPL-2.0": ("copyleft", "(?:epl|eclipse public license) 2"),
+    "EPL-1.0": ("copyleft", "(?:epl|eclipse public license) 1"),
+    "CDDL": ("copyleft", "(?:cddl|common development and distribution license)"),
+    "EUPL": ("copyleft", "(?:eupl|european union public license)"),
+    "ODbL-1.0": ("copyleft", "(?:odbl|open database license)"),
+    "OFL": ("copyleft", "(?:ofl|open font license)"),
     "GFDL": ("copyleft", "(?:gfdl|free documentation license)"),
     "Apache-2.0": ("permissive", "apache(?: software)?(?: license)? 2"),
     "MIT": ("permissive", "(?:mit(?= license| or | and |$)|expat license)"),
     "BSD-3-Clause": ("permissive", "(?:bsd 3 clause|(?:3 clause|new|modified|revised) bsd)"),
     "BSD-2-Clause": ("permissive", "(?:bsd 2 clause|(?:2 clause|simplified) bsd)"),
+    "0BSD": ("permissive", "(?:0bsd|zero clause bsd)"),
     "ISC": ("permissive", "isc"),
+    "PSF-2.0": ("permissive", "(?:psf|python software foundation license)"),
+    "Artistic": ("permissive", "artistic (?:license|[12])"),
     "BSL-1.0": ("permissive", r"(?:boost software license|bsl 1\.0)"),
     "Zlib": ("permissive", "zlib"),
     "CC0-1.0": ("public_domain", "(?:cc0|creative commons zero)"),
@@ -81,6 +93,9 @@ _WORDING = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_condition": "this permission notice (?:including the next paragraph )?shall be included in all copies",
     "isc_grant": "to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc_condition": "provided that the above copyright notice and this permission notice appear in all copies",
+    "hpnd_grant": "distribute this software and its documentation for any purpose and without fee is hereby granted",
+    "boost_grant": "permission is hereby granted free of charge to any person or organization obtaining a copy",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain",
     "bsd_binary": "redistributions in binary form must reproduce",
@@ -93,33 +108,65 @@ _WORDING = {
     "apache_title": r"apache license 2\.0 january 2004",
     "agpl_3_title": "gnu affero general public license 3 19 november 2007",
     "lgpl_3_title": "gnu lesser general public license 3 29 june 2007",
+    "lgpl_2_1_title": r"gnu lesser general public license 2\.1 february 1999",
+    "lgpl_2_title": "gnu library general public license 2 june 1991",
     "gpl_3_title": "gnu general public license 3 29 june 2007",
     "gpl_2_title": "gnu general public license 2 june 1991",
+    "gpl_1_title": "gnu general public license 1 february 1989",
+    "end_of_terms": "end of terms and conditions",
+    "gfdl_title": r"gnu free documentation license 1\.\d (?:\d )?(?:march|november) 200\d",
+    "gfdl_addendum": "how to use this license for your documents",
+    "artistic_title": r"^the artistic license(?: [12]\.0)?$",
+    "psf_title": "^python software foundation license 2$",
+    "psf_acceptance": "otherwise using python licensee agrees to be bound",
     "as_is": "(?:software is provided|distributed on an)(?: [a-z]+){0,8} as is",
     "no_warranty": "without any warranty",
 }
 
+# Any sentence that no rule has used up and that does not open another licence text.
+_CLAUSE = r"(?:<(?!=|\w+_title>)[^>]+>)"
+
+
+def _full_text(title: str, closing: str = "end_of_terms") -> str:
+    """A title and, if its closing follows, the clauses between them, which name other licences without granting them.
+
+    The longest of these texts has under 300 sentences, so a closing beyond that belongs to something else.
+    """
+    return f"<{title}>(?:{_CLAUSE}{{0,300}}?<{closing}>)?"
+
+
 DEFAULT_CATALOGUE = Catalogue(
     cues="(?<![a-z])(?:licen[sc]e|copyright|reserved|permi|redistribut|warrant|domain|software|under|governed"
-    "|covered|subject|distributed)",
+    "|covered|subject|distributed|end of terms)",
     sentences=_WORDING
     | {f"grants_{name}": f"{_GRANT} {written}" for name, (_, written) in _NAMED.items()}
-    | {"some_gpl": f"{_GRANT} {_GPL}", "some_lgpl": f"{_GRANT} {_LGPL}"},
+    | {"some_gpl": f"{_GRANT} (?>{_GPL})(?! [123]\\b)", "some_lgpl": f"{_GRANT} (?>{_LGPL})(?! [23]\\b)"},
     rules=(
+        Rule("Apache-2.0", "permissive", _full_text("apache_title")),
+        Rule("AGPL-3.0", "copyleft", _full_text("agpl_3_title")),
+        Rule("LGPL-3.0", "copyleft", "<lgpl_3_title>"),
+        Rule("LGPL-2.1", "copyleft", _full_text("lgpl_2_1_title")),
+        Rule("LGPL-2.0", "copyleft", _full_text("lgpl_2_title")),
+        Rule("GPL-3.0", "copyleft", _full_text("gpl_3_title")),
+        Rule("GPL-2.0", "copyleft", _full_text("gpl_2_title")),
+        Rule("GPL-1.0", "copyleft", _full_text("gpl_1_title")),
+        Rule("GFDL", "copyleft", _full_text("gfdl_title", "gfdl_addendum")),
+        Rule("Python-2.0", "permissive", f"<psf_title>{_CLAUSE}{{0,100}}?<hpnd_grant>"),
+        Rule("PSF-2.0", "permissive", _full_text("psf_title", "psf_acceptance")),
+        Rule("Artistic", "permissive", "<artistic_title>"),
+        Rule("MPL-1.1", "copyleft", "<grants_MPL-1.1>(?:<unknown>|<as_is>|<copyright>){0,10}<rights_reserved>"),
         Rule("BSD-4-Clause", "permissive", "<bsd_grant><bsd_source><bsd_binary><bsd_advertising><bsd_endorsement>"),
         Rule("BSD-3-Clause", "permissive", "<bsd_grant><bsd_source><bsd_binary><bsd_endorsement>"),
         Rule("BSD-2-Clause", "permissive", "<bsd_grant><bsd_source><bsd_binary>"),
         Rule("MIT", "permissive", "<mit_grant><mit_condition>"),
         Rule("MIT-0", "permissive", "<mit_grant><as_is>"),
+        Rule("ISC", "permissive", "<isc_grant><isc_condition>"),
+        Rule("0BSD", "permissive", "<isc_grant><as_is>"),
         Rule("ISC", "permissive", "<isc_grant>"),
+        Rule("HPND", "permissive", "<hpnd_grant>"),
+        Rule("BSL-1.0", "permissive", "<boost_grant>"),
         Rule("Zlib", "permissive", "<zlib_grant><zlib_origin>"),
         Rule("Unlicense", "public_domain", "<unlicense_grant><dedication>"),
-        Rule("Apache-2.0", "permissive", "<apache_title>"),
-        Rule("AGPL-3.0", "copyleft", "<agpl_3_title>"),
-        Rule("LGPL-3.0", "copyleft", "<lgpl_3_title>|<grants_LGPL-3.0><some_lgpl>"),
-        Rule("LGPL-2.1", "copyleft", "<grants_LGPL-2.1><some_lgpl>"),
-        Rule("GPL-3.0", "copyleft", "<gpl_3_title>|<grants_GPL-3.0><some_gpl>"),
-        Rule("GPL-2.0", "copyleft", "<gpl_2_title>|<grants_GPL-2.0><some_gpl>"),
         *(Rule(name, category, f"<grants_{name}>") for name, (category, _) in _NAMED.items()),
         Rule("LGPL", "copyleft", "<some_lgpl>"),
         Rule("GPL", "copyleft", "<some_gpl>"),
