@@ -59,6 +59,25 @@ def test_a_record_inside_a_payload_is_no_record_and_one_member_may_hold_many():
     assert [item.headers["warc-record-id"] for item in items] == ["<urn:x:0>", "<urn:x:2>"]
 
 
+@pytest.mark.parametrize("level", [0, 9])
+@pytest.mark.parametrize("followed", [False, True])
+def test_an_archive_gzipped_as_a_whole_keeps_the_records_before_a_cut(level, followed):
+    # The archive is cut in half on purpose.
+    whole = gzip.compress(b"".join(record(number) for number in range(2000)), level)
+    content = whole[: len(whole) // 2] + gzip.compress(record(2000)) * followed
+    items = list(salvage(content, 1 << 20))
+    assert_every_byte_is_accounted_for(items, len(content))
+    blocks = [item.block for item in items if isinstance(item, Record)]
+    numbers = [*range(len(blocks) - followed), *[2000] * followed]
+    assert len(blocks) > 900 and blocks == [prose(30, number).encode() for number in numbers]
+
+
+def test_a_damaged_member_gives_no_record_without_a_digest():
+    # The member loses its checksum on purpose.
+    member = gzip.compress(record(0).replace(b"WARC-Block-Digest", b"Some-Other-Field"))[:-8]
+    assert list(salvage(member, 1 << 20)) == [Gap(0, len(member), "gzip member cut off")]
+
+
 def test_a_member_that_inflates_too_far_is_quarantined():
     bomb = gzip.compress(bytes(100_000))
     gap, after = salvage(bomb + gzip.compress(record(1)), 10_000)

@@ -145,8 +145,9 @@ def read_archives(
     """Every intact record of the archives under ``path``, and every quarantined gap between them.
 
     Each row has its ``file`` and the bytes from ``start`` to ``end`` there. A record has ``headers`` (names in lower
-    case), ``http_head`` and ``payload``; a gap has only its ``fault``, and is also logged. Damage never costs more
-    than the records that it touches. A record or gzip member of over ``max_record_bytes`` is a gap.
+    case), ``http_head`` and ``payload``; a gap has only its ``fault``, and is also logged. Damage costs the records
+    that it touches and, in a gzip member of many records, those from about there to the member's end. A record or
+    gzip member of over ``max_record_bytes`` is a gap.
 
     By default Spark hands a task one whole archive at a time, which works on any file system but only up to 2 GB.
     With ``open_file``, such as ``open_with_arrow``, tasks stream archives of any size in a few dozen megabytes.

@@ -16,6 +16,7 @@ _NEXT_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE)
 _HEAD = re.compile(_VERSION_LINE + rb"((?:[\w.-]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*\r\n)*)+)\r\n")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _REQUIRED = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+_DIGESTS = ("MD5", "SHA1", "SHA256", "SHA512")
 _INFLATE_BYTES, _HEAD_BYTES, _LONGEST_START = 1 << 13, 1 << 22, 16
 
 
@@ -37,7 +38,11 @@ class Gap(NamedTuple):
 
 
 class _Damaged(Exception):
-    pass
+    """A failed check. ``inflated`` is what a gzip member had given until then."""
+
+    def __init__(self, fault: str, inflated: bytes | bytearray = b""):
+        super().__init__(fault)
+        self.inflated = inflated
 
 
 class _Window:
@@ -76,7 +81,7 @@ def split_block(headers: dict[str, str], block: bytes) -> tuple[bytes | None, by
 def _contradicts(label: str | None, data: bytes) -> bool:
     """Whether a digest in base 32 or 16 is not that of the data. Absent digests and unknown algorithms pass."""
     algorithm, _, stated = (label or "").upper().partition(":")
-    if algorithm not in ("MD5", "SHA1", "SHA256", "SHA512"):
+    if algorithm not in _DIGESTS:
         return False
     digest = hashlib.new(algorithm.lower(), data).digest()
     return stated.rstrip("=") not in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper())
@@ -115,13 +120,13 @@ def _inflate(window: _Window, start: int, max_bytes: int) -> tuple[bytearray, in
         place = window.hold(start, consumed + _INFLATE_BYTES) + consumed
         chunk = window.data[place : place + _INFLATE_BYTES]
         if not chunk:
-            raise _Damaged("gzip member cut off")
+            raise _Damaged("gzip member cut off", content)
         try:
             content += inflater.decompress(chunk)
         except zlib.error:
-            raise _Damaged("corrupt gzip member") from None
+            raise _Damaged("corrupt gzip member", content) from None
         if len(content) > max_bytes:
-            raise _Damaged("gzip member too large")
+            raise _Damaged("gzip member too large", content)
         consumed += len(chunk)
     return content, start + consumed - len(inflater.unused_data)
 
@@ -134,13 +139,23 @@ def _next_start(window: _Window, start: int) -> int:
     return window.base + len(window.data) - (0 if window.ended else _LONGEST_START)
 
 
+def _vouched_for(inflated: bytes | bytearray, max_record_bytes: int) -> Iterator[Record]:
+    """The records from a damaged gzip member that have a block digest to stand in for the member's CRC."""
+    for item in salvage(io.BytesIO(inflated), max_record_bytes, inside_member=True):
+        if isinstance(item, Record) and item.headers.get("warc-block-digest", "").upper().partition(":")[0] in _DIGESTS:
+            yield item
+
+
 def salvage(stream: BinaryIO, max_record_bytes: int, inside_member: bool = False) -> Iterator[Record | Gap]:
     """The records of an archive, plain or gzipped, and the gaps between them. Little more than a record is held.
 
     After a failed check the search goes on at the next gzip magic number or version line, and the gap lasts until
     one of those starts something that passes. What lies inside a gzip member has the member's offsets.
+
+    A damaged member is a gap as a whole. The records that it gave before it failed are still recovered if their
+    block digests hold; they come before the gap, with its start as both their offsets.
     """
-    window, start, gap = _Window(stream), 0, None
+    window, start, gap, recovered = _Window(stream), 0, None, set()
     while (place := window.hold(start, len(_GZIP_MAGIC))) < len(window.data):
         try:
             if window.data.startswith(_GZIP_MAGIC, place) and not inside_member:
@@ -149,14 +164,21 @@ def salvage(stream: BinaryIO, max_record_bytes: int, inside_member: bool = False
                 found = (item._replace(start=start, end=end) for item in inner)
             else:
                 record = _plain_record(window, start, max_record_bytes)
+                # Incompressible records lie in a gzip member as they are, so the search meets them again.
+                if gap and record.headers["warc-record-id"] in recovered:
+                    start, gap = record.end, gap._replace(end=record.end)
+                    continue
                 found, end = [record], record.end
         except _Damaged as fault:
             end = _next_start(window, start)
             gap = gap._replace(end=end) if gap else Gap(start, end, str(fault))
+            for record in _vouched_for(fault.inflated, max_record_bytes):
+                recovered.add(record.headers["warc-record-id"])
+                yield record._replace(start=gap.start, end=gap.start)
         else:
             if gap:
                 yield gap
-            gap = None
+            gap, recovered = None, set()
             yield from found
         start = end
     if gap:
