@@ -45,6 +45,8 @@ def test_held_out_layouts(model):
     forest = Forest(made_up_pages(300, seed=1))
     kept = main_text.decode(forest, model.margins(forest.features()))
     assert np.average(kept == forest.labels, weights=forest.characters) > 0.99
+    mistaken = forest.below(forest.characters * (kept != forest.labels))[forest.roots]
+    assert np.mean(mistaken == 0) > 0.97
 
 
 def test_references_white_space_and_unshown_elements(model):

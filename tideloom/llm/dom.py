@@ -185,6 +185,33 @@ class Forest(HTMLParser):
             totals[level] = combine(totals[level], totals[self.parents[level]])
         return totals
 
+    def _prose_features(self, page: np.ndarray, parts: np.ndarray, marks_below: np.ndarray) -> list[np.ndarray]:
+        """Where each node lies relative to its page's prose: the text outside links and outside marked boilerplate.
+
+        A short block or a list of links says little about itself, but belongs to the article if that surrounds it.
+        """
+        parents, size = self.parents, len(self.parents)
+        own = (self.characters - self.linked) * (parts & (_MARGIN_MARKS | _HEADER_MARKS) == 0)
+        prose, before = self.below(own), np.cumsum(own) - own
+        page_share = share(prose, prose[page])
+        columns = [page_share, page_share[parents]]
+        for around in (parents, page):
+            earlier = before - before[around]
+            columns += [share(earlier, prose[page]), share(prose[around] - earlier - prose, prose[page])]
+
+        # An element's body is the prose that stands in it directly or in its children.
+        direct = np.bincount(parents, own, size)
+        body = direct + np.bincount(parents, direct * (self.depths > 0), size)
+        columns.append(share(self._above(body, np.maximum), self.below(body, np.maximum)[page]))
+
+        # The innermost elements with most of the prose, with nearly all of it, and with a headline as well.
+        headed = marks_below & _TAG_BITS["h1"] > 0
+        for holds in (page_share > 0.5, page_share > 0.95, (page_share > 0.5) & headed):
+            depth = self.depths * (holds & (np.bincount(parents, minlength=size) > 1))
+            innermost = self.below(depth, np.maximum)[page]
+            columns += [innermost - self._above(depth, np.maximum), innermost > 0]
+        return columns
+
     def features(self) -> np.ndarray:
         """One row per node: its size and density, its place, its siblings, and the marks on and around it."""
         parents, size = self.parents, len(self.parents)
@@ -219,7 +246,7 @@ class Forest(HTMLParser):
             columns += [content, header, margin, 2 * content - 1 * header - 4 * margin]
         for marks in (marks_below, marks_below[parents], marks_below[parents[parents]], marks_below[page]):
             columns += [marks & _TAG_BITS[tag] > 0 for tag in ("article", "main", "h1", "p")]
-        return np.array(columns, np.float32).T
+        return np.array(columns + self._prose_features(page, parts, marks_below), np.float32).T
 
     def texts(self, kept: np.ndarray) -> list[str]:
         """The flagged runs of each page, with single spaces between words and between blocks."""
