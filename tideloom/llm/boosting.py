@@ -8,6 +8,9 @@ import numpy as np
 
 _BINS, _MIN_LEAF_ROWS, _LEAF_PENALTY = 64, 2, 1.0
 
+# Gains that agree to this many decimals are a tie, which rounding errors must not decide.
+_GAIN_DIGITS = 7
+
 
 class Condition(NamedTuple):
     """A feature is above a threshold, or is not."""
@@ -70,6 +73,43 @@ def _bin_numbers(values: np.ndarray) -> np.ndarray:
     return np.searchsorted(np.unique(np.quantile(np.unique(values), np.arange(1, _BINS) / _BINS)), values)
 
 
+def _grow(
+    columns: np.ndarray, bins: np.ndarray, offered: np.ndarray, slopes: np.ndarray, depth: int, rate: float
+) -> Split | float:
+    """One tree over the ``offered`` features. ``slopes`` holds each row's gradient and curvature of the loss."""
+
+    def running_sums(rows: np.ndarray) -> np.ndarray:
+        """Gradient, curvature and count of the rows up to each bin of each feature."""
+        weights = *slopes.take(rows, axis=1), None
+        own_bins = (bins[feature].take(rows).astype(np.intp) for feature in offered)
+        sums = np.array([[np.bincount(own, weight, _BINS) for weight in weights] for own in own_bins])
+        return sums.swapaxes(0, 1).cumsum(axis=2)
+
+    def leaf(rows: np.ndarray) -> float:
+        gradient, curvature = slopes.take(rows, axis=1).sum(axis=1)
+        return float(rate * gradient / (curvature + _LEAF_PENALTY))
+
+    def split(rows: np.ndarray, left: np.ndarray, levels: int) -> Split | float:
+        whole = left[:, :, -1:]
+        fit, other_fit, whole_fit = (side[0] ** 2 / (side[1] + _LEAF_PENALTY) for side in (left, whole - left, whole))
+        gains = (fit + other_fit - whole_fit) * (np.minimum(left[2], len(rows) - left[2]) >= _MIN_LEAF_ROWS)
+        best, cut = np.unravel_index(gains.round(_GAIN_DIGITS).argmax(), gains.shape)
+        if gains[best, cut] <= 1e-6:
+            return leaf(rows)
+        values, above = columns[offered[best]][rows], bins[offered[best]][rows] > cut
+        halfway, sides = float(values[~above].max() + values[above].min()) / 2, (rows[~above], rows[above])
+        if levels == 1:
+            return Split(int(offered[best]), halfway, *map(leaf, sides))
+        # Only the smaller side is counted; the sums of the other are what is left of the parent's.
+        smaller = min(sides, key=len)
+        counted = running_sums(smaller)
+        children = (split(side, counted if side is smaller else left - counted, levels - 1) for side in sides)
+        return Split(int(offered[best]), halfway, *children)
+
+    everything = np.arange(slopes.shape[1])
+    return split(everything, running_sums(everything), depth) if depth else leaf(everything)
+
+
 def fit_trees(
     features: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float, feature_share: float, seed: int = 0
 ) -> BoostedTrees:
@@ -79,28 +119,10 @@ def fit_trees(
         return BoostedTrees(base, ())
     columns, margins = np.ascontiguousarray(features.T), np.full(len(labels), base)
     bins = np.array([_bin_numbers(values) for values in columns], np.uint8)
-
-    def grow(rows: np.ndarray, offered: np.ndarray, levels: int) -> Split | float:
-        chances = sigmoid(margins[rows])
-        weights = labels[rows] - chances, chances * (1 - chances), None
-        leaf = float(rate * weights[0].sum() / (weights[1].sum() + _LEAF_PENALTY))
-        if not levels:
-            return leaf
-        own_bins = [bins[feature][rows].astype(np.intp) for feature in offered]
-        left = np.array([[np.bincount(own, weight, _BINS) for own in own_bins] for weight in weights]).cumsum(axis=2)
-        whole = left[:, :, -1:]
-        fit, other_fit, whole_fit = (side[0] ** 2 / (side[1] + _LEAF_PENALTY) for side in (left, whole - left, whole))
-        gains = (fit + other_fit - whole_fit) * (np.minimum(left[2], len(rows) - left[2]) >= _MIN_LEAF_ROWS)
-        best, cut = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[best, cut] <= 1e-6:
-            return leaf
-        values, above = columns[offered[best]][rows], own_bins[best] > cut
-        halfway = float(values[~above].max() + values[above].min()) / 2
-        return Split(int(offered[best]), halfway, *(grow(rows[side], offered, levels - 1) for side in (~above, above)))
-
     random, everything, grown = np.random.default_rng(seed), np.arange(len(labels)), []
     for _ in range(trees):
         offered = random.permutation(len(columns))[: max(1, round(feature_share * len(columns)))]
-        grown.append(grow(everything, offered, depth))
+        chances = sigmoid(margins)
+        grown.append(_grow(columns, bins, offered, np.array([labels - chances, chances * (1 - chances)]), depth, rate))
         _add_tree(grown[-1], columns, everything, margins)
     return BoostedTrees(base, tuple(grown))
