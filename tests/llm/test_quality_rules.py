@@ -90,6 +90,14 @@ def test_bands_follow_the_language_and_not_its_most_copied_text(spark, gauge):
     assert [row["doc_id"] for row in by_id(kept)] == [0, 1, 2, 3, 4, 6, 7, 8, None]
 
 
+def test_large_groups_of_copies_are_shared_among_the_tasks(spark, gauge, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    docs = documents(spark, [prose(40, 1), "too short"] * 400).withColumn("tags", F.create_map("doc_id", "doc_id"))
+    tasks = quality_rules.drop_rejected(docs, gauge, language=None).groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in tasks.collect()]
+    assert sum(sizes) == 400 and max(sizes) < 100
+
+
 def test_the_query_agrees_with_the_labels(spark, sample_dir):
     labels = queries.read_input(spark, sample_dir, "labels")
     labelled = queries.fertility_rules(spark, sample_dir).join(labels, "doc_id")

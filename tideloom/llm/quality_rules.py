@@ -125,9 +125,15 @@ def drop_rejected(
     text: str = "text",
     language: str | None = "lang",
 ) -> DataFrame:
-    """The rows that ``judge`` keeps, unchanged. Verdicts find their rows by text and language, so no key is needed."""
+    """The rows that ``judge`` keeps, unchanged. Verdicts find their rows by text and language, so no key is needed.
+
+    The other columns salt that join, which shares a large group of copies among all tasks. ``docs`` is read twice and
+    must give the same rows both times.
+    """
     tongue = (named(language) if language else F.lit(None)).cast("string").alias("language")
-    identity, name = F.struct(F.unhex(F.sha2(whole_text(text), 224)).alias("digest"), tongue), unused_name(docs, "same")
+    digest = F.unhex(F.sha2(whole_text(text), 224)).alias("digest")
+    salt = F.xxhash64(tongue, *(column.cast("string") for column in other_columns(docs, [text]))).alias("salt")
+    identity, name = F.struct(digest, tongue, salt), unused_name(docs, "same")
     measured = measure(docs.select(identity.alias(name), tongue, named(text).alias("text")), gauge, rules)
     rejected = judge(measured.drop("text"), rules, "language").where(~F.col("kept")).select(name).distinct()
     return docs.join(stage(rejected, "rejected").hint("shuffle_hash"), identity == F.col(name), "anti")
