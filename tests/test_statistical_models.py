@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from tests.awkward_tables import HOUR, write_tables
+from tests.comparison import assert_same_rows
 from tests.series_builders import MONDAY, column, hourly_spec, split
 from tideloom.models import holt_winters, least_squares
 from tideloom.models.sarima import TYPICAL_COEFFICIENTS, Sarima, SarimaOrder
-from tideloom.operators.statistical import forecast_holt_winters, forecast_sarima
+from tideloom.operators.statistical import forecast_holt_winters, forecast_sarima, forecast_statistical
 from tideloom.plans import meters, overview, requests, retail
 
 
@@ -154,6 +155,18 @@ def test_product_fits_beat_last_week_on_held_out_sales(spark, sample_dir, query)
     assert (both.y - both.yhat).abs().sum() < (both.y - both.yhat_baseline).abs().sum()
 
 
+def test_one_pass_gives_the_forecasts_of_both_models_each_with_its_own_least_history(spark, capsys):
+    spec, noise = hourly_spec(season=4), np.random.default_rng(0).normal(size=60).tolist()
+    series = split(spark, spec, {"long": noise, "short": noise[:13], "tiny": noise[:6], "holed": [None, *noise]})
+    both = forecast_statistical(series, spec)
+    both.explain()
+    assert capsys.readouterr().out.count("rangepartitioning") == 1
+    for name, forecast in {"sarima": forecast_sarima, "holt_winters": forecast_holt_winters}.items():
+        own = both.where(both.model == name).drop("model")
+        assert_same_rows(own, forecast(series, spec).select(own.columns), tolerance=0)
+    assert set(column(both.where("name = 'short'"), "model")) == {"holt_winters"}
+
+
 def test_the_convergence_report_lists_only_fits_that_need_attention(spark, awkward_dir):
     report = overview.fit_convergence_report(spark, awkward_dir).toPandas().set_index(["feed", "series_id", "model"])
     for series in (("requests", "4"), ("retail", "days56"), ("meters", "5")):

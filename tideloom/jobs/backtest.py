@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 from tideloom.operators.evaluation import align, comparison_table, leaderboard, top_features
 from tideloom.operators.fitting import NON_FINITE, fit_outcomes
 from tideloom.operators.profiles import describe, split_sizes
-from tideloom.operators.statistical import forecast_holt_winters, forecast_sarima
+from tideloom.operators.statistical import (
+    HOLT_WINTERS,
+    SARIMA,
+    forecast_holt_winters,
+    forecast_sarima,
+    forecast_statistical,
+)
 from tideloom.sources.tables import union_tables
 from tideloom.spec import SeriesSpec
 from tideloom.workspace import Workspace
@@ -53,8 +59,7 @@ class Backtest:
 
     @property
     def fitted_models(self) -> dict[str, Forecaster]:
-        """The slowest comes first, so that its tasks start first."""
-        return {"boosted": self.boosted, "sarima": forecast_sarima, "holt_winters": forecast_holt_winters}
+        return {"boosted": self.boosted, SARIMA: forecast_sarima, HOLT_WINTERS: forecast_holt_winters}
 
     @property
     def models(self) -> dict[str, Forecaster]:
@@ -67,9 +72,11 @@ class Backtest:
 
     def forecast(self, series: DataFrame) -> DataFrame:
         """All four forecasts of every long enough series, checked against its test rows."""
+        # The slowest comes first, so that its tasks start first.
         by_model = [
-            model(series, self.spec, min_train=self.min_train).withColumn("model", F.lit(name))
-            for name, model in self.models.items()
+            self.boosted(series, self.spec, min_train=self.min_train).withColumn("model", F.lit("boosted")),
+            forecast_statistical(series, self.spec, self.min_train),
+            self.baseline(series, self.spec, min_train=self.min_train).withColumn("model", F.lit(self.baseline_name)),
         ]
         usable = F.when(~F.col("status").eqNullSafe(NON_FINITE), F.col("yhat")).alias("yhat")
         identity = [*self.spec.keys, "model", "h", self.spec.time]

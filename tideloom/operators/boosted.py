@@ -18,7 +18,7 @@ from tideloom.functions.numbers import floor_at
 from tideloom.models import trees
 from tideloom.models.trees import ENSEMBLE_SCHEMA, BoostedModel, TreeSettings
 from tideloom.operators.features import FeatureSet
-from tideloom.operators.fitting import MEAN_ONLY, OK, Holdout, forecast_series
+from tideloom.operators.fitting import MEAN_ONLY, OK, Fit, Holdout, forecast_series
 from tideloom.spec import SeriesSpec
 
 _FIT_COLUMNS = "n_fit bigint, label_std double, fit_rmse double, importances map<string, double>"
@@ -85,7 +85,7 @@ def forecast_with_one_model(
 
     outputs = ", ".join([*(f"{name} double" for name in strategies), _FIT_COLUMNS])
     enough = max(min_train, features.lookback + 1)
-    return forecast_series(series, spec, model, outputs, enough, features)
+    return forecast_series(series, spec, [Fit(model, enough)], outputs, features)
 
 
 def forecast_recursive(
@@ -141,9 +141,8 @@ def forecast_direct(
     forecasts = forecast_series(
         series,
         replace(spec, horizon=horizon),
-        model,
+        [Fit(model, max(min_train, shortest_direct_history(spec, features)))],
         f"yhat double, {_FIT_COLUMNS}" + (f", model struct<{ENSEMBLE_SCHEMA}>" if keep_models else ""),
-        max(min_train, shortest_direct_history(spec, features)),
         features,
         parts=math.ceil(horizon / _STEPS_PER_TASK),
     )

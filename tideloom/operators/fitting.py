@@ -47,17 +47,25 @@ class Holdout:
 Model = Callable[[Sequence[Holdout]], Iterable[dict]]
 
 
+@dataclass(frozen=True)
+class Fit:
+    """A model for the series that have ``min_train`` training rows. Its ``name`` fills the output ``model``."""
+
+    model: Model
+    min_train: int
+    name: str | None = None
+
+
 def forecast_series(
     series: DataFrame,
     spec: SeriesSpec,
-    model: Model,
+    fits: Sequence[Fit],
     outputs: str,
-    min_train: int,
     features: FeatureSet = NO_FEATURES,
     parts: int = 1,
     balance: bool = True,
 ) -> DataFrame:
-    """Forecast the test rows of every split series that has ``min_train`` training rows.
+    """Forecast the test rows of every split series with each of the ``fits``, which share one shuffle and sort.
 
     Returns (keys, h, time, y, status) and the ``outputs``, a DDL string that includes ``yhat``. A series whose
     fit fails gets null forecasts and a status; it never stops the job. ``parts`` shares a series' steps out
@@ -73,9 +81,7 @@ def forecast_series(
     rows = add_features(rows, replace(spec, keys=tuple(unit)), features)
 
     produced = StructType.fromDDL(f"h int, y double, status string, {outputs}")
-    task = _Task(
-        model, unit, spec.row_key, features.names, spec.horizon, parts, max(min_train, 1), to_arrow_schema(produced)
-    )
+    task = _Task(fits, unit, spec.row_key, features.names, spec.horizon, parts, to_arrow_schema(produced))
     schema = StructType([*(series.schema[name] for name in spec.row_key), *produced])
     at_origin = rows.sortWithinPartitions(*unit, spec.time).mapInArrow(task.run, schema)
     time = spec.period.shift(F.col(spec.time), F.col("h")).alias(spec.time)
@@ -94,33 +100,35 @@ def fit_outcomes(series: DataFrame, forecasts: DataFrame, spec: SeriesSpec, mode
 class _Task:
     """What an executor does with one sorted partition."""
 
-    model: Model
+    fits: Sequence[Fit]
     unit: list[str]
     row_key: list[str]
     features: list[str]
     horizon: int
     parts: int
-    min_train: int
     produced: pa.Schema
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = self._holdouts(batches)
         while chunk := list(islice(pending, _SERIES_PER_CALL)):
             with np.errstate(all="ignore"):
-                results = iter(self.model([holdout for _, holdout in chunk if holdout.is_complete]))
-                tables = [
-                    self._rows(origin, holdout, next(results) if holdout.is_complete else {})
-                    for origin, holdout in chunk
-                ]
-            yield from pa.concat_tables(tables).combine_chunks().to_batches()
+                tables = [table for fit in self.fits for table in self._forecasts(fit, chunk)]
+            if tables:
+                yield from pa.concat_tables(tables).combine_chunks().to_batches()
+
+    def _forecasts(self, fit: Fit, chunk: list[tuple[pa.Table, Holdout]]) -> Iterator[pa.Table]:
+        long_enough = [(origin, holdout) for origin, holdout in chunk if len(holdout.train) >= fit.min_train]
+        results = iter(fit.model([holdout for _, holdout in long_enough if holdout.is_complete]))
+        for origin, holdout in long_enough:
+            yield self._rows(origin, holdout, {"model": fit.name} | (next(results) if holdout.is_complete else {}))
 
     def _holdouts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Holdout]]:
-        """Each long enough series, with its origin's key and time repeated for every step."""
+        """Each series with training and test rows, with its origin's key and time repeated for every step."""
         for rows in _consecutive_groups(batches, self.unit):
             y, n_train = rows["y"].to_numpy(), np.count_nonzero(~rows["is_test"].to_numpy())
             part = rows["part"][0].as_py() if self.parts > 1 else 0
             steps = np.arange(part, min(len(y) - n_train, self.horizon), self.parts) + 1
-            if n_train >= self.min_train and len(steps):
+            if n_train and len(steps):
                 features = np.array([rows[name].to_numpy() for name in self.features], dtype=float).T
                 origin = rows.select(self.row_key).take(np.full(len(steps), n_train - 1))
                 yield origin, Holdout(y[:n_train], y[n_train:], features, steps)

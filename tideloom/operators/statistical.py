@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from tideloom.models import holt_winters
 from tideloom.models.least_squares import Optimum
 from tideloom.models.sarima import Sarima, SarimaOrder
-from tideloom.operators.fitting import NOT_CONVERGED, OK, Holdout, Model, forecast_series
+from tideloom.operators.fitting import NOT_CONVERGED, OK, Fit, Holdout, Model, forecast_series
 from tideloom.spec import SeriesSpec
 
+SARIMA, HOLT_WINTERS = "sarima", "holt_winters"
+
 _TIE = 1e-9
 
 
@@ -31,21 +33,12 @@ def _progress(optimum: Optimum) -> dict:
     return {"status": OK if optimum.converged else NOT_CONVERGED, "iterations": optimum.iterations}
 
 
-def forecast_holt_winters(
-    series: DataFrame,
-    spec: SeriesSpec,
-    min_train: int = 0,
+def _holt_winters(
+    season: int,
+    min_train: int,
     candidates: Sequence[tuple[float, float, float]] | None = None,
     estimate_start: bool = True,
-) -> DataFrame:
-    """Smooth each series that has two seasons of training rows, with an additive trend and season.
-
-    By default the weights ``alpha``, ``beta`` and ``gamma`` and the starting state minimise ``sse``, the sum of
-    squared one-step errors. Without ``estimate_start`` the state is read off the first two seasons. So it is
-    with ``candidates``, of which the one with the least ``sse`` is used, the earlier one winning a tie.
-    """
-    season = spec.season
-
+) -> Fit:
     def forecast(y: np.ndarray, horizon: int) -> dict:
         if candidates is None:
             optimum, path = holt_winters.fit(y, season, estimate_start)
@@ -58,27 +51,35 @@ def forecast_holt_winters(
         chosen = dict(zip(holt_winters.WEIGHT_NAMES, weights[best]))
         return {"yhat": yhat[best], "n_train": len(y), "sse": sse[best], **chosen, **progress}
 
-    outputs = "yhat double, n_train bigint, iterations int, sse double, alpha double, beta double, gamma double"
-    return forecast_series(
-        series, spec, _one_at_a_time(forecast), outputs, max(min_train, 2 * season), balance=candidates is None
-    )
+    return Fit(_one_at_a_time(forecast), max(min_train, 2 * season), HOLT_WINTERS)
 
 
-def forecast_sarima(
+def forecast_holt_winters(
     series: DataFrame,
     spec: SeriesSpec,
     min_train: int = 0,
-    order: SarimaOrder = SarimaOrder(),
-    coefficients: Mapping[str, float] | None = None,
-    likelihood: bool = True,
+    candidates: Sequence[tuple[float, float, float]] | None = None,
+    estimate_start: bool = True,
 ) -> DataFrame:
-    """Forecast each series with a seasonal ARIMA model, fitting its ``coefficients`` unless they are given.
+    """Smooth each series that has two seasons of training rows, with an additive trend and season.
 
-    With ``likelihood`` the fit maximises the Gaussian likelihood and reports ``log_likelihood`` and the error
-    variance ``sigma2``. Otherwise it minimises the conditional sum of squares ``css``, reported beside
-    ``css_zero``, its value with all coefficients at 0.
+    By default the weights ``alpha``, ``beta`` and ``gamma`` and the starting state minimise ``sse``, the sum of
+    squared one-step errors. Without ``estimate_start`` the state is read off the first two seasons. So it is
+    with ``candidates``, of which the one with the least ``sse`` is used, the earlier one winning a tie.
     """
-    season, names = spec.season, order.names
+    outputs = "yhat double, n_train bigint, iterations int, sse double, alpha double, beta double, gamma double"
+    fit = _holt_winters(spec.season, min_train, candidates, estimate_start)
+    return forecast_series(series, spec, [fit], outputs, balance=candidates is None)
+
+
+def _sarima(
+    season: int,
+    min_train: int,
+    order: SarimaOrder = SarimaOrder(),
+    coefficients: Mapping[str, float] | None = None,
+    likelihood: bool = True,
+) -> Fit:
+    names = order.names
     given = None if coefficients is None else np.array([coefficients[name] for name in names], dtype=float)
 
     def forecast(y: np.ndarray, horizon: int) -> dict:
@@ -92,7 +93,30 @@ def forecast_sarima(
             **_progress(optimum),
         }
 
-    measures = [*names, *(("sigma2", "log_likelihood") if likelihood else ("css", "css_zero"))]
+    return Fit(_one_at_a_time(forecast), max(min_train, order.rows_consumed(season) + 1), SARIMA)
+
+
+def forecast_sarima(
+    series: DataFrame,
+    spec: SeriesSpec,
+    min_train: int = 0,
+    order: SarimaOrder = SarimaOrder(),
+    coefficients: Mapping[str, float] | None = None,
+    likelihood: bool = True,
+) -> DataFrame:
+    """Forecast each series with a seasonal ARIMA model, fitting its ``coefficients`` unless they are given.
+
+    With ``likelihood`` the fit maximises the Gaussian likelihood and reports ``log_likelihood`` and the error
+    variance ``sigma2``. Otherwise it minimises the conditional sum of squares ``css``, reported beside
+    ``css_zero``, its value with all coefficients at 0.
+    """
+    measures = [*order.names, *(("sigma2", "log_likelihood") if likelihood else ("css", "css_zero"))]
     outputs = "yhat double, n_train bigint, iterations int, " + ", ".join(f"{name} double" for name in measures)
-    enough = max(min_train, order.rows_consumed(season) + 1)
-    return forecast_series(series, spec, _one_at_a_time(forecast), outputs, enough, balance=given is None)
+    fit = _sarima(spec.season, min_train, order, coefficients, likelihood)
+    return forecast_series(series, spec, [fit], outputs, balance=coefficients is None)
+
+
+def forecast_statistical(series: DataFrame, spec: SeriesSpec, min_train: int = 0) -> DataFrame:
+    """The default seasonal ARIMA and Holt-Winters forecasts, told apart by ``model``, from one pass over the series."""
+    fits = [_sarima(spec.season, min_train), _holt_winters(spec.season, min_train)]
+    return forecast_series(series, spec, fits, "model string, yhat double, iterations int")

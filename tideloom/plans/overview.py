@@ -10,7 +10,7 @@ from tideloom.functions.times import parse_day_first
 from tideloom.operators.fitting import OK, fit_outcomes
 from tideloom.operators.profiles import extent, split_sizes
 from tideloom.operators.series import holdout_split
-from tideloom.operators.statistical import forecast_holt_winters, forecast_sarima
+from tideloom.operators.statistical import HOLT_WINTERS, SARIMA, forecast_statistical
 from tideloom.plans import meters, requests, retail
 from tideloom.session import run_together
 from tideloom.sources.tables import read_table, union_tables
@@ -81,13 +81,11 @@ def fit_convergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "retail": (retail.product_daily_series, retail.MIN_TRAIN),
         "meters": (meters.meter_recent_series, meters.MIN_TRAIN),
     }
-    models = {"holt_winters": forecast_holt_winters, "sarima": forecast_sarima}
 
     def outcomes(feed: str) -> DataFrame:
         (prepare, min_train), spec = feeds[feed], _SPECS[feed]
         series = scratch.stage(feed, prepare(spark, data_dir))
-        fits = [fit(series, spec, min_train).withColumn("model", F.lit(name)) for name, fit in models.items()]
-        return fit_outcomes(series, union_tables(fits), spec, list(models))
+        return fit_outcomes(series, forecast_statistical(series, spec, min_train), spec, [HOLT_WINTERS, SARIMA])
 
     reports = run_together(spark, [partial(outcomes, feed) for feed in feeds])
     return _stack(dict(zip(feeds, reports))).where(F.col("status") != OK)
