@@ -27,7 +27,7 @@ from tideloom.llm.words import among, repeated
 from tideloom.session import parallelism
 
 _SKETCH_FIELDS = "n_shingles long, digest binary, bands array<long>, sketch binary"
-_TILE_MEMBERS = 2000
+_TILE_MEMBERS, _TILE_BYTES = 2000, 4 << 20
 
 
 def _sketch_batch(texts: pa.Array, minhash: MinHash) -> dict:
@@ -132,16 +132,8 @@ def _near_links(texts: DataFrame, leaders: DataFrame, minhash: MinHash, tile_byt
     return within.union(_link_tiles(meetings, minhash, "stray_tile", "tile")).select("id", "root")
 
 
-def group_near_duplicates(
-    docs: DataFrame, minhash: MinHash = MinHash(), key: str = "doc_id", text: str = "text", tile_bytes: int = 4 << 20
-) -> DataFrame:
-    """For every row: its integer ``key``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
-
-    Two texts are linked if the Jaccard similarity of their shingle sets reaches the threshold. A component is named
-    by its least key, and that document is kept. A text without words is linked with nothing. Rows that share a key
-    are one document, which any of their texts can link. A row without a key takes no part: it is kept, with a null
-    component. ``tile_bytes`` is about how much text a task compares at a time; it does not change the result.
-    """
+def _with_components(docs: DataFrame, minhash: MinHash, key: str, text: str, tile_bytes: int) -> DataFrame:
+    """Each row's ``id``, ``text_hash`` and ``n_shingles``, and its ``component`` unless it is that one's least id."""
     texts = docs.select(named(key).cast("long").alias("id"), whole_text(text).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     sketched = with_fields(texts, _SKETCH_FIELDS, partial(_sketch_batch, minhash=minhash), F.col("text"))
@@ -154,7 +146,24 @@ def group_near_duplicates(
     leaders = stage(leaders.select("id", "text_hash", "bands", "sketch"), "leaders")
     links = copies.select("id", "root").union(_near_links(texts, leaders, minhash, tile_bytes))
 
-    grouped = sketched.join(connected_components(links), F.col("id") == F.col("node"), "left")
+    return sketched.join(connected_components(links), F.col("id") == F.col("node"), "left")
+
+
+def group_near_duplicates(
+    docs: DataFrame,
+    minhash: MinHash = MinHash(),
+    key: str = "doc_id",
+    text: str = "text",
+    tile_bytes: int = _TILE_BYTES,
+) -> DataFrame:
+    """For every row: its integer ``key``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
+
+    Two texts are linked if the Jaccard similarity of their shingle sets reaches the threshold. A component is named
+    by its least key, and that document is kept. A text without words is linked with nothing. Rows that share a key
+    are one document, which any of their texts can link. A row without a key takes no part: it is kept, with a null
+    component. ``tile_bytes`` is about how much text a task compares at a time; it does not change the result.
+    """
+    grouped = _with_components(docs, minhash, key, text, tile_bytes)
     component = F.coalesce("component", "id").alias("component_id")
     return grouped.select(F.col("id").alias(key), "n_shingles", component, F.isnull("component").alias("kept"))
 
@@ -162,8 +171,12 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows that ``group_near_duplicates`` keeps, unchanged. Of rows with equal key and text only one stays."""
-    dropped = unused_name(docs, "dropped")
-    groups = group_near_duplicates(docs, minhash, key, text)
-    losers = stage(groups.where(~F.col("kept")).select(named(key).alias(dropped)).distinct(), "dropped-keys")
-    return docs.join(losers, named(key) == F.col(dropped), "anti").dropDuplicates([key, text])
+    """The rows that ``group_near_duplicates`` keeps, unchanged. Of rows with equal key and text only one stays.
+
+    Rows are shuffled by key and a hash of the text, so those without a key do not meet in one task.
+    """
+    identity = unused_name(docs, "identity")
+    losers = _with_components(docs, minhash, key, text, _TILE_BYTES).where("component IS NOT NULL")
+    losers = stage(losers.select(F.struct("id", "text_hash").alias(identity)).distinct(), "dropped-keys")
+    own = F.struct(named(key).cast("long").alias("id"), F.xxhash64(whole_text(text)).alias("text_hash"))
+    return docs.withColumn(identity, own).join(losers, identity, "anti").dropDuplicates([identity, text]).drop(identity)
