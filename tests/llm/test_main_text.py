@@ -27,8 +27,34 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{MENU}</ul><td><h1>Title</h1>{ONE}<br><br>{TWO}</table><div><a>Imprint</a></div>",
     "comments inside": f"<article><h1>Title</h1><p>{ONE}</p><p>{TWO}</p><div class=comments>{f'<p>{OTHER}' * 30}",
     "article only": f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>",
+    "topic classes": f"<nav>{MENU}</nav><article class='post tag-social category-legal'><h2>Title</h2><p>{ONE}<p>{TWO}",
+    "state classes": f"<div class=has-sidebar><div><h2>Title</h2><p>{ONE}<p>{TWO}</div><aside>{OTHER}</aside></div>",
+    "wrapped headline": f"<nav>{MENU}</nav><div class=post><div class=post-header><h1>Title</h1></div>"
+    f"<div class=post-body><p>{ONE}<p>{TWO}</div></div>",
+    "spoken labels": f"<div aria-label='Cookie notice'><p>{OTHER}</div><div><h1>Title</h1><p>{ONE}<p>{TWO}</div>"
+    f"<section aria-label=Comments><p>{OTHER}<p>{OTHER}</section>",
+    "captions only": f"<div><ul>{MENU}</ul></div><div><h1>Title</h1><p>{ONE}<div>Advertisement</div><p>{TWO}</div>"
+    f"<div><h3>3 Comments</h3>{f'<div><b>ann</b><p>{OTHER}</div>' * 3}</div>",
+    "names run together": f"<div id=topnav>Start here</div><div id=maincontent><h1>Title</h1><p>{ONE}"
+    f"<div class=adbox>Buy now</div><p>{TWO}<ol class=commentlist><li><p>{OTHER}</ol></div><div id=sitefooter>{OTHER}",
+    "custom elements": f"<cookie-banner>{OTHER}</cookie-banner><div><h1>Title</h1><p>{ONE}<p>{TWO}</div>",
+    "named by its layout": f"<div class=sidebar-layout><article><h1>Title</h1><p>{ONE}<p>{TWO}</article></div>"
+    f"<div id=comments>{f'<p>{OTHER}' * 8}</div>",
+    "open link target": f"<div><ul>{MENU}</ul></div><div><a name=top><h1>Title</h1><p>{ONE}<p>{TWO}</div>",
 }
-MARKUP = [*"<p> </p> <div> </div> <b> <![ <!-- <script> <svg/> <li> &# 9 < >".split(), "x "]
+# Parts of an article whose markup resembles boilerplate or a break between blocks, and their text.
+PASSAGES = {
+    "<pre><code>x = 1 <span class='token comment'># set x</span></code></pre>": "x = 1 # set x",
+    "<h2 id=related-work>Related work<a href=#related-work aria-hidden=true>#</a></h2>": "Related work",
+    f"<p class=css-9ad4f1>{OTHER}": OTHER,
+    f"<section id=binary-search><h2>Binary search</h2><p>{OTHER}</section>": f"Binary search {OTHER}",
+    f"<div class='margin-top-2 border-bottom'>{OTHER}</div>": OTHER,
+    "<table><thead><tr class=header><th>a<th>b</thead><tr><td>1<td>2</table>": "a b 1 2",
+    "<table><tr><th>Name<th>Comments<tr><td>1<td>2</table>": "Name Comments 1 2",
+    "<p>un<x-stress>bro</x-stress>ken (<math><mi>x</mi><annotation>{x}</annotation></math>)": "unbroken (x)",
+    "<p>All rights reserved.<p>Advertisement": "All rights reserved. Advertisement",
+}
+MARKUP = [*"<p> </p> <div> </div> <b> <![ <!-- <script> <svg/> <li> <h2> <x-ad> comments &# 9 < >".split(), "x "]
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +67,12 @@ def test_hand_written_layouts(model, layout):
     assert main_text.main_texts([LAYOUTS[layout]], model) == [f"Title {ONE} {TWO}"]
 
 
+@pytest.mark.parametrize("markup", PASSAGES, ids=range(len(PASSAGES)))
+def test_an_article_keeps_the_parts_that_only_look_like_boilerplate(model, markup):
+    page = f"<nav>{MENU}</nav><article><h1>Title</h1><p>{ONE}</p>{markup}<p>{TWO}</article><footer>Imprint</footer>"
+    assert main_text.main_texts([page], model) == [f"Title {ONE} {PASSAGES[markup]} {TWO}"]
+
+
 def test_held_out_layouts(model):
     forest = Forest(made_up_pages(300, seed=1))
     kept = main_text.decode(forest, model.margins(forest.features()))

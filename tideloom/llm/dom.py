@@ -4,9 +4,20 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 
+from tideloom.llm.page_marks import (
+    CONTENT_MARKS,
+    HEADER_MARKS,
+    MARGIN_MARKS,
+    MARK_COUNT,
+    TAG_BITS,
+    caption_marks,
+    name_marks,
+    tokens,
+)
 from tideloom.llm.text_statistics import share
 from tideloom.llm.words import Memo, run_starts
 
@@ -16,11 +27,12 @@ LABEL_ATTRIBUTE = "data-main-text"
 # Kinds of HTML elements: without an end tag, never shown as text, and flowing within a line.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = set(
-    "audio canvas datalist iframe noscript object script select style svg template textarea title video".split()
+    "annotation audio canvas datalist iframe noscript object script select style svg template textarea title "
+    "video".split()
 )
 _INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark math nobr picture q rp rt ruby s "
+    "samp small source span strike strong sub sup time tt u var wbr".split()
 )
 # The open elements that a start tag ends without an end tag, besides a paragraph.
 _ENDS = {
@@ -31,51 +43,28 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-
-# Tags, and tokens of class, id and role attributes, that authors use for the same purpose. Each group is a feature.
-_TAG_GROUPS = (
-    "article",
-    "main",
-    "nav menu",
-    "header",
-    "footer",
-    "aside dialog",
-    "form fieldset",
-    "button label",
-    "p",
-    "h1",
-    "h2 h3 h4 h5 h6",
-    "ul ol dl li dt dd",
-    "table tbody tr td th",
-    "blockquote pre figure figcaption",
-)
-_TOKEN_GROUPS = (
-    "article body content entry main post prose story text",
-    "breadcrumb breadcrumbs links menu nav navbar navigation pager pagination skip tabs toolbar",
-    "banner brand hdr head header logo masthead top topbar",
-    "bottom colophon contentinfo copyright foot footer ftr legal",
-    "aside complementary popular rail recommended related side sidebar trending widget",
-    "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay paywall popup",
-    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored",
-    "comment comments discussion disqus feedback replies reply respond responses thread",
-    "form login newsletter search share sharing signup social subscribe tags",
-)
-_TAG_BITS = {tag: 1 << place for place, tags in enumerate(_TAG_GROUPS) for tag in tags.split()}
-_TOKEN_BITS = {
-    token: 1 << place for place, tokens in enumerate(_TOKEN_GROUPS, len(_TAG_GROUPS)) for token in tokens.split()
-}
-_MARKS = len(_TAG_GROUPS) + len(_TOKEN_GROUPS)
-_CONTENT_MARKS = _TAG_BITS["article"] | _TAG_BITS["main"] | _TOKEN_BITS["content"]
-_HEADER_MARKS = _TAG_BITS["header"] | _TOKEN_BITS["header"]
-_MARGIN_TAGS = sum(_TAG_BITS[tag] for tag in ("nav", "footer", "aside", "form", "button"))
-_MARGIN_MARKS = _MARGIN_TAGS | sum(set(_TOKEN_BITS.values())) & ~_CONTENT_MARKS & ~_HEADER_MARKS
-_TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Names inside these elements are for highlighting and table styles, and say nothing about the page.
+_STYLED = ("pre", "code", "thead")
+_HEADING_MARKS = TAG_BITS["h1"] | TAG_BITS["h2"]
+_HEADED_ARTICLE = TAG_BITS["h1"] | TAG_BITS["article"]
+_LONGEST_CAPTION = 100
 _ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def _token_marks(names: str) -> int:
-    return sum({_TOKEN_BITS.get(token.lower(), 0) for token in _TOKEN.findall(names)})
+def _is_hidden(tag: str, attributes: dict[str, str | None]) -> bool:
+    """A link that screen readers are told to skip is an ornament. Other such elements may just lie behind a dialog."""
+    is_ornament = tag == "a" and attributes.get("aria-hidden") == "true"
+    return "hidden" in attributes or is_ornament or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+
+
+class _Element(NamedTuple):
+    """An open element. One that is no node of its own has that of its parent."""
+
+    tag: str
+    node: int
+    hidden: bool
+    block: bool
 
 
 class Forest(HTMLParser):
@@ -87,7 +76,8 @@ class Forest(HTMLParser):
     def __init__(self, pages: Iterable[str]):
         super().__init__()
         self._rows: list[list[int]] = []
-        self._marks_of = Memo(_token_marks)
+        self._marks_of = Memo(name_marks)
+        self._ids: dict[int, str] = {}
         self.pieces: dict[int, list[str]] = {}
         for page in pages:
             self._read(page)
@@ -95,10 +85,11 @@ class Forest(HTMLParser):
         self.parents, self.depths, self.marks, self.labels, self.blocks, self.characters, self.linked = columns
         by_depth = np.argsort(self.depths, kind="stable")
         self.roots, *self.levels = np.split(by_depth, np.bincount(self.depths).cumsum()[:-1])
+        self._mark_by_captions_and_ids()
 
     def _read(self, page: str) -> None:
         self.reset()
-        self._open = [("", len(self._rows), False)]
+        self._open = [_Element("", len(self._rows), hidden=False, block=True)]
         self._rows.append([len(self._rows), 0, 0, 0, 0, 0, 0])
         self._opened, self._run, self._block = Counter(), None, 0
         # The parser gives up on marked sections and on endless numbers, which browsers read as comments and U+FFFD.
@@ -106,48 +97,57 @@ class Forest(HTMLParser):
         self.close()
 
     def _add(self, marks: int, label: str | None = None) -> int:
-        parent = self._open[-1][1]
+        parent = self._open[-1].node
         _, depth, _, inherited, *_ = self._rows[parent]
         self._rows.append([parent, depth + 1, marks, inherited if label is None else label == "yes", self._block, 0, 0])
         return len(self._rows) - 1
 
     def _break_line(self) -> None:
-        if not self._open[-1][2]:
+        if not self._open[-1].hidden:
             self._run, self._block = None, self._block + 1
 
     def _pop(self) -> str:
-        tag, node, _ = self._open.pop()
+        tag, node, _, block = self._open.pop()
         self._opened[tag] -= 1
-        if node != self._open[-1][1]:
-            self._run, self._block = None, self._block + (tag not in _INLINE)
+        if node != self._open[-1].node:
+            self._run, self._block = None, self._block + block
         return tag
 
+    def _is_block(self, tag: str) -> bool:
+        """The parts of a formula flow within the line, and so does a custom element in a paragraph."""
+        return not (tag in _INLINE or tag in _UNSHOWN or self._opened["math"] or "-" in tag and self._opened["p"])
+
+    def _name_marks(self, tag: str, attributes: dict[str, str | None], block: bool) -> tuple[int, str | None]:
+        """The marks of all of an element's names but its id, and that id if it has any."""
+        if not (attributes or "-" in tag) or any(map(self._opened.get, _STYLED)):
+            return 0, None
+        names = [*map(attributes.get, ("class", "role", "itemprop")), "-" in tag and tag]
+        names.append(tag in ("div", "section") and attributes.get("aria-label"))
+        own_id = attributes.get("id") or ""
+        return self._marks_of[" ".join(filter(None, names))], own_id if self._marks_of[own_id] else None
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "head", "body"):
+        attributes = dict(attrs)
+        if tag in ("html", "head", "body") or tag == "a" and "name" in attributes and "href" not in attributes:
             return
-        block = tag not in _INLINE and tag not in _UNSHOWN
-        innermost, _, hidden = self._open[-1]
-        if block and tag not in _VOID and (not hidden or innermost == "p" or innermost in _ENDS):
+        block, innermost = self._is_block(tag), self._open[-1]
+        if block and tag not in _VOID and (not innermost.hidden or innermost.tag == "p" or innermost.tag in _ENDS):
             if self._opened["p"] and tag not in ("button", "label"):
                 self.handle_endtag("p")
-            while self._open[-1][0] in _ENDS.get(tag, ()):
+            while self._open[-1].tag in _ENDS.get(tag, ()):
                 self._pop()
         if block:
             self._break_line()
         if tag in _VOID:
             return
-        _, node, hidden = self._open[-1]
-        hidden, marks, label = hidden or tag in _UNSHOWN, _TAG_BITS.get(tag, 0), None
-        for name, value in attrs:
-            if name in ("class", "id", "role", "itemprop") and value:
-                marks |= self._marks_of[value]
-            elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
-                hidden = True
-            elif name == LABEL_ATTRIBUTE:
-                label = value
-        if not hidden and (block or marks or label):
-            node, self._run = self._add(marks, label), None
-        self._open.append((tag, node, hidden))
+        _, node, hidden, _ = self._open[-1]
+        hidden = hidden or tag in _UNSHOWN or bool(attributes) and _is_hidden(tag, attributes)
+        (marks, own_id), label = self._name_marks(tag, attributes, block), attributes.get(LABEL_ATTRIBUTE)
+        if not hidden and (block or marks or own_id or label):
+            node, self._run = self._add(marks | TAG_BITS.get(tag, 0), label), None
+            if own_id:
+                self._ids[node] = own_id
+        self._open.append(_Element(tag, node, hidden, block))
         self._opened[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -158,7 +158,7 @@ class Forest(HTMLParser):
             self._break_line()
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1][2]:
+        if self._open[-1].hidden:
             return
         size = len(data.strip())
         if self._run is None and size:
@@ -171,6 +171,27 @@ class Forest(HTMLParser):
         elif data:
             self._break_line()
 
+    def _mark_by_captions_and_ids(self) -> None:
+        """A short text that fills an element is its caption. A heading is also that of the element which it opens.
+
+        A stock caption counts like a name. An id of several words that spells any other heading is only a link target.
+        """
+        parents, text = self.parents, self.below(self.characters)
+        before = np.cumsum(self.characters) - self.characters
+        fills = (self.characters > 0) & (self.characters == text[parents]) & (text <= _LONGEST_CAPTION)
+        for run in np.flatnonzero(fills).tolist():
+            holder, caption = parents[run], "".join(self.pieces[run]).strip()
+            around, is_heading = parents[holder], self.marks[holder] & _HEADING_MARKS
+            opens = is_heading and before[around] == before[run] and self.depths[around]
+            marks = caption_marks(caption) if is_heading or not self.marks[holder] else 0
+            for node in (holder, around) if opens else (holder,):
+                if marks and not self.marks[node] & CONTENT_MARKS:
+                    self.marks[node] |= marks
+                elif is_heading and len(words := tokens(self._ids.get(node, ""))) > 1 and words == tokens(caption):
+                    del self._ids[node]
+        for node, own_id in self._ids.items():
+            self.marks[node] |= self._marks_of[own_id]
+
     def below(self, values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
         """Combine a value over each node's subtree."""
         totals = values.astype(np.int64)
@@ -191,7 +212,7 @@ class Forest(HTMLParser):
         A short block or a list of links says little about itself, but belongs to the article if that surrounds it.
         """
         parents, size = self.parents, len(self.parents)
-        own = (self.characters - self.linked) * (parts & (_MARGIN_MARKS | _HEADER_MARKS) == 0)
+        own = (self.characters - self.linked) * (parts & (MARGIN_MARKS | HEADER_MARKS) == 0)
         prose, before = self.below(own), np.cumsum(own) - own
         page_share = share(prose, prose[page])
         columns = [page_share, page_share[parents]]
@@ -205,7 +226,7 @@ class Forest(HTMLParser):
         columns.append(share(self._above(body, np.maximum), self.below(body, np.maximum)[page]))
 
         # The innermost elements with most of the prose, with nearly all of it, and with a headline as well.
-        headed = marks_below & _TAG_BITS["h1"] > 0
+        headed = marks_below & TAG_BITS["h1"] > 0
         for holds in (page_share > 0.5, page_share > 0.95, (page_share > 0.5) & headed):
             depth = self.depths * (holds & (np.bincount(parents, minlength=size) > 1))
             innermost = self.below(depth, np.maximum)[page]
@@ -222,7 +243,8 @@ class Forest(HTMLParser):
         siblings = np.bincount(parents, child, size)[parents] - 1
         before = np.cumsum(self.characters) - self.characters
         marks_below = self.below(self.marks, np.bitwise_or)
-        headlines = np.cumsum(self.marks & _TAG_BITS["h1"] > 0)
+        is_headline = self.marks & TAG_BITS["h1"] > 0
+        headlines, n_headlines = np.cumsum(is_headline), self.below(is_headline)[page]
         shape = [text, share(text, nodes), share(text, runs), link_density, page_share, longest]
         columns = [
             *shape,
@@ -238,14 +260,15 @@ class Forest(HTMLParser):
             self._above(link_density * (runs > 1), np.maximum),
         ]
         # A name on an element that wraps the headline or the main element describes the layout, not the content.
-        wraps = (marks_below & (_TAG_BITS["h1"] | _TAG_BITS["main"]) > 0) & (runs > 2) & (page_share > 0.5)
-        parts = self._above(np.where(wraps, self.marks & _TAG_BITS["header"], self.marks), np.bitwise_or)
+        wraps = (marks_below & (TAG_BITS["h1"] | TAG_BITS["main"]) > 0) & (runs > 2) & (page_share > 0.5)
+        wraps |= (marks_below & _HEADED_ARTICLE == _HEADED_ARTICLE) & (self.below(is_headline) == n_headlines)
+        parts = self._above(np.where(wraps, self.marks & TAG_BITS["header"], self.marks), np.bitwise_or)
         for marks in (self.marks, self._above(self.marks, np.bitwise_or), parts):
-            columns += [marks >> place & 1 > 0 for place in range(_MARKS)]
-            content, header, margin = (marks & family > 0 for family in (_CONTENT_MARKS, _HEADER_MARKS, _MARGIN_MARKS))
+            columns += [marks >> place & 1 > 0 for place in range(MARK_COUNT)]
+            content, header, margin = (marks & family > 0 for family in (CONTENT_MARKS, HEADER_MARKS, MARGIN_MARKS))
             columns += [content, header, margin, 2 * content - 1 * header - 4 * margin]
         for marks in (marks_below, marks_below[parents], marks_below[parents[parents]], marks_below[page]):
-            columns += [marks & _TAG_BITS[tag] > 0 for tag in ("article", "main", "h1", "p")]
+            columns += [marks & TAG_BITS[tag] > 0 for tag in ("article", "main", "h1", "p")]
         return np.array(columns + self._prose_features(page, parts, marks_below), np.float32).T
 
     def texts(self, kept: np.ndarray) -> list[str]:
