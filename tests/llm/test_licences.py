@@ -47,6 +47,22 @@ NOTICES = {
     ISC_GRANT + 'hereby granted.\n\nTHE SOFTWARE IS PROVIDED "AS IS".': ["0BSD"],
     ISC_GRANT + "hereby granted, provided that the above copyright notice and this permission notice appear in all "
     'copies.\n\nTHE SOFTWARE IS PROVIDED "AS IS".': ["ISC"],
+    "Licensed under either of\n\n * Apache License, Version 2.0 (LICENSE-APACHE or http://example.org/a/LICENSE-2.0)\n"
+    " * MIT license (LICENSE-MIT or http://example.org/b)\n\nat your option.": ["Apache-2.0", "MIT"],
+    "## License\n\nMIT\n\n## Thanks": ["MIT"],
+    "## License\n\nWe have long thought about the Apache License 2.0 but have not decided.": [],
+    '{"name": "x",\n  "license": "MIT",\n  "private": false}': ["MIT"],
+    'license = "Apache-2.0"': ["Apache-2.0"],
+    "This project is MIT licensed.": ["MIT"],
+    "This project is not MIT licensed.": [],
+    "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": ["BSD"],
+    "Licensed under the Apache License.": ["Apache"],
+    "This work is licensed under https://creativecommons.org/licenses/by-nc/4.0/": ["CC-BY-NC-4.0"],
+    "Released under version 3 of the GNU General Public License.": ["GPL-3.0"],
+    "Alle Rechte vorbehalten.": ["All-Rights-Reserved"],
+    "Tous droits réservés.": ["All-Rights-Reserved"],
+    "Todos los derechos reservados.": ["All-Rights-Reserved"],
+    "The photo is available under glass at MIT.": [],
     "This is not licensed under the MIT License.": [],
     "We discussed the Apache License, Version 2.0 and my driving licence.": [],
     "Er kam mit dem Zug.": [],

@@ -2,6 +2,7 @@
 
 A sentence pattern is a regular expression over a normalised sentence: lower case, single spaces between words, no
 punctuation but the point in a version number, "license" for "licence", and version numbers without "v" or "version".
+Letters outside ASCII count as punctuation.
 A rule is a regular expression over a document's sentence identifiers, each written as <identifier>.
 """
 
@@ -60,7 +61,7 @@ _NAMED = {
     "OFL": ("copyleft", "(?:ofl|open font license)"),
     "GFDL": ("copyleft", "(?:gfdl|free documentation license)"),
     "Apache-2.0": ("permissive", "apache(?: software)?(?: license)? 2"),
-    "MIT": ("permissive", "(?:mit(?= license| or | and |$)|expat license)"),
+    "MIT": ("permissive", "(?:(?<! at )mit(?= license| or | and |$)|expat license)"),
     "BSD-3-Clause": ("permissive", "(?:bsd 3 clause|(?:3 clause|new|modified|revised) bsd)"),
     "BSD-2-Clause": ("permissive", "(?:bsd 2 clause|(?:2 clause|simplified) bsd)"),
     "0BSD": ("permissive", "(?:0bsd|zero clause bsd)"),
@@ -89,7 +90,7 @@ _NAMED |= {
 # The sentences of full licence texts and standard headers, by their telling words.
 _WORDING = {
     "copyright": r"copyright (?:c )?\d{4}",
-    "rights_reserved": "all rights reserved",
+    "rights_reserved": "all rights reserved|alle rechte vorbehalten|todos los derechos reservados|tous droits r serv s",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_condition": "this permission notice (?:including the next paragraph )?shall be included in all copies",
     "isc_grant": "to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
@@ -137,10 +138,11 @@ def _full_text(title: str, closing: str = "end_of_terms") -> str:
 
 DEFAULT_CATALOGUE = Catalogue(
     cues="(?<![a-z])(?:licen[sc]e|copyright|reserved|permi|redistribut|warrant|domain|software|under|governed"
-    "|covered|subject|distributed|end of terms)",
+    "|covered|subject|distributed|end of terms|rechte|derechos|droits)",
     sentences=_WORDING
     | {f"grants_{name}": f"{_GRANT} {written}" for name, (_, written) in _NAMED.items()}
-    | {"some_gpl": f"{_GRANT} (?>{_GPL})(?! [123]\\b)", "some_lgpl": f"{_GRANT} (?>{_LGPL})(?! [23]\\b)"},
+    | {"some_gpl": f"{_GRANT} (?>{_GPL})(?! [123]\\b)", "some_lgpl": f"{_GRANT} (?>{_LGPL})(?! [23]\\b)"}
+    | {"some_apache": f"{_GRANT} apache license$", "some_bsd": f"{_GRANT} (?:a|the) bsd(?: style)? license"},
     rules=(
         Rule("Apache-2.0", "permissive", _full_text("apache_title")),
         Rule("AGPL-3.0", "copyleft", _full_text("agpl_3_title")),
@@ -170,6 +172,8 @@ DEFAULT_CATALOGUE = Catalogue(
         *(Rule(name, category, f"<grants_{name}>") for name, (category, _) in _NAMED.items()),
         Rule("LGPL", "copyleft", "<some_lgpl>"),
         Rule("GPL", "copyleft", "<some_gpl>"),
+        Rule("Apache", "permissive", "<some_apache>"),
+        Rule("BSD", "permissive", "<some_bsd>"),
         Rule("Public-Domain", "public_domain", "<dedication>"),
         # Notices say "all rights reserved" just before they grant some. That is no reservation.
         Rule("All-Rights-Reserved", "reserved", "<rights_reserved>(?!(?:<copyright>|<rights_reserved>)*<=)"),

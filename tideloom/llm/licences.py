@@ -1,5 +1,6 @@
 """Finding licence notices by their sentences (after German, Manabe and Inoue, 2010), in built-in expressions only."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,19 +12,31 @@ from tideloom.llm.licence_rules import CATEGORIES, DEFAULT_CATALOGUE, Catalogue
 UNKNOWN = "unknown"
 
 # Licence texts are wrapped, so a single line break ends a sentence only around a line that is a licence tag.
-_TAG_LINE = r"(?im)(spdx-license-identifier|^[ \t#*/]*licen[sc]e)[ \t]*:.*"
+_TAG_LINE = r"(?im)(spdx-license-identifier|^[ \t#*/\"]*licen[sc]e\"?)[ \t]*[:=].*"
+# A blank line does not end a heading over one short line, nor a grant that opens a list.
+_HEADING = r"(?im)^#+[ \t]*licen[sc]e\s*\n(?=[^\r\n]{1,40}$)"
+_LIST_OPENING = r"(?i)(under (?:either of|(?:(?:any|either|one) of )?the following(?: licen[sc]es)?)):?\s*\n"
+_LAYOUT = ((_HEADING, "License: "), (_LIST_OPENING, "$1 "), (_TAG_LINE, "\n\n$0\n\n"))
 _SENTENCE_END = r"[.!?](?<!\b[vV]\.)[\"')]?\s|\n[ \t\r#*/]*\n"
 _NORMAL_FORM = (
     ("licence", "license"),
+    (r"(?:https?://)?creativecommons\.org/(?:licenses|publicdomain)/", "creative commons "),
+    (r"\([^()]{0,80}https?://[^()]{0,200}\)", " "),
     (r"(?:[^a-z0-9.]|(?<!\d)\.|\.(?!\d))", " "),
     (" +", " "),
     (r"(?:\bversion |\bv ?|(?<=gpl)v?)(?=\d)", " "),
     (" +", " "),
+    (r"(?<=under )(\d(?:\.\d)?) of the ((?:[a-z]+ ){1,4}license)\b", "$2 $1"),
+    (r"\bis (?!not |never |no longer )((?:[a-z0-9.]+ ){1,4})licensed ?$", "is licensed under $1license"),
 )
 
 
+def _rewrite(text: Column, changes: Sequence[tuple[str, str]]) -> Column:
+    return reduce(lambda so_far, change: F.regexp_replace(so_far, *change), changes, text)
+
+
 def _normalise(sentence: Column) -> Column:
-    return F.trim(reduce(lambda text, change: F.regexp_replace(text, *change), _NORMAL_FORM, F.lower(sentence)))
+    return F.trim(_rewrite(F.lower(sentence), _NORMAL_FORM))
 
 
 def _identify(sentence: Column, catalogue: Catalogue) -> Column:
@@ -45,7 +58,7 @@ def sentence_ids(text: Column, catalogue: Catalogue) -> Column:
     def has_cue(passage: Column) -> Column:
         return passage.rlike(f"(?i){catalogue.cues}")
 
-    sentences = F.split(F.regexp_replace(text, _TAG_LINE, "\n\n$0\n\n"), _SENTENCE_END)
+    sentences = F.split(_rewrite(text, _LAYOUT), _SENTENCE_END)
     legal = F.transform(F.filter(sentences, has_cue), _normalise)
     ids = F.flatten(F.transform(legal, lambda sentence: _identify(sentence, catalogue)))
     return F.when(has_cue(text), ids).otherwise(F.array())
