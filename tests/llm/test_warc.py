@@ -72,6 +72,15 @@ def test_an_archive_gzipped_as_a_whole_keeps_the_records_before_a_cut(level, fol
     assert len(blocks) > 900 and blocks == [prose(30, number).encode() for number in numbers]
 
 
+@pytest.mark.parametrize("count", [1, 300])
+def test_a_member_with_a_wrong_checksum_loses_no_record_whose_digest_holds(count):
+    # The checksum is overwritten on purpose.
+    member = gzip.compress(b"".join(record(number) for number in range(count)))
+    *records, gap = salvage(member[:-8] + bytes(4) + member[-4:], 1 << 20)
+    assert [item.block for item in records] == [prose(30, number).encode() for number in range(count)]
+    assert gap == Gap(0, len(member), "corrupt gzip member")
+
+
 def test_a_damaged_member_gives_no_record_without_a_digest():
     # The member loses its checksum on purpose.
     member = gzip.compress(record(0).replace(b"WARC-Block-Digest", b"Some-Other-Field"))[:-8]

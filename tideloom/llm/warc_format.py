@@ -6,6 +6,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 RECORD_END = b"\r\n\r\n"
@@ -113,6 +114,16 @@ def _plain_record(window: _Window, start: int, max_bytes: int) -> Record:
     return Record(start, start + size + len(RECORD_END), headers, block)
 
 
+def _inflate_until_fault(sound: bytes, faulty: bytes) -> bytearray:
+    """All that a member gives before its fault. A call that fails returns nothing, so the last bytes go in singly."""
+    inflater = zlib.decompressobj(wbits=31)
+    content = bytearray(inflater.decompress(sound))
+    with suppress(zlib.error):
+        for place in range(len(faulty)):
+            content += inflater.decompress(faulty[place : place + 1])
+    return content
+
+
 def _inflate(window: _Window, start: int, max_bytes: int) -> tuple[bytearray, int]:
     """The content of the gzip member at ``start``, checked by its CRC, and where the member ends."""
     inflater, content, consumed = zlib.decompressobj(wbits=31), bytearray(), 0
@@ -124,6 +135,7 @@ def _inflate(window: _Window, start: int, max_bytes: int) -> tuple[bytearray, in
         try:
             content += inflater.decompress(chunk)
         except zlib.error:
+            content = _inflate_until_fault(window.data[place - consumed : place], chunk)
             raise _Damaged("corrupt gzip member", content) from None
         if len(content) > max_bytes:
             raise _Damaged("gzip member too large", content)
