@@ -73,3 +73,13 @@ def test_a_gap_of_decades_is_spread_over_all_tasks(spark):
     _, sizes, totals = zip(*tasks)
     steps = (last - first) // timedelta(minutes=5) + 1
     assert sum(sizes) == steps and max(sizes) < steps / 4 and sum(totals) == pytest.approx(steps)
+
+
+def test_a_meter_whose_clock_was_reset_is_spread_over_all_tasks(spark, tmp_path):
+    readings = [(1, date, "00:00:00", power, *["0"] * 6) for date, power in (("1/1/1970", "0.0"), ("1/3/2024", "2.0"))]
+    table(spark, SCHEMAS["meter_readings"], readings).write.parquet(str(tmp_path / "meter_readings.parquet"))
+    by_task = meters.meter_recent_series(spark, str(tmp_path)).groupBy(F.spark_partition_id())
+    _, sizes, totals, held_out = zip(*by_task.agg(F.count("*"), F.sum("y"), F.count_if("is_test")).collect())
+    hours = (datetime(2024, 3, 1) - datetime(1970, 1, 1)) // timedelta(hours=1) + 1
+    assert sum(sizes) == hours and max(sizes) < hours / 4
+    assert sum(totals) == pytest.approx(hours) and sum(held_out) == 48

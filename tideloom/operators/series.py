@@ -153,10 +153,28 @@ def expand_pieces(segments: DataFrame, spec: SeriesSpec, *carried: str) -> DataF
     )
 
 
-def interpolate_gaps(series: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Add the absent periods between each series' rows, on the straight line between their neighbours."""
+def _segments(series: DataFrame, spec: SeriesSpec) -> DataFrame:
     steps = F.coalesce(spec.period.steps_between(F.col(spec.time), F.col("next_time")), F.lit(1))
-    return expand_pieces(cut_into_pieces(with_next(series, spec).withColumn("steps", steps), F.col("steps")), spec)
+    return with_next(series, spec).withColumn("steps", steps)
+
+
+def interpolate_gaps(series: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Add the absent periods between each series' rows, on the straight line between their neighbours.
+
+    A series stays in its partition, so windows and fits can follow without a shuffle.
+    """
+    return expand_pieces(cut_into_pieces(_segments(series, spec), F.col("steps")), spec)
+
+
+def interpolate_and_split(series: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """The rows of ``interpolate_gaps`` and then ``holdout_split``, with every long gap shared among all tasks.
+
+    The holdout is told by its distance from the series' end, so no window ever sees the added rows.
+    """
+    origin = spec.period.shift(F.max(spec.time).over(spec.whole_in_order), -spec.horizon)
+    pieces = spread_pieces(_segments(series, spec).withColumn("origin", origin), F.col("steps"), *spec.keys)
+    rows = expand_pieces(pieces, spec, "origin")
+    return rows.withColumn("is_test", F.col(spec.time) > F.col("origin")).drop("origin")
 
 
 def tail(series: DataFrame, spec: SeriesSpec, count: int) -> DataFrame:

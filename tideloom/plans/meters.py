@@ -14,7 +14,15 @@ from tideloom.operators.cleaning import drop_missing, with_columns_once
 from tideloom.operators.evaluation import top_features
 from tideloom.operators.features import FeatureSet, add_features, direct_training_set, origin_rows
 from tideloom.operators.profiles import autocorrelation, describe
-from tideloom.operators.series import by_series, holdout_split, interpolate_gaps, merge_means, tail, with_next
+from tideloom.operators.series import (
+    by_series,
+    holdout_split,
+    interpolate_and_split,
+    interpolate_gaps,
+    merge_means,
+    tail,
+    with_next,
+)
 from tideloom.operators.statistical import forecast_holt_winters, forecast_sarima
 from tideloom.sources.tables import read_table
 from tideloom.spec import HOURLY, SeriesSpec
@@ -86,6 +94,11 @@ def meter_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_recent_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each meter's latest 2,160 measured hours, interpolate the gaps and hold out the last 48 hours."""
+    return interpolate_and_split(tail(meter_hourly_means(spark, data_dir), HOURS, RECENT_HOURS), HOURS).drop("observed")
+
+
+def recent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``meter_recent_series`` with each meter's rows in one partition, as windows and fits need them."""
     return split_recent_hours(meter_hourly_means(spark, data_dir))
 
 
@@ -115,13 +128,13 @@ def meter_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_lag_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each meter's autocorrelation up to one week, to confirm the season and the choice of lags."""
-    training = meter_recent_series(spark, data_dir).where(~F.col("is_test"))
+    training = recent_hours(spark, data_dir).where(~F.col("is_test"))
     return autocorrelation(training, HOURS, max_lag=168).withColumnRenamed("lag", "lag_hours")
 
 
 def meter_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive lag, rolling and calendar features, up to one week back, for every meter and recent hour."""
-    return add_features(meter_recent_series(spark, data_dir).drop("is_filled"), HOURS, FEATURES)
+    return add_features(recent_hours(spark, data_dir).drop("is_filled"), HOURS, FEATURES)
 
 
 def meter_direct_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,37 +151,37 @@ def meter_origin_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_day_earlier_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each held-out hour the value from exactly 24 hours earlier, even where that is held out too."""
-    return forecast_seasonal_naive(meter_recent_series(spark, data_dir), HOURS, holdout_actuals=True).drop("h")
+    return forecast_seasonal_naive(recent_hours(spark, data_dir), HOURS, holdout_actuals=True).drop("h")
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the 48-hour baseline backtest from the end of every day, to see how far one holdout can be trusted."""
-    forecasts = rolling_baselines(meter_recent_series(spark, data_dir), HOURS, F.hour("ts") == 23)
+    forecasts = rolling_baselines(recent_hours(spark, data_dir), HOURS, F.hour("ts") == 23)
     backtests = forecasts.groupBy("meter_id", F.col("origin_time").alias("origin_ts"), "model")
     return backtests.agg(*metrics.named("mae", "rmse", "wape"))
 
 
 def meter_holt_winters_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each meter's Holt-Winters weights by least squares, starting from its first two days, and forecast."""
-    forecasts = forecast_holt_winters(meter_recent_series(spark, data_dir), HOURS, estimate_start=False)
+    forecasts = forecast_holt_winters(recent_hours(spark, data_dir), HOURS, estimate_start=False)
     return forecasts.select("meter_id", "h", "ts", "y", "n_train", "alpha", "beta", "gamma", "sse", "yhat")
 
 
 def meter_sarima_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each meter with seasonal ARIMA (2,1,2)(1,1,1,24) at typical coefficients, without fitting."""
-    series = meter_recent_series(spark, data_dir)
+    series = recent_hours(spark, data_dir)
     forecasts = forecast_sarima(series, HOURS, coefficients=TYPICAL_COEFFICIENTS, likelihood=False)
     return forecasts.select("meter_id", "h", "ts", "yhat", "css")
 
 
 def meter_direct_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast 48 hours per meter with a separate boosted model for each hour ahead."""
-    forecasts = forecast_direct(meter_recent_series(spark, data_dir), HOURS, FEATURES, TREES)
+    forecasts = forecast_direct(recent_hours(spark, data_dir), HOURS, FEATURES, TREES)
     target_std = F.col("label_std").alias("target_std")
     return forecasts.select("meter_id", "h", "ts", "y", "n_fit", target_std, "fit_rmse", "yhat")
 
 
 def meter_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the eight features that matter most in each meter's one-hour-ahead boosted model."""
-    first_hour = forecast_direct(meter_recent_series(spark, data_dir), HOURS, FEATURES, TREES, last_step=1)
+    first_hour = forecast_direct(recent_hours(spark, data_dir), HOURS, FEATURES, TREES, last_step=1)
     return top_features(first_hour, HOURS)

@@ -58,7 +58,7 @@ def holdout_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     series = {
         "requests": holdout_split(request_hours, requests.HOURS),
         "retail": retail.product_daily_series(spark, data_dir).withColumn("is_filled", F.lit(False)),
-        "meters": meters.meter_recent_series(spark, data_dir),
+        "meters": meters.recent_hours(spark, data_dir),
     }
 
     def summary(feed: str, spec: SeriesSpec) -> DataFrame:
@@ -79,7 +79,7 @@ def fit_convergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = {
         "requests": (requests.request_hourly_series, requests.MIN_TRAIN),
         "retail": (retail.product_daily_series, retail.MIN_TRAIN),
-        "meters": (meters.meter_recent_series, meters.MIN_TRAIN),
+        "meters": (meters.recent_hours, meters.MIN_TRAIN),
     }
 
     def outcomes(feed: str) -> DataFrame:
