@@ -17,7 +17,7 @@ class Raw(str):
     """A cell given as its XML after the position attribute."""
 
 
-def workbook(sheets: dict[str, list[list]]) -> bytes:
+def workbook(sheets: dict[str, list[list]], number_all_rows: bool = True) -> bytes:
     """Text goes into the shared strings, and the sheets' parts are numbered against the order of their tabs."""
     shared: dict[str, int] = {}
 
@@ -35,7 +35,9 @@ def workbook(sheets: dict[str, list[list]]) -> bytes:
         number, body = len(sheets) - index, ""
         for row_no, row in enumerate(rows, start=1):
             cells = "".join(cell(f"{chr(65 + column)}{row_no}", value) for column, value in enumerate(row))
-            body += f'<row r="{row_no}">{cells}</row>' if row else ""
+            follows_gap = row_no > 1 and not rows[row_no - 2]
+            start = f'<row r="{row_no}">' if number_all_rows or follows_gap else "<row>"
+            body += f"{start}{cells}</row>" if row else ""
         part = f"xl/worksheets/sheet{number}.xml"
         parts[part] = f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
         tabs += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="tab{number}"/>'

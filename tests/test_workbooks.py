@@ -120,6 +120,18 @@ def test_cutting_workbooks_into_pieces_changes_nothing(spark, tmp_path):
     assert ids == (2, 3, 4) and reasons[2].endswith("'x'")
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 3000, 7000])
+def test_rows_without_numbers_are_cut_and_counted_on(piece_bytes):
+    lines = [[number, "code"] if number % 97 else [] for number in range(1, 500)]
+    hiding = [Raw('t="inlineStr"><is><t><![CDATA[</row><row>]]></t></is>')]
+    content = workbook({"plain": [HEADERS, *lines], "hiding": [HEADERS, *[hiding] * 200]}, number_all_rows=False)
+    pieces = xlsx.cut(content, piece_bytes)
+    assert [sheet_no for sheet_no, _ in pieces].count(1) > 3
+    in_pieces = [row for sheet_no, piece in pieces for row in xlsx.read_rows(piece, HEADERS, sheet_no)]
+    whole = xlsx.read_rows(content, HEADERS, None)
+    assert [row for row in in_pieces if "cells" in row] == [row for row in whole if "cells" in row]
+
+
 def test_the_backtest_from_workbooks_is_that_of_their_lines(spark, sample_dir, tmp_path):
     lines = consolidation.consolidate_workbooks(spark, sample_dir)
     lines.select(*INVOICE_HEADERS, "sheet").write.parquet(str(tmp_path / "invoice_lines.parquet"))

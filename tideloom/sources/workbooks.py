@@ -5,6 +5,7 @@ Tasks only unzip the files and pick the raw cells under the known headers; Spark
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,7 @@ _PIECE_KEY = "workbook_id bigint, piece_no int"
 _PIECE_SCHEMA = f"{_PIECE_KEY}, only_sheet int, file_bytes binary"
 _RAW_SCHEMA = f"{_PIECE_KEY}, sheet_no int, sheet string, row_no int, cells array<string>, note string"
 _PIECE_BYTES = 4 * 2**20
+_ROWS_PER_BATCH = 10_000
 
 
 def read_workbooks(spark: SparkSession, path: str, source_format: str = "xlsx") -> DataFrame:
@@ -128,13 +130,13 @@ def _cut_files(batches: Iterator[pa.RecordBatch], piece_bytes: int, schema: pa.S
 
 
 def _read_pieces(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """All rows of each piece or, if any part of it is damaged, only the reason."""
+    """The rows of each piece in batches of bounded size. Damage ends a piece with a row that gives the reason."""
     for piece in _one_at_a_time(batches):
         identity = {name: piece[name] for name in ("workbook_id", "piece_no")}
         try:
             rows = xlsx.read_rows(piece["file_bytes"], list(INVOICE_HEADERS.values()), piece["only_sheet"])
-            result = pa.RecordBatch.from_pylist([identity | row for row in rows], schema)
+            while some := [identity | row for row in islice(rows, _ROWS_PER_BATCH)]:
+                yield pa.RecordBatch.from_pylist(some, schema)
         except xlsx.DAMAGE as damage:
             reason = {"sheet_no": 0, "note": f"{type(damage).__name__}: {damage}"}
-            result = pa.RecordBatch.from_pylist([identity | reason], schema)
-        yield result
+            yield pa.RecordBatch.from_pylist([identity | reason], schema)

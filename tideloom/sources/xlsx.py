@@ -6,7 +6,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -30,7 +30,7 @@ DAMAGE = (
 
 _WORKBOOK, _LINKS = "xl/workbook.xml", "xl/_rels/workbook.xml.rels"
 _ROW_END = b"</row>"
-_UNNUMBERED_ROW = re.compile(rb'<row\b(?! r="[0-9]{1,9}")')
+_ROW_NUMBER = re.compile(rb"""<row(?=[\s/>])(?:[^>]*?\sr\s*=\s*["']([^"']*))?""")
 _ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-F]|005F)_", re.IGNORECASE)
 
 
@@ -52,11 +52,11 @@ def _pieces(archive: zipfile.ZipFile, piece_bytes: int) -> Iterator[tuple[int, b
     sheets, text_parts = _contents(archive)
     common = {part: archive.read(part) for part in (_WORKBOOK, _LINKS, *text_parts)}
     for xml in common.values():
-        _check_well_formed(xml)
+        expat.ParserCreate(namespace_separator=" ").Parse(xml, True)
     # Every piece parses the shared text again, which must remain the lesser part of its work.
     size = max(piece_bytes, 2 * sum(map(len, common.values())))
     for sheet_no, (_, part) in enumerate(sheets, start=1):
-        for rows in _sheet_slices(archive.read(part), size):
+        for rows in _sheet_slices(archive, part, size):
             piece = io.BytesIO()
             with zipfile.ZipFile(piece, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as smaller:
                 for name, xml in (common | {part: rows}).items():
@@ -64,21 +64,38 @@ def _pieces(archive: zipfile.ZipFile, piece_bytes: int) -> Iterator[tuple[int, b
             yield sheet_no, piece.getvalue()
 
 
-def _sheet_slices(xml: bytes, size: int) -> Iterator[bytes]:
-    """A sheet can be cut between rows if it starts with row 1 and every row states its number."""
-    _check_well_formed(xml)
-    header_end, last_end = xml.find(_ROW_END), xml.rfind(_ROW_END)
-    head, tail = xml[:header_end], xml[last_end:]
-    if header_end == last_end or head.count(b"<row ") != 1 or b'<row r="1"' not in head or _UNNUMBERED_ROW.search(xml):
-        yield xml
-        return
-    cuts = sorted({xml.find(_ROW_END, offset) for offset in (*range(header_end, last_end, size), last_end)})
-    for start, stop in pairwise(cuts):
-        yield head + xml[start:stop] + tail
+def _row_blocks(archive: zipfile.ZipFile, part: str, size: int) -> Iterator[bytes]:
+    """Stream a sheet in blocks of about ``size`` that each end with a row, and then what follows the last row."""
+    rest = b""
+    with archive.open(part) as xml:
+        while more := xml.read(size):
+            rows, end, rest = (rest + more).rpartition(_ROW_END)
+            if end:
+                yield rows + end
+    yield rest
+
 
+def _sheet_slices(archive: zipfile.ZipFile, part: str, size: int) -> Iterator[bytes]:
+    """A sheet can be cut between rows if it starts with row 1 and has no comment or CDATA that could hide a tag.
 
-def _check_well_formed(xml: bytes) -> None:
-    expat.ParserCreate(namespace_separator=" ").Parse(xml, True)
+    Each slice opens with the header and an empty row, from whose number the rows that state none count on.
+    """
+    parser, is_plain = expat.ParserCreate(namespace_separator=" "), True
+    for tail in _row_blocks(archive, part, size):
+        parser.Parse(tail)
+        is_plain &= b"<!" not in tail
+    parser.Parse(b"", True)
+
+    blocks = _row_blocks(archive, part, size)
+    head, end, first = next(blocks).partition(_ROW_END)
+    if not (end and is_plain and _ROW_NUMBER.findall(head) in ([b""], [b"1"])):
+        yield archive.read(part)
+        return
+    row_no = 1
+    for rows in chain([first], (block for block in blocks if block.endswith(_ROW_END))):
+        yield head + end + b'<row r="%d"/>' % row_no + rows + tail
+        for stated in _ROW_NUMBER.findall(rows):
+            row_no = int(stated or row_no + 1)
 
 
 def read_rows(content: bytes, headers: Sequence[str], only_sheet: int | None) -> Iterator[dict]:
