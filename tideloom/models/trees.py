@@ -3,8 +3,11 @@
 One series is too short to keep NumPy busy, so several models grow side by side. Residuals are held as whole
 numbers of a tiny unit, with each row's count in the fraction. One histogram then sums both, exactly, and a
 model comes out the same on any machine and whatever it is batched with.
+
+``BoostedTrees.java`` grows the same trees inside Spark, much faster; ``pack_settings`` and ``unpack`` talk to it.
 """
 
+import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -222,6 +225,14 @@ def _mean_and_std(labels: np.ndarray) -> tuple[float, float]:
     return mean, np.sqrt(np.square(labels - mean).mean())
 
 
+def _draws(settings: TreeSettings, n_features: int) -> tuple[np.ndarray, np.random.Generator]:
+    """The features offered to each tree, and the generator that draws the rows."""
+    feature_random, row_random = np.random.Generator(np.random.PCG64(settings.seed)).spawn(2)
+    n_offered = max(1, round(settings.feature_share * n_features))
+    offers = [np.flatnonzero(feature_random.permutation(n_features) < n_offered) for _ in range(settings.trees)]
+    return np.array(offers), row_random
+
+
 def _fit_batch(problems: Sequence[Problem], settings: TreeSettings) -> Iterator[BoostedModel]:
     sizes = np.array([len(labels) for _, labels in problems])
     means, stds = np.transpose([_mean_and_std(labels) for _, labels in problems])
@@ -236,14 +247,13 @@ def _fit_batch(problems: Sequence[Problem], settings: TreeSettings) -> Iterator[
         bins[:, model, : len(labels)] = features.bins[:, : len(labels)]
         residuals[model, : len(labels)] = np.rint((labels - means[model]) / units[model]) + one_row[model]
 
-    feature_random, row_random = np.random.default_rng(settings.seed).spawn(2)
-    n_offered = max(1, round(settings.feature_share * n_features))
+    offers, row_random = _draws(settings, n_features)
     row_draws = (row_random.random((sizes.max(), settings.trees), np.float32) < settings.row_share).T.copy()
     exists = np.arange(sizes.max()) < sizes[:, None]
     first_leaf = 2**settings.depth * np.arange(len(problems))[:, None]
     grower, trees = _Grower(bins, one_row, settings.depth), []
-    for drawn in row_draws:
-        sampled, offered = exists & drawn, np.flatnonzero(feature_random.permutation(n_features) < n_offered)
+    for drawn, offered in zip(row_draws, offers):
+        sampled = exists & drawn
         splits, leaf_sums, place = grower.grow(residuals * sampled, sampled, offered, settings.depth)
         total, fraction = np.divmod(leaf_sums, 1.0)
         leaves = np.rint(settings.learning_rate * total / (fraction / one_row + 1))
@@ -252,26 +262,44 @@ def _fit_batch(problems: Sequence[Problem], settings: TreeSettings) -> Iterator[
 
     by_model = [np.ascontiguousarray(np.transpose(part)) for part in zip(*trees)]
     errors = np.floor(residuals) * units[:, None]
-    for problem, error, *splits, leaves in zip(problems, errors, *by_model):
-        yield _finished(problem, _Splits(*splits), leaves, error)
+    for (features, labels), mean, std, error, *splits, leaves in zip(problems, means, stds, errors, *by_model):
+        fit_rmse = np.sqrt(np.square(error[: len(labels)]).mean())
+        yield _finished(features.edges, _Splits(*splits), leaves, len(labels), mean, std, fit_rmse)
+
+
+def pack_settings(settings: TreeSettings, n_features: int) -> bytes:
+    """The settings and draws as ``BoostedTrees.java`` reads them."""
+    offers, row_random = _draws(settings, n_features)
+    sizes = (settings.trees, settings.depth, settings.max_bins, n_features, offers.shape[1])
+    head = struct.pack("<5i2d", *sizes, settings.learning_rate, settings.row_share)
+    generator = (row_random.bit_generator.state["state"][name].to_bytes(16, "little") for name in ("state", "inc"))
+    return b"".join([head, *generator, offers.astype("<i4").tobytes()])
+
+
+def unpack(packed: bytes, settings: TreeSettings, n_features: int) -> Iterator[BoostedModel]:
+    """The models that ``BoostedTrees.java`` fitted to one series, in order."""
+    edges = np.frombuffer(packed, "<f8", n_features * settings.max_bins).reshape(n_features, -1)
+    by_leaf, by_node = (2**settings.depth, settings.trees), (2**settings.depth - 1, settings.trees)
+    layout = f"<i8, <f8, <f8, <f8, {by_leaf}<f8, {by_node}<i4, {by_node}u1, {by_node}?, {by_node}<f4"
+    for *figures, leaves, feature, cut, moves_if_above, gain in np.frombuffer(packed, layout, offset=edges.nbytes):
+        yield _finished(edges, _Splits(feature.astype(int), cut, moves_if_above, gain), leaves, *figures)
 
 
-def _finished(problem: Problem, splits: _Splits, leaves: np.ndarray, errors: np.ndarray) -> BoostedModel:
-    features, labels = problem
-    mean, label_std = _mean_and_std(labels)
-    fit_rmse = np.sqrt(np.square(errors[: len(labels)]).mean())
+def _finished(
+    edges: np.ndarray, splits: _Splits, leaves: np.ndarray, n_fit: int, mean: float, label_std: float, fit_rmse: float
+) -> BoostedModel:
     # On a handful of rows, sampling noise can leave the trees worse than the plain mean; keep the mean then.
     trees_help = fit_rmse < label_std
     used = (splits.gain > 0) & trees_help
-    n_splits = np.bincount(splits.feature[used], minlength=len(features.bins))
-    mean_gain = np.bincount(splits.feature[used], splits.gain[used], len(features.bins)) / n_splits.clip(min=1)
+    n_splits = np.bincount(splits.feature[used], minlength=len(edges))
+    mean_gain = np.bincount(splits.feature[used], splits.gain[used], len(edges)) / n_splits.clip(min=1)
     return BoostedModel(
         feature=splits.feature,
-        threshold=features.edges[splits.feature, splits.cut],
+        threshold=np.where(splits.gain > 0, edges[splits.feature, splits.cut], np.inf),
         moves_if_above=splits.moves_if_above,
         leaves=leaves * trees_help,
         base=mean,
-        n_fit=len(labels),
+        n_fit=n_fit,
         label_std=label_std,
         fit_rmse=min(fit_rmse, label_std),
         is_mean_only=bool(label_std > 0 and not trees_help),

@@ -11,9 +11,10 @@ from dataclasses import replace
 from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tideloom.functions.boosting import boosted_trees
 from tideloom.functions.numbers import floor_at
 from tideloom.models import trees
 from tideloom.models.trees import ENSEMBLE_SCHEMA, BoostedModel, TreeSettings
@@ -63,6 +64,34 @@ def _fit_columns(models: Sequence[BoostedModel], steps: np.ndarray, names: list[
     }
 
 
+def _grown(
+    series: DataFrame, features: FeatureSet, settings: TreeSettings, steps: Column, holdout_targets: bool = False
+) -> Column | None:
+    """A gathered series' models, each of which labels the complete training rows with the value a step later."""
+    first, n_complete = features.lookback + 1, F.col("n_train") - features.lookback
+    known = F.slice("y", first, F.size("y") if holdout_targets else n_complete)
+    complete = F.slice("features", first, n_complete)
+    return boosted_trees(series.sparkSession, complete, known, steps, len(features.names), settings)
+
+
+def _models(
+    holdouts: Sequence[Holdout],
+    features: FeatureSet,
+    settings: TreeSettings,
+    labels_of: Callable[[Holdout], list[np.ndarray]],
+) -> Iterator[BoostedModel]:
+    """All series' models in order: those that Spark has grown, or else the same ones from NumPy."""
+    if all(holdout.fitted for holdout in holdouts):
+        for holdout in holdouts:
+            yield from trees.unpack(holdout.fitted, settings, len(features.names))
+        return
+    problems = []
+    for holdout in holdouts:
+        binned = trees.bin_features(holdout.features[features.lookback : len(holdout.train)], settings.max_bins)
+        problems += [(binned, labels) for labels in labels_of(holdout)]
+    yield from trees.fit(problems, settings)
+
+
 def forecast_with_one_model(
     series: DataFrame,
     spec: SeriesSpec,
@@ -74,18 +103,15 @@ def forecast_with_one_model(
     """Fit one one-step model per series and give a forecast column per strategy; one must be named ``yhat``."""
 
     def model(holdouts: Sequence[Holdout]) -> Iterator[dict]:
-        problems = []
-        for holdout in holdouts:
-            complete = slice(features.lookback, len(holdout.train))
-            binned = trees.bin_features(holdout.features[complete], settings.max_bins)
-            problems.append((binned, holdout.train[complete]))
-        for holdout, fitted in zip(holdouts, trees.fit(problems, settings)):
+        models = _models(holdouts, features, settings, lambda holdout: [holdout.train[features.lookback :]])
+        for holdout, fitted in zip(holdouts, models):
             forecasts = {name: strategy(fitted.predict, holdout, features) for name, strategy in strategies.items()}
             yield forecasts | _fit_columns([fitted] * len(holdout.steps), holdout.steps, features.names)
 
     outputs = ", ".join([*(f"{name} double" for name in strategies), _FIT_COLUMNS])
     enough = max(min_train, features.lookback + 1)
-    return forecast_series(series, spec, [Fit(model, enough)], outputs, features)
+    grown = _grown(series, features, settings, F.lit([0]))
+    return forecast_series(series, spec, [Fit(model, enough)], outputs, features, fitted=grown)
 
 
 def forecast_recursive(
@@ -124,14 +150,12 @@ def forecast_direct(
     """
     horizon = last_step or spec.horizon
 
+    def labels_of(holdout: Holdout) -> list[np.ndarray]:
+        known = np.append(holdout.train, holdout.test) if holdout_targets else holdout.train
+        return [known[features.lookback + h : len(holdout.train) + h] for h in holdout.steps]
+
     def model(holdouts: Sequence[Holdout]) -> Iterator[dict]:
-        problems = []
-        for holdout in holdouts:
-            n_train = len(holdout.train)
-            binned = trees.bin_features(holdout.features[features.lookback : n_train], settings.max_bins)
-            known = np.append(holdout.train, holdout.test) if holdout_targets else holdout.train
-            problems += [(binned, known[features.lookback + h : n_train + h]) for h in holdout.steps]
-        fitted = trees.fit(problems, settings)
+        fitted = _models(holdouts, features, settings, labels_of)
         for holdout in holdouts:
             models = list(islice(fitted, len(holdout.steps)))
             yhat = [model.predict(holdout.features[len(holdout.train) - 1]) for model in models]
@@ -145,5 +169,6 @@ def forecast_direct(
         f"yhat double, {_FIT_COLUMNS}" + (f", model struct<{ENSEMBLE_SCHEMA}>" if keep_models else ""),
         features,
         parts=math.ceil(horizon / _STEPS_PER_TASK),
+        fitted=_grown(series, features, settings, F.col("steps"), holdout_targets),
     )
     return forecasts.withColumn("yhat", floor_at(F.col("yhat")))

@@ -1,16 +1,16 @@
 """Running a model on every series of a table.
 
-Spark partitions and sorts the rolled-up series. A task then streams through its partition and holds only a
-few series at a time, each of which has one row per period however many raw rows stand behind it.
+Spark partitions the rolled-up series and gathers each into one row. A task then streams through its partition and
+holds one batch of series at a time, each of which has one value per period however many raw rows stand behind it.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,12 +31,16 @@ MEAN_ONLY = "mean_only"
 
 @dataclass(frozen=True)
 class Holdout:
-    """One series in time order, and the ``steps`` to forecast. ``features`` has its training and test rows."""
+    """One series in time order, and the ``steps`` to forecast.
+
+    ``features`` has its training and test rows, and ``fitted`` whatever Spark has fitted to it already.
+    """
 
     train: np.ndarray
     test: np.ndarray
     features: np.ndarray
     steps: np.ndarray
+    fitted: bytes | None = None
 
     @property
     def is_complete(self) -> bool:
@@ -64,6 +68,7 @@ def forecast_series(
     features: FeatureSet = NO_FEATURES,
     parts: int = 1,
     balance: bool = True,
+    fitted: Column | None = None,
 ) -> DataFrame:
     """Forecast the test rows of every split series with each of the ``fits``, which share one shuffle and sort.
 
@@ -71,6 +76,9 @@ def forecast_series(
     fit fails gets null forecasts and a status; it never stops the job. ``parts`` shares a series' steps out
     among that many tasks. ``balance`` spends a shuffle to give all tasks equally many rows, which pays off for
     all but the cheapest models. The ``features`` are derived after that shuffle, in the sort order of the fit.
+
+    ``fitted`` is evaluated for every series that all fits accept by its length. It can use the series' ``n_train``
+    and its arrays ``y``, ``features`` and ``steps``.
     """
     unit = list(spec.keys)
     rows = series.select(*spec.row_key, F.col("y").cast("double"), "is_test")
@@ -78,16 +86,41 @@ def forecast_series(
         unit.append("part")
         rows = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     rows = rows.repartitionByRange(parallelism(series.sparkSession), *unit) if balance else by_series(rows, spec)
-    rows = add_features(rows, replace(spec, keys=tuple(unit)), features)
+    by_unit = replace(spec, keys=tuple(unit))
+    gathered = _gather(add_features(rows, by_unit, features), by_unit, features, parts)
+    is_long_enough = F.col("n_train") >= max(fit.min_train for fit in fits)
+    gathered = gathered.withColumn("fitted", F.when(is_long_enough, fitted).cast("binary"))
 
     produced = StructType.fromDDL(f"h int, y double, status string, {outputs}")
-    task = _Task(fits, unit, spec.row_key, features.names, spec.horizon, parts, to_arrow_schema(produced))
-    schema = StructType([*(series.schema[name] for name in spec.row_key), *produced])
-    at_origin = rows.sortWithinPartitions(*unit, spec.time).mapInArrow(task.run, schema)
+    task = _Task(fits, spec.row_key, to_arrow_schema(produced))
+    schema = StructType([*(gathered.schema[name] for name in spec.row_key), *produced])
+    at_origin = gathered.mapInArrow(task.run, schema)
     time = spec.period.shift(F.col(spec.time), F.col("h")).alias(spec.time)
     return at_origin.select(*spec.keys, "h", time, *produced.names[1:])
 
 
+def _gather(rows: DataFrame, spec: SeriesSpec, features: FeatureSet, parts: int) -> DataFrame:
+    """One row for each series with training rows and a step to forecast, at the time of its origin."""
+    vector = F.array(*(F.col(name).cast("double") for name in features.names)).cast("array<double>")
+    period = F.struct(F.col(spec.time).alias("time"), "y", vector.alias("features"))
+    periods, n_train = F.col("periods"), F.col("n_train")
+    first_step = F.col("part") + 1 if parts > 1 else F.lit(1)
+    last_step = F.least(F.col("n_test"), F.lit(spec.horizon))
+    gathered = rows.groupBy(*spec.keys).agg(
+        F.sort_array(F.collect_list(period)).alias("periods"),
+        F.count_if(~F.col("is_test")).cast("int").alias("n_train"),
+        F.count_if("is_test").alias("n_test"),
+    )
+    return gathered.where((n_train > 0) & (first_step <= last_step)).select(
+        *spec.keys,
+        periods[n_train - 1]["time"].alias(spec.time),
+        n_train,
+        periods["y"].alias("y"),
+        periods["features"].alias("features"),
+        F.sequence(first_step, last_step, F.lit(parts)).alias("steps"),
+    )
+
+
 def fit_outcomes(series: DataFrame, forecasts: DataFrame, spec: SeriesSpec, models: Sequence[str]) -> DataFrame:
     """Every series' ``n_train`` with each model's ``status`` and ``iterations``, also where none was fitted."""
     sizes = series.groupBy(*spec.keys).agg(F.count_if(~F.col("is_test")).alias("n_train"))
@@ -98,14 +131,10 @@ def fit_outcomes(series: DataFrame, forecasts: DataFrame, spec: SeriesSpec, mode
 
 @dataclass(frozen=True)
 class _Task:
-    """What an executor does with one sorted partition."""
+    """What an executor does with one partition of gathered series."""
 
     fits: Sequence[Fit]
-    unit: list[str]
     row_key: list[str]
-    features: list[str]
-    horizon: int
-    parts: int
     produced: pa.Schema
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,15 +152,14 @@ class _Task:
             yield self._rows(origin, holdout, {"model": fit.name} | (next(results) if holdout.is_complete else {}))
 
     def _holdouts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Holdout]]:
-        """Each series with training and test rows, with its origin's key and time repeated for every step."""
-        for rows in _consecutive_groups(batches, self.unit):
-            y, n_train = rows["y"].to_numpy(), np.count_nonzero(~rows["is_test"].to_numpy())
-            part = rows["part"][0].as_py() if self.parts > 1 else 0
-            steps = np.arange(part, min(len(y) - n_train, self.horizon), self.parts) + 1
-            if n_train and len(steps):
-                features = np.array([rows[name].to_numpy() for name in self.features], dtype=float).T
-                origin = rows.select(self.row_key).take(np.full(len(steps), n_train - 1))
-                yield origin, Holdout(y[:n_train], y[n_train:], features, steps)
+        """Each series, with its origin's key and time repeated for every step."""
+        for batch in batches:
+            origins = pa.Table.from_batches([batch.select(self.row_key)])
+            for at, n_train in enumerate(batch["n_train"].to_pylist()):
+                y, steps = (batch[name][at].values.to_numpy(zero_copy_only=False) for name in ("y", "steps"))
+                features = batch["features"][at].values.flatten().to_numpy(zero_copy_only=False).reshape(len(y), -1)
+                holdout = Holdout(y[:n_train], y[n_train:], features, steps, batch["fitted"][at].as_py())
+                yield origins.take(np.full(len(steps), at)), holdout
 
     def _rows(self, origin: pa.Table, holdout: Holdout, result: dict) -> pa.Table:
         values = {"h": holdout.steps, "y": holdout.test[holdout.steps - 1], "status": OK} | result
@@ -144,17 +172,3 @@ class _Task:
                 column = np.ma.masked_invalid(np.array(column, dtype=float))
             origin = origin.append_column(field, pa.array(column, field.type))
         return origin
-
-
-def _consecutive_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Regroup sorted batches into one table per key."""
-
-    def slices() -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = [batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy() for key in keys]
-            starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
-            for start, stop in zip(starts, [*starts[1:], len(batch)]):
-                yield batch[start:stop]
-
-    for _, pieces in groupby(slices(), key=lambda piece: [piece[key][0].as_py() for key in keys]):
-        yield pa.Table.from_batches(pieces)
