@@ -11,7 +11,7 @@ from tideloom.functions import boosting
 from tideloom.models import trees
 from tideloom.models.trees import TreeSettings
 from tideloom.operators import boosted
-from tideloom.plans import meters
+from tideloom.plans import meters, retail
 
 
 @pytest.mark.parametrize(
@@ -57,3 +57,8 @@ def test_without_a_java_compiler_the_forecasts_are_the_same(spark, monkeypatch,
 def test_a_meters_trees_are_grown_once_and_in_the_jvm(spark, small_dir, capsys):
     meters.meter_direct_forecast(spark, small_dir).explain()
     assert capsys.readouterr().out.count("tideloom_boosted_trees") == 1
+
+
+def test_a_products_trees_are_grown_once_and_in_the_jvm(spark, small_dir, capsys):
+    retail.product_direct_forecast(spark, small_dir).explain()
+    assert capsys.readouterr().out.count("tideloom_boosted_trees") == 1
