@@ -120,17 +120,24 @@ def sheet_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the days whose demand is counted twice because stacked sheets overlap.
 
     A line's surplus is its number of copies less the most that any one sheet holds, so a line that was really
-    sold twice on one invoice is no surplus.
+    sold twice on one invoice is no surplus. Only a day that occurs in several sheets can have any, so the lines of
+    other days are never shuffled, and those of such days once.
     """
     sales = clean_invoice_lines(spark, data_dir)
     line = [name for name in sales.columns if name != "sheet"]
     copies, surplus, quantity = F.col("copies"), F.col("surplus"), F.col("quantity")
+    day = F.col("invoice_date").cast("date")
+    sheets = sales.select(day.alias("sale_date"), "sheet").distinct()
+    # At most one date per day of the calendar, whatever the number of lines.
+    shared_days = F.broadcast(sheets.groupBy("sale_date").count().where("count > 1").select("sale_date"))
     return (
-        sales.groupBy(*line, "sheet")
+        sales.join(shared_days, day == F.col("sale_date"), "left_semi")
+        .repartition(*line)
+        .groupBy(*line, "sheet")
         .agg(F.count("*").alias("in_sheet"))
         .groupBy(*line)
         .agg(F.sum("in_sheet").alias("copies"), (F.sum("in_sheet") - F.max("in_sheet")).alias("surplus"))
-        .groupBy(F.col("invoice_date").cast("date").alias("sale_date"))
+        .groupBy(day.alias("sale_date"))
         .agg(
             F.sum(copies).alias("n_lines"),
             F.sum(copies * quantity).alias("units"),
