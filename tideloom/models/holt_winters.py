@@ -12,6 +12,12 @@ WEIGHT_NAMES = ("alpha", "beta", "gamma")
 # Candidate weights for level, trend and season, from the steadiest to the most reactive.
 WEIGHT_GRID = tuple(product((0.05, 0.2, 0.5), (0.0, 0.01, 0.1), (0.05, 0.2, 0.4)))
 
+# The grid's stable weights by the length of the season, which is all that they depend on.
+_stable_grids: dict[int, np.ndarray] = {}
+
+# Values in the regressions that are solved together; more would fall out of the processor's cache.
+_VALUES_AT_ONCE = 60_000
+
 
 def first_seasons_path(y: np.ndarray, season: int) -> np.ndarray:
     """The starting state read off the first two seasons, as the ``season + 1`` values it predicts."""
@@ -59,6 +65,13 @@ def is_stable(weights: np.ndarray, season: int) -> np.ndarray:
     return np.array([np.abs(np.roots(ma)).max() <= 1 + 1e-6 for ma in _error_polynomial(weights, season)])
 
 
+def _stable_grid(season: int) -> np.ndarray:
+    if season not in _stable_grids:
+        grid = np.array(WEIGHT_GRID)
+        _stable_grids[season] = grid[is_stable(grid, season)]
+    return _stable_grids[season].copy()
+
+
 def fit(y: np.ndarray, season: int, estimate_start: bool) -> tuple[Optimum, np.ndarray]:
     """Least-squares weights between 0 and 1, and the starting path that goes with them.
 
@@ -71,17 +84,24 @@ def fit(y: np.ndarray, season: int, estimate_start: bool) -> tuple[Optimum, np.n
     surprise = y - path[position] - cycle * (path[-1] - path[0])
     differencing = _error_polynomial(np.zeros((1, 3)), season)
     drive = np.convolve(surprise, differencing[0])[: len(y)]
+    ridge, together = 1 + 1e-12 * np.eye(season + 1), max(1, _VALUES_AT_ONCE // (len(y) * (season + 1)))
 
     def errors_and_shift(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         errors, response = solve_errors(_error_polynomial(weights, season), drive)
+        shifts = np.zeros((len(weights), season + 1))
         if not estimate_start:
-            return errors, np.zeros((len(weights), season + 1))
-        effect = delays(response, season + 1)
-        gram = effect.swapaxes(1, 2) @ effect * (1 + 1e-12 * np.eye(season + 1))
-        shift = np.linalg.solve(gram, effect.swapaxes(1, 2) @ errors[..., None])
-        return errors - (effect @ shift)[..., 0], shift[..., 0]
+            return errors, shifts
+        for first in range(0, len(weights), together):
+            some = slice(first, first + together)
+            effect = delays(response[some], season + 1)
+            gram = effect.swapaxes(1, 2) @ effect * ridge
+            shift = np.linalg.solve(gram, effect.swapaxes(1, 2) @ errors[some, :, None])
+            errors[some] -= (effect @ shift)[..., 0]
+            shifts[some] = shift[..., 0]
+        return errors, shifts
 
     admits = partial(is_stable, season=season) if estimate_start else None
-    optimum = minimise(lambda weights: errors_and_shift(weights)[0], np.array(WEIGHT_GRID), 0.0, 1.0, admits)
+    starts = _stable_grid(season) if estimate_start else np.array(WEIGHT_GRID)
+    optimum = minimise(lambda weights: errors_and_shift(weights)[0], starts, 0.0, 1.0, admits)
     correction, _ = solve_errors(differencing, errors_and_shift(optimum.params[None])[1])
     return optimum, path + correction[0]

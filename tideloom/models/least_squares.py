@@ -8,7 +8,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
@@ -24,8 +23,12 @@ class Optimum:
 
 def delays(values: np.ndarray, count: int) -> np.ndarray:
     """Add an axis that holds the last one delayed by 0 to ``count - 1`` rows, with zeros before its start."""
-    padded = np.concatenate([np.zeros((*values.shape[:-1], count)), values], axis=-1)
-    return np.ascontiguousarray(sliding_window_view(padded, count, axis=-1)[..., 1:, ::-1])
+    length = values.shape[-1]
+    # Laid out backwards, each row of the result is one stretch of memory, which starts a step before the last row's.
+    backwards = np.zeros((*values.shape[:-1], length + count + 1))
+    backwards[..., length:0:-1] = values
+    *outer, step = backwards.strides
+    return np.ndarray((*values.shape, count), float, backwards, length * step, (*outer, -step, step)).copy()
 
 
 def carry_over(ma: np.ndarray) -> np.ndarray:
@@ -45,7 +48,7 @@ def solve_errors(ma: np.ndarray, drive: np.ndarray) -> tuple[np.ndarray, np.ndar
     band[:, : order + 1] = ma
     # Solved backwards, the system is upper triangular with a unit diagonal and can never appear singular.
     backwards = delays(band, block)[:, ::-1, ::-1]
-    inverse = delays(np.linalg.solve(backwards, np.eye(block)[-1])[:, ::-1], block)
+    inverse = delays(np.linalg.solve(backwards, np.eye(1, block, block - 1)[0])[:, ::-1], block)
     carry = inverse[:, :, :order] @ carry_over(ma)
 
     padded = np.zeros((batch, n_blocks * block))
@@ -74,16 +77,18 @@ def minimise(
 ) -> Optimum:
     """Damped Gauss-Newton (Marquardt 1963) from the best of ``starts``. The loss never rises.
 
-    The search stays between the bounds and, if ``admits`` is given, among the points that it flags.
+    The search stays between the bounds and, if ``admits`` is given, among the points that it flags. So must the starts.
     """
 
     def losses_of(points: np.ndarray) -> np.ndarray:
-        admitted, losses = admits(points) if admits else np.ones(len(points), bool), np.full(len(points), np.inf)
+        if admits is None:
+            return sum_of_squares(residuals_of(points))
+        admitted, losses = admits(points), np.full(len(points), np.inf)
         if admitted.any():
             losses[admitted] = sum_of_squares(residuals_of(points[admitted]))
         return losses
 
-    losses = losses_of(starts)
+    losses = sum_of_squares(residuals_of(starts))
     params, loss = starts[losses.argmin()], losses.min()
     nudge, damping = 1e-7, 1e-2
     identity = np.eye(len(params))
