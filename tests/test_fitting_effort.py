@@ -4,7 +4,7 @@ from unittest.mock import patch
 
 import numpy as np
 
-from tideloom.models import holt_winters
+from tideloom.models import holt_winters, sarima
 
 NOISE = np.random.default_rng(0).normal(size=200)
 
@@ -15,3 +15,16 @@ def test_the_starting_weights_are_checked_once_for_all_series():
         again, _ = holt_winters.fit(NOISE, 24, estimate_start=True)
     assert again.params.tolist() == first.params.tolist()
     assert all(len(call.args[0]) <= 3 for call in checked.call_args_list)
+
+
+def test_candidates_with_one_moving_average_part_share_its_work():
+    candidates = np.array([[p1, 0.1, 0.1, -2.5, 1.0, -0.8] for p1 in (0.1, 0.2, 0.3)])
+    alone = [sarima.Sarima(NOISE, 24, sarima.SarimaOrder(), True).residuals(row[None])[0] for row in candidates]
+    model = sarima.Sarima(NOISE, 24, sarima.SarimaOrder(), likelihood=True)
+    with (
+        patch.object(np.linalg, "eigvals", wraps=np.linalg.eigvals) as roots,
+        patch.object(sarima, "delays", wraps=sarima.delays) as effects,
+    ):
+        for _ in range(2):
+            np.testing.assert_allclose(model.residuals(candidates), alone, atol=1e-12)
+    assert (roots.call_count, effects.call_count) == (1, 1)

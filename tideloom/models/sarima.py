@@ -1,6 +1,8 @@
 """Multiplicative seasonal ARIMA without a constant (Box and Jenkins 1970)."""
 
 from dataclasses import dataclass, replace
+from functools import lru_cache, reduce
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -35,8 +37,9 @@ class SarimaOrder:
 
 def _product(plain: np.ndarray, seasonal: np.ndarray, season: int) -> np.ndarray:
     """Expand ``(1 + plain . B^i)(1 + seasonal . B^(season * j))`` for each row."""
-    factor = np.hstack([np.ones((len(plain), 1)), plain])
-    width = factor.shape[1]
+    width = plain.shape[1] + 1
+    factor = np.empty((len(plain), width))
+    factor[:, 0], factor[:, 1:] = 1.0, plain
     expanded = np.zeros((len(plain), width + season * seasonal.shape[1]))
     expanded[:, :width] = factor
     for j, coefficient in enumerate(seasonal.T, start=1):
@@ -44,18 +47,23 @@ def _product(plain: np.ndarray, seasonal: np.ndarray, season: int) -> np.ndarray
     return expanded
 
 
-def _invertible_twin(factors: np.ndarray) -> np.ndarray:
+def _invertible_twin(*factor: float) -> tuple[float, ...]:
     """Mirror explosive moving-average roots in the unit circle.
 
     The twin has the same Gaussian likelihood and forecasts, and its recurrence is numerically stable.
     """
-    twins = factors.copy()
-    for twin in twins:
-        if np.abs(twin).sum() > 1:
-            roots = np.linalg.eigvals(np.vstack([-twin, np.eye(len(twin))[:-1]]))
-            if np.abs(roots).max() > 1:
-                twin[:] = np.poly(roots / np.abs(roots).clip(min=1) ** 2).real[1:]
-    return twins
+    # Both roots of a quadratic lie inside the circle if its coefficients lie in this triangle.
+    is_well_inside = len(factor) == 2 and abs(factor[0]) - 1 + 1e-6 < factor[1] < 1 - 1e-6
+    if is_well_inside or not sum(map(abs, factor)) > 1:
+        return factor
+    companion = np.eye(len(factor), k=-1)
+    companion[0] = np.negative(factor)
+    roots = np.linalg.eigvals(companion)
+    sizes = np.abs(roots)
+    if not sizes.max() > 1:
+        return factor
+    linear_factors = (np.array([1, -root]) for root in roots / np.maximum(sizes, 1) ** 2)
+    return tuple(reduce(np.convolve, linear_factors).real[1:])
 
 
 class Sarima:
@@ -74,16 +82,34 @@ class Sarima:
             differenced = differenced[lag:] - differenced[:-lag]
         reach = order.p + season * order.seasonal_p
         self.lagged = delays(differenced, reach + 1)[reach:].T
+        bounds = accumulate([0, order.p, order.seasonal_p, order.q, order.seasonal_q])
+        self._groups = [slice(*pair) for pair in pairwise(bounds)]
+        self._identity = np.eye(order.q + season * order.seasonal_q)
+        self._ridge = 1 + 1e-13 * self._identity
+        # Most candidates of a search share their moving-average part with one just before them.
+        self._twin = lru_cache(maxsize=32)(_invertible_twin)
+        self._recent_effects: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
 
     def _factors(self, coefficients: np.ndarray) -> list[np.ndarray]:
-        bounds = np.cumsum([self.order.p, self.order.seasonal_p, self.order.q])
-        p, seasonal_p, *moving_average = np.split(coefficients, bounds, axis=1)
-        return [p, seasonal_p, *(map(_invertible_twin, moving_average) if self.likelihood else moving_average)]
+        p, seasonal_p, *moving_average = (coefficients[:, group] for group in self._groups)
+        if self.likelihood:
+            moving_average = [np.array([self._twin(*row) for row in factors.tolist()]) for factors in moving_average]
+        return [p, seasonal_p, *moving_average]
 
     def _polynomials(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         p, seasonal_p, q, seasonal_q = self._factors(coefficients)
         return _product(-p, -seasonal_p, self.season), _product(q, seasonal_q, self.season)
 
+    def _effects(self, ma: np.ndarray, responses: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each candidate, how the errors before the first equation enter the later ones, and their precision."""
+        keys = [row.tobytes() for row in ma]
+        known = self._recent_effects = {key: self._recent_effects[key] for key in keys if key in self._recent_effects}
+        for key, response, carry in zip(keys, responses, carry_over(ma)):
+            if key not in known:
+                effect = delays(response, len(carry)) @ carry
+                known[key] = effect, effect.T @ effect * self._ridge + self._identity
+        return [known[key] for key in keys]
+
     def _errors(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One-step errors, led by those before the first equation, and a penalty on the log scale.
 
@@ -94,10 +120,12 @@ class Sarima:
         memory = ma.shape[1] - 1
         if not self.likelihood:
             return np.hstack([np.zeros((len(ma), memory)), errors]), np.zeros(len(ma))
-        effect = delays(response, memory) @ carry_over(ma)
-        precision = effect.swapaxes(1, 2) @ effect * (1 + 1e-13 * np.eye(memory)) + np.eye(memory)
-        earlier = np.linalg.solve(precision, effect.swapaxes(1, 2) @ errors[..., None])
-        return np.hstack([earlier[..., 0], errors - (effect @ earlier)[..., 0]]), np.linalg.slogdet(precision)[1]
+        effects, precisions = zip(*self._effects(ma, response))
+        precision = np.array(precisions)
+        pulls = np.array([effect.T @ error for effect, error in zip(effects, errors)])
+        earlier = np.linalg.solve(precision, pulls[..., None])[..., 0]
+        explained = np.array([effect @ before for effect, before in zip(effects, earlier)])
+        return np.concatenate([earlier, errors - explained], axis=1), np.linalg.slogdet(precision)[1]
 
     def residuals(self, coefficients: np.ndarray) -> np.ndarray:
         """Errors scaled so that their least sum of squares is also the greatest likelihood (Ansley 1979)."""
