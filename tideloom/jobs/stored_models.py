@@ -29,9 +29,15 @@ def train_models(series: DataFrame, spec: SeriesSpec, features: FeatureSet, sett
     workspace.finish()
 
 
+def _ensemble(model: pa.StructScalar) -> Ensemble:
+    """A stored model on Arrow's own arrays; its thousands of nodes never become Python objects."""
+    arrays = {name: model[name].values.to_numpy(zero_copy_only=False) for name in model if name != "base"}
+    return Ensemble.from_row(arrays | {"base": model["base"].as_py()})
+
+
 def _predict_series(origins: pa.Table, models: pa.Table) -> pa.Table:
-    ensembles = [Ensemble.from_row(model) for model in models["model"].to_pylist()]
-    yhat = [ensemble.predict(np.array(vector)) for vector in origins["vector"].to_pylist() for ensemble in ensembles]
+    ensembles = [_ensemble(model) for model in models["model"]]
+    yhat = [ensemble.predict(vector) for vector in np.array(origins["vector"].to_pylist()) for ensemble in ensembles]
     origin, model = np.divmod(np.arange(len(yhat)), len(ensembles))
     rows = origins.drop_columns("vector").take(origin)
     return rows.append_column("h", models["h"].take(model)).append_column("yhat", pa.array(yhat, pa.float64()))
