@@ -21,6 +21,7 @@ from tideloom.models.trees import TreeSettings, pack_settings
 logger = logging.getLogger(__name__)
 
 _FUNCTION = "tideloom_boosted_trees"
+_COMPILER_OPTIONS = ("-J-Xmx128m", "-proc:none", "-nowarn", "--add-modules=jdk.incubator.vector")
 
 _registering = threading.Lock()
 _registered: WeakSet[SparkSession] = WeakSet()
@@ -59,7 +60,7 @@ def _jar(java_home: str, class_path: str) -> bytes | None:
         return None
     source, jar = files("tideloom.models") / "BoostedTrees.java", io.BytesIO()
     with tempfile.TemporaryDirectory(prefix="tideloom-") as folder, as_file(source) as path:
-        subprocess.run([compiler, "-J-Xmx128m", "-proc:none", "-cp", class_path, "-d", folder, path], check=True)
+        subprocess.run([compiler, *_COMPILER_OPTIONS, "-cp", class_path, "-d", folder, path], check=True)
         with zipfile.ZipFile(jar, "w") as archive:
             for compiled in Path(folder).rglob("*.class"):
                 archive.write(compiled, compiled.relative_to(folder))
