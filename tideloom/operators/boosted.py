@@ -23,7 +23,9 @@ from tideloom.operators.fitting import MEAN_ONLY, OK, Fit, Holdout, forecast_ser
 from tideloom.spec import SeriesSpec
 
 _FIT_COLUMNS = "n_fit bigint, label_std double, fit_rmse double, importances map<string, double>"
-_STEPS_PER_TASK = 16
+
+# NumPy grows trees so slowly that it pays to share a series out, although each task then derives its features again.
+_STEPS_PER_NUMPY_TASK = 16
 
 # Turns a fitted one-step predictor into forecasts for a series' test rows.
 Strategy = Callable[[Callable[[np.ndarray], float], Holdout, FeatureSet], np.ndarray]
@@ -162,13 +164,14 @@ def forecast_direct(
             kept = {"model": [model.to_row() for model in models]} if keep_models else {}
             yield {"yhat": yhat} | kept | _fit_columns(models, holdout.steps, features.names)
 
+    grown = _grown(series, features, settings, F.col("steps"), holdout_targets)
     forecasts = forecast_series(
         series,
         replace(spec, horizon=horizon),
         [Fit(model, max(min_train, shortest_direct_history(spec, features)))],
         f"yhat double, {_FIT_COLUMNS}" + (f", model struct<{ENSEMBLE_SCHEMA}>" if keep_models else ""),
         features,
-        parts=math.ceil(horizon / _STEPS_PER_TASK),
-        fitted=_grown(series, features, settings, F.col("steps"), holdout_targets),
+        parts=math.ceil(horizon / _STEPS_PER_NUMPY_TASK) if grown is None else 1,
+        fitted=grown,
     )
     return forecasts.withColumn("yhat", floor_at(F.col("yhat")))
