@@ -6,7 +6,6 @@ holds one batch of series at a time, each of which has one value per period howe
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -138,37 +137,39 @@ class _Task:
     produced: pa.Schema
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = self._holdouts(batches)
-        while chunk := list(islice(pending, _SERIES_PER_CALL)):
-            with np.errstate(all="ignore"):
-                tables = [table for fit in self.fits for table in self._forecasts(fit, chunk)]
-            if tables:
-                yield from pa.concat_tables(tables).combine_chunks().to_batches()
-
-    def _forecasts(self, fit: Fit, chunk: list[tuple[pa.Table, Holdout]]) -> Iterator[pa.Table]:
-        long_enough = [(origin, holdout) for origin, holdout in chunk if len(holdout.train) >= fit.min_train]
-        results = iter(fit.model([holdout for _, holdout in long_enough if holdout.is_complete]))
-        for origin, holdout in long_enough:
-            yield self._rows(origin, holdout, {"model": fit.name} | (next(results) if holdout.is_complete else {}))
-
-    def _holdouts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Holdout]]:
-        """Each series, with its origin's key and time repeated for every step."""
         for batch in batches:
-            origins = pa.Table.from_batches([batch.select(self.row_key)])
-            for at, n_train in enumerate(batch["n_train"].to_pylist()):
-                y, steps = (batch[name][at].values.to_numpy(zero_copy_only=False) for name in ("y", "steps"))
-                features = batch["features"][at].values.flatten().to_numpy(zero_copy_only=False).reshape(len(y), -1)
-                holdout = Holdout(y[:n_train], y[n_train:], features, steps, batch["fitted"][at].as_py())
-                yield origins.take(np.full(len(steps), at)), holdout
-
-    def _rows(self, origin: pa.Table, holdout: Holdout, result: dict) -> pa.Table:
-        values = {"h": holdout.steps, "y": holdout.test[holdout.steps - 1], "status": OK} | result
-        if not np.isfinite(values.get("yhat", np.nan)).all():
-            values["status"] = NON_FINITE
+            for first in range(0, len(batch), _SERIES_PER_CALL):
+                chunk = batch.slice(first, _SERIES_PER_CALL)
+                holdouts = list(self._holdouts(chunk))
+                for fit in self.fits:
+                    if places := [at for at, holdout in enumerate(holdouts) if len(holdout.train) >= fit.min_train]:
+                        origins = chunk.select(self.row_key).take(places)
+                        yield self._forecasts(fit, origins, [holdouts[at] for at in places])
+
+    @staticmethod
+    def _holdouts(batch: pa.RecordBatch) -> Iterator[Holdout]:
+        for at, n_train in enumerate(batch["n_train"].to_pylist()):
+            y, steps = (batch[name][at].values.to_numpy(zero_copy_only=False) for name in ("y", "steps"))
+            features = batch["features"][at].values.flatten().to_numpy(zero_copy_only=False).reshape(len(y), -1)
+            yield Holdout(y[:n_train], y[n_train:], features, steps, batch["fitted"][at].as_py())
+
+    def _forecasts(self, fit: Fit, origins: pa.RecordBatch, holdouts: list[Holdout]) -> pa.RecordBatch:
+        """One row per series and step, with its origin's key and time. Each column is built once for all series."""
+        with np.errstate(all="ignore"):
+            fitted = iter(fit.model([holdout for holdout in holdouts if holdout.is_complete]))
+            results = [self._values(fit, holdout, next(fitted) if holdout.is_complete else {}) for holdout in holdouts]
+        rows = origins.take(np.repeat(np.arange(len(holdouts)), [len(holdout.steps) for holdout in holdouts]))
         for field in self.produced:
-            value = values.get(field.name)
-            column = value if isinstance(value, (list, np.ndarray)) else [value] * len(origin)
+            column = []
+            for values in results:
+                value = values.get(field.name)
+                column.extend(value if isinstance(value, (list, np.ndarray)) else [value] * len(values["h"]))
             if field.type == pa.float64():
                 column = np.ma.masked_invalid(np.array(column, dtype=float))
-            origin = origin.append_column(field, pa.array(column, field.type))
-        return origin
+            rows = rows.append_column(field, pa.array(column, field.type))
+        return rows
+
+    @staticmethod
+    def _values(fit: Fit, holdout: Holdout, result: dict) -> dict:
+        values = {"model": fit.name, "h": holdout.steps, "y": holdout.test[holdout.steps - 1], "status": OK} | result
+        return values if np.isfinite(values.get("yhat", np.nan)).all() else values | {"status": NON_FINITE}
