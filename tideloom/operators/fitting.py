@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tideloom.operators.features import NO_FEATURES, FeatureSet, add_features
 from tideloom.operators.series import by_series
-from tideloom.session import parallelism
+from tideloom.session import full_waves
 from tideloom.spec import SeriesSpec
 
 _SERIES_PER_CALL = 32
@@ -84,7 +84,7 @@ def forecast_series(
     if parts > 1:
         unit.append("part")
         rows = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    rows = rows.repartitionByRange(parallelism(series.sparkSession), *unit) if balance else by_series(rows, spec)
+    rows = rows.repartitionByRange(full_waves(series.sparkSession), *unit) if balance else by_series(rows, spec)
     by_unit = replace(spec, keys=tuple(unit))
     gathered = _gather(add_features(rows, by_unit, features), by_unit, features, parts)
     is_long_enough = F.col("n_train") >= max(fit.min_train for fit in fits)
