@@ -36,6 +36,12 @@ def from_actuals(predict: Callable[[np.ndarray], float], holdout: Holdout, _: Fe
     return np.array([predict(row) for row in holdout.features[len(holdout.train) :]])
 
 
+def _mean_and_deviation(frame: np.ndarray) -> tuple[float, float]:
+    """The digits of ``mean()`` and ``std(ddof=1)``, whose general set-up costs more than a short frame's sums."""
+    mean = np.add.reduce(frame) / len(frame)
+    return mean, math.sqrt(np.add.reduce(np.square(frame - mean)) / (len(frame) - 1))
+
+
 def recursively(
     predict: Callable[[np.ndarray], float], holdout: Holdout, features: FeatureSet, staleness: int = 0
 ) -> np.ndarray:
@@ -45,7 +51,7 @@ def recursively(
     for position in range(len(holdout.train), len(history)):
         row = position - staleness
         frames = [history[row - width : row] for width in features.widths]
-        rolling = [statistic for frame in frames for statistic in (frame.mean(), frame.std(ddof=1))]
+        rolling = [statistic for frame in frames for statistic in _mean_and_deviation(frame)]
         lags = [history[row - lag] for lag in features.lags]
         history[position] = predict(np.array([*lags, *rolling, *calendar[row]]))
     return history[len(holdout.train) :]
