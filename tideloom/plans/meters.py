@@ -71,9 +71,11 @@ def hourly_means(readings: DataFrame) -> DataFrame:
 def hourly_means_with_span(readings: DataFrame) -> DataFrame:
     """``hourly_means`` with the exact times of each hour's first and last reading."""
     minute, second = (F.substring("reading_time", start, 2).cast("int") for start in (-5, -2))
-    into_hour = F.make_dt_interval(mins=minute, secs=second)
+    into_hour = 60 * minute + second
     hours = hourly_partial_sums(readings, F.min(into_hour).alias("first"), F.max(into_hour).alias("last"))
-    span = (F.col("ts") + F.min("first")).alias("first_ts"), (F.col("ts") + F.max("last")).alias("last_ts")
+    # An interval is made through a decimal, which is too slow to do for every reading.
+    first, last = (F.col("ts") + F.make_dt_interval(secs=seconds) for seconds in (F.min("first"), F.max("last")))
+    span = first.alias("first_ts"), last.alias("last_ts")
     return merge_means(by_series(hours, HOURS), HOURS, *span)
 
 
