@@ -90,20 +90,21 @@ def minimise(
 
     losses = sum_of_squares(residuals_of(starts))
     params, loss = starts[losses.argmin()], losses.min()
-    nudge, damping = 1e-7, 1e-2
+    nudge, damping, has_moved = 1e-7, 1e-2, True
     identity = np.eye(len(params))
 
     for iteration in range(MAX_ITERATIONS):
-        probes = residuals_of(np.vstack([params, params + nudge * identity]))
-        jacobian = (probes[1:] - probes[0]) / nudge
-        slope = jacobian @ probes[0]
-        pinned = ((params <= lower) & (slope > 0)) | ((params >= upper) & (slope < 0))
-        jacobian[pinned], slope[pinned] = 0.0, 0.0
-        curvature = jacobian @ jacobian.T
-        if not np.isfinite(curvature).all():
-            return Optimum(params, iteration, False)
-        if not slope.any():
-            return Optimum(params, iteration, True)
+        if has_moved:
+            probes = residuals_of(np.concatenate([params[None], params + nudge * identity]))
+            jacobian = (probes[1:] - probes[0]) / nudge
+            slope = jacobian @ probes[0]
+            pinned = ((params <= lower) & (slope > 0)) | ((params >= upper) & (slope < 0))
+            jacobian[pinned], slope[pinned] = 0.0, 0.0
+            curvature = jacobian @ jacobian.T
+            if not np.isfinite(curvature).all():
+                return Optimum(params, iteration, False)
+            if not slope.any():
+                return Optimum(params, iteration, True)
 
         dampings = damping * np.array([0.1, 1.0, 10.0])
         scale = np.diag(curvature.diagonal() + 1e-9 * loss)
@@ -112,7 +113,7 @@ def minimise(
         trials = np.clip(params + steps, lower, upper)
         losses = losses_of(trials)
         best = losses.argmin()
-        if losses[best] < loss:
+        if has_moved := losses[best] < loss:
             settled = loss - losses[best] <= TOLERANCE * loss
             params, loss, damping = trials[best], losses[best], max(dampings[best], 1e-9)
         else:

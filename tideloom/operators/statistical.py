@@ -78,6 +78,7 @@ def _sarima(
     order: SarimaOrder = SarimaOrder(),
     coefficients: Mapping[str, float] | None = None,
     likelihood: bool = True,
+    with_goodness: bool = True,
 ) -> Fit:
     names = order.names
     given = None if coefficients is None else np.array([coefficients[name] for name in names], dtype=float)
@@ -89,7 +90,7 @@ def _sarima(
             "yhat": model.forecast(optimum.params, horizon),
             "n_train": len(y),
             **dict(zip(names, optimum.params)),
-            **model.goodness(optimum.params),
+            **(model.goodness(optimum.params) if with_goodness else {}),
             **_progress(optimum),
         }
 
@@ -118,5 +119,5 @@ def forecast_sarima(
 
 def forecast_statistical(series: DataFrame, spec: SeriesSpec, min_train: int = 0) -> DataFrame:
     """The default seasonal ARIMA and Holt-Winters forecasts, told apart by ``model``, from one pass over the series."""
-    fits = [_sarima(spec.season, min_train), _holt_winters(spec.season, min_train)]
+    fits = [_sarima(spec.season, min_train, with_goodness=False), _holt_winters(spec.season, min_train)]
     return forecast_series(series, spec, fits, "model string, yhat double, iterations int")
