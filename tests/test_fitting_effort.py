@@ -28,3 +28,13 @@ def test_candidates_with_one_moving_average_part_share_its_work():
         for _ in range(2):
             np.testing.assert_allclose(model.residuals(candidates), alone, atol=1e-12)
     assert (roots.call_count, effects.call_count) == (1, 1)
+
+
+def test_candidates_with_one_moving_average_part_share_its_inverse_and_determinant():
+    candidates = np.array([[p1, 0.1, 0.1, -0.5, 0.1, -0.8] for p1 in (0.1, 0.2, 0.3)])
+    with (
+        patch.object(np.linalg, "solve", wraps=np.linalg.solve) as solved,
+        patch.object(np.linalg, "slogdet", wraps=np.linalg.slogdet) as determinants,
+    ):
+        sarima.Sarima(NOISE, 24, sarima.SarimaOrder(), likelihood=True).residuals(candidates)
+    assert [len(call.args[0]) for call in (*solved.call_args_list, *determinants.call_args_list)] == [1, 3, 1]

@@ -36,6 +36,24 @@ def carry_over(ma: np.ndarray) -> np.ndarray:
     return delays(ma[:, :0:-1], ma.shape[1] - 1).swapaxes(1, 2)
 
 
+def _block_operators(ma: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
+    """The matrices by which a block's drive, and the errors before it, enter its errors. Equal rows are solved once."""
+    places: dict[bytes, int] = {}
+    place = [places.setdefault(row.tobytes(), len(places)) for row in ma.astype(float, copy=False)]
+    inverse, carry = _distinct_operators(b"".join(places), ma.shape[1] - 1, block)
+    return (inverse, carry) if len(places) == len(ma) else (inverse.take(place, axis=0), carry.take(place, axis=0))
+
+
+def _distinct_operators(packed: bytes, order: int, block: int) -> tuple[np.ndarray, np.ndarray]:
+    ma = np.frombuffer(packed).reshape(-1, order + 1)
+    band = np.zeros((len(ma), block))
+    band[:, : order + 1] = ma
+    # Solved backwards, the system is upper triangular with a unit diagonal and can never appear singular.
+    backwards = delays(band, block)[:, ::-1, ::-1]
+    inverse = delays(np.linalg.solve(backwards, np.eye(1, block, block - 1)[0])[:, ::-1], block)
+    return inverse, inverse[:, :, :order] @ carry_over(ma)
+
+
 def solve_errors(ma: np.ndarray, drive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Solve ``ma(B) e = drive`` from rest; return the errors and the response to a unit shock.
 
@@ -44,12 +62,7 @@ def solve_errors(ma: np.ndarray, drive: np.ndarray) -> tuple[np.ndarray, np.ndar
     batch, order, length = len(ma), ma.shape[1] - 1, drive.shape[-1]
     block = max(order + 1, 32)
     n_blocks = -(-length // block)
-    band = np.zeros((batch, block))
-    band[:, : order + 1] = ma
-    # Solved backwards, the system is upper triangular with a unit diagonal and can never appear singular.
-    backwards = delays(band, block)[:, ::-1, ::-1]
-    inverse = delays(np.linalg.solve(backwards, np.eye(1, block, block - 1)[0])[:, ::-1], block)
-    carry = inverse[:, :, :order] @ carry_over(ma)
+    inverse, carry = _block_operators(ma, block)
 
     padded = np.zeros((batch, n_blocks * block))
     padded[:, :length] = drive

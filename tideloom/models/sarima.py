@@ -88,7 +88,7 @@ class Sarima:
         self._ridge = 1 + 1e-13 * self._identity
         # Most candidates of a search share their moving-average part with one just before them.
         self._twin = lru_cache(maxsize=32)(_invertible_twin)
-        self._recent_effects: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
+        self._recent_effects: dict[bytes, tuple[np.ndarray, np.ndarray, float]] = {}
 
     def _factors(self, coefficients: np.ndarray) -> list[np.ndarray]:
         p, seasonal_p, *moving_average = (coefficients[:, group] for group in self._groups)
@@ -100,14 +100,15 @@ class Sarima:
         p, seasonal_p, q, seasonal_q = self._factors(coefficients)
         return _product(-p, -seasonal_p, self.season), _product(q, seasonal_q, self.season)
 
-    def _effects(self, ma: np.ndarray, responses: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each candidate, how the errors before the first equation enter the later ones, and their precision."""
+    def _effects(self, ma: np.ndarray, responses: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, float]]:
+        """By candidate: how the errors before the first equation enter the later ones, their precision and penalty."""
         keys = [row.tobytes() for row in ma]
         known = self._recent_effects = {key: self._recent_effects[key] for key in keys if key in self._recent_effects}
-        for key, response, carry in zip(keys, responses, carry_over(ma)):
-            if key not in known:
-                effect = delays(response, len(carry)) @ carry
-                known[key] = effect, effect.T @ effect * self._ridge + self._identity
+        if new := {key: at for at, key in enumerate(keys) if key not in known}:
+            carries = carry_over(ma)
+            effects = [delays(responses[at], len(self._identity)) @ carries[at] for at in new.values()]
+            precisions = np.array([effect.T @ effect for effect in effects]) * self._ridge + self._identity
+            known.update(zip(new, zip(effects, precisions, np.linalg.slogdet(precisions)[1])))
         return [known[key] for key in keys]
 
     def _errors(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,12 +121,12 @@ class Sarima:
         memory = ma.shape[1] - 1
         if not self.likelihood:
             return np.hstack([np.zeros((len(ma), memory)), errors]), np.zeros(len(ma))
-        effects, precisions = zip(*self._effects(ma, response))
+        effects, precisions, penalties = zip(*self._effects(ma, response))
         precision = np.array(precisions)
         pulls = np.array([effect.T @ error for effect, error in zip(effects, errors)])
         earlier = np.linalg.solve(precision, pulls[..., None])[..., 0]
         explained = np.array([effect @ before for effect, before in zip(effects, earlier)])
-        return np.concatenate([earlier, errors - explained], axis=1), np.linalg.slogdet(precision)[1]
+        return np.concatenate([earlier, errors - explained], axis=1), np.array(penalties)
 
     def residuals(self, coefficients: np.ndarray) -> np.ndarray:
         """Errors scaled so that their least sum of squares is also the greatest likelihood (Ansley 1979)."""
