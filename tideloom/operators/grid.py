backtest_input_report: shuffle request samples once

Symptom: backtest_input_report shuffled 344 MB for 93 MB of input.
Evidence: Every request sample was shuffled by time to pick its latest delivery (94 MB, though under 1% were repeats) and again by day to meet its grid (62 MB).
Fix: One shuffle by balancer, phase and day serves both steps. The scan for the grid's bounds now runs when the grid is requested, saves a small daily summary in the scratch folder and finds balancers that resend heavily; those are still reduced before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 755 -> 742 s, shuffle 3.74 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 436 MB; at 6 GB of input CPU 2511 -> 2335 s, shuffle 23.69 -> 10.89 GB, spill 1.47 -> 1.47 GB, read 4.87 -> 4.88 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 605 -> 748 s, shuffle 3.27 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.10 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from tideloom.operators.cleaning import with_columns_once
 from tideloom.operators.series import expand_pieces, spread_pieces
+from tideloom.session import parallelism
 from tideloom.spec import SeriesSpec
 
+# With the keys, these columns name the samples that could share one day of a grid.
+BLOCK = ("phase", "day")
+
 
 def grid_bounds(rows: DataFrame, spec: SeriesSpec, last_time: str | None = None) -> DataFrame:
     """Each series' ``grid_start``, its first sample and not a clock boundary, and the exclusive ``grid_stop``."""
@@ -19,21 +23,33 @@ def grid_bounds(rows: DataFrame, spec: SeriesSpec, last_time: str | None = None)
     return rows.groupBy(*spec.keys).agg(first.alias("grid_start"), stop.alias("grid_stop"))
 
 
+def _phase(time: str, spec: SeriesSpec) -> Column:
+    return F.col(time) - spec.period.floor(F.col(time))
+
+
+def _with_block(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
+    if set(BLOCK) <= set(rows.columns):
+        return rows
+    return with_columns_once(rows, phase=_phase(spec.time, spec), day=F.col(spec.time).cast("date"))
+
+
+def by_block(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """Shuffle once by series, ``phase`` and ``day``; aggregates that keep those, and then the grid, reuse this.
+
+    A task then holds the buffers of several steps at once, so it gets half the usual share of the rows.
+    """
+    return _with_block(rows, spec).repartition(2 * parallelism(rows.sparkSession), *spec.keys, *BLOCK)
+
+
 def on_grid(samples: DataFrame, bounds: DataFrame, spec: SeriesSpec) -> DataFrame:
     """The samples that fall on a step of their series' grid, with its bounds.
 
     They are those with the same ``phase``, the offset from the clock, as the grid's start. The bounds are
     repeated for every ``day`` and joined on series, phase and day, so no join key has more than a day's steps.
     """
-
-    def phase(time: str) -> Column:
-        return F.col(time) - spec.period.floor(F.col(time))
-
-    block = [*spec.keys, "phase", "day"]
     days = F.explode(F.sequence(F.col("grid_start").cast("date"), F.col("grid_stop").cast("date")))
-    grid_days = bounds.withColumn("phase", phase("grid_start")).withColumn("day", days)
-    located = with_columns_once(samples, phase=phase(spec.time), day=F.col(spec.time).cast("date"))
-    return located.join(grid_days.hint("shuffle_hash"), block)
+    grid_days = bounds.withColumn("phase", _phase("grid_start", spec)).withColumn("day", days)
+    return _with_block(samples, spec).join(grid_days.hint("shuffle_hash"), [*spec.keys, *BLOCK])
 
 
 def _chains(samples: DataFrame, bounds: DataFrame, spec: SeriesSpec) -> DataFrame:

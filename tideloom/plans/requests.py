@@ -10,12 +10,14 @@ from tideloom.operators.baselines import forecast_naive
 from tideloom.operators.cleaning import delivery
 from tideloom.operators.evaluation import top_features
 from tideloom.operators.features import FeatureSet, add_features, training_rows
-from tideloom.operators.grid import grid_bounds, grid_segments, on_grid, regularize
+from tideloom.operators.grid import BLOCK, by_block, grid_bounds, grid_segments, on_grid, regularize
 from tideloom.operators.profiles import describe
 from tideloom.operators.series import by_series, holdout_split, sum_by_period
 from tideloom.operators.statistical import forecast_holt_winters, forecast_sarima
-from tideloom.sources.tables import read_table
+from tideloom.session import parallelism
+from tideloom.sources.tables import read_table, union_tables
 from tideloom.spec import FIVE_MINUTES, HOURLY, SeriesSpec
+from tideloom.workspace import Workspace
 
 SAMPLES = SeriesSpec(("balancer_id",), "ts", FIVE_MINUTES, season=288, horizon=576)
 HOURS = SeriesSpec(("balancer_id",), "ts", HOURLY, season=24, horizon=48)
@@ -30,6 +32,10 @@ SMOOTHING_WEIGHTS = (0.3, 0.01, 0.2)
 # Three days: the longest lag uses up two, and one is left to learn from.
 MIN_TRAIN = 72
 
+# A balancer floods the feed if it delivers more than ten times a day's samples for one day.
+FLOOD_DELIVERIES = 10 * SAMPLES.season
+_FLOODS_PER_TASK = 10
+
 
 def winning_deliveries(counts: DataFrame, *by: str) -> DataFrame:
     """Of all deliveries for a balancer and time, the one that counts, in the columns of the feed."""
@@ -37,13 +43,37 @@ def winning_deliveries(counts: DataFrame, *by: str) -> DataFrame:
     return winners.select(*SAMPLES.row_key, "winner.requests", "winner.received_at", *by)
 
 
-def latest_samples(counts: DataFrame) -> DataFrame:
+def latest_samples(counts: DataFrame, *by: str) -> DataFrame:
     """One value ``y`` per balancer and time: that of the latest delivery."""
-    return winning_deliveries(counts).select(*SAMPLES.row_key, F.col("requests").alias("y"))
+    return winning_deliveries(counts, *by).select(*SAMPLES.row_key, F.col("requests").alias("y"), *by)
+
+
+def daily_deliveries(counts: DataFrame) -> DataFrame:
+    """Per balancer and day: ``n_deliveries``, the first time ``ts`` and the ``last_ts``."""
+    days = counts.groupBy("balancer_id", F.col("ts").cast("date").alias("day"))
+    return days.agg(F.count("*").alias("n_deliveries"), F.min("ts").alias("ts"), F.max("ts").alias("last_ts"))
+
+
+def reduce_floods(counts: DataFrame, days: DataFrame) -> DataFrame:
+    """Make deliveries safe to shuffle as they are, given their ``daily_deliveries``. No winner changes.
+
+    Balancers that resend very often are reduced to their winners first, by partial aggregation. Only the worst are
+    singled out, a few per task, so the list does not grow with the feed and no other day can swamp a task.
+    """
+    floods = days.where(F.col("n_deliveries") > FLOOD_DELIVERIES).groupBy("balancer_id")
+    worst = floods.agg(F.max("n_deliveries").alias("most")).orderBy(F.desc("most"))
+    balancers = [row.balancer_id for row in worst.take(_FLOODS_PER_TASK * parallelism(counts.sparkSession))]
+    if not balancers:
+        return counts
+    is_flooded = F.col("balancer_id").isin(balancers).eqNullSafe(True)
+    return union_tables([counts.where(~is_flooded), winning_deliveries(counts.where(is_flooded))])
 
 
 def repaired_grid(counts: DataFrame) -> DataFrame:
-    return regularize(latest_samples(counts), SAMPLES, grid_bounds(counts, SAMPLES))
+    """A first scan finds bounds and floods. One shuffle then serves both the choice of winners and the grid."""
+    days = Workspace.scratch(counts.sparkSession, "deliveries").stage("days", daily_deliveries(counts))
+    samples = latest_samples(by_block(reduce_floods(counts, days), SAMPLES), *BLOCK)
+    return regularize(samples, SAMPLES, grid_bounds(days, SAMPLES, "last_ts"))
 
 
 def hourly_totals(counts: DataFrame, **extra: Column) -> DataFrame:
