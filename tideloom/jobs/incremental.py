request_samples_upsert: rebuild stored samples in one shuffle

Symptom: request_samples_upsert shuffled 507 MB for 12 MB of input.
Evidence: Both rebuilds shuffled every stored sample twice, to pick the winners (124 and 131 MB) and to gather them for the write (92 and 90 MB).
Fix: One range shuffle by partition, balancer and time serves both, and still shares a large partition among tasks. Balancers that resend heavily are reduced before they enter the journal, so that one sample cannot swamp a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 928 -> 735 s, shuffle 5.60 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.28 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 671 -> 503 MB; at 6 GB of input CPU 3710 -> 2611 s, shuffle 35.60 -> 10.77 GB, spill 6.68 -> 0.57 GB, read 7.17 -> 7.71 GB, longest task 46 -> 30 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 672 -> 628 s, shuffle 4.79 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.52 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 738 -> 436 MB.

@@ -14,10 +14,10 @@ from tideloom.functions.numbers import PARTIAL_SUM_SCHEMA, merged_partial_sums,
 from tideloom.operators.cleaning import delivery, drop_missing
 from tideloom.operators.series import merge_means
 from tideloom.plans import meters, requests, retail
-from tideloom.session import cached
+from tideloom.session import cached, parallelism
 from tideloom.sources import exports, workbooks
 from tideloom.sources.journal import INITIAL, FoldingJournal
-from tideloom.sources.store import KeptTable, PartitionedTable, by_period
+from tideloom.sources.store import ArrangedTable, KeptTable, PartitionedTable, by_period
 from tideloom.sources.tables import SCHEMAS, read_table, union_tables
 from tideloom.workspace import scratch_folder
 
@@ -79,16 +79,29 @@ class SampleStore(ExportStore):
     key, period = "balancer_id", by_period("ts", "day")
     layout = exports.REQUEST_EXPORT
 
+    def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
+        super().__init__(spark, path, shards)
+        self.current = ArrangedTable(self.current.folder, self.schema, self.partitioning)
+
     def combine(self, entries: DataFrame) -> DataFrame:
+        """One shuffle and one sort serve both the choice of winners and the write.
+
+        Ranges share a large partition among tasks. There are no more of them than journal files, so a small merge
+        writes few files. Nothing is reduced before this shuffle; ``load`` and ``entries`` have dealt with floods.
+        """
         candidate, winner, loaded = delivery("requests"), F.col("winner"), F.col("loaded")
-        samples = entries.groupBy("balancer_id", "ts").agg(
+        sample = ["part", "balancer_id", "ts"]
+        tasks = min(parallelism(entries.sparkSession), len(entries.inputFiles()) or 1)
+        arranged = entries.withColumn("part", F.expr(self.partitioning)).repartitionByRange(tasks, *sample)
+        samples = arranged.groupBy(*sample).agg(
             F.max(candidate).alias("winner"), F.max(F.when(~F.col("is_export"), candidate)).alias("loaded")
         )
         outcome = F.when(loaded.isNull(), "inserted").when(winner.eqNullSafe(loaded), "kept").otherwise("updated")
-        return samples.select("balancer_id", "ts", "winner.requests", "winner.received_at", outcome.alias("outcome"))
+        return samples.select(*sample, "winner.requests", "winner.received_at", outcome.alias("outcome"))
 
     def load(self, counts: DataFrame) -> None:
         """Start the table from collected samples."""
+        counts = requests.reduce_floods(counts, requests.daily_deliveries(counts))
         self.apply(counts.withColumn("is_export", F.lit(False)), INITIAL)
 
     def fold(self, entries: DataFrame) -> DataFrame:

@@ -101,6 +101,14 @@ class PartitionedTable:
             empty_table(self.folder.spark, self.schema).write.mode("overwrite").parquet((self.folder / name).path)
 
 
+class ArrangedTable(PartitionedTable):
+    """A table whose rows come with their ``part`` and in ranges of it, so that writing them takes no shuffle."""
+
+    def write(self, rows: DataFrame, **subfolders: Column) -> None:
+        writer = rows.withColumns(subfolders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("part", *subfolders).parquet(self.folder.path)
+
+
 class KeptTable(ABC):
     """A table at ``<path>/current`` and the journal at ``<path>/journal`` from which it is rebuilt.
 
