holdout_split_summary: leave request values at the scan

Symptom: holdout_split_summary shuffled 317 MB for 93 MB of input.
Evidence: The request grid made 277 MB of that and took every value along, although the summary only asks whether a step has one.
Fix: Usable values become 0 before the first shuffle. The whole grid is still built, with the same steps and gaps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 547 -> 472 s, shuffle 3.44 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 336 -> 436 MB; at 6 GB of input CPU 2257 -> 1666 s, shuffle 21.86 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 4.31 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 597 -> 547 s, shuffle 2.94 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.93 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -47,10 +47,15 @@ def feed_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _presence_only(counts: DataFrame) -> DataFrame:
+    """Set every usable value to 0, which costs next to nothing in a shuffle. The grid keeps its steps and gaps."""
+    return counts.withColumn("requests", F.when(finite(F.col("requests")).isNotNull(), 0.0))
+
+
 def holdout_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every series' split, and flag origins whose value was interpolated towards test data."""
     request_hours = (
-        requests.repaired_grid(read_table(spark, data_dir, "request_counts"))
+        requests.repaired_grid(_presence_only(read_table(spark, data_dir, "request_counts")))
         .groupBy("balancer_id", HOURLY.floor(F.col("ts")).alias("hour"))
         .agg(F.max_by("is_filled", "ts").alias("is_filled"))
         .withColumnRenamed("hour", "ts")
