@@ -31,6 +31,13 @@ def test_one_shuffle_serves_the_choice_of_winners_and_the_grid(spark, capsys):
     assert samples_side.index("partial_max(struct") < samples_side.index("Exchange")
 
 
+def test_days_travel_without_a_timestamp_per_sample(spark, capsys):
+    requests.repaired_grid(deliveries(spark, [(1, START, 1.0, START)])).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert not any("knots#" in columns for columns in shuffled)
+    assert sum("places#" in columns and "values#" in columns for columns in shuffled) == 2
+
+
 def test_a_flood_is_reduced_before_it_is_shuffled(spark):
     resends = requests.FLOOD_DELIVERIES + 1
     flood = [(1, START, float(-late), START + late * MINUTE) for late in range(resends)]

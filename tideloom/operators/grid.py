holdout_split_summary: move grid days without sample times

Symptom: holdout_split_summary still shuffled 181 MB for 93 MB of input.
Evidence: Linking the grid's days and spreading its gaps moved 49 and 48 MB, mostly one timestamp per sample, which hardly compresses.
Fix: A day travels as one time, an array of step numbers and an array of values. Every query on the request grid shares this. The notes now record the shuffle figures of the request feed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 547 -> 472 s, shuffle 3.44 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 336 -> 436 MB; at 6 GB of input CPU 2257 -> 1666 s, shuffle 21.86 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 4.31 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 597 -> 547 s, shuffle 2.94 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.93 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -4,6 +4,8 @@ No rollup has shrunk the rows yet, and one series may hold a large share of them
 span one series and one day. Only each day's first and last sample meet in a small window that links the days.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,38 +54,62 @@ def on_grid(samples: DataFrame, bounds: DataFrame, spec: SeriesSpec) -> DataFram
     return _with_block(samples, spec).join(grid_days.hint("shuffle_hash"), [*spec.keys, *BLOCK])
 
 
+def _daily_knots(samples: DataFrame, bounds: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """The ``knots`` of each grid, its start and its known values, by day.
+
+    Instead of a time, a knot has a ``place``: its number of steps from the day's ``first_step``.
+    """
+    time, day, stop = F.col(spec.time), F.col("day"), F.col("grid_stop")
+    place = partial(spec.period.steps_between, day.cast("timestamp_ntz"))
+    known = on_grid(samples, bounds, spec).where(F.col("y").isNotNull() | (time == F.col("grid_start")))
+    return (
+        known.groupBy(*spec.keys, *BLOCK, stop)
+        .agg(F.sort_array(F.collect_list(F.struct(place(time).alias("place"), "y"))).alias("knots"))
+        .withColumn("first_step", spec.period.shift(stop, -place(stop)))
+    )
+
+
 def _chains(samples: DataFrame, bounds: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """The ``knots`` of each grid, its start and its known values, as one chain per day and one from day to day.
+    """The ``places`` and ``values`` of each grid's knots, as one chain per day and one from day to day.
 
     Each day goes on as two rows. All its knots take a ``lane`` of their own, and only the first and the last take
     the lane in which the series' days meet. So one pass over the samples gives both kinds of chain.
+
+    Two plain arrays compress far better than one of pairs. The number of partitions is explicit because adaptive
+    coalescing would see only that compressed size.
     """
-    time, day, knots = F.col(spec.time), F.col("day"), F.col("knots")
-    known = on_grid(samples, bounds, spec).where(F.col("y").isNotNull() | (time == F.col("grid_start")))
-    in_order = F.sort_array(F.collect_list(F.struct(time.alias("time"), "y"))).alias("knots")
+    day, first_step, knots, places, values = map(F.col, ("day", "first_step", "knots", "places", "values"))
     edges = F.array(knots[0], F.element_at(knots, -1)).alias("knots")
     lanes = F.array(F.struct(day.alias("lane"), knots), F.struct(F.lit(None).cast("date").alias("lane"), edges))
-    next_day = F.lead(knots[0]).over(Window.partitionBy(*spec.keys, "lane").orderBy(day))
-    following = F.coalesce(next_day, F.struct(F.col("grid_stop").alias("time"), F.lit(None).alias("y")))
+    in_lane, is_bridge = Window.partitionBy(*spec.keys, "lane").orderBy(day), F.col("lane").isNull()
+    next_time = F.coalesce(F.lead(spec.period.shift(first_step, places[0])).over(in_lane), "grid_stop")
+    next_place, next_value = spec.period.steps_between(first_step, next_time), F.lead(values[0]).over(in_lane)
     return (
-        known.groupBy(*spec.keys, "phase", day, "grid_stop")
-        .agg(in_order)
-        .select(*spec.keys, day, "grid_stop", F.inline(lanes))
-        .withColumn("knots", F.when(F.col("lane").isNull(), F.array(knots[1], following)).otherwise(knots))
-        .select(*spec.keys, day, knots)
+        _daily_knots(samples, bounds, spec)
+        .select(*spec.keys, day, first_step, "grid_stop", F.inline(lanes))
+        .withColumns({"places": knots["place"], "values": knots["y"]})
+        .repartition(parallelism(samples.sparkSession), *spec.keys, "lane")
+        .select(
+            *spec.keys,
+            day,
+            first_step,
+            F.when(is_bridge, F.array(places[1], next_place)).otherwise(places).alias("places"),
+            F.when(is_bridge, F.array(values[1], next_value)).otherwise(values).alias("values"),
+        )
     )
 
 
 def _links(chains: DataFrame, spec: SeriesSpec, *carried: str) -> DataFrame:
-    count, start, end = F.size("knots") - 1, F.col("start"), F.col("end")
-    pairs = F.arrays_zip(F.slice("knots", 1, count), F.slice("knots", 2, count))
-    return chains.select(*spec.keys, *carried, F.inline(pairs).alias("start", "end")).select(
+    count, place = F.size("places") - 1, F.col("place")
+    ends = (F.slice(name, first, count) for name in ("places", "values") for first in (1, 2))
+    links = F.inline(F.arrays_zip(*ends)).alias("place", "next_place", "y", "next_y")
+    return chains.select(*spec.keys, *carried, "first_step", links).select(
         *spec.keys,
         *carried,
-        start["time"].alias(spec.time),
-        start["y"].alias("y"),
-        end["y"].alias("next_y"),
-        spec.period.steps_between(start["time"], end["time"]).alias("steps"),
+        spec.period.shift(F.col("first_step"), place).alias(spec.time),
+        "y",
+        "next_y",
+        (F.col("next_place") - place).alias("steps"),
     )
 
 
@@ -102,7 +128,7 @@ def regularize(samples: DataFrame, spec: SeriesSpec, bounds: DataFrame | None =
     when they are cheaper to take from the raw rows than from ``samples``.
     """
     chains = _chains(samples, grid_bounds(samples, spec) if bounds is None else bounds, spec)
-    length = spec.period.steps_between(F.col("knots")[0]["time"], F.element_at("knots", -1)["time"])
+    length = F.element_at("places", -1) - F.col("places")[0]
     return expand_pieces(_links(spread_pieces(chains, length, *spec.keys, "day"), spec, "piece"), spec)
 
 
